@@ -1,5 +1,6 @@
 """Shared test helpers: where the data is, how results are compared, and how small inputs are built."""
 
+import gzip
 import itertools
 import os
 from collections.abc import Iterable
@@ -97,6 +98,12 @@ def trace_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, TRACE_READING, [(time, vm_id, cpu, cpu, cpu) for time, vm_id, cpu in rows])
 
 
+def write_trace_file(folder: Path, number: str, lines: Iterable[str]) -> None:
+    folder.mkdir(exist_ok=True)
+    text = "".join(f"{line}\n" for line in lines)
+    (folder / f"vm_cpu_readings-file-{number}.csv.gz").write_bytes(gzip.compress(text.encode()))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
