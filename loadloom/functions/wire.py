@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from loadloom.schemas import WIRE_EVENT, struct_of
+from loadloom.schemas import MEASURES, WIRE_EVENT, struct_of
 
 WIRE_DIGITS = 4
 
@@ -15,8 +15,11 @@ _ENVELOPE = struct_of({"event": struct_of(WIRE_EVENT), "complete": BooleanType()
 
 
 def to_payload() -> Column:
-    """The five wire columns of a row as one line of JSON. Nulls are left out."""
-    return F.to_json(F.struct(*WIRE_EVENT))
+    """The five wire columns of a row as one line of JSON. Nulls are left out, and no number is quoted."""
+    text = F.to_json(F.struct(*WIRE_EVENT))
+    # Spark writes NaN and the infinities as strings, which a consumer would not take for measures.
+    has_quoted_measure = F.greatest(*map(F.abs, MEASURES)) >= float("inf")
+    return F.when(has_quoted_measure, F.regexp_replace(text, r'(_cpu":)"(NaN|-?Infinity)"', "$1$2")).otherwise(text)
 
 
 def payload_text(payload: Column) -> Column:

@@ -80,5 +80,6 @@ def test_floor_div_is_exact_at_the_limits(spark):
 
 def test_rounding_leaves_special_values_alone(spark):
     values = [1.23456, -1.23454, 1e300, float("inf"), NAN]
-    results = frame(spark, {"x": REAL}, zip([*values, None])).select(rounded(F.col("x"), 4)).collect()
-    assert [row[0] for row in results] == pytest.approx([1.2346, -1.2345, *values[2:], None], nan_ok=True, rel=1e-15)
+    *results, of_null = frame(spark, {"x": REAL}, zip([*values, None])).select(rounded(F.col("x"), 4)).collect()
+    assert [row[0] for row in results] == pytest.approx([1.2346, -1.2345, *values[2:]], nan_ok=True, rel=1e-15)
+    assert of_null[0] is None
