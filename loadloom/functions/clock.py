@@ -1,7 +1,7 @@
 """Time arithmetic on epoch numbers, so that no result depends on the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,6 +64,15 @@ class TimeRange:
     start: datetime
     end: datetime | None = None
 
+    @classmethod
+    def of_dates(cls, first: date, last: date) -> "TimeRange":
+        """The whole UTC dates from ``first`` to ``last``."""
+        return cls(datetime.combine(first, datetime.min.time(), UTC), datetime.combine(last, datetime.max.time(), UTC))
+
+    def extended(self, seconds: int) -> "TimeRange":
+        """The range with its end moved later."""
+        return self if self.end is None else TimeRange(self.start, self.end + timedelta(seconds=seconds))
+
     def holds(self, time: str = "window_start") -> Column:
         """The predicate that a time column lies in the range."""
         started = F.col(time) >= instant(self.start)

@@ -26,5 +26,5 @@ def to_integer(field: Column) -> Column:
 
 
 def to_decimal(field: Column) -> Column:
-    """A field as a double, or null. Padding and exponents are allowed; ``NaN`` and ``1d``, which casts take, are not."""
+    """A field as a double, or null. Padding and exponents are allowed, but not ``NaN`` or ``1d`` as in a cast."""
     return F.when(field.rlike(_DECIMAL), field.try_cast("double"))

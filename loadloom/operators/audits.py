@@ -1,18 +1,25 @@
 """Checks that make silent data loss visible: in trace files, on the topic, in the stream and in stored tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import MICROS, MINUTE, floor_div, floor_time
 from loadloom.operators.cleaning import identified
 from loadloom.operators.codec import parse_messages, parse_trace_lines
-from loadloom.operators.holds import HOLD_LIMIT
+from loadloom.operators.holds import HOLD_LIMIT, HOLD_STEP
 from loadloom.operators.ordering import with_running_max
+from loadloom.operators.pairs import BUCKET
 from loadloom.operators.sequences import counter_gaps, gaps
 from loadloom.operators.windows import LATENESS, WINDOW_SIZE, WINDOW_SLIDE
+from loadloom.schemas import AGGREGATES, HELD, PAIRS
+
+# The seconds between one window and the next in each result table.
+STEPS = {AGGREGATES.name: WINDOW_SLIDE, PAIRS.name: BUCKET, HELD.name: HOLD_STEP}
+
+LATENESS_CHOICES = (0, 10, 30, 60, 300, 900, 3600)
 
 
 def trace_file_audit(lines: DataFrame) -> DataFrame:
@@ -67,17 +74,14 @@ def late_readings(
     ``closed_windows`` counts how many of a reading's moving-average windows a watermark could already have closed.
     """
     time, newest = F.col("time"), F.col("newest")
-    arrivals = identified(readings).select(
-        "reading_id", "vm_id", F.unix_micros("event_time").alias("time"), F.unix_micros("arrived_at").alias("arrival")
-    )
     watermark = newest - lateness * MICROS
 
-    def windows_ended_by(moment):
+    def windows_ended_by(moment: Column) -> Column:
         return floor_div(moment - size * MICROS, slide * MICROS)
 
     closed = windows_ended_by(F.least(watermark, time + size * MICROS)) - windows_ended_by(time)
     return (
-        with_running_max(arrivals, ["arrival", "reading_id"], "time", "newest")
+        _with_newest_seen(readings)
         .where(time < watermark)
         .select(
             "reading_id",
@@ -90,6 +94,46 @@ def late_readings(
     )
 
 
+def lateness_budget(readings: DataFrame, limits: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
+    """How many readings each lateness limit would put at risk, to weigh against the delay and state that it costs."""
+    behind = F.col("newest") - F.col("time")
+    outcomes = [
+        F.struct(F.lit(limit).alias("lateness_seconds"), F.count_if(behind > limit * MICROS).alias("late_count"))
+        for limit in limits
+    ]
+    return (
+        _with_newest_seen(readings)
+        .agg(F.array(*outcomes).alias("outcomes"), F.count("*").alias("reading_count"))
+        .where(F.col("reading_count") > 0)
+        .select(F.inline("outcomes"), "reading_count")
+        .withColumn("late_share", F.col("late_count") / F.col("reading_count"))
+    )
+
+
+def _with_newest_seen(readings: DataFrame) -> DataFrame:
+    """Each reading's ``time`` and the ``newest`` time of all that arrived before it, in epoch microseconds."""
+    arrivals = identified(readings).select(
+        "reading_id", "vm_id", F.unix_micros("event_time").alias("time"), F.unix_micros("arrived_at").alias("arrival")
+    )
+    return with_running_max(arrivals, ["arrival", "reading_id"], "time", "newest")
+
+
+def wrong_clocks(readings: DataFrame, lateness: int = LATENESS) -> DataFrame:
+    """The machines whose clocks harm a stream: one ``ahead`` makes others late, one ``behind`` is always late itself.
+
+    Transport can only delay a reading, so the quickest one bounds a clock's ``offset_seconds`` from below.
+    """
+    lead = F.unix_micros("event_time") - F.unix_micros("arrived_at")
+    offset = F.col("offset_seconds")
+    return (
+        identified(readings)
+        .groupBy("vm_id")
+        .agg(F.count("*").alias("reading_count"), (F.max(lead) / MICROS).alias("offset_seconds"))
+        .withColumn("clock", F.when(offset > 0, "ahead").when(offset < -lateness, "behind"))
+        .dropna(subset="clock")
+    )
+
+
 def reporting_gaps(readings: DataFrame, longer_than: int = HOLD_LIMIT) -> DataFrame:
     """The silences between a machine's readings that last longer than a hold can bridge."""
     return gaps(identified(readings), ["vm_id"], F.unix_micros("event_time"), longer_than * MICROS).select(

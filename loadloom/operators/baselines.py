@@ -17,7 +17,9 @@ _SLACK = 1e-6
 _RESULT = "vm_id string, kept_count long, removed_count long, baseline_cpu double, low_cpu double, high_cpu double"
 
 
-def spike_free_baseline(readings: DataFrame, deviations: float = 3.0, max_values: int = MAX_VALUES_IN_TASK) -> DataFrame:
+def spike_free_baseline(
+    readings: DataFrame, deviations: float = 3.0, max_values: int = MAX_VALUES_IN_TASK
+) -> DataFrame:
     """Per machine, drop the values over ``deviations`` standard deviations from the mean until none is left to drop.
 
     Readings are first reduced to a count per distinct value. A machine with up to about ``max_values`` of those
@@ -63,7 +65,8 @@ def _clip_in_tasks(tallies: DataFrame, deviations: float) -> DataFrame:
                 }
             )
 
-    machines = tallies.repartition("vm_id").groupBy("vm_id").agg(F.collect_list(F.struct("cpu", "weight")).alias("tally"))
+    tally = F.collect_list(F.struct("cpu", "weight"))
+    machines = tallies.repartition("vm_id").groupBy("vm_id").agg(tally.alias("tally"))
     return machines.select("vm_id", "tally.cpu", "tally.weight").mapInArrow(clip, _RESULT)
 
 

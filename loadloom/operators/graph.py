@@ -90,10 +90,13 @@ def _contract_in_tasks(links: DataFrame, limit: int) -> DataFrame:
         if pending:
             yield to_stars(pending)
 
-    return links.mapInArrow(contract, links.schema)
+    # Sorted, so that a task that runs again cuts the same runs and gives the same stars as before.
+    return links.sortWithinPartitions("root", "node").mapInArrow(contract, links.schema)
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hub_degree: int = HUB_DEGREE) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, hub_degree: int = HUB_DEGREE
+) -> DataFrame:
     """``(node, strength, score)``: each node's summed edge ``weight`` and its weighted PageRank.
 
     Scores add up to 1, and each lies within ``tolerance`` of its true value, relatively: iteration stops once no

@@ -6,9 +6,9 @@ per block carries the result across the cuts. A sample chooses only where the cu
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
@@ -18,31 +18,45 @@ BLOCK_ROWS = 2_000_000
 MAX_BLOCKS = 65_536
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
+_MIN_SAMPLES = 512
 
 
 def _array_literal(values: list, kind: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))
 
 
+def cut_points(keys: DataFrame, rows_per_part: int, min_parts: int) -> list[Row]:
+    """Rising, sampled keys that cut all ``keys`` into parts of similar size. There are fewer than ``MAX_BLOCKS``."""
+    total = max(keys.count(), 1)
+    parts = min(max(math.ceil(total / rows_per_part), min_parts), MAX_BLOCKS)
+    share = max(parts * _SAMPLES_PER_BLOCK, _MIN_SAMPLES) / total
+    sample = sorted(keys.sample(min(share, 1.0), seed=0).collect())
+    return [sample[len(sample) * part // parts] for part in range(1, parts)] if sample else []
+
+
 def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``block`` number that never falls along ``order``, whose columns are non-null numbers or text."""
     keys = rows.select(*order)
-    total = max(keys.count(), 1)
-    wanted = min(max(math.ceil(total / BLOCK_ROWS), _BLOCKS_PER_TASK * task_count(rows.sparkSession)), MAX_BLOCKS)
-    sample = sorted(keys.sample(min(1.0, wanted * _SAMPLES_PER_BLOCK / total), seed=0).collect())
-    cuts = [key.asDict() for key in sample[:: max(1, math.ceil(len(sample) / wanted))]]
-
-    # A binary search, unrolled into one projection per step: block ends up as the number of cuts passed.
-    cut_array, key, block = _array_literal(cuts, keys.schema), F.struct(*order), F.col("block")
-    blocks = rows.withColumn("block", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        step = 1 << power
-        passed = F.get(cut_array, block + (step - 1)) <= key
-        blocks = blocks.withColumn("block", F.when(passed, block + step).otherwise(block))
+    cuts = cut_points(keys, BLOCK_ROWS, _BLOCKS_PER_TASK * task_count(rows.sparkSession))
+    arrays = {key.name: _array_literal([cut[key.name] for cut in cuts], key.dataType) for key in keys.schema}
+
+    # A binary search for the number of cuts that a row has passed, as one projection per step.
+    blocks, passed = rows.withColumn("block", F.lit(0)), F.col("block")
+    for step in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        cut = {name: F.get(array, passed + (step - 1)) for name, array in arrays.items()}
+        blocks = blocks.withColumn("block", F.when(_has_reached(cut), passed + step).otherwise(passed))
     return blocks
 
 
-def _carried_in(blocks: DataFrame, total: Column, combine) -> Column:
+def _has_reached(cut: Mapping[str, Column]) -> Column:
+    """Compare a row with a cut column by column, which is several times faster than comparing structs."""
+    reached = F.lit(True)
+    for name, value in reversed(cut.items()):
+        reached = (F.col(name) > value) | ((F.col(name) == value) & reached)
+    return reached
+
+
+def _carried_in(blocks: DataFrame, total: Column, combine: Callable[[tuple[int, int]], int]) -> Column:
     """For each row, the ``total`` of all earlier blocks folded with ``combine``; null if there are none."""
     totals = dict(blocks.groupBy("block").agg(total).collect())
     carried, so_far = [], None

@@ -12,6 +12,7 @@ proportion to the result and is spread evenly:
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,11 @@ def pair_readings(
 
 def pair_all_readings(readings: DataFrame, bucket: int = BUCKET, lane_rows: int = LANE_ROWS) -> DataFrame:
     """Every reading with every other machine's readings in its bucket: each pair from both sides, no prefix rule."""
-    pairs = pair_readings(readings, bucket, prefix_length=0, lane_rows=lane_rows)
+    return with_mirrors(pair_readings(readings, bucket, prefix_length=0, lane_rows=lane_rows))
+
+
+def with_mirrors(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is and with its sides swapped. Works on tables and on streams."""
     return _swap_sides(pairs.withColumn("mirror", F.explode(F.lit([False, True]))), F.col("mirror"), _READING)
 
 
@@ -95,6 +100,29 @@ def repeated_pair_keys(
     return keys.withColumn("pair_count", F.col("readings_a") * F.col("readings_b"))
 
 
+def pair_volume(readings: DataFrame, bucket: int = BUCKET, prefix_lengths: Sequence[int] = (0, 1, 2)) -> DataFrame:
+    """How many pairs each prefix length would give, and its largest group, from counts alone: the price of a join.
+
+    The numbers of pairs are doubles, since those of a large fleet can outgrow a 64-bit integer.
+    """
+    machines, count = F.col("machines"), F.col("readings")
+    return (
+        identified(readings)
+        .groupBy(floor_time("event_time", bucket).alias("window_start"), "vm_id")
+        .agg(F.count("*").cast("double").alias("readings"))
+        .withColumn("prefix_length", F.explode(F.lit(list(prefix_lengths))))
+        .groupBy("prefix_length", "window_start", F.left("vm_id", "prefix_length"))
+        .agg(F.count("*").alias("machines"), ((F.sum(count) ** 2 - F.sum(count**2)) / 2).alias("reading_pairs"))
+        .groupBy("prefix_length")
+        .agg(
+            F.count("*").alias("group_count"),
+            F.max(machines).alias("largest_group"),
+            F.sum(machines / 2 * (machines - 1)).alias("machine_pairs"),
+            F.sum("reading_pairs").alias("reading_pairs"),
+        )
+    )
+
+
 def pair_stream(
     readings: DataFrame, lateness: int, bucket: int = BUCKET, prefix_length: int = 1, lanes: int = STREAM_LANES
 ) -> DataFrame:
@@ -104,16 +132,23 @@ def pair_stream(
     Group sizes are not known in advance, so every group gets the same number of ``lanes``, which must not change
     for the life of a checkpoint. They split a group into ``lanes * (lanes + 1) / 2`` tiles.
     """
+    lane = _lane(F.lit(lanes)).alias("lane")
+    members = identified(readings).select(*_bucketed(bucket), _prefix(prefix_length), lane, "event_time")
     packs = (
-        _pack_readings(identified(readings).select(*_bucketed(bucket), "event_time"))
+        _pack_lanes(members)
         .withWatermark("newest", interval(lateness))
-        .select(F.window("newest", interval(bucket)).alias("window"), _prefix(prefix_length), *_READING)
-        .withColumn("lanes", F.lit(lanes))
+        .select(F.window("newest", interval(bucket)).alias("window"), "prefix", "lane", "machines")
     )
-    group = ["window", "prefix"]
-    first, second, keys = _tiled_sides(packs, packs, group, _READING)
-    met = first.join(second, keys).where(_is_pair()).withColumn("window_start", F.col("window.start"))
-    return _smaller_id_first(met, _READING).withColumn("cpu_a", F.explode("cpu_a")).withColumn("cpu_b", F.explode("cpu_b"))
+    first, second, keys = _tiled_sides(packs, packs, ["window", "prefix"], ["machines"], F.col("lane"), F.lit(lanes))
+    machines = (
+        first.join(second, keys)
+        .withColumn("window_start", F.col("window.start"))
+        .select("*", F.inline("machines_a").alias("vm_id_a", "cpu_a"))
+        .select("*", F.inline("machines_b").alias("vm_id_b", "cpu_b"))
+        .where(_is_pair())
+    )
+    ordered = _smaller_id_first(machines, _READING)
+    return ordered.withColumn("cpu_a", F.explode("cpu_a")).withColumn("cpu_b", F.explode("cpu_b"))
 
 
 def peer_load(readings: DataFrame, bucket: int = BUCKET) -> DataFrame:
@@ -174,15 +209,19 @@ def _pair_up(left: DataFrame, right: DataFrame, sides: Sequence[str]) -> DataFra
     if "lanes" not in left.columns:
         met = _spread_join(_side(left, _GROUP, sides, "a"), _side(right, _GROUP, sides, "b"), _GROUP)
         return met.where(F.col("vm_id_a") < F.col("vm_id_b")).select("window_start", *_both(sides))
-    return _smaller_id_first(_spread_join(*_tiled_sides(left, right, _GROUP, sides)).where(_is_pair()), sides)
+    lanes = F.coalesce("lanes", F.lit(1))
+    met = _spread_join(*_tiled_sides(left, right, _GROUP, sides, _lane(lanes), lanes))
+    return _smaller_id_first(met.where(_is_pair()), sides)
+
+
+def _lane(lanes: Column) -> Column:
+    return F.pmod(F.xxhash64("vm_id"), lanes)
 
 
 def _tiled_sides(
-    left: DataFrame, right: DataFrame, group: Sequence[str], sides: Sequence[str]
+    left: DataFrame, right: DataFrame, group: Sequence[str], sides: Sequence[str], lane: Column, lanes: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join over the tiles ``lane_a <= lane_b``, and its keys. Two machines meet in one tile only."""
-    lanes = F.coalesce("lanes", F.lit(1))
-    lane = F.pmod(F.xxhash64("vm_id"), lanes)
     keys = [*group, "lane_a", "lane_b"]
     first = left.withColumn("lane_a", lane).withColumn("lane_b", F.explode(F.sequence("lane_a", lanes - 1)))
     second = right.withColumn("lane_b", lane).withColumn("lane_a", F.explode(F.sequence(F.lit(0), "lane_b")))
@@ -234,18 +273,31 @@ def _smaller_id_first(pairs: DataFrame, sides: Sequence[str]) -> DataFrame:
     return _swap_sides(pairs, F.col("vm_id_a") > F.col("vm_id_b"), sides)
 
 
-def _pack_readings(members: DataFrame) -> DataFrame:
-    """Fold the readings of one machine and bucket within each Arrow batch into a row with a ``cpu`` array.
+def _pack_lanes(members: DataFrame) -> DataFrame:
+    """Fold the readings of one group and lane within each Arrow batch into a row of ``machines`` and their CPUs.
 
-    A streaming aggregation would hold them back until the bucket closes. This needs no state and no shuffle, and
-    a flooding machine puts one row per batch into the join's state instead of one per reading.
+    A streaming aggregation would hold them back until the bucket closes; this needs no state and no shuffle. The
+    join then stores and looks up one row per pack, not one per reading and one per pair, however crowded a group
+    is or however much one machine sends.
     """
 
     def pack(batches):
+        lane_key = ["window_start", "prefix", "lane"]
         for batch in batches:
-            machines = pa.Table.from_batches([batch]).group_by(["window_start", "vm_id"], use_threads=False)
-            packed = machines.aggregate([("event_time", "max"), ("cpu", "list")])
-            named = packed.select(["event_time_max", "vm_id", "cpu_list"]).rename_columns(["newest", "vm_id", "cpu"])
-            yield from named.to_batches()
-
-    return members.mapInArrow(pack, "newest timestamp, vm_id string, cpu array<double>")
+            readings = pa.Table.from_batches([batch]).group_by([*lane_key, "vm_id"], use_threads=False)
+            machines = readings.aggregate([("event_time", "max"), ("cpu", "list")])
+            numbered = machines.append_column("row", pa.array(np.arange(machines.num_rows)))
+            lanes = numbered.group_by(lane_key, use_threads=False)
+            packs = lanes.aggregate([("event_time_max", "max"), ("row", "list")])
+            rows = packs["row_list"].combine_chunks()
+            entries = pa.table({"vm_id": machines["vm_id"], "cpu": machines["cpu_list"]}).take(rows.flatten())
+            packed = {
+                "newest": packs["event_time_max_max"],
+                "prefix": packs["prefix"],
+                "lane": packs["lane"],
+                "machines": pa.ListArray.from_arrays(rows.offsets, entries.to_struct_array().combine_chunks()),
+            }
+            yield from pa.table(packed).to_batches()
+
+    machine = "struct<vm_id string, cpu array<double>>"
+    return members.mapInArrow(pack, f"newest timestamp, prefix string, lane long, machines array<{machine}>")

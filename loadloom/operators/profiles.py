@@ -31,7 +31,8 @@ def utilisation_profile(readings: DataFrame, level: float = HIGH_CPU) -> DataFra
 
 def fleet_spikes(trace: DataFrame, lookback: int = HOUR, margin: float = 2.0) -> DataFrame:
     """Fleet CPU per tick, marked as a ``spike`` where it is ``margin`` above the mean of the ticks just before."""
-    fleet = trace_points(trace).groupBy("trace_time").agg(F.count("*").alias("vm_count"), F.avg("cpu").alias("fleet_cpu"))
+    ticks = trace_points(trace).groupBy("trace_time")
+    fleet = ticks.agg(F.count("*").alias("vm_count"), F.avg("cpu").alias("fleet_cpu"))
     earlier = Window.partitionBy("chunk").orderBy("trace_time").rangeBetween(-lookback, -1)
     excess = comparable(F.col("fleet_cpu") - F.col("baseline_cpu"))
     return (

@@ -76,7 +76,8 @@ def nearest_profiles(profiles: DataFrame, k: int = 5, reach: float = 0.4, shard_
         .where(shards_of_cell > 0)
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards_of_cell - 1)))
     )
-    found = _search_shards(residents, visits, k + 1).select("site", "distance", F.explode("members").alias("neighbour_id"))
+    near_sites = _search_shards(residents, visits, k + 1)
+    found = near_sites.select("site", "distance", F.explode("members").alias("neighbour_id"))
     nearest = top_per_group(found, ["site"], ["distance", "neighbour_id"], k + 1, "place").join(sites, "site")
     others = profiles.join(splittable(nearest), "profile").where(F.col("vm_id") != F.col("neighbour_id"))
     ranked = top_per_group(others, ["vm_id"], ["distance", "neighbour_id"], k, "place")
@@ -152,7 +153,7 @@ def _plan_visits(residents: DataFrame, pivots: Broadcast, k: int, reach: float)
 
 
 def _search_shards(residents: DataFrame, visits: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` residents nearest to each visitor of a shard. Residents are sorted first and visitors stream past."""
+    """The ``keep`` residents nearest to each visitor of a shard. Residents come first and visitors stream past."""
     vectors, squared_distances, slices = _vector_tools()
 
     def nearest(visitors, shard):

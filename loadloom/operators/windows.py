@@ -41,7 +41,8 @@ def moving_average(
         identified(readings)
         .groupBy(F.window("event_time", interval(size), interval(slide)), "vm_id")
         .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "vm_id", *statistics)
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .select("window_start", "window_end", "vm_id", *statistics)
     )
 
 

@@ -6,22 +6,34 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.clock import TimeRange
 from loadloom.operators.audits import per_table
-from loadloom.operators.holds import sample_hold
+from loadloom.operators.holds import HOLD_LIMIT, sample_hold
 from loadloom.operators.pairs import pair_machines
 from loadloom.operators.windows import moving_average
 from loadloom.runtime import overridden
-from loadloom.schemas import AGGREGATES, HELD, PAIRS, TEXT
+from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, READING, TEXT
 from loadloom.sources.warehouse import WRITE_SETTINGS, Warehouse
 
 TRACKED_AGGREGATES = AGGREGATES.variant(adding={"outcome": TEXT})
 
 
-def backfill(readings: DataFrame, warehouse: Warehouse, tiebreak: str = "reading_id") -> DataFrame:
-    """Write the three result tables from readings, replacing the dates that they cover, and summarise them.
+def kept_readings(warehouse: Warehouse, span: TimeRange) -> DataFrame:
+    """The backed-up readings that bear on the windows which start in a time range.
 
-    Dates are replaced whole, so pass all readings that bear on them; :func:`upsert_aggregates` repairs single
-    rows instead. The three writes run side by side to keep the cluster busy.
+    Quarantined ones are included, because the stream jobs count a reading without a mean too.
+    """
+    backup = warehouse.table(RAW_READINGS)
+    return backup.read_all().where(backup.within(span.extended(HOLD_LIMIT))).select(*READING)
+
+
+def backfill(
+    readings: DataFrame, warehouse: Warehouse, tiebreak: str = "reading_id", dates: TimeRange | None = None
+) -> DataFrame:
+    """Write the three result tables from readings, replacing whole dates, and summarise the tables.
+
+    The first readings of a date also fall in windows of the date before. To rebuild part of a table, name its
+    ``dates`` with :meth:`TimeRange.of_dates`, which leaves the others alone. The three writes run side by side.
     """
     builders = [
         (AGGREGATES, lambda: moving_average(readings)),
@@ -30,7 +42,8 @@ def backfill(readings: DataFrame, warehouse: Warehouse, tiebreak: str = "reading
     ]
 
     def write(spec, build):
-        warehouse.table(spec).replace(build())
+        table = warehouse.table(spec)
+        table.replace(table.gathered(_starting_in(build(), dates)))
 
     spark = readings.sparkSession
     with overridden(spark, WRITE_SETTINGS), ThreadPoolExecutor(len(builders)) as pool:
@@ -39,6 +52,10 @@ def backfill(readings: DataFrame, warehouse: Warehouse, tiebreak: str = "reading
     return daily_totals(warehouse)
 
 
+def _starting_in(windows: DataFrame, span: TimeRange | None) -> DataFrame:
+    return windows if span is None else windows.where(span.holds())
+
+
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and summed CPU per result table and date, NaN adding nothing: a fingerprint to compare two runs by."""
     return per_table(
@@ -52,13 +69,15 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def upsert_aggregates(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_aggregates(readings: DataFrame, warehouse: Warehouse, span: TimeRange | None = None) -> DataFrame:
     """Merge the readings' moving averages into the stored table by key, and return the whole table.
 
     A written row records its ``outcome``, ``inserted`` or ``updated``. Rows that no upsert has touched are ``kept``.
+    With a ``span``, only the windows that start in it are merged.
     """
     table = warehouse.table(TRACKED_AGGREGATES)
-    table.merge(moving_average(readings).withColumn("outcome", F.lit("inserted")), _replace_and_track)
+    averages = _starting_in(moving_average(readings), span)
+    table.merge(averages.withColumn("outcome", F.lit("inserted")), _replace_and_track)
     return table.read().select(*AGGREGATES.columns, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
 
 

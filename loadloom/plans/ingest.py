@@ -34,5 +34,4 @@ def check_readings(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(CHECKED_READINGS)
     table.replace(readings)
-    stored = table.read().unionByName(table.read_quarantine(), allowMissingColumns=True)
-    return stored.select("reading_id", F.isnull("violation").alias("accepted"), "violation")
+    return table.read_all().select("reading_id", F.isnull("violation").alias("accepted"), "violation")

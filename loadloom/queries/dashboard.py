@@ -138,7 +138,8 @@ HIGH_CPU_EPISODES_SQL = f"""
         SELECT *, window_start - lag(window_start) OVER (PARTITION BY vm_id ORDER BY window_start) AS step
         FROM {sql.STORED_AGGREGATES} WHERE avg_cpu >= 80 AND NOT isnan(avg_cpu)),
     numbered AS (
-        SELECT *, count(*) FILTER (step > INTERVAL 20 SECONDS) OVER (PARTITION BY vm_id ORDER BY window_start) AS episode
+        SELECT *, count(*) FILTER (step > INTERVAL 20 SECONDS)
+                  OVER (PARTITION BY vm_id ORDER BY window_start) AS episode
         FROM high)
     SELECT vm_id, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS window_count,
            avg(avg_cpu) AS mean_cpu, max(avg_cpu) AS peak_cpu

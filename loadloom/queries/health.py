@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.operators import audits, codec
-from loadloom.operators.holds import HOLD_STEP
-from loadloom.operators.pairs import BUCKET
-from loadloom.operators.windows import WINDOW_SLIDE
 from loadloom.queries import sql_parts as sql
-from loadloom.sources.dataset import Dataset
+from loadloom.sources.dataset import PAST_RESULTS, Dataset
 from loadloom.sources.trace_files import is_trace_file
 
-# The seconds between one window and the next in each stored table.
-_STEPS = {"past_aggregates": WINDOW_SLIDE, "past_pairs": BUCKET, "past_held": HOLD_STEP}
+_STEPS = {name: audits.STEPS[spec.name] for name, spec in PAST_RESULTS.items()}
 
 
 def trace_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +73,29 @@ LATE_READING_AUDIT_SQL = f"""
     FROM {sql.windowed(_WITH_NEWEST, 60, 20)} WHERE newest - t > 30000000 GROUP BY reading_id, vm_id, t, newest"""
 
 
+def lateness_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of readings that would be late under limits from none to an hour."""
+    return audits.lateness_budget(Dataset(spark, data_dir).readings)
+
+
+LATENESS_BUDGET_SQL = f"""
+    SELECT lateness_seconds, count(*) FILTER (newest - t > lateness_seconds * 1e6) AS late_count,
+           count(*) AS reading_count, late_count / reading_count AS late_share
+    FROM (SELECT *, unnest({list(audits.LATENESS_CHOICES)}) AS lateness_seconds FROM {_WITH_NEWEST})
+    GROUP BY lateness_seconds"""
+
+
+def wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines whose clocks run ahead, or so far behind that all their readings are late."""
+    return audits.wrong_clocks(Dataset(spark, data_dir).readings)
+
+
+WRONG_CLOCKS_SQL = f"""
+    SELECT vm_id, count(*) AS reading_count, max(t - epoch_us(arrived_at)) / 1e6 AS offset_seconds,
+           CASE WHEN offset_seconds > 0 THEN 'ahead' ELSE 'behind' END AS clock
+    FROM {sql.READINGS} GROUP BY vm_id HAVING offset_seconds NOT BETWEEN -30 AND 0"""
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than five minutes in each machine's readings."""
     return audits.reporting_gaps(Dataset(spark, data_dir).readings)

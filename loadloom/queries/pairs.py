@@ -41,11 +41,30 @@ def check_pair_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_PAIR_KEYS_SQL = f"""
     SELECT make_timestamp(a.w) AS window_start, a.vm_id AS vm_id_a, b.vm_id AS vm_id_b,
-           count(DISTINCT a.reading_id) AS readings_a, count(DISTINCT b.reading_id) AS readings_b, count(*) AS pair_count
+           count(DISTINCT a.reading_id) AS readings_a, count(DISTINCT b.reading_id) AS readings_b,
+           count(*) AS pair_count
     FROM {_BUCKETS} a JOIN {_BUCKETS} b ON a.w = b.w AND a.vm_id < b.vm_id AND left(a.vm_id, 1) = left(b.vm_id, 1)
     GROUP BY ALL HAVING pair_count > 1"""
 
 
+def pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs the join would give if ids had to share none, one or two of their first characters."""
+    return pairs.pair_volume(Dataset(spark, data_dir).readings)
+
+
+PAIR_VOLUME_SQL = f"""
+    WITH members AS (
+        SELECT n::INT AS prefix_length, w, left(vm_id, n) AS prefix, vm_id, count(*) AS readings
+        FROM {_BUCKETS}, range(3) lengths(n) GROUP BY ALL),
+    sized AS (
+        SELECT a.prefix_length, count(DISTINCT a.vm_id) AS machines, count(*) FILTER (a.vm_id < b.vm_id) AS pairs,
+               sum(CASE WHEN a.vm_id < b.vm_id THEN a.readings * b.readings ELSE 0 END) AS products
+        FROM members a JOIN members b USING (prefix_length, w, prefix) GROUP BY a.prefix_length, a.w, a.prefix)
+    SELECT prefix_length, count(*) AS group_count, max(machines) AS largest_group,
+           sum(pairs)::DOUBLE AS machine_pairs, sum(products)::DOUBLE AS reading_pairs
+    FROM sized GROUP BY prefix_length"""
+
+
 def peer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's CPU beside that of all others in the same ten seconds."""
     return pairs.peer_load(Dataset(spark, data_dir).readings)

@@ -85,7 +85,8 @@ def time_weighted_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_WEIGHTED_CPU_SQL = f"""
     WITH per_second AS (
-        SELECT vm_id, w, last(avg_cpu ORDER BY reading_id) AS cpu FROM {sql.windowed(sql.PLAUSIBLE, 1, 1)} GROUP BY ALL),
+        SELECT vm_id, w, last(avg_cpu ORDER BY reading_id) AS cpu
+        FROM {sql.windowed(sql.PLAUSIBLE, 1, 1)} GROUP BY ALL),
     spans AS (SELECT *, least(lead(w) OVER (PARTITION BY vm_id ORDER BY w), w + 300000000) AS e FROM per_second),
     seconds AS (SELECT vm_id, cpu, unnest(range(w, e, 1000000)) AS t FROM spans)
     SELECT date_trunc('hour', make_timestamp(t)) AS hour_start, vm_id, count(*) AS held_seconds,

@@ -25,7 +25,8 @@ CHECK_RAW_CONTRACT_SQL = """
     SELECT reading_id, violation IS NULL AS accepted, violation
     FROM (SELECT reading_id,
                  CASE WHEN event_time IS NULL THEN 'null_event_time' WHEN vm_id IS NULL THEN 'null_vm_id'
-                      WHEN length(vm_id) > 255 THEN 'long_vm_id' WHEN avg_cpu IS NULL THEN 'null_avg_cpu' END AS violation
+                      WHEN length(vm_id) > 255 THEN 'long_vm_id' WHEN avg_cpu IS NULL THEN 'null_avg_cpu'
+                 END AS violation
           FROM vm_readings)"""
 
 

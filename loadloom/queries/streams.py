@@ -74,7 +74,8 @@ def stream_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_PAIR_TABLE_SQL = f"""
-    FROM {sql.paired_machines(sql.closed(sql.EVENTS, 10, 10))} WHERE length(vm_id_a) <= 255 AND length(vm_id_b) <= 255"""
+    FROM {sql.paired_machines(sql.closed(sql.EVENTS, 10, 10))}
+    WHERE length(vm_id_a) <= 255 AND length(vm_id_b) <= 255"""
 
 
 def stream_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_REPORTING_SESSIONS_SQL = f"""
     WITH steps AS (SELECT vm_id, t, t - lag(t) OVER (PARTITION BY vm_id ORDER BY t) AS step FROM {sql.READINGS}),
-    numbered AS (SELECT *, count(*) FILTER (step > 300000000) OVER (PARTITION BY vm_id ORDER BY t) AS stretch FROM steps)
+    numbered AS (
+        SELECT *, count(*) FILTER (step > 300000000) OVER (PARTITION BY vm_id ORDER BY t) AS stretch FROM steps)
     SELECT vm_id, make_timestamp(min(t)) AS first_seen, make_timestamp(max(t)) AS last_seen, count(*) AS reading_count
     FROM numbered GROUP BY vm_id, stretch HAVING max(t) <= (SELECT max(t) FROM steps) - 330000000"""
 

@@ -5,9 +5,10 @@ the target, so a batch arrives whole or not at all, and neither a replayed batch
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -121,7 +122,8 @@ class Database:
 
     def reader(self, **options: object) -> DataFrameReader:
         """A Spark reader on this database."""
-        return self.spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": 10_000, **self.options, **options})
+        defaults = {"url": self.url, "fetchsize": 10_000}
+        return self.spark.read.format("jdbc").options(**{**defaults, **self.options, **options})
 
     def load(self, rows: DataFrame, table: str) -> None:
         """Insert rows from the executors, over at most ``max_connections`` connections."""
@@ -133,7 +135,8 @@ class Database:
         """Connect the way Spark's JDBC source does, so that the same options and jars apply."""
         jvm = self.spark._jvm
         sql = jvm.org.apache.spark.sql
-        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", jvm.PythonUtils.toScalaMap(dict(self.options)))
+        settings = jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", settings)
         with closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)) as connection:
             yield connection
 
@@ -186,20 +189,20 @@ class DatabaseTable:
         return self._restored(self._scan())
 
     def read_range(self, span: TimeRange) -> DataFrame:
-        """The rows in a time range. The database does the filtering, by its primary key."""
-        time = self.spec.partitions[0].source
+        """The rows in a time range, read in parallel slices of it. The database filters by its primary key."""
+        start, end = self._stored_time(span.start), self._stored_time(span.end)
+        rows = self._scan(span.start, span.end).where(F.col(self._time) >= start)
+        return self._restored(rows if span.end is None else rows.where(F.col(self._time) <= end))
 
-        def stored(moment):
-            return self.database.dialect.store(time, TIME, instant(moment))[0].value
-
-        rows = self._scan().where(F.col(time) >= stored(span.start))
-        return self._restored(rows if span.end is None else rows.where(F.col(time) <= stored(span.end)))
+    @property
+    def _time(self) -> str:
+        return self.spec.partitions[0].source
 
     @property
     def _key(self) -> list[str]:
         return [column.name for column in self._stored(self.spec.key)]
 
-    def _stored(self, names) -> list[StoredColumn]:
+    def _stored(self, names: Iterable[str]) -> list[StoredColumn]:
         store = self.database.dialect.store
         return [column for name in names for column in store(name, self.spec.columns[name], F.col(name))]
 
@@ -207,15 +210,23 @@ class DatabaseTable:
         restore = self.database.dialect.restore
         return rows.select(*(restore(name, kind).alias(name) for name, kind in self.spec.columns.items()))
 
-    def _scan(self) -> DataFrame:
-        time = self.spec.partitions[0].source
-        extent = self.database.reader(query=f'SELECT MIN("{time}") AS lo, MAX("{time}") AS hi FROM {self.spec.name}')
-        first, last = extent.load().select(F.col("lo").cast("string"), F.col("hi").cast("string")).first()
+    def _stored_time(self, moment: datetime | None) -> Column:
+        if moment is None:
+            return F.lit(None)
+        return self.database.dialect.store(self._time, TIME, instant(moment))[0].value
+
+    def _scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """All rows, in slices that divide the stored times from ``start`` to ``end`` evenly."""
+        ends = (f'SELECT {extreme}("{self._time}") AS edge FROM {self.spec.name}' for extreme in ("MIN", "MAX"))
+        first = F.greatest(F.min("edge"), self._stored_time(start))
+        last = F.least(F.max("edge"), self._stored_time(end))
+        extent = self.database.reader(query=" UNION ALL ".join(ends)).load()
+        divisible, lower, upper = extent.agg(first < last, first.cast("string"), last.cast("string")).first()
         reader = self.database.reader(dbtable=self.spec.name)
-        if first is None:
+        if not divisible:
             return reader.load()
-        slices = self.database.max_connections
-        return reader.options(partitionColumn=time, lowerBound=first, upperBound=last, numPartitions=slices).load()
+        slices = {"lowerBound": lower, "upperBound": upper, "numPartitions": self.database.max_connections}
+        return reader.options(partitionColumn=self._time, **slices).load()
 
     def _insert(self, rows: DataFrame) -> None:
         target = self.spec.name

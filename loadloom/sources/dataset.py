@@ -8,14 +8,14 @@ from pyspark.sql.types import DataType
 
 from loadloom import schemas
 
+PAST_RESULTS = {"past_aggregates": schemas.AGGREGATES, "past_pairs": schemas.PAIRS, "past_held": schemas.HELD}
+
 TABLES: Mapping[str, Mapping[str, DataType]] = {
     "vm_readings": schemas.RECEIVED_READING,
     "topic_messages": schemas.MESSAGE,
     "trace_lines": schemas.TRACE_LINE,
     "trace_readings": schemas.TRACE_READING,
-    "past_aggregates": schemas.AGGREGATES.columns,
-    "past_pairs": schemas.PAIRS.columns,
-    "past_held": schemas.HELD.columns,
+    **{name: spec.columns for name, spec in PAST_RESULTS.items()},
 }
 
 

@@ -2,7 +2,10 @@
 
 A table's folder is laid out as ``status=accepted/<partitions>`` and ``status=quarantined/<partitions>``, so one
 write sorts rows into both. Spark's dynamic partition overwrite is the only way in which stored rows go away,
-and it touches only the partitions that are being written. A table takes one writer at a time.
+and it touches only the partitions that are being written. A partition takes one writer at a time.
+
+Writing does not shuffle: each task writes one file for every partition that it holds rows of. That suits
+micro-batches and input in rough time order. Pass other rows through :meth:`Table.gathered` first.
 """
 
 import operator
@@ -26,6 +29,7 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 _MAX_PUSHED_RANGES = 32
+_WRITERS_PER_PARTITION = 4
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -67,13 +71,26 @@ class Table:
         """The rows that broke a rule, with their ``violation`` and evidence."""
         return self._scan(QUARANTINED)
 
+    def read_all(self) -> DataFrame:
+        """Accepted and quarantined rows together; ``violation`` is null for the accepted ones."""
+        return self._scan(ACCEPTED).union(self._scan(QUARANTINED))
+
     def read_range(self, span: TimeRange) -> DataFrame:
         """The accepted rows in a time range, from only the partitions that it touches."""
-        partition = self.spec.partitions[0]
-        touched = F.col(partition.name) >= partition.derive(instant(span.start))
-        if span.end is not None:
-            touched &= F.col(partition.name) <= partition.derive(instant(span.end))
-        return self.read().where(touched & span.holds(partition.source))
+        return self.read().where(self.within(span))
+
+    def within(self, span: TimeRange) -> Column:
+        """The predicate that a stored row lies in a time range, in a form that prunes partitions."""
+        return self._touched_by(span) & span.holds(self.spec.partitions[0].source)
+
+    def gathered(self, rows: DataFrame, writers: int = _WRITERS_PER_PARTITION) -> DataFrame:
+        """Shuffle rows so that they make few, large files.
+
+        Each partition is dealt to ``writers`` tasks, and adaptive execution splits a heavy one over more.
+        """
+        salt = F.pmod(F.xxhash64(*(self.spec.key or self.spec.columns)), F.lit(writers))
+        writer = F.xxhash64(salt, *(partition.value for partition in self.spec.partitions))
+        return rows.withColumn("writer", writer).hint("rebalance", "writer").drop("writer")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
@@ -90,10 +107,8 @@ class Table:
             return
         with self._surveyed(rows) as (checked, touched):
             if touched:
-                stored = self._scan(ACCEPTED).union(self._scan(QUARANTINED))
-                nearby = stored.where(self._in_partitions(touched) & self._in_time_spans(touched)).alias("stored")
-                same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self.spec.key]
-                self._write(checked.alias("new").join(nearby, same_key, "left_anti"), "append")
+                nearby = self.read_all().where(self._in_partitions(touched) & self._in_time_spans(touched))
+                self._write(self._without_keys_of(checked, nearby), "append")
 
     def merge(self, rows: DataFrame, combine: Combine | None = None) -> None:
         """Upsert rows with distinct keys, rewriting only the partitions that they fall in.
@@ -108,9 +123,16 @@ class Table:
                     stored = self._scan(status).where(self._in_partitions(partitions))
                     names = list(self.spec.columns) if status == ACCEPTED else stored.columns
                     new = checked.where(F.col("status") == status)
-                    contents.append(self._checked(resolve(stored.select(*names), new.select(*names))))
+                    # Rows are judged when they come in. What is stored keeps its status, also under newer rules.
+                    violation = F.lit(None) if status == ACCEPTED else F.col("violation")
+                    contents.append(self._laid_out(resolve(stored.select(*names), new.select(*names)), violation))
             if contents:
-                self._write(reduce(DataFrame.unionByName, contents), "overwrite")
+                self._write(self.gathered(reduce(DataFrame.unionByName, contents)), "overwrite")
+
+    def compact(self, span: TimeRange) -> None:
+        """Rewrite the accepted partitions that a time range touches into few files, once a stream has left them."""
+        rows = self.read().where(self._touched_by(span))
+        self._write(self._laid_out(self.gathered(rows, writers=1), violation=F.lit(None)), "overwrite")
 
     @property
     def _partition_names(self) -> list[str]:
@@ -130,16 +152,24 @@ class Table:
         schema = struct_of({**self.spec.columns, "violation": TEXT, **self.spec.evidence, **partitions})
         return self.spark.read.schema(schema).parquet(self._folder(status))
 
+    def _touched_by(self, span: TimeRange) -> Column:
+        partition = self.spec.partitions[0]
+        started = F.col(partition.name) >= partition.derive(instant(span.start))
+        return started if span.end is None else started & (F.col(partition.name) <= partition.derive(instant(span.end)))
+
     def _checked(self, rows: DataFrame) -> DataFrame:
+        own_verdict = F.col("violation") if "violation" in rows.columns else F.lit(None)
+        return self._laid_out(rows, F.coalesce(own_verdict, self.spec.violation))
+
+    def _laid_out(self, rows: DataFrame, violation: Column) -> DataFrame:
         """The rows as they are written: declared columns, verdict, evidence and partition values."""
         given = set(rows.columns)
-        violation = F.coalesce("violation", self.spec.violation) if "violation" in given else self.spec.violation
         rejected = F.col("violation").isNotNull()
         evidence = [
             F.when(rejected, F.col(name) if name in given else None).cast(kind).alias(name)
             for name, kind in self.spec.evidence.items()
         ]
-        return rows.withColumn("violation", violation).select(
+        return rows.withColumn("violation", violation.cast(TEXT)).select(
             *(F.col(name).cast(kind) for name, kind in self.spec.columns.items()),
             "violation",
             *evidence,
@@ -171,14 +201,16 @@ class Table:
         return reduce(operator.or_, (F.col(self._time_column).between(*span) for span in ends))
 
     def _prefer_new(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.spec.key]
-        return stored.alias("stored").join(new.alias("new"), same_key, "left_anti").unionByName(new)
+        return self._without_keys_of(stored, new).unionByName(new)
+
+    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        same_key = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in self.spec.key]
+        return rows.alias("own").join(others.alias("other"), same_key, "left_anti")
 
     def _write(self, checked: DataFrame, mode: str) -> None:
         self.create()
         folders = ["status", *self._partition_names]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        arranged = checked.hint("rebalance", *folders).sortWithinPartitions(*folders, *filter(None, [self._time_column]))
+        arranged = checked.sortWithinPartitions(*folders, *filter(None, [self._time_column]))
         options = {
             "partitionOverwriteMode": "dynamic",
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",

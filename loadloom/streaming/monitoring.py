@@ -45,10 +45,15 @@ RANKING = TableSpec(
 
 
 def forward_fill_job(
-    readings: DataFrame, table: KeyedTable, lateness: int = LATENESS, step: int = HOLD_STEP, max_age: int = HOLD_LIMIT
+    readings: DataFrame,
+    table: KeyedTable,
+    lateness: int = LATENESS,
+    step: int = HOLD_STEP,
+    max_age: int = HOLD_LIMIT,
+    tiebreak: str = "reading_id",
 ) -> StreamJob:
     """Append each machine's held value at every grid time, also while it is silent."""
-    filled = forward_fill(with_lateness(measured(readings), lateness), step, max_age)
+    filled = forward_fill(with_lateness(measured(readings), lateness), step, max_age, tiebreak)
     return StreamJob("forward_fill", filled, append_once(table))
 
 
@@ -116,7 +121,7 @@ def ranking_job(
         slides = carry.hand_on(
             known.where(F.col("newest") >= since)
             .groupBy("vm_id", floor_time("newest", WINDOW_SLIDE))
-            .agg(F.max("newest").alias("newest"), F.sum("cpu_sum").alias("cpu_sum"), F.sum("readings").alias("readings"))
+            .agg(F.max("newest").alias("newest"), *(F.sum(name).alias(name) for name in ("cpu_sum", "readings")))
         )
         windows = (
             slides.groupBy("vm_id", F.window("newest", interval(WINDOW_SIZE), interval(WINDOW_SLIDE)))

@@ -1,7 +1,8 @@
 """The jobs that turn a stream of readings into the result tables, and the processor that runs three of them.
 
 Windows close, and their state is released, when the newest reading is ``lateness`` seconds past their end. A
-reading that comes after that is missing from the closed windows and still counts in the open ones.
+reading that comes after that is missing from the closed moving averages and still counts in the open ones. Pairs
+and holds take a reading for as long as its own ten seconds are open.
 """
 
 from dataclasses import replace
@@ -32,13 +33,14 @@ def moving_average_job(
     readings: DataFrame, table: KeyedTable, lateness: int = LATENESS, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE
 ) -> StreamJob:
     """Append each machine's sliding statistics as their windows close."""
-    return StreamJob("moving_average", moving_average(with_lateness(readings, lateness), size, slide), append_once(table))
+    averages = moving_average(with_lateness(readings, lateness), size, slide)
+    return StreamJob("moving_average", averages, append_once(table))
 
 
 def sample_hold_job(
     readings: DataFrame, table: KeyedTable, lateness: int = LATENESS, size: int = HOLD_LIMIT, slide: int = HOLD_STEP
 ) -> StreamJob:
-    """Append each machine's last known CPU as its windows close. Messages have no id, so the greater value wins a tie."""
+    """Append each machine's last known CPU as its windows close. Messages have no id: the greater value wins a tie."""
     held = sample_hold(with_lateness(readings, lateness), size, slide, tiebreak="avg_cpu")
     return StreamJob("sample_hold", held, append_once(table))
 
@@ -72,7 +74,9 @@ def pair_join_job(
     return StreamJob("pair_join", pair_stream(readings, lateness, bucket, prefix_length, lanes), log_batches(table))
 
 
-def live_average_job(readings: DataFrame, table: Table, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE) -> StreamJob:
+def live_average_job(
+    readings: DataFrame, table: Table, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE
+) -> StreamJob:
     """Upsert every window that a batch touches into a table like ``LIVE_AGGREGATES``, open or long past.
 
     A batch rewrites the partitions that it touches; for a large fleet, partition by a period shorter than a day.

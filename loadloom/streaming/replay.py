@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.codec import parse_messages
-from loadloom.runtime import scratch_folder
+from loadloom.operators.ordering import cut_points
+from loadloom.runtime import scratch_folder, task_count
 from loadloom.sources import files
 from loadloom.streaming.runner import StreamJob, run_jobs, running
 
+# A watermark moves only between batches, so all windows of a delivery are in the state store at once. A larger
+# table is cut into more deliveries, not into larger ones.
+ROWS_PER_TASK = 2_000_000
+
 BuildJobs = Callable[[DataFrame], Sequence[StreamJob]]
 
 
@@ -29,31 +34,32 @@ class Deliveries:
         return cls(rows.withColumn("delivery", sum(passed, F.lit(0))), len(cuts) + 1)
 
     @classmethod
-    def as_arrived(cls, rows: DataFrame, count: int = 2) -> "Deliveries":
+    def as_arrived(cls, rows: DataFrame, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
         """Readings or messages in the order of ``arrived_at``: what came late then comes late again."""
-        return cls.cut_at(rows, "arrived_at", _even_cuts(rows, count))
+        return cls.cut_at(rows, "arrived_at", _even_cuts(rows, at_least, rows_per_task))
 
     @classmethod
-    def on_time(cls, readings: DataFrame, count: int = 2) -> "Deliveries":
+    def on_time(cls, readings: DataFrame, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
         """Readings in the order of ``event_time``, so that none is late."""
-        return cls.cut_at(readings, "event_time", _even_cuts(readings, count))
+        return cls.cut_at(readings, "event_time", _even_cuts(readings, at_least, rows_per_task))
 
     @classmethod
-    def messages_on_time(cls, messages: DataFrame, count: int = 2) -> "Deliveries":
+    def messages_on_time(
+        cls, messages: DataFrame, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK
+    ) -> "Deliveries":
         """Messages, still encoded, in the order of the event times that they hold."""
-        planned = cls.cut_at(parse_messages(messages), "event_time", _even_cuts(messages, count))
+        planned = cls.cut_at(parse_messages(messages), "event_time", _even_cuts(messages, at_least, rows_per_task))
         return cls(planned.rows.select(*messages.columns, "delivery"), planned.count)
 
     def __iter__(self) -> Iterator[DataFrame]:
         return (self.rows.where(F.col("delivery") == number).drop("delivery") for number in range(self.count))
 
 
-def _even_cuts(rows: DataFrame, count: int) -> list[Column]:
-    """Times that cut the span of arrivals into equal parts. Unlike event times, those come from a trusted clock."""
-    first, last = rows.agg(*(F.unix_micros(end("arrived_at")) for end in (F.min, F.max))).first()
-    if first is None:
-        return []
-    return [F.timestamp_micros(F.lit(first + (last - first) * part // count)) for part in range(1, count)]
+def _even_cuts(rows: DataFrame, at_least: int, rows_per_task: int) -> list[Column]:
+    """Arrival times that cut the rows into deliveries of similar size. Those need no decoding and are never null."""
+    arrivals = rows.select(F.unix_micros("arrived_at"))
+    cuts = cut_points(arrivals, rows_per_task * task_count(rows.sparkSession), at_least)
+    return [F.timestamp_micros(F.lit(micros)) for (micros,) in cuts]
 
 
 def replay(deliveries: Deliveries, build: BuildJobs, restarts: int = 0) -> None:

@@ -29,7 +29,9 @@ STREAM_SETTINGS = {
 
 # On a mounted file system Hadoop keeps checksums already, and its default way to rename starts a process per file.
 MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -75,9 +77,9 @@ class StreamJob:
             is_first = False
 
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-        writer = self.rows.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(**trigger)
+        writer = self.rows.writeStream.foreachBatch(deliver).trigger(**trigger)
         with overridden(spark, _unset_defaults(spark, checkpoint)):
-            return writer.start()
+            return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
 def _unset_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:

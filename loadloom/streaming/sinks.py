@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from loadloom.runtime import cached
 from loadloom.schemas import INTEGER, Partition, TableSpec
 from loadloom.sources.database import DatabaseTable
 from loadloom.sources.warehouse import Table, Warehouse
@@ -86,6 +87,18 @@ def skipping_failures(sink: Sink) -> Sink:
     return write
 
 
+def previewing(sink: Sink, rows: int = 5) -> Sink:
+    """Print the first rows of every batch that has any, once it is written."""
+
+    def write(batch: Batch) -> None:
+        with cached(batch.rows) as written:
+            sink(batch)
+            if not written.isEmpty():
+                written.show(rows, truncate=False)
+
+    return write
+
+
 class Carry:
     """A table that one batch hands to the next, kept with the job's saved progress.
 

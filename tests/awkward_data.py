@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from loadloom.schemas import struct_of
+from loadloom.schemas import MEASURES, struct_of
 from loadloom.sources.dataset import TABLES
 from tests.support import NAN, T0_SECONDS, at
 
@@ -74,7 +74,8 @@ def build() -> dict[str, list[tuple]]:
         return None if dice.random() < 0.03 else value
 
     def second():
-        return dice.choice([YEAR_2001, -3700, -1300, -640, -40, 560, 1100]) + dice.randrange(0, 90, dice.choice([1, 10]))
+        burst = dice.choice([YEAR_2001, -3700, -1300, -640, -40, 560, 1100])
+        return burst + dice.randrange(0, 90, dice.choice([1, 10]))
 
     readings = []
     for number in range(900):
@@ -83,12 +84,13 @@ def build() -> dict[str, list[tuple]]:
         arrival = max(time, -3700) // 40 * 40 + dice.choice([0, 0, 0, 40, 2000])
         event_time = at(time + dice.choice([0, 0, 0, 0.25]))
         reading_id = number * dice.choice([-1, 1]) * 10**15
-        readings.append((reading_id, sometimes_null(event_time), sometimes_null(dice.choice(IDS)), cpu(), cpu(), cpu(), at(arrival)))
+        origin = sometimes_null(event_time), sometimes_null(dice.choice(IDS))
+        readings.append((reading_id, *origin, cpu(), cpu(), cpu(), at(arrival)))
     readings += [(number, at(5), "ab", 1.0, 1.0, 1.0, at(5)) for number in range(1, 60)]
-    readings += [(100 + number, at(time), "null", None, None, None, at(time)) for number, time in enumerate([0, 300, 601])]
+    readings += [(100 + n, at(time), "null", None, None, None, at(time)) for n, time in enumerate([0, 300, 601])]
 
     events = [
-        {"event_time": T0_SECONDS + second(), "vm_id": dice.choice(IDS), "min_cpu": cpu(), "max_cpu": cpu(), "avg_cpu": cpu()}
+        {"event_time": T0_SECONDS + second(), "vm_id": dice.choice(IDS), **{name: cpu() for name in MEASURES}}
         for _ in range(500)
     ]
     payloads = [json.dumps(event).encode() for event in events + events[:60]] + ODD_PAYLOADS
@@ -99,7 +101,9 @@ def build() -> dict[str, list[tuple]]:
         messages.append((partition, next_offset[partition], at(dice.uniform(-3700, 1300)), payload))
 
     ticks = [-86_700, -300, 0, 300, 3600, 3900, 86_400, 86_700, *range(428_100, 436_000, 300)]
-    trace = [(sometimes_null(dice.choice(ticks)), sometimes_null(dice.choice(IDS)), cpu(), cpu(), cpu()) for _ in range(900)]
+    trace = [
+        (sometimes_null(dice.choice(ticks)), sometimes_null(dice.choice(IDS)), cpu(), cpu(), cpu()) for _ in range(900)
+    ]
     trace += [(0, "a", 1.0, 2.0, 1.5)] * 200 + [(None, None, None, None, None)] * 2
     trace += [(300, f"crowd{number}", 1.0, 2.0, cpu()) for number in range(80)]
     for machine in range(9):
@@ -133,7 +137,9 @@ def build() -> dict[str, list[tuple]]:
             (at(start), a, b, sometimes_null(stored_cpu()), 85.0 if a == "a" else cpu())
             for start, a, b in keys(10, 1500, IDS, IDS)
         ],
-        "past_held": [(at(start), at(start + 300), vm_id, stored_cpu(), at(second())) for start, vm_id in keys(10, 300, IDS)],
+        "past_held": [
+            (at(start), at(start + 300), vm_id, stored_cpu(), at(second())) for start, vm_id in keys(10, 300, IDS)
+        ],
     }
 
 

@@ -15,7 +15,8 @@ def clipped_one_by_one(readings):
         while not (stays := np.abs(kept - kept.mean()) <= 3 * kept.std() + 1e-6).all():
             kept = kept[stays]
         counts = {"kept_count": len(kept), "removed_count": len(group) - len(kept)}
-        rows.append({"vm_id": vm_id, **counts, "baseline_cpu": kept.mean(), "low_cpu": kept.min(), "high_cpu": kept.max()})
+        levels = {"baseline_cpu": kept.mean(), "low_cpu": kept.min(), "high_cpu": kept.max()}
+        rows.append({"vm_id": vm_id, **counts, **levels})
     return pa.Table.from_pylist(rows)
 
 

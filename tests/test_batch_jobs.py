@@ -49,7 +49,8 @@ def test_a_folder_without_trace_files_is_an_error(warehouse, tmp_path):
 def test_ingest_quarantines_bad_numbers_and_can_run_again(warehouse, traces):
     for _ in range(2):
         table = ingest.ingest_trace(traces, warehouse)
-    assert tuples(table.read(), "trace_time", "vm_id", "trace_day") == [(0, "a", 0), (0, "b", 0), (600, "a", 0), (DAY, "a", 1)]
+    stored = tuples(table.read(), "trace_time", "vm_id", "trace_day")
+    assert stored == [(0, "a", 0), (0, "b", 0), (600, "a", 0), (DAY, "a", 1)]
     assert tuples(table.read_quarantine(), "violation", "line_no", "line") == [("bad_number", 4, "0,c,x,2,3")]
 
 
@@ -91,7 +92,8 @@ def test_from_trace_files_to_the_ranking(spark, tmp_path):
 def test_a_second_backfill_adds_no_rows(spark, warehouse):
     readings = readings_of(spark, [(1000, "a1", 10.0), (1001, "a2", None), (1002, "a" * 256, 1.0)])
     first, second = (tuples(backfill.backfill(readings, warehouse).drop("window_date")) for _ in range(2))
-    assert first == second == [("vm_cpu_aggregates", 3, 30.0), ("vm_cpu_correlations", 1, 10.0), ("vm_metrics_held", 60, 300.0)]
+    assert first == [("vm_cpu_aggregates", 3, 30.0), ("vm_cpu_correlations", 1, 10.0), ("vm_metrics_held", 60, 300.0)]
+    assert second == first
     rejected = warehouse.table(AGGREGATES).read_quarantine().groupBy("violation").count()
     assert tuples(rejected) == [("long_vm_id", 3), ("null_avg_cpu", 3)]
 
@@ -101,7 +103,8 @@ def test_a_second_upsert_changes_no_measure(spark, warehouse):
     warehouse.table(AGGREGATES).append(frame(spark, AGGREGATES.columns, stored))
     readings = readings_of(spark, [(45, "a", 5.0), (45, "b", None)])
     first, second = (tuples(backfill.upsert_aggregates(readings, warehouse)) for _ in range(2))
-    assert [(row[2], row[3], row[-1]) for row in first] == [("a", 5.0, "updated"), ("b", 1.0, "kept")] + [("a", 5.0, "inserted")] * 2
+    outcomes = [("a", 5.0, "updated"), ("b", 1.0, "kept"), ("a", 5.0, "inserted"), ("a", 5.0, "inserted")]
+    assert [(row[2], row[3], row[-1]) for row in first] == outcomes
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
 
 

@@ -23,7 +23,8 @@ def positions_near_borders(chunk_width):
 
 
 def by_key(rows):
-    return {key: [position for _, position in group] for key, group in itertools.groupby(sorted(rows), lambda row: row[0])}
+    groups = itertools.groupby(sorted(rows), lambda row: row[0])
+    return {key: [position for _, position in group] for key, group in groups}
 
 
 def plain_gaps(rows, longer_than):
@@ -53,7 +54,8 @@ def test_one_run_may_span_many_chunks(spark):
 def test_counter_gaps_around_word_and_chunk_borders(spark):
     border = 64 * sequences.STEPS_PER_CHUNK
     missing = {-65, -1, 63, 64, *range(128, 256), border - 1, border}
-    rows = [("a", n) for n in (*range(-200, 400), *range(border - 70, border + 70)) if n not in missing] + [("b", 5)] * 2
+    counters = (*range(-200, 400), *range(border - 70, border + 70))
+    rows = [("a", counter) for counter in counters if counter not in missing] + [("b", 5)] * 2
     table = frame(spark, {"key": TEXT, "at": INTEGER}, rows)
     assert tuples(sequences.counter_gaps(table, ["key"], F.col("at"))) == plain_gaps(rows, 1)
 

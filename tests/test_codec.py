@@ -21,7 +21,8 @@ def decoded(spark, *payloads):
 
 def test_payloads_that_are_not_one_object_with_an_id_are_dropped(spark):
     # Corrupted payloads, made up for this test.
-    broken = [None, b"", b"text", b"\xff", b'{"vm_id": "a"', b'{"vm_id": "a"} x', b'[{"vm_id": "a"}]', b'{"VM_ID": "a"}']
+    broken = [None, b"", b"text", b"\xff", b'{"vm_id": "a"', b'{"vm_id": "a"} x']
+    broken += [b'[{"vm_id": "a"}]', b'{"VM_ID": "a"}']
     assert decoded(spark, *broken, b'{"vm_id": null}', b'{"x": {"vm_id": "a"}}') == []
 
 

@@ -25,7 +25,8 @@ def database(spark, warehouse):
 
 def aggregates(spark, *rows):
     """Rows of the moving-average table from ``(start, vm_id, cpu)``."""
-    return frame(spark, AGGREGATES.columns, [(at(start), at(60), vm_id, cpu, cpu, None, 1) for start, vm_id, cpu in rows])
+    full = [(at(start), at(60), vm_id, cpu, cpu, None, 1) for start, vm_id, cpu in rows]
+    return frame(spark, AGGREGATES.columns, full)
 
 
 def test_values_come_back_unchanged(spark, database):
@@ -68,20 +69,24 @@ def test_a_range_is_filtered_by_the_database(spark, database):
 def test_the_standard_definition(spark, warehouse):
     definition = Database(spark, "jdbc:postgresql://host/db", warehouse).table(AGGREGATES).definition()
     assert '"window_start" TIMESTAMP WITH TIME ZONE NOT NULL' in definition
-    assert '"vm_id" VARCHAR(255) NOT NULL, "avg_cpu" DOUBLE PRECISION NOT NULL, "max_cpu" DOUBLE PRECISION,' in definition
+    assert '"vm_id" VARCHAR(255) NOT NULL, "avg_cpu"' in definition
+    assert '"avg_cpu" DOUBLE PRECISION NOT NULL, "max_cpu" DOUBLE PRECISION,' in definition
     assert definition.endswith('PRIMARY KEY ("window_start", "vm_id"))')
 
 
 def test_the_processor_can_write_to_a_database(spark, database, awkward_dir):
-    replay(Deliveries.messages_on_time(Dataset(spark, awkward_dir).messages), lambda rows: processor_jobs(rows, database))
-    for spec, statement in zip(RESULT_TABLES, (STREAM_MOVING_AVERAGE_SQL, STREAM_PAIR_TABLE_SQL, STREAM_SAMPLE_HOLD_SQL)):
+    deliveries = Deliveries.messages_on_time(Dataset(spark, awkward_dir).messages)
+    replay(deliveries, lambda rows: processor_jobs(rows, database))
+    statements = (STREAM_MOVING_AVERAGE_SQL, STREAM_PAIR_TABLE_SQL, STREAM_SAMPLE_HOLD_SQL)
+    for spec, statement in zip(RESULT_TABLES, statements):
         assert_same_rows(database.table(spec).read(), run_sql(statement, awkward_dir))
 
 
 @pytest.mark.parametrize("store", ["database", "warehouse"])
 def test_the_dashboard_reads_either_store(spark, awkward_dir, request, store):
     store, data = request.getfixturevalue(store), Dataset(spark, awkward_dir)
-    tables = [rows.where(spec.violation.isNull()) for spec, rows in zip(RESULT_TABLES, (data.aggregates, data.pairs, data.held))]
+    stored = zip(RESULT_TABLES, (data.aggregates, data.pairs, data.held))
+    tables = [rows.where(spec.violation.isNull()) for spec, rows in stored]
     for spec, rows in zip(RESULT_TABLES, tables):
         store.table(spec).append(rows)
     assert_same_rows(refresh_from(store, SHOWN_RANGE.end), refresh(*tables, SHOWN_RANGE.end))

@@ -17,7 +17,8 @@ EDGE = {"a": TEXT, "b": TEXT, "weight": INTEGER}
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, edges_per_contraction):
     chain = [f"c{number:03}" for number in random.Random(0).sample(range(150), 150)]
     spokes = [f"h{number}" for number in range(100)]
-    edges = [*itertools.pairwise(chain), *(("hub", spoke) for spoke in spokes), ("🖥", "Ａ"), ("Ａ", "🗄"), ("🗄", "🖥")]
+    ring = [("🖥", "Ａ"), ("Ａ", "🗄"), ("🗄", "🖥")]
+    edges = [*itertools.pairwise(chain), *(("hub", spoke) for spoke in spokes), *ring]
     table = frame(spark, EDGE, [(a, b, 1) for a, b in [*edges, edges[0], ("alone", "alone")]])
     groups = [chain, [*spokes, "hub"], ["🖥", "Ａ", "🗄"]]
     expected = sorted((node, min(group)) for group in groups for node in group)

@@ -26,6 +26,11 @@ def test_all_pairs_mirror_the_pairs_without_a_prefix(spark):
     assert len(one_way) == 5 and tuples(pairs.pair_all_readings(readings)) == sorted(one_way + mirrored)
 
 
+def test_the_volume_of_a_join_is_known_beforehand(spark):
+    volumes = tuples(pairs.pair_volume(readings_of(spark, SMALL_CASE)))
+    assert volumes == [(0, 2, 3, 3.0, 5.0), (1, 3, 2, 1.0, 2.0), (2, 4, 1, 0.0, 0.0)]
+
+
 @pytest.mark.parametrize(
     "operator, statement",
     [

@@ -47,7 +47,8 @@ def test_repeated_rows_are_drawn_like_any_others(spark):
         assert times / tick_count == pytest.approx(3 / 12, abs=0.03), vm_id
     copies_per_tick = Counter(Counter(row.trace_time for row in picks if row.vm_id == "copy").values())
     hypergeometric = {1: 90 / 220, 2: 90 / 220, 3: 20 / 220}
-    assert {copies: times / tick_count for copies, times in copies_per_tick.items()} == pytest.approx(hypergeometric, abs=0.03)
+    shares = {copies: times / tick_count for copies, times in copies_per_tick.items()}
+    assert shares == pytest.approx(hypergeometric, abs=0.03)
 
 
 def test_a_cohort_follows_one_order_in_all_ticks(spark, dataset_dir):
@@ -74,7 +75,8 @@ def test_cohort_readings_keep_repeats(spark):
 
 def test_sampled_means_lie_within_four_standard_errors(spark):
     folder = data_dir("sf0.1")
-    truth = f"SELECT trace_time, count(*) n, avg(avg_cpu) mean, stddev_pop(avg_cpu) sd FROM {sql.PLAUSIBLE_TRACE} GROUP BY 1"
+    truth = f"""SELECT trace_time, count(*) n, avg(avg_cpu) mean, stddev_pop(avg_cpu) sd
+                FROM {sql.PLAUSIBLE_TRACE} GROUP BY 1"""
     both = traces.sampled_fleet_mean(spark, folder).toPandas().merge(run_sql(truth, folder).to_pandas(), how="outer")
     assert (both.tick_size == both.n).all() and (both.sample_size == both.n.clip(upper=50)).all()
     error, sampled = (both.estimated_cpu - both["mean"]).abs(), both.n > 50

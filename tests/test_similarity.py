@@ -24,8 +24,9 @@ def recall_of(found, profiles):
 
 
 def profiles_of(folder):
-    hours = f"SELECT vm_id, (trace_time % 86400 + 86400) % 86400 // 3600 AS h, avg(avg_cpu) AS cpu FROM {sql.PLAUSIBLE_TRACE}"
-    table = run_sql(f"SELECT vm_id, list(cpu ORDER BY h) FROM ({hours} GROUP BY ALL) GROUP BY 1 HAVING count(*) = 24", folder)
+    hours = f"""SELECT vm_id, (trace_time % 86400 + 86400) % 86400 // 3600 AS h, avg(avg_cpu) AS cpu
+                FROM {sql.PLAUSIBLE_TRACE} GROUP BY ALL"""
+    table = run_sql(f"SELECT vm_id, list(cpu ORDER BY h) FROM ({hours}) GROUP BY 1 HAVING count(*) = 24", folder)
     return dict(zip(*(column.to_pylist() for column in table)))
 
 

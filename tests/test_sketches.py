@@ -15,27 +15,33 @@ def test_active_machines_are_within_five_percent(spark, dataset_dir):
             FROM trace_readings WHERE trace_time IS NOT NULL AND vm_id IS NOT NULL GROUP BY period_no"""
         for grain, period in (("hour", "floor(trace_time / 3600)"), ("day", "floor(trace_time / 86400)"), ("all", "0"))
     )
-    both = traces.approx_active_vms(spark, dataset_dir).toPandas().merge(run_sql(exact, dataset_dir).to_pandas(), how="outer")
+    found = traces.approx_active_vms(spark, dataset_dir).toPandas()
+    both = found.merge(run_sql(exact, dataset_dir).to_pandas(), how="outer")
     assert (both.reading_count == both.n).all()
     assert ((both.active_vms - both.machines).abs() <= np.maximum(2, 0.05 * both.machines)).all()
 
 
 def test_a_large_fleet_is_counted_closely_and_repeats_change_nothing(spark):
     trace = spark.range(200_000).select((F.col("id") % 3 * 3600).alias("trace_time"), F.hex("id").alias("vm_id"))
-    once, twice = (dict(sketches.active_vms(rows).where("period_no = 0").select("grain", "active_vms").collect()) for rows in (trace, trace.union(trace)))
+    once, twice = (
+        dict(sketches.active_vms(rows).where("period_no = 0").select("grain", "active_vms").collect())
+        for rows in (trace, trace.union(trace))
+    )
     assert abs(once["all"] - 200_000) < 6000 and abs(once["hour"] - 66_667) < 2000
     assert once == twice
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, dataset_dir):
-    statement = f"SELECT floor(trace_time / 3600)::BIGINT, list(avg_cpu ORDER BY avg_cpu) FROM {sql.PLAUSIBLE_TRACE} GROUP BY 1"
+    statement = f"""SELECT floor(trace_time / 3600)::BIGINT, list(avg_cpu ORDER BY avg_cpu)
+                    FROM {sql.PLAUSIBLE_TRACE} GROUP BY 1"""
     values = dict(zip(*(column.to_pylist() for column in run_sql(statement, dataset_dir))))
     found = traces.approx_cpu_percentiles(spark, dataset_dir).collect()
     assert len(found) == len(values)
     for hour, count, *estimates in found:
         assert count == len(values[hour]) and estimates == sorted(estimates)
         for fraction, estimate in zip((0.5, 0.95, 0.99), estimates):
-            low, high = max(1, math.floor((fraction - 0.005) * count)), min(count, math.ceil((fraction + 0.005) * count + 1))
+            low = max(1, math.floor((fraction - 0.005) * count))
+            high = min(count, math.ceil((fraction + 0.005) * count + 1))
             assert values[hour][low - 1] <= estimate <= values[hour][high - 1]
 
 
@@ -43,7 +49,8 @@ def test_chatty_machines_are_all_found(spark, dataset_dir):
     exact = f"""SELECT make_timestamp(t)::DATE AS event_date, vm_id, count(*) AS n,
                        (sum(count(*)) OVER (PARTITION BY event_date))::BIGINT AS total
                 FROM {sql.READINGS} GROUP BY event_date, vm_id"""
-    both = readings.approx_chatty_vms(spark, dataset_dir).toPandas().merge(run_sql(exact, dataset_dir).to_pandas(), how="outer")
+    found = readings.approx_chatty_vms(spark, dataset_dir).toPandas()
+    both = found.merge(run_sql(exact, dataset_dir).to_pandas(), how="outer")
     listed = both[both.estimated_count.notna()]
     assert both.estimated_count[both.n >= 0.01 * both.total].notna().all()
     assert (listed.n >= 0.005 * listed.total).all() and (listed.day_total == listed.total).all()

@@ -7,16 +7,31 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadloom.operators import pairs
 from loadloom.queries import sql_parts as sql
 from loadloom.queries import streams
 from loadloom.queries.health import LATE_READING_AUDIT_SQL
+from loadloom.runtime import task_count
 from loadloom.schemas import AGGREGATES, HELD, MESSAGE, PAIRS, RAW_READINGS, RECEIVED_READING, TEXT, struct_of
+from loadloom.sources.dataset import Dataset
 from loadloom.sources.topics import FolderTopic
 from loadloom.sources.trace_files import stream_trace_lines
 from loadloom.streaming import landing, monitoring, processor
+from loadloom.streaming.progress import ProgressLog
+from loadloom.streaming.replay import Deliveries, replay_live
 from loadloom.streaming.runner import run_jobs
 from loadloom.streaming.sinks import skipping_failures
-from tests.support import T0, T0_SECONDS, data_dir, frame, readings_of, run_sql, tuples, write_trace_file
+from tests.support import (
+    T0,
+    T0_SECONDS,
+    assert_same_rows,
+    data_dir,
+    frame,
+    readings_of,
+    run_sql,
+    tuples,
+    write_trace_file,
+)
 
 
 class Feed:
@@ -61,7 +76,8 @@ def failing_once(job, before_failing=None):
 def test_a_late_reading_counts_only_in_its_open_windows(feed, warehouse):
     table = warehouse.table(AGGREGATES)
     job = processor.moving_average_job(feed.stream, table)
-    feed.run(job, [(5, "a", 10.0), (100, "a", 20.0), (101, "a", 30.0)], [(6, "a", 40.0), (45, "a", 50.0), (1000, "z", 0.0)])
+    feed.run(job, [(5, "a", 10.0), (100, "a", 20.0), (101, "a", 30.0)])
+    feed.run(job, [(6, "a", 40.0), (45, "a", 50.0), (1000, "z", 0.0)])
     assert tuples(table.read(), "window_start", "avg_cpu", "record_count") == [
         *((start, 10.0, 1) for start in (-40, -20, 0)),
         *((start, 50.0, 1) for start in (20, 40)),
@@ -94,7 +110,8 @@ def test_only_late_readings_go_missing_in_arrival_order(spark, dataset_dir):
 
 def test_a_live_run_loses_at_most_the_late_rows(spark):
     folder = data_dir("sf0.01")
-    complete = {row["table_name"]: row["row_count"] for row in run_sql(streams.STREAM_PROCESSOR_SQL, folder).to_pylist()}
+    on_time = run_sql(streams.STREAM_PROCESSOR_SQL, folder).to_pylist()
+    complete = {row["table_name"]: row["row_count"] for row in on_time}
     live = dict(tuples(streams.live_run(spark, folder), "table_name", "row_count"))
     assert all(0.9 * rows <= live[name] <= rows for name, rows in complete.items())
     assert not spark.streams.active
@@ -110,15 +127,58 @@ def test_the_hold_follows_event_time_across_batches(feed, warehouse):
 def test_readings_pair_across_batches_and_old_state_is_released(feed, warehouse):
     table = warehouse.table(processor.READING_PAIRS)
     job = processor.pair_join_job(feed.stream, table)
-    feed.run(job, [(1, "a1", 10.0), (2, "a1", 20.0)], [(9, "a2", None), (10, "a3", 4.0), (100, "z", 0.0)], [(3, "a4", 1.0)])
+    feed.run(job, [(1, "a1", 10.0), (2, "a1", 20.0)], [(9, "a2", None), (10, "a3", 4.0), (100, "z", 0.0)])
+    feed.run(job, [(3, "a4", 1.0)])
     assert tuples(table.read(), *PAIRS.columns) == [(0, "a1", "a2", 10.0, 0.0), (0, "a1", "a2", 20.0, 0.0)]
-    assert set(tuples(feed.state(job, joinSide="left"), "value.vm_id_a")) == {("z",)}
+    waiting = feed.state(job, joinSide="left").selectExpr("explode(value.machines_a.vm_id)")
+    assert set(tuples(waiting)) == {("z",)}
+
+
+def test_a_crowded_bucket_and_a_flood_take_few_rows_of_join_state(spark, feed, warehouse):
+    table = warehouse.table(processor.READING_PAIRS)
+    job = processor.pair_join_job(feed.stream, table)
+    crowd = [(number % 10, f"a{number}", float(number)) for number in range(200)] + [(5, "am", 1.0)] * 500
+    feed.run(job, crowd[::2], crowd[1::2])
+    assert_same_rows(table.read().select(*PAIRS.columns), pairs.pair_readings(readings_of(spark, crowd)))
+    assert feed.state(job, joinSide="left").count() < 30
+
+
+def test_a_stream_can_pair_all_machines_from_both_sides(spark, feed, warehouse):
+    table = warehouse.table(processor.READING_PAIRS)
+    job = processor.pair_join_job(feed.stream, table, prefix_length=0)
+    batches = [(1, "a", 10.0), (2, "", None)], [(3, "b", 30.0), (10, "c", 1.0)]
+    feed.run(replace(job, rows=pairs.with_mirrors(job.rows)), *batches)
+    expected = pairs.pair_all_readings(readings_of(spark, [*batches[0], *batches[1]]))
+    assert_same_rows(table.read().select(*PAIRS.columns), expected)
+
+
+def test_a_larger_table_is_replayed_in_more_deliveries_with_the_same_result(spark, warehouse):
+    folder, table = data_dir("sf0.001"), warehouse.table(AGGREGATES.unchecked())
+    readings = Dataset(spark, folder).readings
+    deliveries = Deliveries.on_time(readings, rows_per_task=readings.count() // (4 * task_count(spark)))
+    assert deliveries.count >= 4 and max(delivery.count() for delivery in deliveries) < readings.count() / 3
+    replay_live(deliveries, lambda stream: [processor.moving_average_job(stream, table)])
+    expected = run_sql(f"FROM {sql.window_statistics(sql.closed(sql.READINGS, 60, 20))}", folder)
+    assert_same_rows(table.read().select(*AGGREGATES.columns), expected)
+
+
+def test_dropping_a_late_reading_is_logged(spark, feed, warehouse, caplog):
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        job = processor.moving_average_job(feed.stream, warehouse.table(AGGREGATES))
+        feed.run(job, [(1000, "a", 1.0)], [(0, "a", 1.0)])
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    finally:
+        spark.streams.removeListener(log)
+    assert "moving_average dropped 3 updates" in caplog.text
 
 
 def test_a_pair_key_is_written_once_when_its_bucket_spans_batches(feed, warehouse):
     table = warehouse.table(PAIRS)
     job = failing_once(processor.pair_table_job(feed.stream, table))
-    feed.run(job, [(1, "a1", 10.0), (9, "a2", None)], [(2, "a1", 20.0), (3, "a" * 256, 1.0), (40, "z", 0.0)], restarts=2)
+    feed.run(job, [(1, "a1", 10.0), (9, "a2", None)], restarts=2)
+    feed.run(job, [(2, "a1", 20.0), (3, "a" * 256, 1.0), (40, "z", 0.0)], restarts=2)
     assert tuples(table.read(), *PAIRS.columns) == [(0, "a1", "a2", 15.0, 0.0)]
     assert tuples(table.read_quarantine(), "violation") == [("long_vm_id_b",)] * 2
 
@@ -216,9 +276,9 @@ def messages_of(spark, *payloads):
 
 def test_a_resent_reading_is_recognised_however_late(spark, tmp_path, warehouse):
     feed, table = Feed(spark, tmp_path, MESSAGE), warehouse.table(landing.DISTINCT_READINGS)
-    first = messages_of(spark, '{"event_time": 5, "vm_id": "a", "avg_cpu": NaN}', '{"event_time": 999999, "vm_id": "z"}')
-    again = messages_of(spark, '{"vm_id": "a", "min_cpu": null, "avg_cpu": NaN, "event_time": 5}', '{"event_time": 5, "vm_id": "a"}')
-    feed.run(landing.drop_resent_job(feed.stream, table), first, again)
+    first = ['{"event_time": 5, "vm_id": "a", "avg_cpu": NaN}', '{"event_time": 999999, "vm_id": "z"}']
+    again = ['{"vm_id": "a", "min_cpu": null, "avg_cpu": NaN, "event_time": 5}', '{"event_time": 5, "vm_id": "a"}']
+    feed.run(landing.drop_resent_job(feed.stream, table), messages_of(spark, *first), messages_of(spark, *again))
     assert tuples(table.read(), "vm_id") == [("a",), ("a",), ("z",)]
 
 
@@ -227,7 +287,8 @@ def test_rejected_messages_keep_their_payload_and_offset(spark, tmp_path, wareho
     payloads = ['{"event_time": 5, "vm_id": "a", "avg_cpu": 1}', '{"event_time": 5, "vm_id": "a"}']
     feed.run(landing.land_raw_job(feed.stream, table), messages_of(spark, *payloads))
     assert table.read().count() == 1
-    assert tuples(table.read_quarantine(), "violation", "msg_offset", "payload") == [("null_avg_cpu", 1, payloads[1].encode())]
+    rejected = tuples(table.read_quarantine(), "violation", "msg_offset", "payload")
+    assert rejected == [("null_avg_cpu", 1, payloads[1].encode())]
 
 
 def test_tick_totals_span_files_and_take_each_file_once(spark, tmp_path, warehouse):
@@ -243,7 +304,8 @@ def test_tick_totals_span_files_and_take_each_file_once(spark, tmp_path, warehou
 
 def test_the_processor_follows_a_topic(spark, tmp_path, warehouse):
     topic = FolderTopic(str(tmp_path / "topic"))
-    events = [{"event_time": T0_SECONDS + second, "vm_id": vm_id, "avg_cpu": 1} for second, vm_id in ((0, "a1"), (1, "a2"), (330, "z"))]
+    reports = [(0, "a1"), (1, "a2"), (330, "z")]
+    events = [{"event_time": T0_SECONDS + second, "vm_id": vm_id, "avg_cpu": 1} for second, vm_id in reports]
     topic.publish(frame(spark, {"payload": TEXT}, [(json.dumps(event),) for event in events]))
     processor.run_processor(topic, warehouse, str(tmp_path / "checkpoints"), every=None)
     assert [warehouse.table(spec).read().count() for spec in (AGGREGATES, PAIRS, HELD)] == [6, 1, 60]
