@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.literals import array_literal
 from loadloom.operators.cleaning import plausible_trace
 from loadloom.operators.ordering import with_position
 from loadloom.runtime import materialize_measuring
+from loadloom.schemas import REAL, struct_of
 
 FEATURES = ("mean_cpu", "low_cpu", "peak_cpu")
 
+_POINT = struct_of(dict.fromkeys(FEATURES, REAL))
+
 Centre = tuple[float, ...]
 
 
@@ -57,7 +61,8 @@ def _equal_groups(count: int, k: int) -> Column:
 
 
 def _squared_distances(centres: Sequence[Centre]) -> Column:
-    return F.array(*(sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre)) for centre in centres))
+    points = array_literal([dict(zip(FEATURES, centre)) for centre in centres], _POINT)
+    return F.transform(points, lambda centre: sum((F.col(name) - centre[name]) ** 2 for name in FEATURES))
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

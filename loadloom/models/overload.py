@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.clock import DAY, HOUR
 from loadloom.functions.cpu import HIGH_CPU, comparable
+from loadloom.functions.literals import array_literal
 from loadloom.models.history import around, timelines
 from loadloom.runtime import materialize
+from loadloom.schemas import REAL
 
 _BAND_WIDTH = 10
 # Band 0 is "unknown"; 100 percent has a band of its own.
@@ -70,7 +72,8 @@ class OverloadModel:
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Replace the situation by its ``risk``."""
-        return cases.withColumn("risk", F.get(F.lit(np.array(self.risks)), F.col("situation"))).drop("situation")
+        risk = F.get(array_literal(list(self.risks), REAL), F.col("situation"))
+        return cases.withColumn("risk", risk).drop("situation")
 
 
 def backtest_overload(trace: DataFrame, split: int, level: float = HIGH_CPU) -> DataFrame:

@@ -7,7 +7,7 @@ progress in the shared folder so that a lost executor costs only the current pas
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.skew import splittable
@@ -113,33 +113,33 @@ def page_rank(
     arcs = arcs.unionByName(nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight")))
     # Scores are scaled to a mean of 1 while iterating. A null momentum marks the first, plain step.
     state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0), "momentum": F.lit(None).cast("double")})
+    gather, advance = _chebyshev_step(damping)
     while True:
         for _ in range(_STEPS_PER_PASS):
-            state = _chebyshev_step(arcs, splittable(state) if graph["hubs"] else state, damping)
+            sources = (splittable(state) if graph["hubs"] else state).hint("shuffle_hash")
+            state = arcs.join(sources, "node").groupBy("neighbour").agg(*gather).select(*advance)
         state, seen = materialize_measuring(state, unsettled=F.count_if(F.abs("residual") > tolerance * (1 - damping)))
         if not seen["unsettled"]:
             return state.select("node", "strength", (F.col("plain") / max(graph["size"], 1)).alias("score"))
 
 
-def _chebyshev_step(arcs: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+def _chebyshev_step(damping: float) -> tuple[list[Column], list[Column]]:
+    """The aggregates over a node's incoming arcs, and the projection that turns them into its next state."""
     is_loop = F.col("node") == F.col("neighbour")
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    gathered = (
-        arcs.join(state.hint("shuffle_hash"), "node")
-        .groupBy("neighbour")
-        .agg(
-            F.sum("weight").alias("strength"),
-            (1 - damping + damping * inflow).alias("plain"),
-            *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("score", "previous", "momentum")),
-        )
-    )
+    gather = [
+        F.sum("weight").alias("strength"),
+        (1 - damping + damping * inflow).alias("plain"),
+        *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("score", "previous", "momentum")),
+    ]
     plain, previous = F.col("plain"), F.col("previous")
-    return gathered.select(
+    advance = [
         F.col("neighbour").alias("node"),
-        "strength",
-        "plain",
+        F.col("strength"),
+        plain,
         (plain - F.col("score")).alias("residual"),
         (previous + F.coalesce("momentum", F.lit(1.0)) * (plain - previous)).alias("score"),
         F.col("score").alias("previous"),
         (1 / (1 - damping**2 * F.coalesce("momentum", F.lit(2.0)) / 4)).alias("momentum"),
-    )
+    ]
+    return gather, advance

@@ -4,14 +4,14 @@ The order is cut into contiguous blocks of similar size. A window function handl
 per block carries the result across the cuts. A sample chooses only where the cuts fall: results are exact.
 """
 
-import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import LongType
 
+from loadloom.functions.literals import array_literal
 from loadloom.runtime import task_count
 
 BLOCK_ROWS = 2_000_000
@@ -21,10 +21,6 @@ _SAMPLES_PER_BLOCK = 16
 _MIN_SAMPLES = 512
 
 
-def _array_literal(values: list, kind: DataType) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(kind))
-
-
 def cut_points(keys: DataFrame, rows_per_part: int, min_parts: int) -> list[Row]:
     """Rising, sampled keys that cut all ``keys`` into parts of similar size. There are fewer than ``MAX_BLOCKS``."""
     total = max(keys.count(), 1)
@@ -38,22 +34,19 @@ def with_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``block`` number that never falls along ``order``, whose columns are non-null numbers or text."""
     keys = rows.select(*order)
     cuts = cut_points(keys, BLOCK_ROWS, _BLOCKS_PER_TASK * task_count(rows.sparkSession))
-    arrays = {key.name: _array_literal([cut[key.name] for cut in cuts], key.dataType) for key in keys.schema}
-
-    # A binary search for the number of cuts that a row has passed, as one projection per step.
-    blocks, passed = rows.withColumn("block", F.lit(0)), F.col("block")
-    for step in (1 << power for power in reversed(range(len(cuts).bit_length()))):
-        cut = {name: F.get(array, passed + (step - 1)) for name, array in arrays.items()}
-        blocks = blocks.withColumn("block", F.when(_has_reached(cut), passed + step).otherwise(passed))
-    return blocks
+    arrays = {key.name: array_literal([cut[key.name] for cut in cuts], key.dataType) for key in keys.schema}
 
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.lit(True)
+        for name in reversed(order):
+            cut = F.try_element_at(arrays[name], passed + step)
+            reached = (F.col(name) > cut) | ((F.col(name) == cut) & reached)
+        return F.when(reached, passed + step).otherwise(passed)
 
-def _has_reached(cut: Mapping[str, Column]) -> Column:
-    """Compare a row with a cut column by column, which is several times faster than comparing structs."""
-    reached = F.lit(True)
-    for name, value in reversed(cut.items()):
-        reached = (F.col(name) > value) | ((F.col(name) == value) & reached)
-    return reached
+    # A binary search for the number of cuts that a row has passed. It has to be a fold: as a chain of projections
+    # the optimizer would inline each step into the next, and the plan would grow exponentially.
+    steps = [1 << power for power in reversed(range(max(len(cuts).bit_length(), 1)))]
+    return rows.withColumn("block", F.aggregate(F.lit(steps), F.lit(0), advance))
 
 
 def _carried_in(blocks: DataFrame, total: Column, combine: Callable[[tuple[int, int]], int]) -> Column:
@@ -64,7 +57,7 @@ def _carried_in(blocks: DataFrame, total: Column, combine: Callable[[tuple[int,
         carried.append(so_far)
         if block in totals:
             so_far = totals[block] if so_far is None else combine((so_far, totals[block]))
-    return F.get(_array_literal(carried, LongType()), F.col("block"))
+    return F.get(array_literal(carried, LongType()), F.col("block"))
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import floor_time, interval
+from loadloom.functions.clock import floor_time, interval, period_number
 from loadloom.operators.cleaning import identified, plausible
 from loadloom.operators.skew import lookup_side, splittable, top_per_group
 from loadloom.runtime import task_count
@@ -26,6 +26,7 @@ BUCKET = 10
 LANE_ROWS = 1024
 STREAM_LANES = 3
 
+_BUCKETS_PER_SPAN = 6
 _GROUP = ["window_start", "prefix"]
 _READING = ["vm_id", "cpu"]
 
@@ -128,24 +129,23 @@ def pair_stream(
 ) -> DataFrame:
     """:func:`pair_readings` as a stream joined with itself. A pair appears as soon as its second reading does.
 
-    The stream comes without a watermark; a bucket's state is released ``lateness`` seconds after its end.
-    Group sizes are not known in advance, so every group gets the same number of ``lanes``, which must not change
-    for the life of a checkpoint. They split a group into ``lanes * (lanes + 1) / 2`` tiles.
+    The stream comes without a watermark. Its state is kept by spans of six buckets, and released ``lateness``
+    seconds after a span's end. Group sizes are not known in advance, so every group gets the same number of
+    ``lanes``, which split it into ``lanes * (lanes + 1) / 2`` tiles and must not change for the life of a checkpoint.
     """
-    lane = _lane(F.lit(lanes)).alias("lane")
-    members = identified(readings).select(*_bucketed(bucket), _prefix(prefix_length), lane, "event_time")
+    span = _BUCKETS_PER_SPAN * bucket
+    pack_key = [period_number("event_time", span).alias("span"), _prefix(prefix_length), _lane(F.lit(lanes))]
     packs = (
-        _pack_lanes(members)
+        _pack_lanes(identified(readings).select(*pack_key, *_bucketed(bucket), "event_time"))
         .withWatermark("newest", interval(lateness))
-        .select(F.window("newest", interval(bucket)).alias("window"), "prefix", "lane", "machines")
+        .select(F.window("newest", interval(span)).alias("span"), "prefix", "lane", "machines")
     )
-    first, second, keys = _tiled_sides(packs, packs, ["window", "prefix"], ["machines"], F.col("lane"), F.lit(lanes))
+    first, second, keys = _tiled_sides(packs, packs, ["span", "prefix"], ["machines"], F.col("lane"), F.lit(lanes))
     machines = (
         first.join(second, keys)
-        .withColumn("window_start", F.col("window.start"))
-        .select("*", F.inline("machines_a").alias("vm_id_a", "cpu_a"))
-        .select("*", F.inline("machines_b").alias("vm_id_b", "cpu_b"))
-        .where(_is_pair())
+        .select("*", F.inline("machines_a").alias("window_start", "vm_id_a", "cpu_a"))
+        .select("*", F.inline("machines_b").alias("other_start", "vm_id_b", "cpu_b"))
+        .where((F.col("window_start") == F.col("other_start")) & _is_pair())
     )
     ordered = _smaller_id_first(machines, _READING)
     return ordered.withColumn("cpu_a", F.explode("cpu_a")).withColumn("cpu_b", F.explode("cpu_b"))
@@ -215,7 +215,7 @@ def _pair_up(left: DataFrame, right: DataFrame, sides: Sequence[str]) -> DataFra
 
 
 def _lane(lanes: Column) -> Column:
-    return F.pmod(F.xxhash64("vm_id"), lanes)
+    return F.pmod(F.xxhash64("vm_id"), lanes).alias("lane")
 
 
 def _tiled_sides(
@@ -274,7 +274,7 @@ def _smaller_id_first(pairs: DataFrame, sides: Sequence[str]) -> DataFrame:
 
 
 def _pack_lanes(members: DataFrame) -> DataFrame:
-    """Fold the readings of one group and lane within each Arrow batch into a row of ``machines`` and their CPUs.
+    """Fold the readings of one span, prefix and lane within each Arrow batch into a single row of ``machines``.
 
     A streaming aggregation would hold them back until the bucket closes; this needs no state and no shuffle. The
     join then stores and looks up one row per pack, not one per reading and one per pair, however crowded a group
@@ -282,15 +282,15 @@ def _pack_lanes(members: DataFrame) -> DataFrame:
     """
 
     def pack(batches):
-        lane_key = ["window_start", "prefix", "lane"]
+        lane_key, machine_key = ["span", "prefix", "lane"], ["window_start", "vm_id"]
         for batch in batches:
-            readings = pa.Table.from_batches([batch]).group_by([*lane_key, "vm_id"], use_threads=False)
+            readings = pa.Table.from_batches([batch]).group_by(lane_key + machine_key, use_threads=False)
             machines = readings.aggregate([("event_time", "max"), ("cpu", "list")])
             numbered = machines.append_column("row", pa.array(np.arange(machines.num_rows)))
             lanes = numbered.group_by(lane_key, use_threads=False)
             packs = lanes.aggregate([("event_time_max", "max"), ("row", "list")])
             rows = packs["row_list"].combine_chunks()
-            entries = pa.table({"vm_id": machines["vm_id"], "cpu": machines["cpu_list"]}).take(rows.flatten())
+            entries = machines.select([*machine_key, "cpu_list"]).take(rows.flatten())
             packed = {
                 "newest": packs["event_time_max_max"],
                 "prefix": packs["prefix"],
@@ -299,5 +299,5 @@ def _pack_lanes(members: DataFrame) -> DataFrame:
             }
             yield from pa.table(packed).to_batches()
 
-    machine = "struct<vm_id string, cpu array<double>>"
+    machine = "struct<window_start timestamp, vm_id string, cpu_list array<double>>"
     return members.mapInArrow(pack, f"newest timestamp, prefix string, lane long, machines array<{machine}>")

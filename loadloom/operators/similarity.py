@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import hour_of_day
+from loadloom.functions.literals import array_literal
 from loadloom.operators.cleaning import plausible_trace
 from loadloom.operators.skew import splittable, top_per_group
 from loadloom.runtime import materialize, materialize_measuring, task_count
+from loadloom.schemas import SMALL_INTEGER
 
 HOURS = 24
 SHARD_SITES = 2048
 # Bounds what is broadcast: 12 MB of pivots.
 MAX_PIVOTS = 65_536
+_SPARE_PIVOTS = 100
 # Bounds the distance matrix that a task holds at a time: 32 MB.
 _MATRIX_CELLS = 1 << 22
 
@@ -64,10 +67,9 @@ def nearest_profiles(profiles: DataFrame, k: int = 5, reach: float = 0.4, shard_
     )
     pivots = _sample_pivots(sites, seen["count"], shard_sites)
     located = materialize(_locate(sites, pivots))
-    shard_counts = np.zeros(len(pivots.value), dtype=np.int32)
-    for cell, size in located.groupBy("cell").count().collect():
-        shard_counts[cell] = math.ceil(size / shard_sites)
-    shards_of_cell = F.get(F.lit(shard_counts), F.col("cell"))
+    sizes = dict(located.groupBy("cell").count().collect())
+    shard_counts = [math.ceil(sizes.get(cell, 0) / shard_sites) for cell in range(len(pivots.value))]
+    shards_of_cell = F.get(array_literal(shard_counts, SMALL_INTEGER), F.col("cell"))
 
     residents = located.withColumn("shard", F.pmod(F.hash("site"), shards_of_cell))
     visits = (
@@ -86,7 +88,10 @@ def nearest_profiles(profiles: DataFrame, k: int = 5, reach: float = 0.4, shard_
 
 def _sample_pivots(sites: DataFrame, site_count: int, shard_sites: int) -> Broadcast:
     wanted = min(math.ceil(max(math.sqrt(site_count) / 2, 2 * site_count / shard_sites)), MAX_PIVOTS)
-    sample = sites.orderBy(F.xxhash64("site")).limit(wanted).select("profile").collect()
+    # Thinned out first, since every task would otherwise send its own ``wanted`` best sites.
+    lot = F.xxhash64("site") / 2.0**64 + 0.5
+    likely = sites.where(lot * site_count <= 2 * wanted + _SPARE_PIVOTS)
+    sample = likely.orderBy(lot).limit(wanted).select("profile").collect()
     return sites.sparkSession.sparkContext.broadcast(np.array([row.profile for row in sample]))
 
 

@@ -53,7 +53,7 @@ def roll_up(aggregates: DataFrame, period: int = HOUR, size: int = WINDOW_SIZE)
     counts once.
     """
     return (
-        aggregates.where(F.unix_micros("window_start") % (size * MICROS) == 0)
+        aggregates.where(F.col("window_start") == floor_time("window_start", size))
         .groupBy(floor_time("window_start", period).alias("period_start"), "vm_id")
         .agg(
             F.try_divide(F.sum(F.col("avg_cpu") * F.col("record_count")), F.sum("record_count")).alias("avg_cpu"),

@@ -49,7 +49,7 @@ TOPIC_HEALTH_SQL = f"""
 
 def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from the topic."""
-    return audits.lost_offsets(Dataset(spark, data_dir).messages)
+    return audits.lost_offsets(Dataset(spark, data_dir).table("topic_messages"))
 
 
 LOST_OFFSETS_SQL = """

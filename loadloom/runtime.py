@@ -54,7 +54,7 @@ def shared_path(spark: SparkSession, purpose: str) -> str:
 def _fallback_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadloom-"))
     return context.getCheckpointDir()

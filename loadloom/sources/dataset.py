@@ -27,6 +27,7 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return self.spark.read.schema(schemas.struct_of(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
     @property
@@ -37,12 +38,12 @@ class Dataset:
     @property
     def messages(self) -> DataFrame:
         """An archive of the message topic."""
-        return self.table("topic_messages")
+        return self._spread_for_parsing("topic_messages")
 
     @property
     def trace_lines(self) -> DataFrame:
         """The numbered lines of a folder of trace files."""
-        return self.table("trace_lines")
+        return self._spread_for_parsing("trace_lines")
 
     @property
     def trace(self) -> DataFrame:
@@ -63,3 +64,8 @@ class Dataset:
     def held(self) -> DataFrame:
         """Held values stored by an earlier run."""
         return self.table("past_held")
+
+    def _spread_for_parsing(self, name: str) -> DataFrame:
+        """Parsing text costs far more than moving it, so a table with too few splits to use the cores is shuffled."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

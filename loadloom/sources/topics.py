@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.runtime import task_count
 from loadloom.sources import files
 
 # Producer batching: compression, bytes per batch, and milliseconds to wait for a batch to fill.
@@ -29,18 +30,22 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream that starts at the latest offset, or at its saved progress, and goes on past lost offsets."""
-        options = self._options({"subscribe": self.name, "startingOffsets": "latest", "failOnDataLoss": "false"})
+        options = self._consumer_options(spark, startingOffsets="latest", failOnDataLoss="false")
         return self._as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        return self._as_messages(spark.read.format("kafka").options(**self._options({"subscribe": self.name})).load())
+        return self._as_messages(spark.read.format("kafka").options(**self._consumer_options(spark)).load())
 
     def publish(self, events: DataFrame) -> None:
         """Send each payload at least once: a retried task sends its messages again."""
         options = self._options({"topic": self.name, **_PRODUCER_OPTIONS})
         events.select(F.col("payload").alias("value")).write.format("kafka").options(**options).mode("append").save()
 
+    def _consumer_options(self, spark: SparkSession, **defaults: str) -> dict[str, str]:
+        # With ``minPartitions`` a heavy topic partition is read and decoded by several tasks, by ranges of offsets.
+        return self._options({"subscribe": self.name, "minPartitions": str(task_count(spark)), **defaults})
+
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 

@@ -105,7 +105,7 @@ class Table:
         if self.is_empty():
             self.append(rows)
             return
-        with self._surveyed(rows) as (checked, touched):
+        with self._located(rows) as (checked, touched):
             if touched:
                 nearby = self.read_all().where(self._in_partitions(touched) & self._in_time_spans(touched))
                 self._write(self._without_keys_of(checked, nearby), "append")
@@ -116,7 +116,7 @@ class Table:
         By default a new row replaces the stored row with its key. ``combine(stored, new)`` can decide otherwise:
         it gets the stored rows of those partitions and the valid new rows, and returns their new content.
         """
-        with self._surveyed(rows) as (checked, touched):
+        with self._located(rows) as (checked, touched):
             contents = []
             for status, resolve in ((ACCEPTED, combine or self._prefer_new), (QUARANTINED, self._prefer_new)):
                 if partitions := [partition for partition in touched if partition.status == status]:
@@ -178,7 +178,7 @@ class Table:
         )
 
     @contextmanager
-    def _surveyed(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[Row]]]:
+    def _located(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[Row]]]:
         """The checked rows, cached, and one summary for each partition that they fall in."""
         if not self.spec.key or len(self.spec.partitions) != 1 or self.spec.partitions[0].source not in self.spec.key:
             raise ValueError(f"Writing {self.spec.name} by key needs one partition level, derived from its key")

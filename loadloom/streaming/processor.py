@@ -1,8 +1,8 @@
 """The jobs that turn a stream of readings into the result tables, and the processor that runs three of them.
 
 Windows close, and their state is released, when the newest reading is ``lateness`` seconds past their end. A
-reading that comes after that is missing from the closed moving averages and still counts in the open ones. Pairs
-and holds take a reading for as long as its own ten seconds are open.
+reading that comes after that is missing from the closed moving averages and still counts in the open ones. The
+pair table and the hold take a reading for as long as its own ten seconds are open, the pair join while its minute is.
 """
 
 from dataclasses import replace

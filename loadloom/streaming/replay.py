@@ -34,32 +34,36 @@ class Deliveries:
         return cls(rows.withColumn("delivery", sum(passed, F.lit(0))), len(cuts) + 1)
 
     @classmethod
-    def as_arrived(cls, rows: DataFrame, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
+    def along(cls, rows: DataFrame, time: str, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
+        """Deliveries of similar size in the order of a timestamp column."""
+        return cls.cut_at(rows, time, _even_cuts(rows, time, at_least, rows_per_task))
+
+    @classmethod
+    def as_arrived(cls, rows: DataFrame, at_least: int = 2) -> "Deliveries":
         """Readings or messages in the order of ``arrived_at``: what came late then comes late again."""
-        return cls.cut_at(rows, "arrived_at", _even_cuts(rows, at_least, rows_per_task))
+        return cls.along(rows, "arrived_at", at_least)
 
     @classmethod
-    def on_time(cls, readings: DataFrame, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
+    def on_time(cls, readings: DataFrame, at_least: int = 2) -> "Deliveries":
         """Readings in the order of ``event_time``, so that none is late."""
-        return cls.cut_at(readings, "event_time", _even_cuts(readings, at_least, rows_per_task))
+        return cls.along(readings, "event_time", at_least)
 
     @classmethod
-    def messages_on_time(
-        cls, messages: DataFrame, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK
-    ) -> "Deliveries":
+    def messages_on_time(cls, messages: DataFrame, at_least: int = 2) -> "Deliveries":
         """Messages, still encoded, in the order of the event times that they hold."""
-        planned = cls.cut_at(parse_messages(messages), "event_time", _even_cuts(messages, at_least, rows_per_task))
+        # Arrival times are close enough to event times to place the cuts, and need no decoding.
+        cuts = _even_cuts(messages, "arrived_at", at_least, ROWS_PER_TASK)
+        planned = cls.cut_at(parse_messages(messages), "event_time", cuts)
         return cls(planned.rows.select(*messages.columns, "delivery"), planned.count)
 
     def __iter__(self) -> Iterator[DataFrame]:
         return (self.rows.where(F.col("delivery") == number).drop("delivery") for number in range(self.count))
 
 
-def _even_cuts(rows: DataFrame, at_least: int, rows_per_task: int) -> list[Column]:
-    """Arrival times that cut the rows into deliveries of similar size. Those need no decoding and are never null."""
-    arrivals = rows.select(F.unix_micros("arrived_at"))
-    cuts = cut_points(arrivals, rows_per_task * task_count(rows.sparkSession), at_least)
-    return [F.timestamp_micros(F.lit(micros)) for (micros,) in cuts]
+def _even_cuts(rows: DataFrame, time: str, at_least: int, rows_per_task: int) -> list[Column]:
+    times = rows.select(F.unix_micros(time).alias("micros")).dropna()
+    cuts = cut_points(times, rows_per_task * task_count(rows.sparkSession), at_least)
+    return [F.timestamp_micros(F.lit(cut.micros)) for cut in cuts]
 
 
 def replay(deliveries: Deliveries, build: BuildJobs, restarts: int = 0) -> None:

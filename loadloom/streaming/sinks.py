@@ -88,13 +88,13 @@ def skipping_failures(sink: Sink) -> Sink:
 
 
 def previewing(sink: Sink, rows: int = 5) -> Sink:
-    """Print the first rows of every batch that has any, once it is written."""
+    """Print the first rows of every batch that has any, before the sink gets them."""
 
     def write(batch: Batch) -> None:
-        with cached(batch.rows) as written:
+        with cached(batch.rows):
+            if batch.rows.count():
+                batch.rows.show(rows, truncate=False)
             sink(batch)
-            if not written.isEmpty():
-                written.show(rows, truncate=False)
 
     return write
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators import ordering, sequences
 from loadloom.operators.skew import lookup_side
+from loadloom.runtime import overridden
 from loadloom.schemas import INTEGER, REAL, TEXT
 from tests.support import frame, plan_of, tuples
 
@@ -78,6 +79,12 @@ def test_blocks_follow_the_order_and_split_ties(spark, lopsided):
     assert blocks == sorted(blocks) and np.bincount(blocks).max() < len(lopsided) / 5
 
 
+def test_the_many_blocks_of_a_large_cluster_are_planned_and_searched(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        blocks = [block for _, block in tuples(ordering.with_blocks(spark.range(80_000), ["id"]).where("block >= 0"))]
+    assert blocks == [number // 2 for number in range(80_000)]
+
+
 def test_position_and_running_max(spark, lopsided):
     table, order = lopsided_table(spark, lopsided), ["key", "value", "id"]
     assert [row[-1] for row in tuples(ordering.with_position(table, order, "at"))] == list(range(len(lopsided)))

@@ -6,6 +6,7 @@ import pytest
 
 from loadloom.queries import dashboard, health, pairs, readings, traces
 from loadloom.queries.catalogue import QUERIES
+from loadloom.runtime import overridden
 from tests.support import plan_of
 
 READ_ONLY_MODULES = {module.__name__ for module in (dashboard, health, pairs, readings, traces)}
@@ -35,7 +36,13 @@ def test_a_panel_reads_only_its_range_and_columns(spark, awkward_dir, name):
     [("decode_events", 0), ("encode_events", 0), ("clean_trace", 0), ("moving_average", 1), ("sample_hold", 2)],
 )
 def test_core_operators_shuffle_no_more_than_they_must(spark, awkward_dir, name, shuffles):
-    assert count_of("Exchange", plan_of(QUERIES[name](spark, awkward_dir))) == shuffles
+    many_splits = {"spark.sql.files.maxPartitionBytes": "1k"}
+    with overridden(spark, many_splits):
+        assert count_of("Exchange", plan_of(QUERIES[name](spark, awkward_dir))) == shuffles
+
+
+def test_text_in_a_single_split_is_parsed_on_all_cores(spark, awkward_dir):
+    assert health.decode_events(spark, awkward_dir).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_the_overlap_of_held_windows_is_made_after_the_last_shuffle(spark, awkward_dir):

@@ -155,7 +155,7 @@ def test_a_stream_can_pair_all_machines_from_both_sides(spark, feed, warehouse):
 def test_a_larger_table_is_replayed_in_more_deliveries_with_the_same_result(spark, warehouse):
     folder, table = data_dir("sf0.001"), warehouse.table(AGGREGATES.unchecked())
     readings = Dataset(spark, folder).readings
-    deliveries = Deliveries.on_time(readings, rows_per_task=readings.count() // (4 * task_count(spark)))
+    deliveries = Deliveries.along(readings, "event_time", rows_per_task=readings.count() // (4 * task_count(spark)))
     assert deliveries.count >= 4 and max(delivery.count() for delivery in deliveries) < readings.count() / 3
     replay_live(deliveries, lambda stream: [processor.moving_average_job(stream, table)])
     expected = run_sql(f"FROM {sql.window_statistics(sql.closed(sql.READINGS, 60, 20))}", folder)

@@ -18,7 +18,7 @@ def test_addresses():
 
 def test_a_subscription_starts_at_the_latest_offset_and_tolerates_lost_ones(spark):
     record = {"partition": SMALL_INTEGER, "offset": INTEGER, "timestamp": TIME, "value": MESSAGE["payload"]}
-    session = MagicMock()
+    session = MagicMock(conf=spark.conf)
     options = session.readStream.format("kafka").options
     options.return_value.load.return_value = frame(spark, record, [(3, 7, T0, b"{}")])
     messages = KafkaTopic("broker:9092", "cpu", {"maxOffsetsPerTrigger": "5"}).subscribe(session)
@@ -26,6 +26,7 @@ def test_a_subscription_starts_at_the_latest_offset_and_tolerates_lost_ones(spar
     assert options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "cpu",
+        "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "5",
