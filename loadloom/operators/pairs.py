@@ -5,30 +5,32 @@ of a group's size whatever the plan; lengthen the prefix to get fewer, or use :f
 a machine with all the others without listing them. What the plans guarantee is that the work stays in
 proportion to the result and is spread evenly:
 
-- The machines of a crowded group are dealt into lanes, and each pair of lanes, a tile, is a join key of its own.
+- A crowded group is joined tile by tile, with as many lanes as its size calls for; see ``tiles``.
 - A machine that floods a bucket is never compared with itself. Its readings are cut into slices, and each
   slice meets the other machines only.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import floor_time, interval, period_number
+from loadloom.functions.clock import floor_time, interval
+from loadloom.operators import tiles
 from loadloom.operators.cleaning import identified, plausible
 from loadloom.operators.skew import lookup_side, splittable, top_per_group
-from loadloom.runtime import task_count
 
 BUCKET = 10
 LANE_ROWS = 1024
-STREAM_LANES = 3
+MEMBER = ["vm_id", "cpu"]
 
-_BUCKETS_PER_SPAN = 6
 _GROUP = ["window_start", "prefix"]
-_READING = ["vm_id", "cpu"]
+
+
+def member_columns(bucket: int, prefix_length: int) -> list[Column]:
+    """A reading's group, ``window_start`` and ``prefix``, and what it brings to a pair: ``vm_id`` and ``cpu``."""
+    start, cpu = floor_time("event_time", bucket), F.coalesce("avg_cpu", F.lit(0.0))
+    return [start.alias("window_start"), _prefix(prefix_length), F.col("vm_id"), cpu.alias("cpu")]
 
 
 def pair_readings(
@@ -42,17 +44,17 @@ def pair_readings(
 
     A null CPU becomes 0. A ``prefix_length`` of 0 lets all machines meet.
     """
-    members = identified(readings).select(*_bucketed(bucket), _prefix(prefix_length), F.col(row_id).alias("row_id"))
+    members = identified(readings).select(*member_columns(bucket, prefix_length), F.col(row_id).alias("row_id"))
     crowded = _oversized(members, _GROUP, F.count("*"), lane_rows, "lanes")
     if crowded is None:
-        return _pair_up(members, members, _READING)
+        return _pair_up(members, members, MEMBER)
     members = members.join(crowded, _GROUP, "left")
     floods = _oversized(members.dropna(subset="lanes"), [*_GROUP, "vm_id"], F.count("*"), lane_rows, "slices")
     if floods is None:
-        return _pair_up(members, members, _READING)
+        return _pair_up(members, members, MEMBER)
     members = members.join(floods, [*_GROUP, "vm_id"], "left")
     ordinary = members.where(F.col("slices").isNull())
-    return _pair_up(ordinary, ordinary, _READING).unionByName(_pair_floods(members, floods))
+    return _pair_up(ordinary, ordinary, MEMBER).unionByName(_pair_floods(members, floods))
 
 
 def pair_all_readings(readings: DataFrame, bucket: int = BUCKET, lane_rows: int = LANE_ROWS) -> DataFrame:
@@ -62,7 +64,7 @@ def pair_all_readings(readings: DataFrame, bucket: int = BUCKET, lane_rows: int
 
 def with_mirrors(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its sides swapped. Works on tables and on streams."""
-    return _swap_sides(pairs.withColumn("mirror", F.explode(F.lit([False, True]))), F.col("mirror"), _READING)
+    return tiles.swap_sides(pairs.withColumn("mirror", F.explode(F.lit([False, True]))), F.col("mirror"), MEMBER)
 
 
 def bucket_means(readings: DataFrame, bucket: int = BUCKET) -> DataFrame:
@@ -79,7 +81,7 @@ def pair_means(means: DataFrame, prefix_length: int = 1, lane_rows: int = LANE_R
     """Pair the rows of :func:`bucket_means`: one row per bucket and pair of machines, as the pair table's key asks."""
     members = means.select("*", _prefix(prefix_length))
     members = _with_machine_lanes(members, members, lane_rows)
-    return _pair_up(members, members, _READING)
+    return _pair_up(members, members, MEMBER)
 
 
 def pair_machines(
@@ -87,7 +89,7 @@ def pair_machines(
 ) -> DataFrame:
     """The pair table of a table of readings: one row per bucket and pair of machines, with each one's mean CPU."""
     means = _per_machine(readings, F.avg("cpu").alias("cpu"), bucket, prefix_length, lane_rows)
-    return _pair_up(means, means, _READING)
+    return _pair_up(means, means, MEMBER)
 
 
 def repeated_pair_keys(
@@ -96,8 +98,8 @@ def repeated_pair_keys(
     """The keys that :func:`pair_readings` would give more than once, found from counts without making the pairs."""
     counts = _per_machine(readings, F.count("*").alias("readings"), bucket, prefix_length, lane_rows)
     repeating, single = counts.where(F.col("readings") > 1), counts.where(F.col("readings") == 1)
-    sides = ["vm_id", "readings"]
-    keys = _pair_up(repeating, counts, sides).unionByName(_pair_up(single, repeating, sides))
+    columns = ["vm_id", "readings"]
+    keys = _pair_up(repeating, counts, columns).unionByName(_pair_up(single, repeating, columns))
     return keys.withColumn("pair_count", F.col("readings_a") * F.col("readings_b"))
 
 
@@ -124,33 +126,6 @@ def pair_volume(readings: DataFrame, bucket: int = BUCKET, prefix_lengths: Seque
     )
 
 
-def pair_stream(
-    readings: DataFrame, lateness: int, bucket: int = BUCKET, prefix_length: int = 1, lanes: int = STREAM_LANES
-) -> DataFrame:
-    """:func:`pair_readings` as a stream joined with itself. A pair appears as soon as its second reading does.
-
-    The stream comes without a watermark. Its state is kept by spans of six buckets, and released ``lateness``
-    seconds after a span's end. Group sizes are not known in advance, so every group gets the same number of
-    ``lanes``, which split it into ``lanes * (lanes + 1) / 2`` tiles and must not change for the life of a checkpoint.
-    """
-    span = _BUCKETS_PER_SPAN * bucket
-    pack_key = [period_number("event_time", span).alias("span"), _prefix(prefix_length), _lane(F.lit(lanes))]
-    packs = (
-        _pack_lanes(identified(readings).select(*pack_key, *_bucketed(bucket), "event_time"))
-        .withWatermark("newest", interval(lateness))
-        .select(F.window("newest", interval(span)).alias("span"), "prefix", "lane", "machines")
-    )
-    first, second, keys = _tiled_sides(packs, packs, ["span", "prefix"], ["machines"], F.col("lane"), F.lit(lanes))
-    machines = (
-        first.join(second, keys)
-        .select("*", F.inline("machines_a").alias("window_start", "vm_id_a", "cpu_a"))
-        .select("*", F.inline("machines_b").alias("other_start", "vm_id_b", "cpu_b"))
-        .where((F.col("window_start") == F.col("other_start")) & _is_pair())
-    )
-    ordered = _smaller_id_first(machines, _READING)
-    return ordered.withColumn("cpu_a", F.explode("cpu_a")).withColumn("cpu_b", F.explode("cpu_b"))
-
-
 def peer_load(readings: DataFrame, bucket: int = BUCKET) -> DataFrame:
     """Each machine's mean CPU per bucket beside the number, mean and peak of all other machines in that bucket.
 
@@ -179,11 +154,6 @@ def peer_load(readings: DataFrame, bucket: int = BUCKET) -> DataFrame:
     )
 
 
-def _bucketed(bucket: int) -> list[Column]:
-    start = floor_time("event_time", bucket)
-    return [start.alias("window_start"), F.col("vm_id"), F.coalesce("avg_cpu", F.lit(0.0)).alias("cpu")]
-
-
 def _prefix(length: int) -> Column:
     return F.substring("vm_id", 1, length).alias("prefix")
 
@@ -200,104 +170,31 @@ def _with_machine_lanes(members: DataFrame, counted: DataFrame, lane_rows: int)
 
 
 def _per_machine(readings: DataFrame, value: Column, bucket: int, prefix_length: int, lane_rows: int) -> DataFrame:
-    members = identified(readings).select(*_bucketed(bucket), _prefix(prefix_length))
+    members = identified(readings).select(*member_columns(bucket, prefix_length))
     return _with_machine_lanes(members.groupBy(*_GROUP, "vm_id").agg(value), members, lane_rows)
 
 
-def _pair_up(left: DataFrame, right: DataFrame, sides: Sequence[str]) -> DataFrame:
+def _pair_up(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Join each left member to the right members that follow it in its group, by lane and then by id."""
     if "lanes" not in left.columns:
-        met = _spread_join(_side(left, _GROUP, sides, "a"), _side(right, _GROUP, sides, "b"), _GROUP)
-        return met.where(F.col("vm_id_a") < F.col("vm_id_b")).select("window_start", *_both(sides))
+        sides = tiles.as_side(left, _GROUP, columns, "a"), tiles.as_side(right, _GROUP, columns, "b")
+        met = tiles.spread_join(*sides, _GROUP).where(F.col("vm_id_a") < F.col("vm_id_b"))
+        return met.select("window_start", *(f"{name}_{side}" for name in columns for side in "ab"))
     lanes = F.coalesce("lanes", F.lit(1))
-    met = _spread_join(*_tiled_sides(left, right, _GROUP, sides, _lane(lanes), lanes))
-    return _smaller_id_first(met.where(_is_pair()), sides)
-
-
-def _lane(lanes: Column) -> Column:
-    return F.pmod(F.xxhash64("vm_id"), lanes).alias("lane")
-
-
-def _tiled_sides(
-    left: DataFrame, right: DataFrame, group: Sequence[str], sides: Sequence[str], lane: Column, lanes: Column
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join over the tiles ``lane_a <= lane_b``, and its keys. Two machines meet in one tile only."""
-    keys = [*group, "lane_a", "lane_b"]
-    first = left.withColumn("lane_a", lane).withColumn("lane_b", F.explode(F.sequence("lane_a", lanes - 1)))
-    second = right.withColumn("lane_b", lane).withColumn("lane_a", F.explode(F.sequence(F.lit(0), "lane_b")))
-    return _side(first, keys, sides, "a"), _side(second, keys, sides, "b"), keys
-
-
-def _is_pair() -> Column:
-    """Within one lane two machines meet twice, and every machine meets itself."""
-    return (F.col("lane_a") < F.col("lane_b")) | (F.col("vm_id_a") < F.col("vm_id_b"))
+    met = tiles.spread_join(*tiles.tiled_sides(left, right, _GROUP, columns, tiles.lane_among(lanes), lanes))
+    return tiles.smaller_id_first(met.where(tiles.is_pair()), columns)
 
 
 def _pair_floods(members: DataFrame, floods: DataFrame) -> DataFrame:
     """The pairs of readings in which at least one machine floods its bucket."""
+    slice_key = [*_GROUP, "slice"]
     flooding = members.dropna(subset="slices").withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
+    marked = members.withColumn("is_ordinary", F.col("slices").isNull())
     partners = (
-        _side(members.withColumn("is_ordinary", F.col("slices").isNull()), [*_GROUP, "is_ordinary"], _READING, "b")
+        tiles.as_side(marked, [*_GROUP, "is_ordinary"], MEMBER, "b")
         .join(floods.withColumnRenamed("vm_id", "vm_id_a"), _GROUP)
         .where(F.col("is_ordinary") | (F.col("vm_id_a") < F.col("vm_id_b")))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     )
-    met = _spread_join(_side(flooding, [*_GROUP, "slice"], _READING, "a"), partners, [*_GROUP, "slice", "vm_id_a"])
-    return _smaller_id_first(met, _READING)
-
-
-def _spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join over a fixed number of tasks: adaptive execution would size them by the input, not the far larger output."""
-    tasks = task_count(left.sparkSession)
-    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-
-
-def _side(members: DataFrame, keys: Sequence[str], sides: Sequence[str], suffix: str) -> DataFrame:
-    return members.select(*keys, *(F.col(name).alias(f"{name}_{suffix}") for name in sides))
-
-
-def _both(sides: Sequence[str]) -> list[str]:
-    return [f"{name}_{suffix}" for name in sides for suffix in "ab"]
-
-
-def _swap_sides(pairs: DataFrame, condition: Column, sides: Sequence[str]) -> DataFrame:
-    columns = [
-        F.when(condition, F.col(f"{name}_{other}")).otherwise(F.col(f"{name}_{own}")).alias(f"{name}_{own}")
-        for name in sides
-        for own, other in ("ab", "ba")
-    ]
-    return pairs.select("window_start", *columns)
-
-
-def _smaller_id_first(pairs: DataFrame, sides: Sequence[str]) -> DataFrame:
-    return _swap_sides(pairs, F.col("vm_id_a") > F.col("vm_id_b"), sides)
-
-
-def _pack_lanes(members: DataFrame) -> DataFrame:
-    """Fold the readings of one span, prefix and lane within each Arrow batch into a single row of ``machines``.
-
-    A streaming aggregation would hold them back until the bucket closes; this needs no state and no shuffle. The
-    join then stores and looks up one row per pack, not one per reading and one per pair, however crowded a group
-    is or however much one machine sends.
-    """
-
-    def pack(batches):
-        lane_key, machine_key = ["span", "prefix", "lane"], ["window_start", "vm_id"]
-        for batch in batches:
-            readings = pa.Table.from_batches([batch]).group_by(lane_key + machine_key, use_threads=False)
-            machines = readings.aggregate([("event_time", "max"), ("cpu", "list")])
-            numbered = machines.append_column("row", pa.array(np.arange(machines.num_rows)))
-            lanes = numbered.group_by(lane_key, use_threads=False)
-            packs = lanes.aggregate([("event_time_max", "max"), ("row", "list")])
-            rows = packs["row_list"].combine_chunks()
-            entries = machines.select([*machine_key, "cpu_list"]).take(rows.flatten())
-            packed = {
-                "newest": packs["event_time_max_max"],
-                "prefix": packs["prefix"],
-                "lane": packs["lane"],
-                "machines": pa.ListArray.from_arrays(rows.offsets, entries.to_struct_array().combine_chunks()),
-            }
-            yield from pa.table(packed).to_batches()
-
-    machine = "struct<window_start timestamp, vm_id string, cpu_list array<double>>"
-    return members.mapInArrow(pack, f"newest timestamp, prefix string, lane long, machines array<{machine}>")
+    met = tiles.spread_join(tiles.as_side(flooding, slice_key, MEMBER, "a"), partners, [*slice_key, "vm_id_a"])
+    return tiles.smaller_id_first(met, MEMBER)

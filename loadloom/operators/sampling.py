@@ -1,31 +1,61 @@
 """Exact-size samples of every tick. The draw depends on the seed and the rows only, not on their order or split."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.cleaning import identified, plausible_trace
-from loadloom.operators.skew import top_per_group
+from loadloom.operators.skew import lookup_side, top_per_group
+from loadloom.runtime import materialize_measuring
 
 SAMPLE_SIZE = 50
+LARGE_TICK = 20_000
+
+_SLOTS = 4096
+# A few numbers each: enough for a month of five-minute ticks in about 20 MB.
+_BROADCAST_SLOTS = 500_000
 
 
-def sample_per_tick(trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+def sample_per_tick(
+    trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0, large_tick: int = LARGE_TICK
+) -> DataFrame:
     """Draw ``size`` rows of each tick, or all if it has fewer, uniformly and without replacement.
 
-    Every row gets a random waiting time from a hash of its content, and the shortest waits win. The result
-    adds ``draw_no``, from 1 in each tick, and the ``tick_size`` before sampling.
+    The result adds ``draw_no``, from 1 in each tick, and the ``tick_size`` before sampling. Where ticks have more
+    than ``large_tick`` rows on average, a further scan spares nearly all rows the shuffle.
     """
     timed = trace.where(F.col("trace_time").isNotNull())
-    sizes = timed.groupBy("trace_time").agg(F.count("*").alias("tick_size"))
-    distinct = timed.groupBy(*trace.columns).agg(F.count("*").alias("copies"))
-    # The hash skips nulls, so rows that differ only in which measure is null need the flags to tell them apart.
-    content = F.xxhash64(F.lit(seed), *trace.columns, *(F.isnull(name) for name in trace.columns))
-    waiting = _with_shortest_waits(distinct.withColumn("content", content), size)
-    drawn = top_per_group(waiting, ["trace_time"], ["wait", "content"], size, "draw_no")
+    sizes, ticks = materialize_measuring(
+        timed.groupBy("trace_time").agg(F.count("*").alias("tick_size")), are_large=F.avg("tick_size") > large_tick
+    )
+    drawn = _draw_through_slots(timed, size, seed) if ticks["are_large"] else _draw(timed, ["trace_time"], size, seed)
     others = [name for name in trace.columns if name != "trace_time"]
     return drawn.join(sizes, "trace_time", "left").select("trace_time", "draw_no", "tick_size", *others)
 
 
+def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Every row gets a random waiting time from a hash of its content, and the shortest waits of a group win."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    # The hash skips nulls, so rows that differ only in which measure is null need the flags to tell them apart.
+    content = F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
+    waiting = _with_shortest_waits(distinct.withColumn("content", content), size)
+    return top_per_group(waiting, group, ["wait", "content"], size, "draw_no").select(*rows.columns, "draw_no")
+
+
+def _draw_through_slots(trace: DataFrame, size: int, seed: int) -> DataFrame:
+    """Deal rows into slots, draw which slots the sample comes from by their counts alone, then draw within those."""
+    slot_key = ["trace_time", "slot"]
+    slotted = trace.withColumn("slot", F.pmod(F.hash(F.lit(seed), *trace.columns), F.lit(_SLOTS)))
+    drawn_slots = (
+        _draw(slotted.select(*slot_key), ["trace_time"], size, seed)
+        .groupBy(*slot_key)
+        .agg(F.sort_array(F.collect_list("draw_no")).alias("draws"))
+    )
+    drawn = _draw(slotted.join(lookup_side(drawn_slots, _BROADCAST_SLOTS), slot_key), slot_key, size, seed)
+    return drawn.withColumn("draw_no", F.try_element_at("draws", "draw_no")).dropna(subset="draw_no")
+
+
 def _with_shortest_waits(distinct: DataFrame, size: int) -> DataFrame:
     """Expand each distinct row to those of its ``copies`` that could win, each with its own exponential ``wait``.
 

@@ -1,0 +1,82 @@
+"""Pairing readings by joining a stream with itself.
+
+A stream join stores every input row and looks one up for every match. Readings are therefore first folded into
+*packs*, and the join handles packs. That keeps its state small however crowded a group is or however much one
+machine sends. The pairs are unpacked from the packs that met.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadloom.functions.clock import interval, period_number
+from loadloom.operators import tiles
+from loadloom.operators.cleaning import identified
+from loadloom.operators.pairs import BUCKET, MEMBER, member_columns
+
+STREAM_LANES = 3
+
+_BUCKETS_PER_SPAN = 6
+
+
+def pair_stream(
+    readings: DataFrame, lateness: int, bucket: int = BUCKET, prefix_length: int = 1, lanes: int = STREAM_LANES
+) -> DataFrame:
+    """The rows of ``pairs.pair_readings`` from a stream. A pair appears as soon as its second reading does.
+
+    The stream comes without a watermark. Its state is kept by spans of six buckets, and released ``lateness``
+    seconds after a span's end. Group sizes are not known in advance, so every group gets the same number of
+    ``lanes``, which split it into ``lanes * (lanes + 1) / 2`` tiles and must not change for the life of a checkpoint.
+    """
+    span = _BUCKETS_PER_SPAN * bucket
+    members = identified(readings).select(
+        *member_columns(bucket, prefix_length),
+        "event_time",
+        period_number("event_time", span).alias("span"),
+        tiles.lane_among(F.lit(lanes)),
+    )
+    packs = (
+        _pack(members)
+        .withWatermark("newest", interval(lateness))
+        .select(F.window("newest", interval(span)).alias("span"), "prefix", "lane", "pack")
+    )
+    first, second, keys = tiles.tiled_sides(packs, packs, ["span", "prefix"], ["pack"], F.col("lane"), F.lit(lanes))
+    machines = (
+        first.join(second, keys)
+        .select("*", F.inline("pack_a").alias("window_start", "vm_id_a", "cpu_a"))
+        .select("*", F.inline("pack_b").alias("other_start", "vm_id_b", "cpu_b"))
+        .where((F.col("window_start") == F.col("other_start")) & tiles.is_pair())
+    )
+    ordered = tiles.smaller_id_first(machines, MEMBER)
+    return ordered.withColumn("cpu_a", F.explode("cpu_a")).withColumn("cpu_b", F.explode("cpu_b"))
+
+
+def _pack(members: DataFrame) -> DataFrame:
+    """One row per span, prefix and lane of each Arrow batch, whose ``pack`` lists each machine's CPUs by bucket.
+
+    A streaming aggregation would hold the readings back until their span closes. This needs no state and no shuffle,
+    and the size of an Arrow batch bounds that of a pack.
+    """
+    pack_key, entry_key = ["span", "prefix", "lane"], ["window_start", "vm_id"]
+
+    def pack(batches):
+        for batch in batches:
+            readings = pa.Table.from_batches([batch]).group_by(pack_key + entry_key, use_threads=False)
+            entries = readings.aggregate([("event_time", "max"), ("cpu", "list")])
+            # Arrow cannot gather structs into lists, so it gathers their row numbers.
+            numbered = entries.append_column("row", pa.array(np.arange(entries.num_rows)))
+            grouped = numbered.group_by(pack_key, use_threads=False)
+            packs = grouped.aggregate([("event_time_max", "max"), ("row", "list")])
+            rows = packs["row_list"].combine_chunks()
+            contents = entries.select([*entry_key, "cpu_list"]).take(rows.flatten()).to_struct_array()
+            columns = {
+                "newest": packs["event_time_max_max"],
+                "prefix": packs["prefix"],
+                "lane": packs["lane"],
+                "pack": pa.ListArray.from_arrays(rows.offsets, contents.combine_chunks()),
+            }
+            yield from pa.table(columns).to_batches()
+
+    entry = "struct<window_start timestamp, vm_id string, cpu_list array<double>>"
+    return members.mapInArrow(pack, f"newest timestamp, prefix string, lane long, pack array<{entry}>")

@@ -23,8 +23,7 @@ def kept_readings(warehouse: Warehouse, span: TimeRange) -> DataFrame:
 
     Quarantined ones are included, because the stream jobs count a reading without a mean too.
     """
-    backup = warehouse.table(RAW_READINGS)
-    return backup.read_all().where(backup.within(span.extended(HOLD_LIMIT))).select(*READING)
+    return warehouse.table(RAW_READINGS).read_all(span.extended(HOLD_LIMIT)).select(*READING)
 
 
 def backfill(

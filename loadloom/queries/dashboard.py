@@ -1,5 +1,7 @@
 """Dashboard panels and reports over the stored result tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.functions.clock import TimeRange
@@ -70,10 +72,12 @@ def top_vms(spark: SparkSession, data_dir: str, span: TimeRange = TimeRange(SHOW
 TOP_VMS_SQL = f"SELECT vm_id, avg_cpu FROM ({VM_SUMMARY_SQL})"
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six panels in one result."""
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, end: datetime = SHOWN_RANGE.end, length: int = panels.RANGE_LENGTH
+) -> DataFrame:
+    """All six panels for one time range, half an hour by default."""
     data = Dataset(spark, data_dir)
-    return refresh(data.aggregates, data.pairs, data.held, SHOWN_RANGE.end)
+    return refresh(data.aggregates, data.pairs, data.held, end, length)
 
 
 DASHBOARD_REFRESH_SQL = f"""

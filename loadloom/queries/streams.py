@@ -168,7 +168,9 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_moving_average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving-average table kept fresh by upserts, with readings in their true arrival order."""
     deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).readings, 3)
-    table = _replayed(deliveries, processor.live_average_job, processor.LIVE_AGGREGATES)
+    # A replayed delivery spans days where a live batch spans minutes.
+    spec = processor.LIVE_AGGREGATES.variant(partitions=AGGREGATES.partitions)
+    table = _replayed(deliveries, processor.live_average_job, spec)
     return table.read().select(*AGGREGATES.columns)
 
 

@@ -28,6 +28,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    system, path = locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(path)]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, if missing."""
     system, path = locate(spark, location)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import TimeRange, instant
+from loadloom.functions.literals import array_literal
 from loadloom.runtime import cached, overridden
 from loadloom.schemas import TEXT, TIME, TableSpec, struct_of
 from loadloom.sources import files
@@ -71,17 +72,16 @@ class Table:
         """The rows that broke a rule, with their ``violation`` and evidence."""
         return self._scan(QUARANTINED)
 
-    def read_all(self) -> DataFrame:
-        """Accepted and quarantined rows together; ``violation`` is null for the accepted ones."""
-        return self._scan(ACCEPTED).union(self._scan(QUARANTINED))
+    def read_all(self, span: TimeRange | None = None) -> DataFrame:
+        """Accepted and quarantined rows together, of a time range or of all time. Accepted ones have no violation."""
+        if span is None:
+            return self._scan_both()
+        return self._scan_both(self._touched_by(span)).where(span.holds(self._time_column))
 
     def read_range(self, span: TimeRange) -> DataFrame:
         """The accepted rows in a time range, from only the partitions that it touches."""
-        return self.read().where(self.within(span))
-
-    def within(self, span: TimeRange) -> Column:
-        """The predicate that a stored row lies in a time range, in a form that prunes partitions."""
-        return self._touched_by(span) & span.holds(self.spec.partitions[0].source)
+        rows = self._scan(ACCEPTED, self._touched_by(span)).where(span.holds(self._time_column))
+        return rows.select(*self.spec.columns, *self._partition_names)
 
     def gathered(self, rows: DataFrame, writers: int = _WRITERS_PER_PARTITION) -> DataFrame:
         """Shuffle rows so that they make few, large files.
@@ -107,7 +107,7 @@ class Table:
             return
         with self._located(rows) as (checked, touched):
             if touched:
-                nearby = self.read_all().where(self._in_partitions(touched) & self._in_time_spans(touched))
+                nearby = self._scan_both(self._in_partitions(touched)).where(self._in_time_spans(touched))
                 self._write(self._without_keys_of(checked, nearby), "append")
 
     def merge(self, rows: DataFrame, combine: Combine | None = None) -> None:
@@ -120,7 +120,7 @@ class Table:
             contents = []
             for status, resolve in ((ACCEPTED, combine or self._prefer_new), (QUARANTINED, self._prefer_new)):
                 if partitions := [partition for partition in touched if partition.status == status]:
-                    stored = self._scan(status).where(self._in_partitions(partitions))
+                    stored = self._scan(status, self._in_partitions(partitions))
                     names = list(self.spec.columns) if status == ACCEPTED else stored.columns
                     new = checked.where(F.col("status") == status)
                     # Rows are judged when they come in. What is stored keeps its status, also under newer rules.
@@ -131,7 +131,7 @@ class Table:
 
     def compact(self, span: TimeRange) -> None:
         """Rewrite the accepted partitions that a time range touches into few files, once a stream has left them."""
-        rows = self.read().where(self._touched_by(span))
+        rows = self._scan(ACCEPTED, self._touched_by(span))
         self._write(self._laid_out(self.gathered(rows, writers=1), violation=F.lit(None)), "overwrite")
 
     @property
@@ -147,10 +147,24 @@ class Table:
     def _folder(self, status: str) -> str:
         return f"{self.path}/status={status}"
 
-    def _scan(self, status: str) -> DataFrame:
+    def _scan(self, status: str, wanted: Column | None = None) -> DataFrame:
+        """The stored rows, or those of the partitions that are ``wanted``, a condition on the first level."""
         partitions = {partition.name: partition.kind for partition in self.spec.partitions}
         schema = struct_of({**self.spec.columns, "violation": TEXT, **self.spec.evidence, **partitions})
-        return self.spark.read.schema(schema).parquet(self._folder(status))
+        reader, root = self.spark.read.schema(schema), self._folder(status)
+        if wanted is None:
+            return reader.parquet(root)
+        return reader.option("basePath", root).parquet(*self._folders_where(root, wanted)).where(wanted)
+
+    def _scan_both(self, wanted: Column | None = None) -> DataFrame:
+        return self._scan(ACCEPTED, wanted).union(self._scan(QUARANTINED, wanted))
+
+    def _folders_where(self, root: str, wanted: Column) -> list[str]:
+        """Prune by folder name. Given the root, Spark would first list every file of the table's whole history."""
+        partition = self.spec.partitions[0]
+        names = self.spark.tvf.explode(array_literal(files.names_in(self.spark, root), TEXT)).toDF("folder")
+        values = names.withColumn(partition.name, F.substring_index("folder", "=", -1).try_cast(partition.kind))
+        return [f"{root}/{row.folder}" for row in values.where(wanted).select("folder").collect()]
 
     def _touched_by(self, span: TimeRange) -> Column:
         partition = self.spec.partitions[0]

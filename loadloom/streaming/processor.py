@@ -10,12 +10,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.clock import HOUR
 from loadloom.operators.codec import decode_events
 from loadloom.operators.holds import HOLD_LIMIT, HOLD_STEP, sample_hold
-from loadloom.operators.pairs import BUCKET, STREAM_LANES, bucket_means, pair_means, pair_stream
+from loadloom.operators.pairs import BUCKET, bucket_means, pair_means
+from loadloom.operators.stream_pairs import STREAM_LANES, pair_stream
 from loadloom.operators.windows import LATENESS, WINDOW_SIZE, WINDOW_SLIDE, moving_average, with_lateness
 from loadloom.runtime import cached
-from loadloom.schemas import AGGREGATES, BY_BATCH, BY_WINDOW_DATE, HELD, INTEGER, PAIRS, REAL, TEXT
+from loadloom.schemas import AGGREGATES, BY_BATCH, BY_WINDOW_DATE, HELD, INTEGER, PAIRS, REAL, TEXT, by_period
 from loadloom.sources.database import Database
 from loadloom.sources.topics import Topic
 from loadloom.sources.warehouse import Table, Warehouse
@@ -25,7 +27,9 @@ from loadloom.streaming.sinks import KeyedTable, accumulate, append_once, log_ba
 READING_PAIRS = PAIRS.unchecked().variant(name="vm_reading_pairs", partitions=(BY_WINDOW_DATE, BY_BATCH), key=())
 
 LIVE_AGGREGATES = AGGREGATES.unchecked().variant(
-    name="vm_cpu_aggregates_live", adding={"cpu_sum": REAL, "cpu_count": INTEGER, "last_batch": TEXT}
+    name="vm_cpu_aggregates_live",
+    adding={"cpu_sum": REAL, "cpu_count": INTEGER, "last_batch": TEXT},
+    partitions=(by_period("window_hour", "window_start", HOUR),),
 )
 
 
@@ -79,7 +83,7 @@ def live_average_job(
 ) -> StreamJob:
     """Upsert every window that a batch touches into a table like ``LIVE_AGGREGATES``, open or long past.
 
-    A batch rewrites the partitions that it touches; for a large fleet, partition by a period shorter than a day.
+    A batch rewrites the partitions that it touches, so they should be no longer than the time that a batch spans.
     """
 
     def summarise(batch: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def test_readings_pair_across_batches_and_old_state_is_released(feed, warehouse)
     feed.run(job, [(1, "a1", 10.0), (2, "a1", 20.0)], [(9, "a2", None), (10, "a3", 4.0), (100, "z", 0.0)])
     feed.run(job, [(3, "a4", 1.0)])
     assert tuples(table.read(), *PAIRS.columns) == [(0, "a1", "a2", 10.0, 0.0), (0, "a1", "a2", 20.0, 0.0)]
-    waiting = feed.state(job, joinSide="left").selectExpr("explode(value.machines_a.vm_id)")
+    waiting = feed.state(job, joinSide="left").selectExpr("explode(value.pack_a.vm_id)")
     assert set(tuples(waiting)) == {("z",)}
 
 
