@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.operators.cleaning import identified, plausible_trace
@@ -35,12 +35,33 @@ def sample_per_tick(
 
 
 def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Every row gets a random waiting time from a hash of its content, and the shortest waits of a group win."""
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Every row gets an exponential waiting time from a hash of its content, and the shortest waits of a group win.
+
+    Equal rows must be drawn independently but have equal hashes. The j-th shortest of c exponential waits follows
+    the one before it by another such wait divided by ``c - j + 1`` (Renyi, 1953). So each distinct row first competes
+    with its shortest wait alone, and only the winners bring in further copies.
+    """
+
+    def extra_wait(copy_no: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy_no), 11) + 1) / 2.0**53
+        return -F.log(uniform) / (F.col("copies") - copy_no + 1)
+
     # The hash skips nulls, so rows that differ only in which measure is null need the flags to tell them apart.
     content = F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
-    waiting = _with_shortest_waits(distinct.withColumn("content", content), size)
-    return top_per_group(waiting, group, ["wait", "content"], size, "draw_no").select(*rows.columns, "draw_no")
+    distinct = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("content", content)
+        .withColumn("wait", extra_wait(F.lit(1)))
+    )
+    could_win = F.least("copies", size + 1 - F.col("place")).cast("int")
+    earlier_copies = Window.partitionBy(*group, "place").orderBy("copy_no")
+    contenders = (
+        top_per_group(distinct, group, ["wait", "content"], size, "place")
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), could_win)))
+        .withColumn("wait", F.sum(extra_wait(F.col("copy_no"))).over(earlier_copies))
+    )
+    return top_per_group(contenders, group, ["wait", "place"], size, "draw_no").select(*rows.columns, "draw_no")
 
 
 def _draw_through_slots(trace: DataFrame, size: int, seed: int) -> DataFrame:
@@ -56,29 +77,6 @@ def _draw_through_slots(trace: DataFrame, size: int, seed: int) -> DataFrame:
     return drawn.withColumn("draw_no", F.try_element_at("draws", "draw_no")).dropna(subset="draw_no")
 
 
-def _with_shortest_waits(distinct: DataFrame, size: int) -> DataFrame:
-    """Expand each distinct row to those of its ``copies`` that could win, each with its own exponential ``wait``.
-
-    Equal rows must be drawn independently but have equal hashes. The j-th shortest of c exponential waits
-    follows the one before it by another such wait divided by ``c - j + 1`` (Renyi, 1953), so the shortest few
-    are generated directly, however many copies there are.
-    """
-
-    def step(place: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", place), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (F.col("copies") - place + 1)
-
-    first = step(F.lit(1))
-    later = F.aggregate(F.sequence(F.lit(2), "copy_no"), first, lambda wait, place: wait + step(place))
-    single = distinct.where(F.col("copies") == 1).withColumn("wait", first)
-    repeated = (
-        distinct.where(F.col("copies") > 1)
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int"))))
-        .withColumn("wait", F.when(F.col("copy_no") == 1, first).otherwise(later))
-    )
-    return single.unionByName(repeated.drop("copy_no"))
-
-
 def sample_stable_cohort(trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Keep each tick's first ``size`` machines in one random order that all ticks share.
 
