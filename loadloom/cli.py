@@ -2,6 +2,8 @@
 
 import inspect
 import logging
+import signal
+import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -20,6 +22,8 @@ from loadloom.runtime import build_session
 from loadloom.streaming.catalogue import DASHBOARD_JOBS, TOPIC_JOBS
 from loadloom.streaming.progress import ProgressLog
 
+_QUIET_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
 _PLACES = {
     "traces": "a folder of gzip CSV trace files",
     "topic": "kafka://host:port/name, or a folder",
@@ -34,11 +38,19 @@ AddCommand = Callable[..., ArgumentParser]
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(level=logging.CRITICAL, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadloom").setLevel(logging.INFO)
-    with build_session(f"loadloom {args.command}", {"spark.ui.enabled": "false", **dict(args.conf)}) as spark:
+    with build_session(f"loadloom {args.command}", {**_QUIET_SETTINGS, **dict(args.conf)}) as spark:
         spark.streams.addListener(ProgressLog())
-        execute(spark, args)
+        # PySpark's own handler calls into the JVM, which fails while this thread is waiting for a stream there.
+        for request_to_stop in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request_to_stop, signal.default_int_handler)
+        try:
+            execute(spark, args)
+        except FileNotFoundError as error:
+            sys.exit(f"loadloom: {error}")
+        except KeyboardInterrupt:
+            sys.exit("loadloom: interrupted; stream jobs will resume from their saved progress")
 
 
 def execute(spark: SparkSession, args: Namespace) -> None:
@@ -61,7 +73,7 @@ def build_parser() -> ArgumentParser:
         command = subparsers.add_parser(name, help=_summary(run), description=_summary(run), **settings)
         command.set_defaults(run=run)
         for place in places:
-            command.add_argument(place, help=_PLACES[place])
+            command.add_argument(place, type=_location, help=_PLACES[place])
         _add_common_options(command)
         return command
 
@@ -157,6 +169,10 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _location(text: str) -> str:
+    return text.rstrip("/") or text
+
+
 def _count(text: str) -> int | None:
     return None if text == "all" else int(text)
 

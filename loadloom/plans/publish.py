@@ -43,7 +43,7 @@ def publish_trace(
     consumers that start afterwards. For one that is already running, set ``ticks_per_send`` to at most its
     lateness: the ticks then go out in order, that many at a time, and none is late.
 
-    Returns the ``message_count`` of every tick.
+    Returns the ``message_count`` of every tick, in time order.
     """
     if ticks is not None:
         trace = first_ticks(trace, ticks)
@@ -55,7 +55,7 @@ def publish_trace(
         topic.publish(encode_events(readings))
     else:
         _publish_in_order(encode_events(readings), topic, base_time, ticks_per_send)
-    return readings.groupBy("trace_time", "event_time").agg(F.count("*").alias("message_count"))
+    return readings.groupBy("trace_time", "event_time").agg(F.count("*").alias("message_count")).orderBy("trace_time")
 
 
 def _publish_in_order(events: DataFrame, topic: Topic, first_second: int, seconds_per_send: int) -> None:

@@ -14,8 +14,12 @@ class ProgressLog(StreamingQueryListener):
     Attach it with ``spark.streams.addListener(ProgressLog())``.
     """
 
+    def __init__(self) -> None:
+        self._names = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        _LOG.info("%s started as %s", event.name, event.id)
+        self._names[event.runId] = event.name
+        _LOG.info("%s started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
@@ -24,4 +28,4 @@ class ProgressLog(StreamingQueryListener):
             _LOG.warning("%s dropped %d updates to closed windows in batch %d", batch.name, dropped, batch.batchId)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        _LOG.info("%s %s", event.id, "failed" if event.exception else "stopped")
+        _LOG.info("%s %s", self._names.pop(event.runId, event.id), "failed" if event.exception else "stopped")
