@@ -4,7 +4,7 @@ import inspect
 import logging
 import signal
 import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -26,7 +26,7 @@ _QUIET_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress":
 
 _PLACES = {
     "traces": "a folder of gzip CSV trace files",
-    "topic": "kafka://host:port/name, or a folder",
+    "topic": "kafka://host:port/name[?option=value&...], or a folder",
     "warehouse": "the folder that holds the tables",
     "checkpoints": "the folder in which stream jobs save their progress",
     "folder": "a new folder for the topic, the saved progress and the table",
@@ -110,6 +110,15 @@ def _add_stream_commands(add: AddCommand) -> None:
         "--jobs", nargs="+", choices=TOPIC_JOBS, default=DASHBOARD_JOBS, metavar="JOB", help="any of %(choices)s"
     )
     process.add_argument("--lateness", type=int, default=LATENESS, help="seconds to wait for readings (%(default)s)")
+    process.add_argument("--max-lead", type=int, help="ignore readings dated more seconds than this after arrival")
+    process.add_argument(
+        "--set",
+        type=_job_setting,
+        action="append",
+        default=[],
+        metavar="JOB.NAME=N",
+        help="a whole-number argument of one job, such as moving_average.size=300 or pair_table.prefix_length=2",
+    )
     process.add_argument("--preview", action="store_true", help="print five rows of every batch")
     process.add_argument("--skip-failed-writes", action="store_true", help="log a failed write and lose its batch")
     _add_database_option(process)
@@ -180,3 +189,11 @@ def _count(text: str) -> int | None:
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
+
+
+def _job_setting(text: str) -> tuple[str, str, int]:
+    target, value = _setting(text)
+    job, name = target.split(".")
+    if job not in TOPIC_JOBS:
+        raise ArgumentTypeError(f"there is no job {job}")
+    return job, name, int(value)

@@ -68,7 +68,9 @@ def process(spark: SparkSession, args: Namespace) -> None:
     for name in dict.fromkeys(args.jobs):
         wanted = TOPIC_JOBS[name]
         store = _result_store(spark, args) if wanted.spec in RESULT_TABLES else Warehouse(spark, args.warehouse)
-        job = wanted.build(messages, store.table(wanted.spec), args.lateness)
+        own_settings = {setting: value for job_name, setting, value in args.set if job_name == name}
+        settings = {"lateness": args.lateness, "max_lead": args.max_lead, **own_settings}
+        job = wanted.build(messages, store.table(wanted.spec), **settings)
         sink = sinks.previewing(job.sink) if args.preview else job.sink
         jobs.append(replace(job, sink=sinks.skipping_failures(sink) if args.skip_failed_writes else sink))
     run_jobs(jobs, args.checkpoints, _pace(args), args.restarts)

@@ -1,8 +1,9 @@
-"""The filters that decide which readings an analysis can use. All of them are pushed down to the scan."""
+"""The filters that decide which readings an analysis can use."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.clock import add_seconds
 from loadloom.functions.cpu import is_percentage
 
 
@@ -21,6 +22,14 @@ def plausible(readings: DataFrame, time: str = "event_time") -> DataFrame:
     return identified(readings, time).where(is_percentage(F.col("avg_cpu")))
 
 
+def not_from_the_future(readings: DataFrame, max_lead: int) -> DataFrame:
+    """Readings dated at most ``max_lead`` seconds after their arrival.
+
+    A watermark never moves back, so a single reading dated next year would make a stream drop all others until then.
+    """
+    return readings.where(F.col("event_time") <= add_seconds("arrived_at", max_lead))
+
+
 def plausible_trace(trace: DataFrame) -> DataFrame:
     """Trace readings with a time, a machine and a mean CPU from 0 to 100."""
     return plausible(trace, "trace_time")

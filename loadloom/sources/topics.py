@@ -6,6 +6,7 @@ compressed.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +93,11 @@ Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...]/name``; any other address is a folder."""
+    """The topic at ``kafka://host:port[,host:port...]/name[?option=value&...]``; any other address is a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    location, _, options = address.removeprefix("kafka://").partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
-        raise ValueError(f"Expected kafka://servers/topic, got {address}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"Expected kafka://servers/topic, got kafka://{location}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loadloom.operators.cleaning import not_from_the_future
 from loadloom.operators.codec import decode_events
 from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, TableSpec
 from loadloom.streaming import landing, monitoring, processor
@@ -22,10 +23,18 @@ class TopicJob:
     takes_readings: bool = True
     takes_lateness: bool = True
 
-    def build(self, messages: DataFrame, table: KeyedTable, lateness: int) -> StreamJob:
-        """The job on a stream of messages."""
+    def build(
+        self, messages: DataFrame, table: KeyedTable, lateness: int, max_lead: int | None = None, **settings: int
+    ) -> StreamJob:
+        """The job on a stream of messages, with further ``settings`` of its builder.
+
+        A job with a lateness limit ignores the readings dated more than ``max_lead`` seconds after their arrival.
+        """
         rows = decode_events(messages) if self.takes_readings else messages
-        return self.builder(rows, table, lateness) if self.takes_lateness else self.builder(rows, table)
+        if not self.takes_lateness:
+            return self.builder(rows, table, **settings)
+        trusted = rows if max_lead is None else not_from_the_future(rows, max_lead)
+        return self.builder(trusted, table, lateness, **settings)
 
 
 TOPIC_JOBS = {

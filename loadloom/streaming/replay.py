@@ -30,8 +30,8 @@ class Deliveries:
     @classmethod
     def cut_at(cls, rows: DataFrame, time: str, cuts: Sequence[Column]) -> "Deliveries":
         """A new delivery begins at each of the rising times ``cuts``. Rows without a time come first."""
-        passed = (F.when(F.col(time) >= cut, 1).otherwise(0) for cut in cuts)
-        return cls(rows.withColumn("delivery", sum(passed, F.lit(0))), len(cuts) + 1)
+        passed = F.filter(F.array(*cuts), lambda cut: F.col(time) >= cut)
+        return cls(rows.withColumn("delivery", F.size(passed)), len(cuts) + 1)
 
     @classmethod
     def along(cls, rows: DataFrame, time: str, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":

@@ -1,5 +1,6 @@
 """The commands, run one after another as an operator would."""
 
+import json
 import subprocess
 import sys
 import uuid
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadloom import cli
+from loadloom.functions.wire import LAST_EPOCH_SECOND
 from loadloom.queries.catalogue import QUERIES
 from loadloom.schemas import AGGREGATES, HELD, RESULT_TABLES
 from loadloom.sources.topics import FolderTopic
@@ -36,10 +38,15 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_help_lists_every_query():
-    command = [sys.executable, "-m", "loadloom", "query", "--help"]
-    shown = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, check=True)
-    assert all(name in shown.stdout for name in QUERIES)
+def send(spark, folder, event):
+    FolderTopic(str(folder / "topic")).publish(spark.range(1).select(F.lit(json.dumps(event)).alias("payload")))
+
+
+def test_help_and_documentation_list_every_query():
+    root, command = Path(__file__).parents[1], [sys.executable, "-m", "loadloom", "query", "--help"]
+    shown = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True).stdout
+    documented = (root / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if name not in shown or f"`{name}`" not in documented] == []
 
 
 def test_a_report_is_printed_unless_it_is_written(spark, capsys):
@@ -68,6 +75,16 @@ def test_every_job_can_follow_a_topic_and_the_reports_read_their_tables(run, war
     assert tuples(panels.where("panel = 'top'"), "metric", "value") == [("a-cool", 10.0), ("a-hot", 90.0)]
 
 
+def test_a_job_takes_settings_and_can_ignore_a_reading_from_the_future(spark, run, tmp_path, warehouse):
+    process = "process @topic @warehouse @checkpoints --catch-up --jobs moving_average --max-lead 60"
+    process += " --set moving_average.size=20 --set moving_average.lateness=0"
+    send(spark, tmp_path, {"event_time": LAST_EPOCH_SECOND, "vm_id": "wrong clock", "avg_cpu": 1})
+    run(process)
+    run(f"publish @traces @topic --base-time {T0_SECONDS} --ticks 21")
+    run(process)
+    assert tuples(warehouse.table(AGGREGATES).read(), "window_start", "window_end") == [(0, 20)] * 3
+
+
 def test_results_can_go_to_a_database(run, tmp_path, warehouse, capsys):
     (tmp_path / "db.toml").write_text(f'url = "jdbc:derby:memory:{uuid.uuid4().hex};create=true"\nbatchsize = 50\n')
     run(f"publish @traces @topic --base-time {T0_SECONDS} --ticks 41")
@@ -79,8 +96,7 @@ def test_results_can_go_to_a_database(run, tmp_path, warehouse, capsys):
 
 def test_a_backfill_of_one_date_agrees_with_the_stream_and_spares_the_date_before(spark, run, tmp_path, warehouse):
     run(f"publish @traces @topic --base-time {BASE_TIME}")
-    unmeasured = f'{{"event_time": {T0_SECONDS + 5}, "vm_id": "a-hot"}}'
-    FolderTopic(str(tmp_path / "topic")).publish(spark.range(1).select(F.lit(unmeasured).alias("payload")))
+    send(spark, tmp_path, {"event_time": T0_SECONDS + 5, "vm_id": "a-hot"})
     run("process @topic @warehouse @checkpoints --catch-up --jobs moving_average pair_table sample_hold land_raw")
 
     def settled_rows():

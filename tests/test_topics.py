@@ -11,6 +11,7 @@ from tests.support import T0, frame, tuples
 
 def test_addresses():
     assert open_topic("kafka://one:9092,two:9092/cpu") == KafkaTopic("one:9092,two:9092", "cpu")
+    assert open_topic("kafka://one/cpu?startingOffsets=earliest").options == {"startingOffsets": "earliest"}
     assert open_topic("hdfs:///topics/cpu") == FolderTopic("hdfs:///topics/cpu")
     with pytest.raises(ValueError):
         open_topic("kafka://one:9092")
