@@ -18,7 +18,7 @@ from loadloom.operators.sampling import SAMPLE_SIZE
 from loadloom.operators.ticks import TICK_LIMIT
 from loadloom.operators.windows import LATENESS
 from loadloom.queries.catalogue import QUERIES
-from loadloom.runtime import build_session
+from loadloom.runtime import build_session, discarding_intermediates
 from loadloom.streaming.catalogue import DASHBOARD_JOBS, TOPIC_JOBS
 from loadloom.streaming.progress import ProgressLog
 
@@ -55,13 +55,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def execute(spark: SparkSession, args: Namespace) -> None:
     """Run a parsed command, and print its report or write it to ``--output``."""
-    report = args.run(spark, args)
-    if report is None:
-        return
-    if args.output:
-        report.write.parquet(args.output)
-    else:
-        report.show(args.rows, truncate=False)
+    with discarding_intermediates(spark):
+        report = args.run(spark, args)
+        if report is None:
+            return
+        if args.output:
+            report.write.parquet(args.output)
+        else:
+            report.show(args.rows, truncate=False)
 
 
 def build_parser() -> ArgumentParser:

@@ -17,7 +17,10 @@ _TIME = "time_bucket(INTERVAL 10 SECONDS, window_start) AS time"
 
 
 def cpu_series(spark: SparkSession, data_dir: str, span: TimeRange = SHOWN_RANGE) -> DataFrame:
-    """The moving average of each machine over a time range, in time order."""
+    """The moving average of each machine over a time range, in time order.
+
+    This is the main chart: smoothing shows sustained load where single readings would show noise.
+    """
     return panels.cpu_series(Dataset(spark, data_dir).aggregates.where(span.holds())).orderBy("time", "metric")
 
 
@@ -27,7 +30,10 @@ CPU_SERIES_SQL = f"""
 
 
 def pair_series(spark: SparkSession, data_dir: str, span: TimeRange = SHOWN_RANGE) -> DataFrame:
-    """The CPU of paired machines over a time range, in time order."""
+    """The CPU of paired machines over a time range, in time order.
+
+    Lines that rise together point to machines that share a workload or compete for a host.
+    """
     return panels.pair_series(Dataset(spark, data_dir).pairs.where(span.holds())).orderBy("time", "vm_id_a", "vm_id_b")
 
 
@@ -37,7 +43,10 @@ PAIR_SERIES_SQL = f"""
 
 
 def held_series(spark: SparkSession, data_dir: str, span: TimeRange = SHOWN_RANGE) -> DataFrame:
-    """The held CPU of each machine over a time range, in time order."""
+    """The held CPU of each machine over a time range, in time order.
+
+    Drawn as steps, it keeps a line for machines that report only now and then.
+    """
     return panels.held_series(Dataset(spark, data_dir).held.where(span.holds())).orderBy("time", "metric")
 
 
@@ -47,7 +56,10 @@ HELD_SERIES_SQL = f"""
 
 
 def throughput_series(spark: SparkSession, data_dir: str, span: TimeRange = SHOWN_RANGE) -> DataFrame:
-    """Records per window over all machines, in time order."""
+    """Records per window over all machines, in time order.
+
+    A dip means that readings are not getting through, whatever the fleet's CPU does.
+    """
     return panels.throughput_series(Dataset(spark, data_dir).aggregates.where(span.holds())).orderBy("time")
 
 
@@ -57,7 +69,10 @@ THROUGHPUT_SERIES_SQL = f"""
 
 
 def vm_summary(spark: SparkSession, data_dir: str, span: TimeRange = TimeRange(SHOWN_RANGE.start)) -> DataFrame:
-    """The ten hottest machines with their record totals."""
+    """The ten hottest machines with their record totals.
+
+    The totals tell a machine that is hot throughout from one that was seen once.
+    """
     return panels.vm_summary(Dataset(spark, data_dir).aggregates.where(span.holds()))
 
 
@@ -65,7 +80,10 @@ VM_SUMMARY_SQL = f"FROM {sql.ranking(f'(FROM {sql.STORED_AGGREGATES} WHERE {_SIN
 
 
 def top_vms(spark: SparkSession, data_dir: str, span: TimeRange = TimeRange(SHOWN_RANGE.start)) -> DataFrame:
-    """The ten machines with the highest average CPU."""
+    """The ten machines with the highest average CPU.
+
+    These are the machines to look at first. Every window counts the same, however many readings it holds.
+    """
     return panels.top_vms(Dataset(spark, data_dir).aggregates.where(span.holds()))
 
 
@@ -75,7 +93,10 @@ TOP_VMS_SQL = f"SELECT vm_id, avg_cpu FROM ({VM_SUMMARY_SQL})"
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, end: datetime = SHOWN_RANGE.end, length: int = panels.RANGE_LENGTH
 ) -> DataFrame:
-    """All six panels for one time range, half an hour by default."""
+    """All six panels for one time range, half an hour by default.
+
+    One job serves a whole refresh, and the two rankings share their aggregation.
+    """
     data = Dataset(spark, data_dir)
     return refresh(data.aggregates, data.pairs, data.held, end, length)
 
@@ -90,7 +111,10 @@ DASHBOARD_REFRESH_SQL = f"""
 
 
 def series_stats(spark: SparkSession, data_dir: str, span: TimeRange = SHOWN_RANGE) -> DataFrame:
-    """The chart legend: mean, peak and last value of each machine's moving average."""
+    """The chart legend: mean, peak and last value of each machine's moving average.
+
+    It lets a viewer sort hundreds of lines without tracing them.
+    """
     return panels.series_stats(panels.cpu_series(Dataset(spark, data_dir).aggregates.where(span.holds())))
 
 
@@ -100,7 +124,10 @@ SERIES_STATS_SQL = f"""
 
 
 def flag_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored moving-average point, marked where it reaches the chart's red level."""
+    """Every stored moving-average point, marked where it reaches the chart's red level.
+
+    It gives other jobs the same notion of "too hot" that the chart shows as a colour.
+    """
     return panels.flag_threshold(panels.cpu_series(Dataset(spark, data_dir).aggregates))
 
 
@@ -110,7 +137,10 @@ FLAG_THRESHOLD_SQL = f"""
 
 
 def top_vms_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten hottest machines of every stored window."""
+    """The ten hottest machines of every stored window.
+
+    Unlike one ranking for the whole range, it shows when a machine entered or left the top.
+    """
     return panels.top_vms_per_window(Dataset(spark, data_dir).aggregates)
 
 
@@ -121,7 +151,10 @@ TOP_VMS_PER_WINDOW_SQL = f"""
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored moving averages condensed to hours, each reading counted once."""
+    """Stored moving averages condensed to hours, each reading counted once.
+
+    A chart of several days needs far fewer points than there are windows.
+    """
     return windows.roll_up(Dataset(spark, data_dir).aggregates).withColumnRenamed("period_start", "hour_start")
 
 
@@ -133,7 +166,10 @@ HOURLY_ROLLUP_SQL = f"""
 
 
 def high_cpu_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a machine's stored moving average stayed at 80 percent or more."""
+    """The stretches in which a machine's stored moving average stayed at 80 percent or more.
+
+    Length and peak separate a passing burst from lasting overload.
+    """
     return windows.high_cpu_episodes(Dataset(spark, data_dir).aggregates)
 
 

@@ -12,7 +12,10 @@ _STEPS = {name: audits.STEPS[spec.name] for name, spec in PAST_RESULTS.items()}
 
 
 def trace_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loads and what is skipped in each trace file."""
+    """What loads and what is skipped in each trace file.
+
+    Loading skips lines without a word, and drops a file's first line even when it is no header.
+    """
     return audits.trace_file_audit(Dataset(spark, data_dir).trace_lines.where(is_trace_file(F.col("file_name"))))
 
 
@@ -26,7 +29,10 @@ TRACE_FILE_AUDIT_SQL = f"""
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed reading of every message that names a machine."""
+    """The typed reading of every message that names a machine.
+
+    Partition and offset stay with each reading, so that a strange value can be traced to its message.
+    """
     return codec.decode_events(Dataset(spark, data_dir).messages.drop("arrived_at"))
 
 
@@ -34,7 +40,10 @@ DECODE_EVENTS_SQL = f"SELECT * EXCLUDE (arrived_at, t) FROM {sql.PARSED_MESSAGES
 
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per minute, and how many of them the stream jobs cannot use."""
+    """Messages per minute, and how many of them the stream jobs cannot use.
+
+    A rise in one class of unusable messages dates the rollout of a faulty agent.
+    """
     return audits.topic_health(Dataset(spark, data_dir).messages)
 
 
@@ -48,7 +57,10 @@ TOPIC_HEALTH_SQL = f"""
 
 
 def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges missing from the topic."""
+    """The offset ranges missing from the topic.
+
+    The stream jobs go on past such holes, so this is the only record that messages were lost.
+    """
     return audits.lost_offsets(Dataset(spark, data_dir).table("topic_messages"))
 
 
@@ -59,7 +71,10 @@ LOST_OFFSETS_SQL = """
 
 
 def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the lateness limit puts at risk, and how many windows each could miss."""
+    """The readings that the lateness limit puts at risk, and how many windows each could miss.
+
+    It names the machines and times that a repair from the backup table would correct.
+    """
     return audits.late_readings(Dataset(spark, data_dir).readings)
 
 
@@ -74,7 +89,10 @@ LATE_READING_AUDIT_SQL = f"""
 
 
 def lateness_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of readings that would be late under limits from none to an hour."""
+    """The share of readings that would be late under limits from none to an hour.
+
+    A longer limit loses fewer readings, but delays every result and keeps more state.
+    """
     return audits.lateness_budget(Dataset(spark, data_dir).readings)
 
 
@@ -86,7 +104,10 @@ LATENESS_BUDGET_SQL = f"""
 
 
 def wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines whose clocks run ahead, or so far behind that all their readings are late."""
+    """The machines whose clocks run ahead, or so far behind that all their readings are late.
+
+    Correcting one such clock often saves more readings than a longer lateness limit would.
+    """
     return audits.wrong_clocks(Dataset(spark, data_dir).readings)
 
 
@@ -97,7 +118,10 @@ WRONG_CLOCKS_SQL = f"""
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of more than five minutes in each machine's readings."""
+    """The silences of more than five minutes in each machine's readings.
+
+    The hold cannot bridge them, so the machine vanishes from the held series for that time.
+    """
     return audits.reporting_gaps(Dataset(spark, data_dir).readings)
 
 
@@ -109,7 +133,10 @@ REPORTING_GAPS_SQL = f"""
 
 
 def stored_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and time span of each stored table."""
+    """The size and time span of each stored table.
+
+    It is the first check that results arrive: a last window far in the past means a stalled job.
+    """
     data = Dataset(spark, data_dir)
     return audits.per_table({name: audits.table_extent(data.table(name)) for name in _STEPS})
 
@@ -124,7 +151,10 @@ STORED_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 
 def stored_window_holes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches missing from each stored table: what a backfill has to cover."""
+    """The stretches missing from each stored table: what a backfill has to cover.
+
+    Either a write failed there or no machine reported.
+    """
     data = Dataset(spark, data_dir)
     return audits.per_table({name: audits.window_holes(data.table(name), step) for name, step in _STEPS.items()})
 

@@ -12,7 +12,10 @@ TRAINING_SPAN = 5 * DAY
 
 
 def cpu_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trend line per machine."""
+    """A trend line per machine.
+
+    Slow growth is invisible in half an hour of dashboard, and decides when a machine must be resized.
+    """
     return trend.cpu_trend(Dataset(spark, data_dir).trace)
 
 
@@ -26,20 +29,32 @@ CPU_TREND_SQL = f"""
 
 
 def cpu_forecast(spark: SparkSession, data_dir: str, split: int = TRAINING_SPAN) -> DataFrame:
-    """Each machine's predicted next point beside the actual and the held one."""
+    """Each machine's predicted next point beside the actual and the held one.
+
+    The model learns from the time before ``split`` only, so the rows show whether it beats holding the last value.
+    """
     return forecast.backtest_forecast(Dataset(spark, data_dir).trace, split)
 
 
 def overload_risk(spark: SparkSession, data_dir: str, split: int = TRAINING_SPAN) -> DataFrame:
-    """The risk of reaching 80 percent within the hour, beside whether it happened."""
+    """The risk of reaching 80 percent within the hour, beside whether it happened.
+
+    It warns before a threshold would. The model learns from the time before ``split`` only.
+    """
     return overload.backtest_overload(Dataset(spark, data_dir).trace, split)
 
 
 def vm_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every machine assigned to one of four kinds of CPU behaviour."""
+    """Every machine assigned to one of four kinds of CPU behaviour.
+
+    Idle, steady, bursty and busy machines call for different sizes and placements.
+    """
     return clusters.usage_clusters(Dataset(spark, data_dir).trace)
 
 
 def cpu_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point scored by how unusual it is for its machine at that hour of the day."""
+    """Every point scored by how unusual it is for its machine at that hour of the day.
+
+    One threshold would flag every nightly job, and miss an idle machine that suddenly runs at half load.
+    """
     return anomalies.anomaly_scores(Dataset(spark, data_dir).trace)

@@ -11,7 +11,10 @@ _BOTH_HIGH = "cpu_a >= 80 AND cpu_b >= 80 AND NOT isnan(cpu_a + cpu_b)"
 
 
 def pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of readings in the same ten seconds from machines whose ids begin alike."""
+    """Pairs of readings in the same ten seconds from machines whose ids begin alike.
+
+    Pairs put two machines' load side by side at one moment. The rule on ids keeps their number in check.
+    """
     return pairs.pair_readings(Dataset(spark, data_dir).readings)
 
 
@@ -19,7 +22,10 @@ PAIR_JOIN_SQL = f"FROM {sql.paired(_BUCKETS)}"
 
 
 def pair_join_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with every other machine's readings in the same ten seconds."""
+    """Every reading with every other machine's readings in the same ten seconds.
+
+    It misses no pair, and grows with the square of the fleet; see what it would cost with ``pair_volume`` first.
+    """
     return pairs.pair_all_readings(Dataset(spark, data_dir).readings)
 
 
@@ -27,7 +33,10 @@ PAIR_JOIN_ALL_SQL = f"FROM {sql.paired(_BUCKETS, 'a.vm_id <> b.vm_id')}"
 
 
 def pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ten seconds and pair of machines, with each one's mean CPU: the rows of the keyed pair table."""
+    """One row per ten seconds and pair of machines, with each one's mean CPU: the rows of the keyed pair table.
+
+    Averaging first keeps a machine that reports twice in a bucket from repeating a key.
+    """
     return pairs.pair_machines(Dataset(spark, data_dir).readings)
 
 
@@ -35,7 +44,10 @@ PAIR_TABLE_SQL = f"FROM {sql.paired_machines(_BUCKETS)}"
 
 
 def check_pair_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys on which pairs of readings would break the pair table's primary key."""
+    """The keys on which pairs of readings would break the pair table's primary key.
+
+    It shows where, and how badly, storing unaveraged pairs would fail.
+    """
     return pairs.repeated_pair_keys(Dataset(spark, data_dir).readings)
 
 
@@ -48,7 +60,10 @@ CHECK_PAIR_KEYS_SQL = f"""
 
 
 def pair_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pairs the join would give if ids had to share none, one or two of their first characters."""
+    """How many pairs the join would give if ids had to share none, one or two of their first characters.
+
+    Run it before a join to choose a prefix length that the cluster can afford.
+    """
     return pairs.pair_volume(Dataset(spark, data_dir).readings)
 
 
@@ -66,7 +81,10 @@ PAIR_VOLUME_SQL = f"""
 
 
 def peer_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's CPU beside that of all others in the same ten seconds."""
+    """Each machine's CPU beside that of all others in the same ten seconds.
+
+    A machine that is hot among calm peers has a problem of its own; one among hot peers shares theirs.
+    """
     return pairs.peer_load(Dataset(spark, data_dir).readings)
 
 
@@ -78,7 +96,10 @@ PEER_LOAD_SQL = f"""
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the CPU of each stored pair moves together."""
+    """How closely the CPU of each stored pair moves together.
+
+    A coefficient near 1 suggests a shared workload, and one near -1 that they take CPU from each other.
+    """
     return neighbours.pair_correlation(Dataset(spark, data_dir).pairs)
 
 
@@ -90,7 +111,10 @@ PAIR_CORRELATION_SQL = """
 
 
 def noisy_neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of machines that are repeatedly under CPU pressure at the same time."""
+    """Pairs of machines that are repeatedly under CPU pressure at the same time.
+
+    One shared peak is chance. Several, and above all in a row, make the two candidates for separation.
+    """
     return neighbours.noisy_pairs(Dataset(spark, data_dir).pairs)
 
 
@@ -111,7 +135,10 @@ NOISY_NEIGHBOUR_PAIRS_SQL = f"""
 
 
 def noisy_neighbour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines grouped by chains of repeated shared pressure."""
+    """Machines grouped by chains of repeated shared pressure.
+
+    Moving one machine of such a group only shifts the pressure, so the group is the unit to rebalance.
+    """
     return neighbours.noisy_groups(Dataset(spark, data_dir).pairs)
 
 
@@ -127,5 +154,8 @@ NOISY_NEIGHBOUR_GROUPS_SQL = f"""
 
 
 def noisy_neighbour_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines scored by how central they are to shared pressure."""
+    """Machines scored by how central they are to shared pressure.
+
+    A machine that is hot whenever many others are is more likely their cause than their victim.
+    """
     return neighbours.noisy_rank(Dataset(spark, data_dir).pairs)

@@ -8,7 +8,10 @@ from loadloom.sources.dataset import Dataset
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU statistics per machine in 60-second windows, one every 20 seconds."""
+    """CPU statistics per machine in 60-second windows, one every 20 seconds.
+
+    This is the stream job's computation over a finished table, so no window is held back and nothing is late.
+    """
     return windows.moving_average(Dataset(spark, data_dir).readings)
 
 
@@ -16,7 +19,10 @@ MOVING_AVERAGE_SQL = f"FROM {sql.window_statistics(sql.windowed(sql.READINGS, 60
 
 
 def hottest_vms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten machines that ran hottest over all time, from raw readings through moving averages."""
+    """The ten machines that ran hottest over all time, from raw readings through moving averages.
+
+    It needs no stored table, which makes it the quickest look at a new batch of readings.
+    """
     return panels.hottest_vms(Dataset(spark, data_dir).readings)
 
 
@@ -24,7 +30,10 @@ HOTTEST_VMS_SQL = f"FROM {sql.ranking(f'({MOVING_AVERAGE_SQL} WHERE NOT isnan(av
 
 
 def spikes_over_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings 20 points or more above their machine's last finished window."""
+    """Readings 20 points or more above their machine's last finished window.
+
+    Such bursts are too short to show in a moving average, and can still stall a service.
+    """
     return windows.spikes(Dataset(spark, data_dir).readings.select("reading_id", "vm_id", "event_time", "avg_cpu"))
 
 
@@ -36,7 +45,10 @@ SPIKES_OVER_MOVING_AVERAGE_SQL = f"""
 
 
 def sample_hold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known CPU per machine in five-minute windows, one every ten seconds."""
+    """The last known CPU per machine in five-minute windows, one every ten seconds.
+
+    A machine stays in the table for five minutes after its last reading, which bridges irregular reporting.
+    """
     return holds.sample_hold(Dataset(spark, data_dir).readings)
 
 
@@ -44,7 +56,10 @@ SAMPLE_HOLD_SQL = f"FROM {sql.window_holds(sql.windowed(sql.READINGS, 300, 10),
 
 
 def sample_hold_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known CPU per machine in disjoint 30-second windows."""
+    """The last known CPU per machine in disjoint 30-second windows.
+
+    It thins readings to a regular pace. Each reading lies in one window only, so no gap is bridged.
+    """
     return holds.sample_hold(Dataset(spark, data_dir).readings, size=30, slide=30)
 
 
@@ -52,7 +67,10 @@ SAMPLE_HOLD_TUMBLING_SQL = f"FROM {sql.window_holds(sql.windowed(sql.READINGS, 3
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular ten-second series per machine, each value held until the next and for five minutes at most."""
+    """A regular ten-second series per machine, each value held until the next and for five minutes at most.
+
+    No value stands before it was measured, so the series is safe to use as input to alerts and models.
+    """
     return holds.forward_fill(Dataset(spark, data_dir).readings)
 
 
@@ -66,7 +84,10 @@ FORWARD_FILL_SQL = f"WITH used AS {sql.MEASURED} {_FILLED}"
 
 
 def held_fleet_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet-wide CPU every ten seconds, each machine counting once."""
+    """Fleet-wide CPU every ten seconds, each machine counting once.
+
+    A plain mean of readings would mostly describe the machines that report most often.
+    """
     return holds.held_fleet_load(Dataset(spark, data_dir).readings)
 
 
@@ -79,7 +100,10 @@ HELD_FLEET_LOAD_SQL = f"""
 
 
 def time_weighted_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly CPU per machine, weighted by how long each value was held."""
+    """Hourly CPU per machine, weighted by how long each value was held.
+
+    It suits billing and capacity planning, where a burst of readings must not count as a longer time.
+    """
     return holds.time_weighted_cpu(Dataset(spark, data_dir).readings)
 
 
@@ -95,7 +119,10 @@ TIME_WEIGHTED_CPU_SQL = f"""
 
 
 def vm_utilisation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every machine's CPU use, with exact percentiles."""
+    """Every machine's CPU use, with exact percentiles.
+
+    The gap between median and 95th percentile shows how much headroom a machine really needs.
+    """
     return profiles.utilisation_profile(Dataset(spark, data_dir).readings)
 
 
@@ -107,10 +134,16 @@ VM_UTILISATION_PROFILE_SQL = f"""
 
 
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's normal CPU level once its outliers are gone."""
+    """Each machine's normal CPU level once its outliers are gone.
+
+    Spikes inflate both a mean and its spread, so one pass would leave the smaller ones in.
+    """
     return baselines.spike_free_baseline(Dataset(spark, data_dir).readings)
 
 
 def approx_chatty_vms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines that send one percent or more of a day's readings."""
+    """The machines that send one percent or more of a day's readings.
+
+    Their agents are probably misconfigured, and their readings multiply the rows of every join.
+    """
     return sketches.chatty_vms(Dataset(spark, data_dir).readings)

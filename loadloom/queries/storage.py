@@ -17,7 +17,10 @@ _STORABLE_AVERAGES = f"({MOVING_AVERAGE_SQL} WHERE avg_cpu IS NOT NULL AND lengt
 
 
 def check_raw_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings split into those that the backup table accepts and those that it quarantines."""
+    """Readings split into those that the backup table accepts and those that it quarantines.
+
+    One unfit reading must neither fail a whole write nor disappear unseen.
+    """
     return ingest.check_readings(Dataset(spark, data_dir).readings, new_warehouse(spark))
 
 
@@ -31,7 +34,10 @@ CHECK_RAW_CONTRACT_SQL = """
 
 
 def backfill_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three result tables rebuilt from readings, summarised by date."""
+    """The three result tables rebuilt from readings, summarised by date.
+
+    It restores the tables after an outage or a change of logic, without going through the stream.
+    """
     return backfill.backfill(Dataset(spark, data_dir).readings, new_warehouse(spark))
 
 
@@ -48,7 +54,10 @@ BACKFILL_RESULT_TABLES_SQL = f"""
 
 
 def upsert_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recomputed moving averages merged by key into a copy of the stored ones."""
+    """Recomputed moving averages merged by key into a copy of the stored ones.
+
+    Appending would repeat keys. The ``outcome`` of each row tells what the repair did to it.
+    """
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     warehouse.table(AGGREGATES.unchecked()).replace(data.aggregates)
     return backfill.upsert_aggregates(data.readings, warehouse)
@@ -62,7 +71,10 @@ UPSERT_AGGREGATES_SQL = f"""
 
 
 def merge_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's last known CPU: the stored held values, updated by three deliveries of readings."""
+    """Each machine's last known CPU: the stored held values, updated by three deliveries of readings.
+
+    It answers "what is this machine doing now" with one row, however late or often readings are delivered.
+    """
     data, state = Dataset(spark, data_dir), LatestState(new_warehouse(spark))
     state.seed(data.held)
     for delivery in Deliveries.as_arrived(data.readings, 3):
@@ -80,7 +92,10 @@ MERGE_LATEST_STATE_SQL = f"""
 
 
 def partitioned_range_read(spark: SparkSession, data_dir: str, span: TimeRange = SHOWN_RANGE) -> DataFrame:
-    """A time range of held values, served from a copy partitioned by date."""
+    """A time range of held values, served from a copy partitioned by date.
+
+    The cost of a dashboard read then depends on its range and not on the length of the history.
+    """
     table = new_warehouse(spark).table(HELD.unchecked())
     table.replace(Dataset(spark, data_dir).held)
     return table.read_range(span)

@@ -51,7 +51,10 @@ def _extents(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages streamed into the table of sliding CPU statistics."""
+    """Messages streamed into the table of sliding CPU statistics.
+
+    Each window is stored once, when it closes. Those still open at the end of the input are not.
+    """
     return _from_messages(spark, data_dir, processor.moving_average_job, AGGREGATES)
 
 
@@ -60,7 +63,10 @@ STREAM_MOVING_AVERAGE_SQL = f"""
 
 
 def stream_sample_hold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages streamed into the table of last known CPU values."""
+    """Messages streamed into the table of last known CPU values.
+
+    A window is stored once it has closed, so the table trails the stream by five and a half minutes.
+    """
     return _from_messages(spark, data_dir, processor.sample_hold_job, HELD)
 
 
@@ -69,7 +75,10 @@ STREAM_SAMPLE_HOLD_SQL = f"""
 
 
 def stream_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages streamed into the keyed table of machine pairs."""
+    """Messages streamed into the keyed table of machine pairs.
+
+    A bucket is paired only once it has closed, which is what keeps each key to one row.
+    """
     return _from_messages(spark, data_dir, processor.pair_table_job, PAIRS)
 
 
@@ -79,7 +88,10 @@ STREAM_PAIR_TABLE_SQL = f"""
 
 
 def stream_pair_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message stream joined with itself into a table of reading pairs."""
+    """The message stream joined with itself into a table of reading pairs.
+
+    Pairs appear at once, without waiting for their bucket to close, so the table can have no key.
+    """
     return _from_messages(spark, data_dir, processor.pair_join_job, processor.READING_PAIRS)
 
 
@@ -87,7 +99,10 @@ STREAM_PAIR_JOIN_SQL = f"FROM {sql.paired(sql.windowed(sql.EVENTS, 10, 10))}"
 
 
 def stream_processor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three jobs run together across a restart: the size and span of the tables that they wrote."""
+    """The three jobs run together across a restart: the size and span of the tables that they wrote.
+
+    This is the production path that feeds the dashboard. A failure of one job ends all three.
+    """
     warehouse = new_warehouse(spark)
     deliveries = Deliveries.messages_on_time(Dataset(spark, data_dir).messages)
     replay(deliveries, lambda messages: processor.processor_jobs(messages, warehouse))
@@ -115,7 +130,10 @@ def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded messages kept in the date-partitioned backup table."""
+    """Decoded messages kept in the date-partitioned backup table.
+
+    It has no lateness limit, so backfills can restore what the windowed jobs had to drop.
+    """
     deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).messages)
     return _replayed(deliveries, landing.land_raw_job, RAW_READINGS).read().drop("batch")
 
@@ -126,7 +144,10 @@ STREAM_LAND_RAW_SQL = f"""
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's readings without the ones that were sent again."""
+    """The stream's readings without the ones that were sent again.
+
+    Senders retry, and every repeat would otherwise count in means and multiply pairs.
+    """
     deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).messages)
     return _replayed(deliveries, landing.drop_resent_job, landing.DISTINCT_READINGS).read().drop("event_date")
 
@@ -158,7 +179,10 @@ STREAM_RESUME_SQL = f"""
 
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving average on readings in their true arrival order, so that the lateness limit drops some."""
+    """The moving average on readings in their true arrival order, so that the lateness limit drops some.
+
+    Compared with ``moving_average``, it shows what the limit costs in the stored figures.
+    """
     table = new_warehouse(spark).table(AGGREGATES.unchecked())
     deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).readings, 3)
     replay_live(deliveries, lambda readings: [processor.moving_average_job(readings, table)])
@@ -166,7 +190,10 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_moving_average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving-average table kept fresh by upserts, with readings in their true arrival order."""
+    """The moving-average table kept fresh by upserts, with readings in their true arrival order.
+
+    A window shows from its first reading on, and not only ninety seconds after it began.
+    """
     deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).readings, 3)
     # A replayed delivery spans days where a live batch spans minutes.
     spec = processor.LIVE_AGGREGATES.variant(partitions=AGGREGATES.partitions)
@@ -178,7 +205,10 @@ STREAM_MOVING_AVERAGE_UPDATES_SQL = MOVING_AVERAGE_SQL
 
 
 def stream_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regular held series as a stream emits it."""
+    """The regular held series as a stream emits it.
+
+    Other machines' readings move time on, so a machine's last value keeps coming while it is silent.
+    """
     return _from_readings(spark, data_dir, monitoring.forward_fill_job, monitoring.FILLED_SERIES)
 
 
@@ -187,7 +217,10 @@ STREAM_FORWARD_FILL_SQL = f"""
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of reporting that have ended in silence."""
+    """The stretches of reporting that have ended in silence.
+
+    Each row is the notice that a machine has stopped, or lost its agent.
+    """
     return _from_readings(spark, data_dir, monitoring.sessions_job, monitoring.SESSIONS)
 
 
@@ -200,7 +233,10 @@ STREAM_REPORTING_SESSIONS_SQL = f"""
 
 
 def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts raised and cleared as moving averages cross 80 percent."""
+    """Alerts raised and cleared as moving averages cross 80 percent.
+
+    Only changes are written, so a machine that stays hot pages once.
+    """
     return _from_readings(spark, data_dir, monitoring.alerts_job, monitoring.ALERTS)
 
 
@@ -211,7 +247,10 @@ STREAM_HIGH_CPU_ALERTS_SQL = f"""
 
 
 def stream_top_vms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of the last 30 minutes as it stands at the end of the stream."""
+    """The ranking of the last 30 minutes as it stands at the end of the stream.
+
+    Viewers then read ten stored rows, and do not each aggregate half an hour of windows.
+    """
     deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).readings)
     return monitoring.read_ranking(_replayed(deliveries, monitoring.ranking_job, monitoring.RANKING))
 

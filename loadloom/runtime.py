@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from loadloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.loadloom.run.dir"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,8 +48,13 @@ def task_count(spark: SparkSession) -> int:
 
 def shared_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that every executor can reach, named by ``spark.checkpoint.dir``."""
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or _fallback_folder(spark)
-    return f"{root.rstrip('/')}/loadloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/loadloom/{spark.sparkContext.applicationId}"
 
 
 def _fallback_folder(spark: SparkSession) -> str:
@@ -72,6 +78,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Keep what a ``with`` block stores in the shared folder in one scratch folder, which goes when the block ends.
+
+    DataFrames made in the block may read from that folder, so they must be written or collected within it.
+    """
+    with scratch_folder(spark, "run") as folder, overridden(spark, {_RUN_FOLDER_SETTING: folder}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a ``with`` block. Blocks lost with an executor are computed again."""

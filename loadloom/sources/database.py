@@ -8,14 +8,14 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import timedelta
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from loadloom.functions.clock import TimeRange, instant
+from loadloom.functions.clock import EPOCH, TimeRange, instant
 from loadloom.runtime import cached
 from loadloom.schemas import INTEGER, MAX_ID_LENGTH, REAL, TEXT, TIME, TableSpec
 from loadloom.sources.warehouse import Warehouse
@@ -48,6 +48,10 @@ class StandardDialect:
         """The field as put together again from its database columns."""
         return F.col(name)
 
+    def time_literal(self, micros: int) -> str:
+        """An instant, given in epoch microseconds, as SQL that compares with a stored time."""
+        return f"TIMESTAMP WITH TIME ZONE '{EPOCH + timedelta(microseconds=micros)}'"
+
 
 class DerbyDialect(StandardDialect):
     """Apache Derby, which ships with Spark. Three of its types would lose information without help.
@@ -82,6 +86,9 @@ class DerbyDialect(StandardDialect):
             return F.coalesce(name, F.get(F.lit(list(self._NON_FINITE)), F.col(f"{name}_non_finite") - 1))
         return super().restore(name, kind)
 
+    def time_literal(self, micros: int) -> str:
+        return str(micros)
+
 
 def _quoted(names: list[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
@@ -125,6 +132,10 @@ class Database:
         defaults = {"url": self.url, "fetchsize": 10_000}
         return self.spark.read.format("jdbc").options(**{**defaults, **self.options, **options})
 
+    def read_slices(self, table: str, conditions: list[str]) -> DataFrame:
+        """Read a table with one task and connection for each of the SQL ``conditions``, which must not overlap."""
+        return self.reader().jdbc(self.url, table, predicates=conditions)
+
     def load(self, rows: DataFrame, table: str) -> None:
         """Insert rows from the executors, over at most ``max_connections`` connections."""
         options = {"url": self.url, "batchsize": 10_000, **self.options, "numPartitions": self.max_connections}
@@ -186,13 +197,18 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, read in parallel slices of time."""
-        return self._restored(self._scan())
+        return self._read_where(F.lit(True))
 
     def read_range(self, span: TimeRange) -> DataFrame:
         """The rows in a time range, read in parallel slices of it. The database filters by its primary key."""
-        start, end = self._stored_time(span.start), self._stored_time(span.end)
-        rows = self._scan(span.start, span.end).where(F.col(self._time) >= start)
-        return self._restored(rows if span.end is None else rows.where(F.col(self._time) <= end))
+
+        def stored(moment: Column) -> Column:
+            return self.database.dialect.store(self._time, TIME, moment)[0].value
+
+        wanted = F.col(self._time) >= stored(instant(span.start))
+        if span.end is not None:
+            wanted &= F.col(self._time) <= stored(instant(span.end))
+        return self._read_where(wanted)
 
     @property
     def _time(self) -> str:
@@ -206,27 +222,25 @@ class DatabaseTable:
         store = self.database.dialect.store
         return [column for name in names for column in store(name, self.spec.columns[name], F.col(name))]
 
-    def _restored(self, rows: DataFrame) -> DataFrame:
+    def _read_where(self, wanted: Column) -> DataFrame:
+        rows = self.database.read_slices(self.spec.name, self._even_slices(wanted)).where(wanted)
         restore = self.database.dialect.restore
         return rows.select(*(restore(name, kind).alias(name) for name, kind in self.spec.columns.items()))
 
-    def _stored_time(self, moment: datetime | None) -> Column:
-        if moment is None:
-            return F.lit(None)
-        return self.database.dialect.store(self._time, TIME, instant(moment))[0].value
-
-    def _scan(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """All rows, in slices that divide the stored times from ``start`` to ``end`` evenly."""
-        ends = (f'SELECT {extreme}("{self._time}") AS edge FROM {self.spec.name}' for extreme in ("MIN", "MAX"))
-        first = F.greatest(F.min("edge"), self._stored_time(start))
-        last = F.least(F.max("edge"), self._stored_time(end))
-        extent = self.database.reader(query=" UNION ALL ".join(ends)).load()
-        divisible, lower, upper = extent.agg(first < last, first.cast("string"), last.cast("string")).first()
-        reader = self.database.reader(dbtable=self.spec.name)
-        if not divisible:
-            return reader.load()
-        slices = {"lowerBound": lower, "upperBound": upper, "numPartitions": self.database.max_connections}
-        return reader.options(partitionColumn=self._time, **slices).load()
+    def _even_slices(self, wanted: Column) -> list[str]:
+        """Conditions that cut time into slices with similar numbers of wanted rows.
+
+        Slices of equal length would not do: one row from a wrong clock would leave all others in the last.
+        """
+        time, dialect, slices = _quoted([self._time]), self.database.dialect, self.database.max_connections
+        per_time = f'SELECT {time}, COUNT(*) AS "weight" FROM {self.spec.name} GROUP BY {time}'
+        micros = F.unix_micros(dialect.restore(self._time, TIME))
+        starts = F.percentile(micros, [number / slices for number in range(slices)], F.col("weight"))
+        found = self.database.reader(query=per_time).load().where(wanted).agg(starts).first()[0] or []
+        cuts = [dialect.time_literal(start) for start in sorted(set(map(int, found)))[1:]]
+        lower_bounds = ["1 = 1", *(f"{time} >= {cut}" for cut in cuts)]
+        upper_bounds = [*(f"{time} < {cut}" for cut in cuts), "1 = 1"]
+        return [f"{lower} AND {upper}" for lower, upper in zip(lower_bounds, upper_bounds)]
 
     def _insert(self, rows: DataFrame) -> None:
         target = self.spec.name

@@ -123,7 +123,7 @@ class Table:
                     stored = self._scan(status, self._in_partitions(partitions))
                     names = list(self.spec.columns) if status == ACCEPTED else stored.columns
                     new = checked.where(F.col("status") == status)
-                    # Rows are judged when they come in. What is stored keeps its status, also under newer rules.
+                    # Rows are checked when they come in. What is stored keeps its status, also under newer rules.
                     violation = F.lit(None) if status == ACCEPTED else F.col("violation")
                     contents.append(self._laid_out(resolve(stored.select(*names), new.select(*names)), violation))
             if contents:

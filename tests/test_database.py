@@ -66,8 +66,16 @@ def test_a_range_is_filtered_by_the_database(spark, database):
     assert "GreaterThanOrEqual(window_start" in plan_of(rows)
 
 
-def test_the_standard_definition(spark, warehouse):
-    definition = Database(spark, "jdbc:postgresql://host/db", warehouse).table(AGGREGATES).definition()
+def test_a_read_is_shared_evenly_despite_a_stray_time(spark, database):
+    table = database.table(AGGREGATES)
+    table.append(aggregates(spark, (-(10**9), "wrong clock", 1.0), *((20 * step, "a", 1.0) for step in range(99))))
+    assert tuples(table.read().groupBy(F.spark_partition_id()).count()) == [(0, 50), (1, 50)]
+
+
+def test_the_standard_dialect(spark, warehouse):
+    postgres = Database(spark, "jdbc:postgresql://host/db", warehouse)
+    assert postgres.dialect.time_literal(1) == "TIMESTAMP WITH TIME ZONE '1970-01-01 00:00:00.000001+00:00'"
+    definition = postgres.table(AGGREGATES).definition()
     assert '"window_start" TIMESTAMP WITH TIME ZONE NOT NULL' in definition
     assert '"vm_id" VARCHAR(255) NOT NULL, "avg_cpu"' in definition
     assert '"avg_cpu" DOUBLE PRECISION NOT NULL, "max_cpu" DOUBLE PRECISION,' in definition
