@@ -152,6 +152,7 @@ def _add_report_commands(add: AddCommand) -> None:
     _add_database_option(dashboard)
     _add_database_option(add("status", commands.show_status, "warehouse"))
     _add_database_option(add("holes", commands.show_holes, "warehouse"))
+    add("check", commands.check_rules, "warehouse")
 
     listing = "\n".join(f"  {name:31}{_summary(query)}" for name, query in QUERIES.items())
     query = add("query", commands.run_query, epilog=f"queries:\n{listing}", formatter_class=RawDescriptionHelpFormatter)

@@ -113,6 +113,12 @@ def show_holes(spark: SparkSession, args: Namespace) -> DataFrame:
     return audits.per_table({name: audits.window_holes(tables[name], step) for name, step in audits.STEPS.items()})
 
 
+def check_rules(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows of the three result tables that break a rule or repeat a key."""
+    tables = [Warehouse(spark, args.warehouse).table(spec) for spec in RESULT_TABLES]
+    return audits.per_table({table.spec.name: audits.rule_report(table.read_all(), table.spec) for table in tables})
+
+
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a dataset folder."""
     return QUERIES[args.name](spark, args.dataset)

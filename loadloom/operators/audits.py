@@ -14,7 +14,7 @@ from loadloom.operators.ordering import with_running_max
 from loadloom.operators.pairs import BUCKET
 from loadloom.operators.sequences import counter_gaps, gaps
 from loadloom.operators.windows import LATENESS, WINDOW_SIZE, WINDOW_SLIDE
-from loadloom.schemas import AGGREGATES, HELD, PAIRS
+from loadloom.schemas import AGGREGATES, HELD, PAIRS, TableSpec
 
 # The seconds between one window and the next in each result table.
 STEPS = {AGGREGATES.name: WINDOW_SLIDE, PAIRS.name: BUCKET, HELD.name: HOLD_STEP}
@@ -162,6 +162,17 @@ def table_extent(table: DataFrame) -> DataFrame:
     )
 
 
+def rule_report(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """A keyed table's rows by the first rule that they break, null if none, and how many of them repeat a key."""
+    copies = F.col("copies")
+    return (
+        table.groupBy(spec.violation.alias("violation"), *spec.key)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("violation")
+        .agg(F.sum(copies).alias("row_count"), F.sum(copies - 1).alias("repeated_rows"))
+    )
+
+
 def per_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Stack reports of the same shape, each under its ``table_name``."""
     named = (report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators import audits, codec
 from loadloom.queries import sql_parts as sql
+from loadloom.schemas import TableSpec
 from loadloom.sources.dataset import PAST_RESULTS, Dataset
 from loadloom.sources.trace_files import is_trace_file
 
@@ -150,6 +151,32 @@ STORED_ROW_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+def stored_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored table break a rule or repeat a key.
+
+    Files enforce neither, so a second writer or a lost checkpoint can leave rows that a database would have refused.
+    """
+    data = Dataset(spark, data_dir)
+    return audits.per_table({name: audits.rule_report(data.table(name), spec) for name, spec in PAST_RESULTS.items()})
+
+
+def _first_violation_sql(spec: TableSpec) -> str:
+    cases = []
+    for name in spec.required:
+        cases.append(f"WHEN {name} IS NULL THEN 'null_{name}'")
+        if name in spec.ids:
+            cases.append(f"WHEN length({name}) > 255 THEN 'long_{name}'")
+    return f"CASE {' '.join(cases)} END"
+
+
+STORED_RULE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, {_first_violation_sql(spec)} AS violation, count(*) AS row_count,
+               count(*) - count(DISTINCT ({", ".join(spec.key)})) AS repeated_rows
+        FROM {name} GROUP BY violation"""
+    for name, spec in PAST_RESULTS.items()
+)
+
+
 def stored_window_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches missing from each stored table: what a backfill has to cover.
 

@@ -16,7 +16,7 @@ from loadloom.schemas import AGGREGATES, HELD, RESULT_TABLES
 from loadloom.sources.topics import FolderTopic
 from loadloom.streaming.catalogue import TOPIC_JOBS
 from loadloom.streaming.landing import TICK_TOTALS
-from tests.support import T0_SECONDS, assert_same_rows, at, data_dir, tuples, write_trace_file
+from tests.support import T0_SECONDS, assert_same_rows, at, data_dir, frame, tuples, write_trace_file
 
 # Publishing from here on puts the 600 ticks of the trace on both sides of midnight.
 BASE_TIME = T0_SECONDS - 100
@@ -111,6 +111,14 @@ def test_a_backfill_of_one_date_agrees_with_the_stream_and_spares_the_date_befor
     assert tuples(run("status @warehouse"), "last_window") == [(480,), (490,), (490,)]
 
 
+def test_the_check_counts_broken_rules_and_repeated_keys(spark, run, warehouse):
+    for spec in RESULT_TABLES:
+        warehouse.table(spec).create()
+    rows = [(at(0), at(300), vm_id, cpu, at(0)) for vm_id, cpu in [("a", 1.0), ("a", 2.0), ("a ", 1.0), ("b", None)]]
+    warehouse.table(HELD).append(frame(spark, HELD.columns, rows))
+    assert tuples(run("check @warehouse")) == [(HELD.name, None, 3, 1), (HELD.name, "null_cpu_held", 1, 0)]
+
+
 def test_a_repair_writes_whole_windows_of_its_range_only(run, warehouse):
     run(f"publish @traces @topic --base-time {BASE_TIME}")
     run("process @topic @warehouse @checkpoints --catch-up --jobs land_raw")
