@@ -28,6 +28,7 @@ _PLACES = {
     "traces": "a folder of gzip CSV trace files",
     "topic": "kafka://host:port/name[?option=value&...], or a folder",
     "warehouse": "the folder that holds the tables",
+    "archive": "a second folder of tables, for history",
     "checkpoints": "the folder in which stream jobs save their progress",
     "folder": "a new folder for the topic, the saved progress and the table",
 }
@@ -135,8 +136,9 @@ def _add_stream_commands(add: AddCommand) -> None:
 
 
 def _add_upkeep_commands(add: AddCommand) -> None:
-    for name, run in (("backfill", commands.backfill_dates), ("compact", commands.compact_dates)):
-        command = add(name, run, "warehouse")
+    backfill = add("backfill", commands.backfill_dates, "warehouse")
+    compact = add("compact", commands.compact_dates, "warehouse", "archive")
+    for command in (backfill, compact):
         for end in ("first", "last"):
             command.add_argument(end, type=date.fromisoformat, help=f"the {end} UTC date, as YYYY-MM-DD")
 

@@ -90,9 +90,10 @@ def repair_averages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def compact_dates(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of dates that the stream jobs have finished writing."""
+    """Copy finished dates of the three result tables to an archive, merging the small files of their batches."""
+    warehouse, archive = Warehouse(spark, args.warehouse), Warehouse(spark, args.archive)
     for spec in RESULT_TABLES:
-        Warehouse(spark, args.warehouse).table(spec).compact(TimeRange.of_dates(args.first, args.last))
+        warehouse.table(spec).compact_into(archive, TimeRange.of_dates(args.first, args.last))
 
 
 def show_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:

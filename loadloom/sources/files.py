@@ -31,6 +31,8 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in a folder."""
     system, path = locate(spark, folder)
+    if not system.exists(path):
+        raise FileNotFoundError(f"There is no folder {folder}")
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 

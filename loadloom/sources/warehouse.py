@@ -129,10 +129,10 @@ class Table:
             if contents:
                 self._write(self.gathered(reduce(DataFrame.unionByName, contents)), "overwrite")
 
-    def compact(self, span: TimeRange) -> None:
-        """Rewrite the accepted partitions that a time range touches into few files, once a stream has left them."""
-        rows = self._scan(ACCEPTED, self._touched_by(span))
-        self._write(self._laid_out(self.gathered(rows, writers=1), violation=F.lit(None)), "overwrite")
+    def compact_into(self, archive: Warehouse, span: TimeRange) -> None:
+        """Copy the whole partitions that a time range touches to an archive, as few files. This table stays as is."""
+        rows = self.gathered(self._scan_both(self._touched_by(span)), writers=1)
+        archive.table(self.spec.unchecked()).replace(rows)
 
     @property
     def _partition_names(self) -> list[str]:

@@ -68,8 +68,8 @@ def test_every_job_can_follow_a_topic_and_the_reports_read_their_tables(run, war
     run(f"process @topic @warehouse @checkpoints --catch-up --jobs {' '.join(TOPIC_JOBS)}")
     assert [name for name, job in TOPIC_JOBS.items() if warehouse.table(job.spec).read().isEmpty()] == []
     status = tuples(run("status @warehouse"))
-    run("compact @warehouse 2025-03-09 2025-03-10")
-    assert tuples(run("status @warehouse")) == status and run("holes @warehouse").isEmpty()
+    run("compact @warehouse @archive 2025-03-09 2025-03-10")
+    assert tuples(run("status @archive")) == status and run("holes @warehouse").isEmpty()
     panels = run("dashboard @warehouse --end 2025-03-10T00:05 --minutes 5")
     assert panels.select("panel").distinct().count() == 6
     assert tuples(panels.where("panel = 'top'"), "metric", "value") == [("a-cool", 10.0), ("a-hot", 90.0)]
