@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.skew import splittable
-from loadloom.runtime import materialize, materialize_measuring
+from loadloom.runtime import Passes, materialize, materialize_measuring
 
 EDGES_PER_CONTRACTION = 500_000
 HUB_DEGREE = 1_000_000
@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
+    passes = Passes()
     while True:
-        links = materialize(_contract_in_tasks(links.hint("rebalance"), edges_per_contraction).distinct())
+        links, _ = passes.store(_contract_in_tasks(links.hint("rebalance"), edges_per_contraction).distinct())
         if _is_forest_of_stars(links):
             return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
         links = _small_star(_large_star(links))

@@ -58,9 +58,10 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _fallback_folder(spark: SparkSession) -> str:
+    """Without the setting, the context's checkpoint folder. Only a single-process session may go without both."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadloom-"))
     return context.getCheckpointDir()
@@ -70,12 +71,11 @@ def _fallback_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new, uniquely named shared folder and remove that same folder when the block ends."""
     folder = shared_path(spark, purpose)
-    system, path = files.locate(spark, folder)
-    system.mkdirs(path)
+    files.make_folder(spark, folder)
     try:
         yield folder
     finally:
-        system.delete(path, True)
+        _remove_own_folder(spark, folder)
 
 
 @contextmanager
@@ -98,19 +98,43 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return the stored copy.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, or into the unused ``path``, and return the stored copy.
 
     The copy has no lineage, outlives any executor, and gives the planner a measured size to choose joins by.
     """
     spark = rows.sparkSession
-    path = shared_path(spark, "step")
+    path = path or shared_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(rows: DataFrame, path: str | None = None, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate whole-table aggregates in the same pass."""
+    if not metrics:
+        return materialize(rows, path), {}
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), path)
     return stored, observation.get
+
+
+class Passes:
+    """The stored state of an iterative job. Only the newest pass is kept, so each must stand without the others."""
+
+    def __init__(self) -> None:
+        self._newest: str | None = None
+
+    def store(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`materialize_measuring`, then remove the folder that the previous call made."""
+        spark, previous = state.sparkSession, self._newest
+        path = shared_path(spark, "pass")
+        stored = materialize_measuring(state, path, **metrics)
+        self._newest = path
+        if previous:
+            _remove_own_folder(spark, previous)
+        return stored
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    system, path = files.locate(spark, folder)
+    system.delete(path, True)
