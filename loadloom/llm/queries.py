@@ -122,6 +122,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.search(top_k.build_index(vectors, scale=64), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+    WITH quantised AS (
+        SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM (SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+          FROM quantised q JOIN quantised c ON q.vec_id % 20 = 0 AND c.vec_id <> q.vec_id)
+    QUALIFY rank <= 20"""
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, repeated payloads as revisits, and report the records as they are read back."""
     archive = Archive(spark, shared_path(spark, "archive"))
@@ -136,6 +146,14 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM (SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL)
+                    AS refers_to
+          FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+                FROM pages))"""
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest for those of the base rules."""
 
