@@ -7,34 +7,40 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.cleaning import identified, plausible_trace
 from loadloom.operators.skew import lookup_side, top_per_group
-from loadloom.runtime import materialize_measuring
 
 SAMPLE_SIZE = 50
-LARGE_TICK = 20_000
 
 _SLOTS = 4096
 # A few numbers each: enough for a month of five-minute ticks in about 20 MB.
 _BROADCAST_SLOTS = 500_000
 
 
-def sample_per_tick(
-    trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0, large_tick: int = LARGE_TICK
-) -> DataFrame:
+def sample_per_tick(trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each tick, or all if it has fewer, uniformly and without replacement.
 
-    The result adds ``draw_no``, from 1 in each tick, and the ``tick_size`` before sampling. Where ticks have more
-    than ``large_tick`` rows on average, a further scan spares nearly all rows the shuffle.
+    The result adds ``draw_no``, from 1 in each tick, and the ``tick_size`` before sampling. A tick's sample depends
+    on its own rows only. Rows are dealt into slots, the slots that the sample comes from are drawn by their counts
+    alone, and only the rows of those slots are shuffled to be drawn from.
     """
-    timed = trace.where(F.col("trace_time").isNotNull())
-    sizes, ticks = materialize_measuring(
-        timed.groupBy("trace_time").agg(F.count("*").alias("tick_size")), are_large=F.avg("tick_size") > large_tick
+    slot_key = ["trace_time", "slot"]
+    slot = F.pmod(F.hash(F.lit(seed), *trace.columns), F.lit(_SLOTS))
+    slotted = trace.where(F.col("trace_time").isNotNull()).withColumn("slot", slot)
+    tick_size = F.sum("copies").over(Window.partitionBy("trace_time"))
+    slots = (
+        _draw(_counted(slotted.select(*slot_key)).withColumn("tick_size", tick_size), ["trace_time"], size, seed)
+        .groupBy(*slot_key, "tick_size")
+        .agg(F.sort_array(F.collect_list("draw_no")).alias("draws"))
     )
-    drawn = _draw_through_slots(timed, size, seed) if ticks["are_large"] else _draw(timed, ["trace_time"], size, seed)
-    others = [name for name in trace.columns if name != "trace_time"]
-    return drawn.join(sizes, "trace_time", "left").select("trace_time", "draw_no", "tick_size", *others)
+    drawn = _draw(_counted(slotted.join(lookup_side(slots, _BROADCAST_SLOTS) or slots, slot_key)), slot_key, size, seed)
+    numbered = drawn.withColumn("draw_no", F.try_element_at("draws", "draw_no")).dropna(subset="draw_no")
+    return numbered.select("trace_time", "draw_no", "tick_size", *trace.drop("trace_time").columns)
+
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
-def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
+
+def _draw(counted: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
     """Every row gets an exponential waiting time from a hash of its content, and the shortest waits of a group win.
 
     Equal rows must be drawn independently but have equal hashes. The j-th shortest of c exponential waits follows
@@ -46,14 +52,10 @@ def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFr
         uniform = (F.shiftrightunsigned(F.xxhash64("content", copy_no), 11) + 1) / 2.0**53
         return -F.log(uniform) / (F.col("copies") - copy_no + 1)
 
+    columns = counted.drop("copies").columns
     # The hash skips nulls, so rows that differ only in which measure is null need the flags to tell them apart.
-    content = F.xxhash64(F.lit(seed), *rows.columns, *(F.isnull(name) for name in rows.columns))
-    distinct = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("content", content)
-        .withColumn("wait", extra_wait(F.lit(1)))
-    )
+    content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    distinct = counted.withColumn("content", content).withColumn("wait", extra_wait(F.lit(1)))
     could_win = F.least("copies", size + 1 - F.col("place")).cast("int")
     earlier_copies = Window.partitionBy(*group, "place").orderBy("copy_no")
     contenders = (
@@ -61,20 +63,7 @@ def _draw(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFr
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), could_win)))
         .withColumn("wait", F.sum(extra_wait(F.col("copy_no"))).over(earlier_copies))
     )
-    return top_per_group(contenders, group, ["wait", "place"], size, "draw_no").select(*rows.columns, "draw_no")
-
-
-def _draw_through_slots(trace: DataFrame, size: int, seed: int) -> DataFrame:
-    """Deal rows into slots, draw which slots the sample comes from by their counts alone, then draw within those."""
-    slot_key = ["trace_time", "slot"]
-    slotted = trace.withColumn("slot", F.pmod(F.hash(F.lit(seed), *trace.columns), F.lit(_SLOTS)))
-    drawn_slots = (
-        _draw(slotted.select(*slot_key), ["trace_time"], size, seed)
-        .groupBy(*slot_key)
-        .agg(F.sort_array(F.collect_list("draw_no")).alias("draws"))
-    )
-    drawn = _draw(slotted.join(lookup_side(drawn_slots, _BROADCAST_SLOTS), slot_key), slot_key, size, seed)
-    return drawn.withColumn("draw_no", F.try_element_at("draws", "draw_no")).dropna(subset="draw_no")
+    return top_per_group(contenders, group, ["wait", "place"], size, "draw_no").select(*columns, "draw_no")
 
 
 def sample_stable_cohort(trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

@@ -12,8 +12,6 @@ from loadloom.schemas import TRACE_READING
 from loadloom.sources.dataset import Dataset
 from tests.support import T0_SECONDS, assert_same_rows, data_dir, run_sql, trace_of, tuples
 
-both_plans = pytest.mark.parametrize("large_tick", [sampling.LARGE_TICK, 0], ids=["direct", "through slots"])
-
 
 def test_first_ticks_are_rebased_to_consecutive_seconds(spark):
     trace = trace_of(spark, [(time, "a", 1.0) for time in (900, 0, None, 300, 1200, 900)])
@@ -21,10 +19,9 @@ def test_first_ticks_are_rebased_to_consecutive_seconds(spark):
     assert tuples(rebased, "trace_time", "event_time") == [(0, 0), (300, 1), (900, 2), (900, 2)]
 
 
-@both_plans
-def test_each_tick_gives_fifty_of_its_own_rows(spark, dataset_dir, large_tick):
+def test_each_tick_gives_fifty_of_its_own_rows(spark, dataset_dir):
     source = Dataset(spark, dataset_dir).trace.dropna(subset="trace_time").collect()
-    drawn = sampling.sample_per_tick(Dataset(spark, dataset_dir).trace, large_tick=large_tick).collect()
+    drawn = sampling.sample_per_tick(Dataset(spark, dataset_dir).trace).collect()
     sizes = Counter(row.trace_time for row in source)
     expected = [(tick, number + 1, size) for tick, size in sorted(sizes.items()) for number in range(min(size, 50))]
     assert max(sizes.values()) > 50 and sorted(row[:3] for row in drawn) == expected
@@ -35,20 +32,24 @@ def test_each_tick_gives_fifty_of_its_own_rows(spark, dataset_dir, large_tick):
     assert contents(drawn) <= contents(source)
 
 
-@both_plans
-def test_the_draw_depends_on_the_seed_but_not_on_order_or_split(spark, awkward_dir, large_tick):
-    trace, draw = Dataset(spark, awkward_dir).trace, partial(sampling.sample_per_tick, size=5, large_tick=large_tick)
+def test_the_draw_depends_on_the_seed_but_not_on_order_or_split(spark, awkward_dir):
+    trace, draw = Dataset(spark, awkward_dir).trace, partial(sampling.sample_per_tick, size=5)
     drawn = draw(trace)
     assert_same_rows(draw(trace.repartition(7).sortWithinPartitions(F.desc("avg_cpu"))), drawn)
     assert not draw(trace, seed=1).exceptAll(drawn).isEmpty()
 
 
-@both_plans
-def test_repeated_rows_are_drawn_like_any_others(spark, large_tick):
+def test_a_ticks_sample_does_not_depend_on_the_other_ticks(spark):
+    rows = spark.range(51_000).selectExpr("bigint(id >= 1000) AS trace_time", "string(id) AS vm_id")
+    alone, beside_a_large_tick = (sampling.sample_per_tick(trace) for trace in (rows.where("trace_time = 0"), rows))
+    assert_same_rows(beside_a_large_tick.where("trace_time = 0"), alone)
+
+
+def test_repeated_rows_are_drawn_like_any_others(spark):
     rows = [("copy", 1.0)] * 6 + [(f"single{number}", 1.0) for number in range(6)]
     tick_count = 3000
     trace = trace_of(spark, [(tick, *row) for tick in range(tick_count) for row in rows])
-    drawn = sampling.sample_per_tick(trace, 3, large_tick=large_tick)
+    drawn = sampling.sample_per_tick(trace, 3)
     picks = drawn.select("trace_time", "vm_id").collect()
     for vm_id, times in Counter(row.vm_id for row in picks if row.vm_id != "copy").items():
         assert times / tick_count == pytest.approx(3 / 12, abs=0.03), vm_id
