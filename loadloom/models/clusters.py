@@ -26,7 +26,8 @@ Centre = tuple[float, ...]
 def usage_clusters(trace: DataFrame, k: int = 4, unsettled_share: float = 0.01, max_passes: int = 200) -> DataFrame:
     """Each machine's features and its ``cluster_no``, numbered from 0 by the rising mean CPU of the centres.
 
-    It stops when at most ``unsettled_share`` of the machines are nearer to another centre than to their own.
+    It stops when at most ``unsettled_share`` of the machines are nearer to another centre than to their own, and
+    raises ``RuntimeError`` if that takes more than ``max_passes``.
     """
     features = (F.avg("avg_cpu"), F.min("avg_cpu"), F.max("avg_cpu"))
     machines, seen = materialize_measuring(
@@ -48,6 +49,8 @@ def usage_clusters(trace: DataFrame, k: int = 4, unsettled_share: float = 0.01,
         if len(seeds) == len(centres) == len(next_seeds) and moved <= unsettled_share * seen["count"]:
             break
         seeds, centres = next_seeds, next_centres
+    else:
+        raise RuntimeError(f"The clusters have not settled after {max_passes} passes")
     by_mean = sorted(centres, key=centres.get)
     numbers = [by_mean.index(group) if group in centres else -1 for group in range(len(seeds))]
     return machines.withColumn("cluster_no", F.get(F.lit(numbers), _nearest(seeds)))

@@ -95,6 +95,12 @@ def test_no_cluster_stays_empty_while_machines_differ(spark, levels, k):
     assert_good_clustering(clusters.usage_clusters(trace).toPandas(), k)
 
 
+def test_unsettled_clusters_are_an_error(spark):
+    trace = trace_of(spark, [(0, f"m{number}", 1.1**number) for number in range(48)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.usage_clusters(trace, max_passes=1)
+
+
 def test_anomalies_are_relative_to_the_machine_and_hour(spark):
     dice = np.random.default_rng(0)
     times = range(0, 5 * DAY, 300)
