@@ -2,16 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType
 
-from loadloom.schemas import MEASURES, WIRE_EVENT, struct_of
+from loadloom.schemas import INTEGER, MEASURES, WIRE_EVENT, struct_of
 
 WIRE_DIGITS = 4
 
 # 9999-12-31 23:59:59 UTC. Larger numbers are milliseconds or nanoseconds from a misconfigured agent.
 LAST_EPOCH_SECOND = 253_402_300_799
 
-_ENVELOPE = struct_of({"event": struct_of(WIRE_EVENT), "complete": BooleanType()})
+_ENVELOPE = ArrayType(struct_of({**WIRE_EVENT, "seal": INTEGER}))
 
 
 def to_payload() -> Column:
@@ -28,15 +28,21 @@ def payload_text(payload: Column) -> Column:
 
 
 def parse_envelope(text: Column) -> Column:
-    """Parse a payload into ``struct<event, complete>``; ``event`` counts only where ``complete`` is true.
+    """Parse a payload into an array of its event and a seal. The event counts only if :func:`is_sealed`.
 
-    ``from_json`` stops at the first closing brace and would accept anything after it. Inside an envelope the
-    parser reaches the ``complete`` marker only if the payload is a single well-formed value.
+    ``from_json`` stops at the end of the first value and would accept anything after it. In an envelope, the seal
+    is the second and last element only if the payload is one well-formed value. It is a hash of the payload, so a
+    payload cannot close the envelope early with a seal of its own.
     """
-    wrapped = F.concat(F.lit('{"event":'), text, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
     return F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "false"})
 
 
+def is_sealed(envelope: Column, text: Column) -> Column:
+    """Whether a parsed envelope holds exactly one value followed by the seal of its ``text``."""
+    return (F.array_size(envelope) == 2) & (F.get(envelope, 1)["seal"] == F.xxhash64(text))
+
+
 def event_time(event: Column) -> Column:
     """The time of a parsed event, or null outside the years 1970 to 9999."""
     seconds = event["event_time"]
@@ -50,5 +56,5 @@ def measure(event: Column, name: str, text: Column) -> Column:
     zero in its place, which stays a number only where it was not quoted.
     """
     value = event[name]
-    was_bare = parse_envelope(F.replace(text, F.lit("NaN"), F.lit("0")))["event"][name] == 0
+    was_bare = F.get(parse_envelope(F.replace(text, F.lit("NaN"), F.lit("0"))), 0)[name] == 0
     return F.when(F.abs(value) < float("inf"), value).when(F.isnan(value) & was_bare, value)

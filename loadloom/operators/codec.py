@@ -20,7 +20,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     the payload is not a UTF-8 JSON object.
     """
     text = wire.payload_text(F.col("payload"))
-    event, complete = F.col("envelope.event"), F.col("envelope.complete")
+    event, complete = F.get("envelope", 0), wire.is_sealed(F.col("envelope"), text)
     fields = {
         "event_time": wire.event_time(event),
         "vm_id": event["vm_id"],

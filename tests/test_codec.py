@@ -26,6 +26,15 @@ def test_payloads_that_are_not_one_object_with_an_id_are_dropped(spark):
     assert decoded(spark, *broken, b'{"vm_id": null}', b'{"x": {"vm_id": "a"}}') == []
 
 
+def test_a_payload_can_neither_extend_nor_close_its_envelope(spark):
+    # Forged payloads, made up for this test.
+    event = b'{"vm_id":"a","event_time":5,"avg_cpu":1}'
+    forged = [event + b',"x":1', b'1,"event":' + event, b'{"vm_id":"b"},"complete":true} junk']
+    forged += [event + b"," + event, event + b',{"seal":0}] junk', event + b"]", event + b",", b"null," + event]
+    assert decoded(spark, *forged) == []
+    assert [row.vm_id for row in decoded(spark, b' {"seal": "own", "vm_id": "a"}\n')] == ["a"]
+
+
 def test_one_unfit_field_leaves_the_others(spark):
     (row,) = decoded(spark, b'{"event_time": "x", "vm_id": 7, "min_cpu": "2.5", "max_cpu": 3, "avg_cpu": NaN, "y": 1}')
     assert row[:4] == (None, "7", None, 3.0) and math.isnan(row.avg_cpu)
