@@ -1,8 +1,11 @@
 """Holding a machine's last known CPU across the gaps between its readings.
 
-Readings are first reduced to one row per machine and pane, a pane being one step of the output. That bounds
-what any machine, however chatty, sends through the shuffle. On a table each pane then emits exactly the output
-rows that it decides, so the thirtyfold overlap of the default windows is never shuffled or aggregated.
+A table is first reduced to one row per machine and pane, a pane being one step of the output. That bounds what
+any machine, however chatty, sends through the shuffle. Each pane then emits exactly the output rows that it decides,
+so the thirtyfold overlap of the default windows is never shuffled or aggregated.
+
+A stream is aggregated by window instead, partly before the shuffle, so that a late reading still counts in those
+of its windows that are open.
 """
 
 from collections.abc import Sequence
@@ -10,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import HOUR, MICROS, add_seconds, floor_div, interval, period_number
+from loadloom.functions.clock import HOUR, MICROS, add_seconds, floor_div, interval
 from loadloom.functions.cpu import HIGH_CPU
 from loadloom.operators.cleaning import identified, measured, plausible
 from loadloom.operators.skew import with_chunks
@@ -97,14 +100,14 @@ def _latest_per_window(readings: DataFrame, size: int, slide: int, tiebreak: str
         raise ValueError("The length of a hold must be a multiple of its step")
     cpu = F.col("avg_cpu")
     candidate = F.struct(F.col("event_time").alias("time"), F.col(tiebreak).alias("tiebreak"), cpu.alias("cpu"))
-    per_pane = [F.max(F.when(cpu.isNotNull(), candidate)).alias("latest"), F.max("event_time").alias("last_event_time")]
+    newest = [F.max(F.when(cpu.isNotNull(), candidate)).alias("latest"), F.max("event_time").alias("last_event_time")]
     slide_over = _slide_over_stream if readings.isStreaming else _slide_over_table
-    return slide_over(readings, per_pane, size, slide, shift_micros)
+    return slide_over(readings, newest, size, slide, shift_micros)
 
 
-def _slide_over_table(readings: DataFrame, per_pane: list[Column], size: int, slide: int, shift: int) -> DataFrame:
+def _slide_over_table(readings: DataFrame, newest: list[Column], size: int, slide: int, shift: int) -> DataFrame:
     pane = floor_div(F.unix_micros("event_time") - shift, slide * MICROS)
-    panes = readings.groupBy(pane.alias("pane"), "vm_id").agg(*per_pane)
+    panes = readings.groupBy(pane.alias("pane"), "vm_id").agg(*newest)
     reach = size // slide
     if reach == 1:
         windows = panes.withColumnRenamed("pane", "last_pane")
@@ -120,16 +123,10 @@ def _slide_over_table(readings: DataFrame, per_pane: list[Column], size: int, sl
     )
 
 
-def _slide_over_stream(readings: DataFrame, per_pane: list[Column], size: int, slide: int, shift: int) -> DataFrame:
-    offset = f"{shift} microseconds"
-    panes = readings.groupBy("vm_id", F.window("event_time", interval(slide), interval(slide), offset)).agg(*per_pane)
-    # With a machine's neighbouring panes in one task, their overlapping windows combine before the shuffle.
-    return (
-        panes.repartition("vm_id", period_number("last_event_time", slide * PANES_PER_CHUNK))
-        .groupBy("vm_id", F.window("window", interval(size), interval(slide), offset))
-        .agg(F.max_by("latest.cpu", "latest.time").alias("cpu_held"), F.max("last_event_time").alias("last_event_time"))
-        .select(F.col("window.start").alias("window_start"), "vm_id", "cpu_held", "last_event_time")
-    )
+def _slide_over_stream(readings: DataFrame, newest: list[Column], size: int, slide: int, shift: int) -> DataFrame:
+    window = F.window("event_time", interval(size), interval(slide), f"{shift} microseconds")
+    start, cpu = F.col("window.start").alias("window_start"), F.col("latest.cpu").alias("cpu_held")
+    return readings.groupBy("vm_id", window).agg(*newest).select(start, "vm_id", cpu, "last_event_time")
 
 
 def _held_spans(panes: DataFrame, reach: int, chunk_width: int, carried: Sequence[str] = ()) -> DataFrame:
