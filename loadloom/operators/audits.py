@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import MICROS, MINUTE, floor_div, floor_time
+from loadloom.functions.clock import DAY, MICROS, MINUTE, floor_div, floor_time
 from loadloom.operators.cleaning import identified
 from loadloom.operators.codec import parse_messages, parse_trace_lines
 from loadloom.operators.holds import HOLD_LIMIT, HOLD_STEP
@@ -118,20 +118,23 @@ def _with_newest_seen(readings: DataFrame) -> DataFrame:
     return with_running_max(arrivals, ["arrival", "reading_id"], "time", "newest")
 
 
-def wrong_clocks(readings: DataFrame, lateness: int = LATENESS) -> DataFrame:
-    """The machines whose clocks harm a stream: one ``ahead`` makes others late, one ``behind`` is always late itself.
+def wrong_clocks(readings: DataFrame, lateness: int = LATENESS, max_delay: int = DAY) -> DataFrame:
+    """The machines whose clocks harm a stream, with the range of their readings' offsets from arrival.
 
-    Transport can only delay a reading, so the quickest one bounds a clock's ``offset_seconds`` from below.
+    Transport can only delay a reading, so the quickest one bounds a clock's ``offset_seconds`` from below. A clock
+    ``ahead`` makes others late and one ``behind`` is always late itself. One that ``fell_back`` is right at times but
+    has ``stale_readings``, dated more than ``max_delay`` before arrival, which no transport explains.
     """
-    lead = F.unix_micros("event_time") - F.unix_micros("arrived_at")
-    offset = F.col("offset_seconds")
-    return (
-        identified(readings)
-        .groupBy("vm_id")
-        .agg(F.count("*").alias("reading_count"), (F.max(lead) / MICROS).alias("offset_seconds"))
-        .withColumn("clock", F.when(offset > 0, "ahead").when(offset < -lateness, "behind"))
-        .dropna(subset="clock")
+    lead = (F.unix_micros("event_time") - F.unix_micros("arrived_at")) / MICROS
+    offset, stale = F.col("offset_seconds"), F.col("stale_readings")
+    clock = F.when(offset > 0, "ahead").when(offset < -lateness, "behind").when(stale > 0, "fell_back")
+    offsets = identified(readings).groupBy("vm_id").agg(
+        F.count("*").alias("reading_count"),
+        F.max(lead).alias("offset_seconds"),
+        F.min(lead).alias("least_offset_seconds"),
+        F.count_if(lead < -max_delay).alias("stale_readings"),
     )
+    return offsets.withColumn("clock", clock).dropna(subset="clock")
 
 
 def reporting_gaps(readings: DataFrame, longer_than: int = HOLD_LIMIT) -> DataFrame:
@@ -163,13 +166,18 @@ def table_extent(table: DataFrame) -> DataFrame:
 
 
 def rule_report(table: DataFrame, spec: TableSpec) -> DataFrame:
-    """A keyed table's rows by the first rule that they break, null if none, and how many of them repeat a key."""
+    """A keyed table's rows by the first rule that they break, null if none, and how many of them repeat a key.
+
+    Of the rows with one key, all but one are repeats, whatever rules they break; a valid one is taken as the first.
+    """
     copies = F.col("copies")
+    has_first = F.row_number().over(Window.partitionBy(*spec.key).orderBy("violation")) == 1
     return (
         table.groupBy(spec.violation.alias("violation"), *spec.key)
         .agg(F.count("*").alias("copies"))
+        .withColumn("repeats", copies - has_first.cast("long"))
         .groupBy("violation")
-        .agg(F.sum(copies).alias("row_count"), F.sum(copies - 1).alias("repeated_rows"))
+        .agg(F.sum(copies).alias("row_count"), F.sum("repeats").alias("repeated_rows"))
     )
 
 

@@ -105,7 +105,7 @@ LATENESS_BUDGET_SQL = f"""
 
 
 def wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines whose clocks run ahead, or so far behind that all their readings are late.
+    """The machines whose clocks run ahead, so far behind that all their readings are late, or fell back at times.
 
     Correcting one such clock often saves more readings than a longer lateness limit would.
     """
@@ -113,9 +113,11 @@ def wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRONG_CLOCKS_SQL = f"""
-    SELECT vm_id, count(*) AS reading_count, max(t - epoch_us(arrived_at)) / 1e6 AS offset_seconds,
-           CASE WHEN offset_seconds > 0 THEN 'ahead' ELSE 'behind' END AS clock
-    FROM {sql.READINGS} GROUP BY vm_id HAVING offset_seconds NOT BETWEEN -30 AND 0"""
+    SELECT vm_id, count(*) AS reading_count, max(lead) AS offset_seconds, min(lead) AS least_offset_seconds,
+           count(*) FILTER (lead < -86400) AS stale_readings,
+           CASE WHEN max(lead) > 0 THEN 'ahead' WHEN max(lead) < -30 THEN 'behind' ELSE 'fell_back' END AS clock
+    FROM (SELECT vm_id, (t - epoch_us(arrived_at)) / 1e6 AS lead FROM {sql.READINGS})
+    GROUP BY vm_id HAVING offset_seconds NOT BETWEEN -30 AND 0 OR stale_readings > 0"""
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +172,11 @@ def _first_violation_sql(spec: TableSpec) -> str:
 
 
 STORED_RULE_REPORT_SQL = " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, {_first_violation_sql(spec)} AS violation, count(*) AS row_count,
-               count(*) - count(DISTINCT ({", ".join(spec.key)})) AS repeated_rows
-        FROM {name} GROUP BY violation"""
+    f"""SELECT '{name}' AS table_name, violation, count(*) AS row_count, count(*) FILTER (copy_no > 1) AS repeated_rows
+        FROM (SELECT {_first_violation_sql(spec)} AS violation,
+                     row_number() OVER (PARTITION BY {", ".join(spec.key)} ORDER BY violation NULLS FIRST) AS copy_no
+              FROM {name})
+        GROUP BY violation"""
     for name, spec in PAST_RESULTS.items()
 )
 
