@@ -1,34 +1,37 @@
 """Machines under similar pressure at the same hours: nearest neighbours among 24-hour CPU profiles.
 
-Machines with the same profile share one *site*. Sites are divided into cells around sampled pivots, and large
-cells into shards. A site's own shard shows how far away its neighbours can be at most; it then visits only the
-cells whose border is close enough to matter. No task holds more than one shard.
+Machines with the same profile share one *site*. Several random-projection trees divide the sites into leaves of
+bounded size, within which all are compared. Passes of neighbour descent (Dong et al., 2011) then introduce each
+site's neighbours to one another. The work per site hardly grows with the fleet.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import hour_of_day
-from loadloom.functions.literals import array_literal
 from loadloom.operators.cleaning import plausible_trace
+from loadloom.operators.graph import both_ways
 from loadloom.operators.skew import splittable, top_per_group
-from loadloom.runtime import materialize, materialize_measuring, task_count
-from loadloom.schemas import SMALL_INTEGER
+from loadloom.operators.vectors import Tree, leaves, squared_distances
+from loadloom.runtime import Passes, materialize, materialize_measuring, task_count
 
 HOURS = 24
-SHARD_SITES = 2048
-# Bounds what is broadcast: 12 MB of pivots.
-MAX_PIVOTS = 65_536
-_SPARE_PIVOTS = 100
-# Bounds the distance matrix that a task holds at a time: 32 MB.
-_MATRIX_CELLS = 1 << 22
+LEAF_SITES = 1024
+TREES = 8
 
-_SITE = "site string, members array<string>, profile array<double>"
+# The top of a tree is fitted to a sample and broadcast: at most 26 MB are collected and 1.6 MB a tree are sent.
+_MAX_SHARED_LEVELS = 13
+_SAMPLES_PER_CELL = 16
+_LEAVES_PER_CELL = 8
+_CIRCLES_PER_STEP = 512
+_LINK = "a long, b long, distance double"
 
 
 def daily_profiles(trace: DataFrame) -> DataFrame:
@@ -44,150 +47,111 @@ def daily_profiles(trace: DataFrame) -> DataFrame:
     )
 
 
-def similar_vms(trace: DataFrame, k: int = 5, reach: float = 0.4) -> DataFrame:
+def similar_vms(trace: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` machines whose daily profile is closest to each machine's own."""
-    return nearest_profiles(daily_profiles(trace), k, reach)
+    return nearest_profiles(daily_profiles(trace), k)
 
 
-def nearest_profiles(profiles: DataFrame, k: int = 5, reach: float = 0.4, shard_sites: int = SHARD_SITES) -> DataFrame:
-    """``(vm_id, place, neighbour_id, distance)`` for the ``k`` nearest other machines by Euclidean distance.
+def nearest_profiles(
+    profiles: DataFrame,
+    k: int = 5,
+    leaf_sites: int = LEAF_SITES,
+    settled_share: float = 0.95,
+    comparisons: Accumulator | None = None,
+) -> DataFrame:
+    """``(vm_id, place, neighbour_id, distance)`` for about the ``k`` nearest other machines by Euclidean distance.
 
-    A cell is visited if its border is within ``reach`` times the distance of the k-th neighbour at home. A reach
-    of 1 gives the exact answer. A neighbour rarely lies straight across a border, so the default finds nearly
-    all of them with far fewer visits. Distances are always exact.
+    Distances are exact, and so is the choice of neighbours up to ``leaf_sites`` sites. Beyond that, the descent goes
+    on until a pass keeps ``settled_share`` of them. ``comparisons`` counts the distances that were estimated.
     """
-    profiles = materialize(profiles)
+    comparisons = comparisons or profiles.sparkSession.sparkContext.accumulator(0)
+    machines = materialize(profiles.withColumn("site", F.xxhash64("profile")))
     # Machines on one site are interchangeable as neighbours, so k + 1 of them stand for all.
-    sites, seen = materialize_measuring(
-        top_per_group(profiles, ["profile"], ["vm_id"], k + 1, "copy_no")
-        .groupBy("profile")
-        .agg(F.min("vm_id").alias("site"), F.collect_list("vm_id").alias("members"))
-        .select("site", "members", "profile"),
-        count=F.count("*"),
-    )
-    pivots = _sample_pivots(sites, seen["count"], shard_sites)
-    located = materialize(_locate(sites, pivots))
-    sizes = dict(located.groupBy("cell").count().collect())
-    shard_counts = [math.ceil(sizes.get(cell, 0) / shard_sites) for cell in range(len(pivots.value))]
-    shards_of_cell = F.get(array_literal(shard_counts, SMALL_INTEGER), F.col("cell"))
-
-    residents = located.withColumn("shard", F.pmod(F.hash("site"), shards_of_cell))
-    visits = (
-        _plan_visits(residents, pivots, k, reach)
-        .select("site", "profile", F.explode("cells").alias("cell"))
-        .where(shards_of_cell > 0)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards_of_cell - 1)))
-    )
-    near_sites = _search_shards(residents, visits, k + 1)
-    found = near_sites.select("site", "distance", F.explode("members").alias("neighbour_id"))
-    nearest = top_per_group(found, ["site"], ["distance", "neighbour_id"], k + 1, "place").join(sites, "site")
-    others = profiles.join(splittable(nearest), "profile").where(F.col("vm_id") != F.col("neighbour_id"))
+    few = top_per_group(machines, ["site"], ["vm_id"], k + 1, "copy_no").groupBy("site", "profile")
+    sites, seen = materialize_measuring(few.agg(F.collect_list("vm_id").alias("members")), count=F.count("*"))
+    count, kept = seen["count"], max(2 * k, seen["count"].bit_length())
+
+    passes = Passes()
+    found = _compare_in_leaves(sites, count, max(leaf_sites, 2 * kept + 1), kept, comparisons)
+    links, _ = passes.store(_nearest(found.withColumn("is_new", F.lit(True)), kept))
+    while count > leaf_sites:
+        introduced = _introduce_neighbours(sites, links, kept, comparisons).withColumn("is_new", F.lit(True))
+        both = introduced.union(links.select("a", "b", "distance", F.lit(False)))
+        links, seen = passes.store(_nearest(both, kept), new=F.count_if(F.col("is_new") & (F.col("place") <= k)))
+        if seen["new"] <= (1 - settled_share) * k * count:
+            break
+
+    near_sites = links.where(F.col("place") <= k).select("a", "b", "distance")
+    near_sites = near_sites.union(sites.select("site", "site", F.lit(0.0)))
+    near = near_sites.join(sites.select(F.col("site").alias("b"), F.explode("members").alias("neighbour_id")), "b")
+    nearest = top_per_group(near, ["a"], ["distance", "neighbour_id"], k + 1, "place").withColumnRenamed("a", "site")
+    others = machines.join(splittable(nearest), "site").where(F.col("vm_id") != F.col("neighbour_id"))
     ranked = top_per_group(others, ["vm_id"], ["distance", "neighbour_id"], k, "place")
     return ranked.select("vm_id", "place", "neighbour_id", "distance")
 
 
-def _sample_pivots(sites: DataFrame, site_count: int, shard_sites: int) -> Broadcast:
-    wanted = min(math.ceil(max(math.sqrt(site_count) / 2, 2 * site_count / shard_sites)), MAX_PIVOTS)
-    # Thinned out first, since every task would otherwise send its own ``wanted`` best sites.
-    lot = F.xxhash64("site") / 2.0**64 + 0.5
-    likely = sites.where(lot * site_count <= 2 * wanted + _SPARE_PIVOTS)
-    sample = likely.orderBy(lot).limit(wanted).select("profile").collect()
-    return sites.sparkSession.sparkContext.broadcast(np.array([row.profile for row in sample]))
+def _nearest(links: DataFrame, kept: int) -> DataFrame:
+    """The ``kept`` shortest distinct links from each site ``a``. A link is new unless it was already known."""
+    distinct = links.repartition("a").groupBy("a", "b").agg(*(F.min(n).alias(n) for n in ("distance", "is_new")))
+    return top_per_group(distinct, ["a"], ["distance", "b"], kept, "place")
 
 
-def _vector_tools():
-    """Helpers for the task functions. As closures they travel with them, so executors need not have this package."""
+def _fit_trees(sites: DataFrame, count: int, leaf_sites: int) -> list[Tree]:
+    """The top levels of each tree, down to cells that one task can hold."""
+    depth = min((count // (leaf_sites * _LEAVES_PER_CELL)).bit_length(), _MAX_SHARED_LEVELS)
+    sample = np.empty((0, HOURS))
+    if depth:
+        wanted = _SAMPLES_PER_CELL << depth
+        # Thinned out first, since every task would otherwise send its own ``wanted`` first sites.
+        likely = sites.where(F.pmod("site", F.lit(math.ceil(count / (2 * wanted)))) == 0)
+        sample = np.stack(likely.orderBy("site").limit(wanted).select("profile").toArrow()["profile"].to_numpy())
+    return [Tree.fit(sample, depth, np.random.default_rng(number)) for number in range(TREES)]
 
-    def vectors(batch):
-        return batch["profile"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
-    def squared_distances(points, others):
-        centre = others.mean(axis=0)
-        points, others = points - centre, others - centre
-        return np.maximum((points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T, 0)
+def _compare_in_leaves(sites: DataFrame, count: int, leaf_sites: int, kept: int, comparisons: Accumulator) -> DataFrame:
+    """Links from every site to the ``kept`` nearest others in its leaf of each tree."""
+    trees = sites.sparkSession.sparkContext.broadcast([tuple(tree) for tree in _fit_trees(sites, count, leaf_sites)])
 
-    def slices(batch, columns):
-        rows = max(1, _MATRIX_CELLS // columns)
-        return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+    @F.arrow_udf("array<long>")
+    def cells(profiles: pa.Array) -> pa.Array:
+        points = profiles.flatten().to_numpy().reshape(len(profiles), -1)
+        return pa.array(list(np.column_stack([Tree(*tree).cells(points) for tree in trees.value])))
 
-    return vectors, squared_distances, slices
+    def compare(key: tuple, cell: pa.Table) -> pa.Table:
+        cell, links = cell.sort_by("site"), []
+        ids, points = cell["site"].to_numpy(), pc.list_flatten(cell["profile"]).to_numpy().reshape(len(cell), -1)
+        for leaf in leaves(points, leaf_sites, np.random.default_rng([part.as_py() for part in key])):
+            comparisons.add(len(leaf) ** 2)
+            wanted = min(kept, len(leaf) - 1)
+            a, b = leaf.repeat(wanted), leaf[squared_distances(points[leaf]).argpartition(wanted)[:, :wanted]].ravel()
+            links.append(pa.table({"a": ids[a], "b": ids[b], "distance": np.linalg.norm(points[a] - points[b], axis=1)}))
+        return pa.concat_tables(links)
 
+    located = sites.select("site", "profile", F.posexplode_outer(cells("profile")).alias("tree", "cell"))
+    spread = located.repartition(task_count(sites.sparkSession), "tree", "cell")
+    return spread.groupBy("tree", "cell").applyInArrow(compare, _LINK)
 
-def _locate(sites: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Add the ``cell`` of each site: the number of its nearest pivot."""
-    vectors, squared_distances, slices = _vector_tools()
 
-    def locate(batches):
-        for batch in batches:
-            for part in slices(batch, len(pivots.value)):
-                cells = squared_distances(vectors(part), pivots.value).argmin(axis=1)
-                yield part.append_column("cell", pa.array(cells, pa.int32()))
-
-    return sites.mapInArrow(locate, f"{_SITE}, cell int")
-
-
-def _plan_visits(residents: DataFrame, pivots: Broadcast, k: int, reach: float) -> DataFrame:
-    """The ``cells`` that each site has to search, its own included."""
-    vectors, squared_distances, slices = _vector_tools()
-
-    def kth_smallest(squared):
-        if squared.shape[1] <= k:
-            return np.full(len(squared), np.inf)
-        return np.sqrt(np.partition(squared, k, axis=1)[:, k])
-
-    def plan(key, shard):
-        home = key[0].as_py()
-        shard = shard.select(["site", "profile"]).combine_chunks().to_batches()[0]
-        pivot_spacing = np.linalg.norm(pivots.value - pivots.value[home], axis=1)
-        pivot_spacing[home] = 1.0
-        planned = []
-        for part in slices(shard, max(len(pivots.value), shard.num_rows)):
-            to_pivots = squared_distances(vectors(part), pivots.value)
-            to_border = (to_pivots - to_pivots[:, [home]]) / (2 * pivot_spacing)
-            at_home = kth_smallest(squared_distances(vectors(part), vectors(shard)))
-            # Pivots are sites too. Visiting those within the radius makes sure that k neighbours are found.
-            radius = np.minimum(at_home, kth_smallest(to_pivots))[:, None]
-            visited = (to_border <= reach * radius) | (np.sqrt(to_pivots) <= radius)
-            offsets = np.concatenate([[0], visited.sum(axis=1).cumsum()])
-            cells = pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1].astype(np.int32))
-            planned.append(part.append_column("cells", cells))
-        return pa.Table.from_batches(planned)
-
-    shards = residents.repartition(task_count(residents.sparkSession), "cell", "shard").groupBy("cell", "shard")
-    return shards.applyInArrow(plan, "site string, profile array<double>, cells array<int>")
-
-
-def _search_shards(residents: DataFrame, visits: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` residents nearest to each visitor of a shard. Residents come first and visitors stream past."""
-    vectors, squared_distances, slices = _vector_tools()
-
-    def nearest(visitors, shard):
-        points, others = vectors(visitors), vectors(shard)
-        count = min(keep, len(others))
-        chosen = np.argpartition(squared_distances(points, others), count - 1, axis=1)[:, :count].ravel()
-        asking = np.repeat(np.arange(len(points)), count)
-        distance = np.linalg.norm(points[asking] - others[chosen], axis=1)
-        return pa.record_batch(
-            {"site": visitors["site"].take(asking), "members": shard["members"].take(chosen), "distance": distance}
-        )
-
-    def search(batches):
-        shard_key, shard = None, None
+def _introduce_neighbours(sites: DataFrame, links: DataFrame, kept: int, comparisons: Accumulator) -> DataFrame:
+    """Links within each site's *circle*, its nearest links in either direction, that beat a member's longest."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.column_stack([batch[name].to_numpy() for name in ("cell", "shard", "visiting")])
-            starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
-            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
-                run, (*key, visiting) = batch.slice(start, stop - start), keys[start]
-                if visiting:
-                    yield from (nearest(part, shard) for part in slices(run, shard.num_rows))
-                else:
-                    shard_key, shard = key, pa.concat_batches([shard, run]) if key == shard_key else run
-
-    both = residents.withColumn("visiting", F.lit(0)).unionByName(
-        visits.withColumn("visiting", F.lit(1)), allowMissingColumns=True
-    )
-    return (
-        both.repartition(task_count(both.sparkSession), "cell", "shard")
-        .sortWithinPartitions("cell", "shard", "visiting")
-        .mapInArrow(search, "site string, members array<string>, distance double")
-    )
+            for start in range(0, len(batch), _CIRCLES_PER_STEP):
+                circles = batch["circle"][start : start + _CIRCLES_PER_STEP]
+                ids, radii, profiles = circles.flatten().flatten()
+                points, sizes = profiles.flatten().to_numpy().reshape(len(ids), -1), circles.value_lengths().to_numpy()
+                is_seat = np.arange(sizes.max()) < sizes[:, None]
+                seats = (is_seat.cumsum() - 1).reshape(is_seat.shape)
+                comparisons.add(is_seat.size * is_seat.shape[1])
+                is_closer = squared_distances(points[seats]) < radii.to_numpy()[seats, None] ** 2
+                circle, near, far = np.nonzero(is_closer & is_seat[:, :, None] & is_seat[:, None, :])
+                a, b = seats[circle, near], seats[circle, far]
+                distance = np.linalg.norm(points[a] - points[b], axis=1)
+                yield pa.record_batch({"a": ids.take(a), "b": ids.take(b), "distance": distance})
+
+    radii = links.where(F.col("place") == kept).select(F.col("a").alias("site"), F.col("distance").alias("radius"))
+    members = sites.join(radii, "site").select("site", F.struct("site", "radius", "profile").alias("member"))
+    undirected = both_ways(links).withColumnsRenamed({"node": "a", "neighbour": "b"})
+    seated = _nearest(undirected, 2 * kept).withColumnRenamed("b", "site").join(members, "site")
+    return seated.groupBy("a").agg(F.collect_list("member").alias("circle")).mapInArrow(compare, _LINK)

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from loadloom.operators.similarity import nearest_profiles
@@ -51,12 +52,26 @@ def test_recall_on_a_larger_trace(spark):
 
 def test_recall_on_pure_noise(spark):
     profiles = blobs(3000)
-    assert recall_of(nearest_profiles(as_table(spark, profiles), shard_sites=64), profiles) >= 0.95
+    assert recall_of(nearest_profiles(as_table(spark, profiles), leaf_sites=64), profiles) >= 0.95
 
 
-def test_full_reach_is_exact_also_with_many_equal_profiles(spark):
+def test_one_leaf_is_exact_also_with_many_equal_profiles(spark):
     profiles = blobs(400) | {f"copy{number}": [2.0] * 24 for number in range(200)}
-    assert recall_of(nearest_profiles(as_table(spark, profiles), reach=1.0, shard_sites=8), profiles) == 1
+    assert recall_of(nearest_profiles(as_table(spark, profiles)), profiles) == 1
+
+
+def test_sixteen_times_the_machines_cost_each_at_most_twice_the_comparisons(spark):
+    per_machine = []
+    for count in (5_000, 80_000):
+        profiles, comparisons = blobs(count), spark.sparkContext.accumulator(0)
+        table = spark.createDataFrame(pa.table({"vm_id": list(profiles), "profile": list(profiles.values())}))
+        points, sampled = np.array(list(profiles.values())), list(profiles)[:300]
+        fifth = {vm_id: np.partition(np.linalg.norm(points - profiles[vm_id], axis=1), 5)[5] for vm_id in sampled}
+        found = nearest_profiles(table, comparisons=comparisons)
+        rows = found.where(found.vm_id.isin(sampled)).collect()
+        assert len(rows) == 1500 and np.mean([row.distance <= fifth[row.vm_id] + 1e-6 for row in rows]) >= 0.9
+        per_machine.append(comparisons.value / count)
+    assert per_machine[1] <= 2 * per_machine[0]
 
 
 @pytest.mark.parametrize("count", [2, 6])
