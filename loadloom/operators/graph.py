@@ -1,6 +1,6 @@
 """Connected components and PageRank on an undirected graph, given as one row ``(a, b)`` per edge.
 
-Both iterate with joins and partial aggregates, never gather a node's neighbours in one place, and store their
+Both iterate with joins and partial aggregates, never gather all neighbours of a hub in one place, and store their
 progress in the shared folder so that a lost executor costs only the current pass.
 """
 
@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.operators.skew import splittable
-from loadloom.runtime import Passes, materialize, materialize_measuring
+from loadloom.runtime import Passes, cached, materialize, materialize_measuring, overridden, task_count
 
 EDGES_PER_CONTRACTION = 500_000
-HUB_DEGREE = 1_000_000
+HUB_DEGREE = 4_096
+_ARCS_PER_TASK = 100_000
 _STEPS_PER_PASS = 6
 
 
@@ -103,40 +104,61 @@ def page_rank(
     Scores add up to 1, and each lies within ``tolerance`` of its true value, relatively: iteration stops once no
     node's residual exceeds that share of the teleport term, which bounds the error. An undirected graph has a
     real spectrum, so Chebyshev acceleration applies and takes about a third of the steps of power iteration.
+
+    Nodes are numbered and their arcs partitioned once, so a step shuffles only scores. A node with more than
+    ``hub_degree`` neighbours has several lists of arcs, in different tasks.
     """
-    arcs = both_ways(materialize(edges.select("a", "b", "weight")))
+    spark, arcs = edges.sparkSession, both_ways(materialize(edges.select("a", "b", "weight")))
+    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
     nodes, graph = materialize_measuring(
-        arcs.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
+        degrees.withColumns({"id": F.monotonically_increasing_id(), "lists": F.ceil(F.col("degree") / hub_degree)}),
         size=F.count("*"),
-        hubs=F.count_if(F.col("degree") > hub_degree),
+        arcs=F.coalesce(F.sum("degree"), F.lit(0)),
+        hubs=F.count_if(F.col("lists") > 1),
     )
-    # A weightless loop on every node carries its own state through the same join as its neighbours' shares.
-    arcs = arcs.unionByName(nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight")))
+    # Without hubs, a step's result is already partitioned as the next step needs it.
+    key = ["id", "list"] if graph["hubs"] else ["id"]
+    tasks = min(graph["arcs"] // _ARCS_PER_TASK + 1, task_count(spark))
+    stored_lists = materialize(_adjacency_lists(arcs, nodes))
     # Scores are scaled to a mean of 1 while iterating. A null momentum marks the first, plain step.
     state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0), "momentum": F.lit(None).cast("double")})
-    gather, advance = _chebyshev_step(damping)
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            sources = (splittable(state) if graph["hubs"] else state).hint("shuffle_hash")
-            state = arcs.join(sources, "node").groupBy("neighbour").agg(*gather).select(*advance)
-        state, seen = materialize_measuring(state, unsettled=F.count_if(F.abs("residual") > tolerance * (1 - damping)))
-        if not seen["unsettled"]:
-            return state.select("node", "strength", (F.col("plain") / max(graph["size"], 1)).alias("score"))
+    (gather, advance), passes, seen = _chebyshev_step(damping), Passes(), {"unsettled": True}
+    fixed_layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    with overridden(spark, fixed_layout), cached(stored_lists.repartition(tasks, *key)) as lists:
+        while seen["unsettled"]:
+            for _ in range(_STEPS_PER_PASS):
+                if graph["hubs"]:
+                    state = state.withColumn("list", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)))
+                shares = lists.join(state.hint("shuffle_hash"), key).select("*", F.inline("arcs"))
+                state = shares.groupBy("target").agg(*gather).select(*advance)
+            state, seen = passes.store(state, unsettled=F.count_if(F.abs("residual") > tolerance * (1 - damping)))
+    return nodes.join(state, "id").select("node", "strength", (F.col("plain") / max(graph["size"], 1)).alias("score"))
+
+
+def _adjacency_lists(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(id, list, arcs)``, an arc being a ``target`` and the ``share`` of the node's score that goes there.
+
+    A weightless loop on every node carries its own state through the same aggregation as its neighbours' shares.
+    """
+    targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    numbered = arcs.join(targets, "neighbour").join(nodes, "node").select("id", "lists", "target", share)
+    looped = numbered.union(nodes.select("id", "lists", "id", F.lit(0.0)))
+    by_list = looped.groupBy("id", F.pmod(F.xxhash64("target"), "lists").alias("list"))
+    return by_list.agg(F.collect_list(F.struct("target", "share")).alias("arcs"))
 
 
 def _chebyshev_step(damping: float) -> tuple[list[Column], list[Column]]:
     """The aggregates over a node's incoming arcs, and the projection that turns them into its next state."""
-    is_loop = F.col("node") == F.col("neighbour")
-    inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    is_loop = F.col("id") == F.col("target")
     gather = [
-        F.sum("weight").alias("strength"),
-        (1 - damping + damping * inflow).alias("plain"),
-        *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("score", "previous", "momentum")),
+        (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("plain"),
+        *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("lists", "score", "previous", "momentum")),
     ]
     plain, previous = F.col("plain"), F.col("previous")
     advance = [
-        F.col("neighbour").alias("node"),
-        F.col("strength"),
+        F.col("target").alias("id"),
+        F.col("lists"),
         plain,
         (plain - F.col("score")).alias("residual"),
         (previous + F.coalesce("momentum", F.lit(1.0)) * (plain - previous)).alias("score"),

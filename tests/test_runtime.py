@@ -20,11 +20,20 @@ def test_a_block_discards_its_own_intermediates_and_no_others(spark):
     assert earlier.count() == runtime.materialize(spark.range(3)).count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_an_iteration_keeps_only_its_newest_pass(spark):
+    passes = runtime.Passes()
+    first, _ = passes.store(spark.range(3))
+    first_files = stored_files(first)
+    second, _ = passes.store(first.union(first))
+    assert second.count() == 6 and not any(path.exists() for path in first_files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = MagicMock()
     session.conf.get.return_value = None
     session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
         runtime.shared_path(session, "step")
 
