@@ -69,6 +69,11 @@ class TimeRange:
         """The whole UTC dates from ``first`` to ``last``."""
         return cls(datetime.combine(first, datetime.min.time(), UTC), datetime.combine(last, datetime.max.time(), UTC))
 
+    def dates(self) -> list[date]:
+        """The UTC dates that a closed range touches."""
+        first, last = (epoch_micros(end) // (DAY * MICROS) for end in (self.start, self.end))
+        return [EPOCH.date() + timedelta(days=day) for day in range(first, last + 1)]
+
     def extended(self, seconds: int) -> "TimeRange":
         """The range with its end moved later."""
         return self if self.end is None else TimeRange(self.start, self.end + timedelta(seconds=seconds))

@@ -6,13 +6,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import TimeRange
+from loadloom.functions.clock import TimeRange, utc_date
 from loadloom.operators.audits import per_table
 from loadloom.operators.holds import HOLD_LIMIT, sample_hold
 from loadloom.operators.pairs import pair_machines
 from loadloom.operators.windows import moving_average
 from loadloom.runtime import overridden
-from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, READING, TEXT
+from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, READING, RESULT_TABLES, TEXT
 from loadloom.sources.warehouse import WRITE_SETTINGS, Warehouse
 
 TRACKED_AGGREGATES = AGGREGATES.variant(adding={"outcome": TEXT})
@@ -32,8 +32,15 @@ def backfill(
     """Write the three result tables from readings, replacing whole dates, and summarise the tables.
 
     The first readings of a date also fall in windows of the date before. To rebuild part of a table, name its
-    ``dates`` with :meth:`TimeRange.of_dates`, which leaves the others alone. The three writes run side by side.
+    ``dates`` with :meth:`TimeRange.of_dates`, which leaves the others alone. Those dates, or else all that have a
+    reading, are replaced even where they now get no row. The three writes run side by side.
     """
+    if dates is not None:
+        covered = dates.dates()
+    elif all(warehouse.table(spec).is_empty() for spec in RESULT_TABLES):
+        covered = []
+    else:
+        covered = [day for (day,) in readings.select(utc_date("event_time")).distinct().dropna().collect()]
     builders = [
         (AGGREGATES, lambda: moving_average(readings)),
         (HELD, lambda: sample_hold(readings, tiebreak=tiebreak)),
@@ -42,7 +49,7 @@ def backfill(
 
     def write(spec, build):
         table = warehouse.table(spec)
-        table.replace(table.gathered(_starting_in(build(), dates)))
+        table.replace(table.gathered(_starting_in(build(), dates)), covered, distinct_keys=True)
 
     spark = readings.sparkSession
     with overridden(spark, WRITE_SETTINGS), ThreadPoolExecutor(len(builders)) as pool:

@@ -17,21 +17,32 @@ def ingest_trace(folder: str, warehouse: Warehouse, header: bool = True, strict:
     """Load a folder of trace files into the trace table, so that later jobs need not decompress them again.
 
     Short lines are skipped. A line with a bad number is quarantined, or with ``strict`` fails the job before
-    anything is stored. Each run replaces the trace days that the folder covers.
+    anything is stored. Each run replaces the trace days that the folder covers, and the quarantined lines that
+    have no time.
     """
     parsed = parse_trace_lines(read_trace_lines(warehouse.spark, folder, header))
     complaint = F.format_string("Bad number in %s, line %d: %s", "file_name", "line_no", "line")
     violation = F.when(F.col("verdict") == "bad", F.raise_error(complaint) if strict else F.lit("bad_number"))
     table = warehouse.table(TRACE)
-    table.replace(parsed.where(F.col("verdict") != "short").withColumn("violation", violation.cast("string")))
+    typed = parsed.where(F.col("verdict") != "short").withColumn("violation", violation.cast("string"))
+    evidence = {name: F.when(F.col("verdict") == "bad", F.col(name)) for name in TRACE.evidence}
+    table.replace(table.gathered(typed.withColumns(evidence)), covering=[None])
     return table
 
 
 def check_readings(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the readings that meet the backup table's rules and quarantine the rest, replacing their dates.
 
+    A reading that is checked again loses its earlier verdict, also if its time has been corrected to another date.
     Returns ``(reading_id, accepted, violation)`` for every reading in the written table.
     """
     table = warehouse.table(CHECKED_READINGS)
-    table.replace(readings)
+    rows, left_dates = readings.select(*CHECKED_READINGS.columns), []
+    if not table.is_empty():
+        stored, ids = table.read_all(), readings.select("reading_id")
+        left = stored.join(ids, "reading_id", "left_semi").select("event_date").subtract(rows.select(BY_EVENT_DATE.value))
+        left_dates = [day for (day,) in left.collect()]
+        others = table.read_partitions(left_dates).join(ids, "reading_id", "left_anti")
+        rows = rows.union(others.select(*CHECKED_READINGS.columns))
+    table.replace(rows, covering=left_dates)
     return table.read_all().select("reading_id", F.isnull("violation").alias("accepted"), "violation")

@@ -59,7 +59,7 @@ def upsert_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     Appending would repeat keys. The ``outcome`` of each row tells what the repair did to it.
     """
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    warehouse.table(AGGREGATES.unchecked()).replace(data.aggregates)
+    warehouse.table(AGGREGATES.unchecked()).replace(data.aggregates, distinct_keys=True)
     return backfill.upsert_aggregates(data.readings, warehouse)
 
 
@@ -97,7 +97,7 @@ def partitioned_range_read(spark: SparkSession, data_dir: str, span: TimeRange =
     The cost of a dashboard read then depends on its range and not on the length of the history.
     """
     table = new_warehouse(spark).table(HELD.unchecked())
-    table.replace(Dataset(spark, data_dir).held)
+    table.replace(Dataset(spark, data_dir).held, distinct_keys=True)
     return table.read_range(span)
 
 

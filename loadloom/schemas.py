@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -23,7 +24,7 @@ from loadloom.functions.clock import DAY, floor_div, period_number, utc_date
 MAX_ID_LENGTH = 255
 
 TIME, TEXT, REAL = TimestampType(), StringType(), DoubleType()
-INTEGER, SMALL_INTEGER = LongType(), IntegerType()
+INTEGER, SMALL_INTEGER, FLAG = LongType(), IntegerType(), BooleanType()
 
 
 def struct_of(columns: Mapping[str, DataType]) -> StructType:
@@ -96,12 +97,12 @@ class TableSpec:
         return replace(self, columns={**self.columns, **(adding or {})}, **changes)
 
     def unchecked(self) -> "TableSpec":
-        """The same table without rules: it accepts every row."""
+        """The same table with no rule but its key."""
         return self.variant(required=(), ids=())
 
     @property
     def violation(self) -> Column:
-        """The first rule that a row breaks, in column order, such as ``null_vm_id``; null for a valid row."""
+        """The first rule that a row breaks by itself, in column order, such as ``null_vm_id``; null if none."""
         checks = []
         for name in self.columns:
             if name in self.required:

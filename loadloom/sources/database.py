@@ -5,7 +5,7 @@ the target, so a batch arrives whole or not at all, and neither a replayed batch
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -193,7 +193,9 @@ class DatabaseTable:
                 columns = [column.value.alias(column.name) for column in self._stored(self.spec.columns)]
                 self.create()._insert(checked.where(F.isnull("violation")).select(*columns))
 
-    insert_missing = append
+    def run_writer(self) -> Callable[[DataFrame], None]:
+        """Adds rows for a stream job. The database itself leaves out the keys that it has."""
+        return self.append
 
     def read(self) -> DataFrame:
         """All rows, read in parallel slices of time."""

@@ -2,26 +2,30 @@
 
 A table's folder is laid out as ``status=accepted/<partitions>`` and ``status=quarantined/<partitions>``, so one
 write sorts rows into both. Spark's dynamic partition overwrite is the only way in which stored rows go away,
-and it touches only the partitions that are being written. A partition takes one writer at a time.
-
-Writing does not shuffle: each task writes one file for every partition that it holds rows of. That suits
-micro-batches and input in rough time order. Pass other rows through :meth:`Table.gathered` first.
+and it touches only the partitions that are being written. It cannot write an empty partition, so one that a rerun
+empties is left with a row of nulls whose ``violation`` is ``placeholder``, which reads skip. A partition takes one
+writer at a time.
+
+A key is a rule like the others: a row that repeats one is quarantined as ``repeated_key``. Checking that takes a
+shuffle, which a writer whose keys are distinct by construction can waive. Nothing else shuffles: each task writes
+one file for every partition that it holds rows of. That suits micro-batches and input in rough time order. Pass
+other rows through :meth:`Table.gathered` first.
 """
 
 import operator
 import secrets
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import TimeRange, instant
 from loadloom.functions.literals import array_literal
 from loadloom.runtime import cached, overridden
-from loadloom.schemas import TEXT, TIME, TableSpec, struct_of
+from loadloom.schemas import BY_BATCH, TEXT, TIME, TableSpec, struct_of
 from loadloom.sources import files
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -29,6 +33,8 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 # Spark's default timestamp encoding has no statistics, so range reads could not skip anything within a partition.
 WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_PLACEHOLDER = "placeholder"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_PUSHED_RANGES = 32
 _WRITERS_PER_PARTITION = 4
 
@@ -64,6 +70,10 @@ class Table:
         """Whether nothing was ever written, accepted or not."""
         return not files.any_match(self.spark, f"{self._folder('*')}/*")
 
+    def partition_values(self) -> list:
+        """The values of the stored partitions of the first level, in order and without null."""
+        return sorted({value for _, value in self._first_level(ACCEPTED, QUARANTINED).collect()} - {None})
+
     def read(self) -> DataFrame:
         """The accepted rows, followed by their partition columns."""
         return self._scan(ACCEPTED).select(*self.spec.columns, *self._partition_names)
@@ -83,6 +93,10 @@ class Table:
         rows = self._scan(ACCEPTED, self._touched_by(span)).where(span.holds(self._time_column))
         return rows.select(*self.spec.columns, *self._partition_names)
 
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """Accepted and quarantined rows of the partitions of the first level that have these values."""
+        return self._scan_both(self._in_partitions(values))
+
     def gathered(self, rows: DataFrame, writers: int = _WRITERS_PER_PARTITION) -> DataFrame:
         """Shuffle rows so that they make few, large files.
 
@@ -93,22 +107,52 @@ class Table:
         return rows.withColumn("writer", writer).hint("rebalance", "writer").drop("writer")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that are known to be new."""
-        self._write(self._checked(rows), "append")
+        """Add rows. One whose key is taken, by a stored row or another of these, is quarantined."""
+        if not self.spec.key or self.is_empty():
+            self._write(self._checked(rows), "append")
+            return
+        with self._located(rows) as (checked, touched):
+            taken = self._near(touched).where(F.isnull("violation"))
+            repeats = self._join_by_key(checked, taken, "left_semi")
+            repeats = self._laid_out(repeats, F.coalesce("violation", F.lit("repeated_key")))
+            self._write(self._join_by_key(checked, taken, "left_anti").union(repeats), "append")
+
+    def replace(self, rows: DataFrame, covering: Iterable = (), distinct_keys: bool = False) -> None:
+        """Make the rows the whole content, accepted and quarantined, of the partitions that they fall in.
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the partitions that they fall in."""
-        self._write(self._checked(rows), "overwrite")
+        On a table with one level of partitions, ``covering`` names further ones, to be emptied if they get no row.
+        """
+        checked = self._checked(rows, distinct_keys)
+        if len(self.spec.partitions) != 1 or self.is_empty():
+            self._write(checked, "overwrite")
+            return
+        seen, folder = Observation(), F.struct("status", *self._partition_names)
+        self._write(checked.observe(seen, F.collect_set(folder).alias("folders")), "overwrite")
+        written = set(map(tuple, seen.get["folders"]))
+        covered = {*covering, *(value for _, value in written)}
+        self._vacate({(status, value) for status in (ACCEPTED, QUARANTINED) for value in covered} - written)
+
+    def insert_missing(self, rows: DataFrame, distinct_keys: bool = False, stored_until: int | None = None) -> None:
+        """Add the rows whose key is not stored yet. Null equals null in a key.
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet. Null equals null in a key."""
+        If no earlier writer has left a row after the epoch microsecond ``stored_until``, later rows are not compared.
+        """
         if self.is_empty():
-            self.append(rows)
+            self._write(self._checked(rows, distinct_keys), "append")
             return
-        with self._located(rows) as (checked, touched):
+        with self._located(rows, distinct_keys) as (checked, touched):
+            overlapping = [part for part in touched if None in (part.first, stored_until) or part.first <= stored_until]
+            if overlapping:
+                checked = self._join_by_key(checked, self._near(overlapping), "left_anti")
             if touched:
-                nearby = self._scan_both(self._in_partitions(touched)).where(self._in_time_spans(touched))
-                self._write(self._without_keys_of(checked, nearby), "append")
+                self._write(checked, "append")
+
+    def run_writer(self) -> Callable[[DataFrame], None]:
+        """Adds rows for one run of a job that emits each key once, leaving out the keys that earlier runs stored."""
+        if self.is_empty():
+            return lambda rows: self._write(self._checked(rows, distinct_keys=True), "append")
+        newest = self.read_partitions(self.partition_values()[-1:]).agg(F.max(self._micros)).first()[0]
+        return partial(self.insert_missing, distinct_keys=True, stored_until=newest)
 
     def merge(self, rows: DataFrame, combine: Combine | None = None) -> None:
         """Upsert rows with distinct keys, rewriting only the partitions that they fall in.
@@ -116,10 +160,10 @@ class Table:
         By default a new row replaces the stored row with its key. ``combine(stored, new)`` can decide otherwise:
         it gets the stored rows of those partitions and the valid new rows, and returns their new content.
         """
-        with self._located(rows) as (checked, touched):
+        with self._located(rows, distinct_keys=True) as (checked, touched):
             contents = []
             for status, resolve in ((ACCEPTED, combine or self._prefer_new), (QUARANTINED, self._prefer_new)):
-                if partitions := [partition for partition in touched if partition.status == status]:
+                if partitions := [partition.value for partition in touched if partition.status == status]:
                     stored = self._scan(status, self._in_partitions(partitions))
                     names = list(self.spec.columns) if status == ACCEPTED else stored.columns
                     new = checked.where(F.col("status") == status)
@@ -130,9 +174,14 @@ class Table:
                 self._write(self.gathered(reduce(DataFrame.unionByName, contents)), "overwrite")
 
     def compact_into(self, archive: Warehouse, span: TimeRange) -> None:
-        """Copy the whole partitions that a time range touches to an archive, as few files. This table stays as is."""
-        rows = self.gathered(self._scan_both(self._touched_by(span)), writers=1)
-        archive.table(self.spec.unchecked()).replace(rows)
+        """Copy the whole partitions that a time range touches to an archive, as few files. This table stays as is.
+
+        The folders of single batches become one, named ``batch=compacted``.
+        """
+        rows = self._scan_both(self._touched_by(span))
+        if BY_BATCH in self.spec.partitions:
+            rows = rows.withColumn(BY_BATCH.name, F.lit("compacted"))
+        archive.table(self.spec.unchecked()).replace(self.gathered(rows, writers=1), distinct_keys=True)
 
     @property
     def _partition_names(self) -> list[str]:
@@ -153,27 +202,54 @@ class Table:
         schema = struct_of({**self.spec.columns, "violation": TEXT, **self.spec.evidence, **partitions})
         reader, root = self.spark.read.schema(schema), self._folder(status)
         if wanted is None:
-            return reader.parquet(root)
-        return reader.option("basePath", root).parquet(*self._folders_where(root, wanted)).where(wanted)
+            rows = reader.parquet(root)
+        else:
+            # Pruned by folder name. Given the root, Spark would first list every file of the table's whole history.
+            folders = [f"{root}/{row.folder}" for row in self._first_level(status).where(wanted).collect()]
+            rows = reader.option("basePath", root).parquet(*folders).where(wanted)
+        return rows.where(~F.col("violation").eqNullSafe(_PLACEHOLDER))
 
     def _scan_both(self, wanted: Column | None = None) -> DataFrame:
         return self._scan(ACCEPTED, wanted).union(self._scan(QUARANTINED, wanted))
 
-    def _folders_where(self, root: str, wanted: Column) -> list[str]:
-        """Prune by folder name. Given the root, Spark would first list every file of the table's whole history."""
+    def _first_level(self, *statuses: str) -> DataFrame:
+        """The name of each stored ``folder`` of the first level, and the partition value that it stands for."""
         partition = self.spec.partitions[0]
-        names = self.spark.tvf.explode(array_literal(files.names_in(self.spark, root), TEXT)).toDF("folder")
-        values = names.withColumn(partition.name, F.substring_index("folder", "=", -1).try_cast(partition.kind))
-        return [f"{root}/{row.folder}" for row in values.where(wanted).select("folder").collect()]
+        names = [name for status in statuses for name in files.names_in(self.spark, self._folder(status))]
+        folders = self.spark.tvf.explode(array_literal(names, TEXT)).toDF("folder")
+        return folders.withColumn(partition.name, F.substring_index("folder", "=", -1).try_cast(partition.kind))
+
+    @property
+    def _micros(self) -> Column:
+        return F.unix_micros(self._time_column) if self._time_column else F.lit(None).cast("long")
+
+    def _vacate(self, folders: Iterable[tuple[str, object]]) -> None:
+        """Overwrite those of the ``(status, partition value)`` folders that exist with a placeholder each."""
+        (partition,) = self.spec.partitions
+
+        def is_stored(status: str, value: object) -> bool:
+            name = f"{partition.name}={_NULL_FOLDER if value is None else value}"
+            return files.exists(self.spark, f"{self._folder(status)}/{name}")
+
+        if stale := [folder for folder in folders if is_stored(*folder)]:
+            rows = self.spark.createDataFrame(stale, struct_of({"status": TEXT, partition.name: partition.kind}))
+            nulls = {name: F.lit(None).cast(kind) for name, kind in {**self.spec.columns, **self.spec.evidence}.items()}
+            self._write(rows.withColumns({**nulls, "violation": F.lit(_PLACEHOLDER)}), "overwrite")
 
     def _touched_by(self, span: TimeRange) -> Column:
         partition = self.spec.partitions[0]
         started = F.col(partition.name) >= partition.derive(instant(span.start))
         return started if span.end is None else started & (F.col(partition.name) <= partition.derive(instant(span.end)))
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame, distinct_keys: bool = False) -> DataFrame:
         own_verdict = F.col("violation") if "violation" in rows.columns else F.lit(None)
-        return self._laid_out(rows, F.coalesce(own_verdict, self.spec.violation))
+        violation = F.coalesce(own_verdict, self.spec.violation)
+        if distinct_keys or not self.spec.key:
+            return self._laid_out(rows, violation)
+        # Rows that are rejected anyway, such as those without an id, are spread out and not gathered by key.
+        lane = F.when(violation.isNotNull(), F.xxhash64(*self.spec.columns))
+        copy_no = F.row_number().over(Window.partitionBy(*self.spec.key, lane).orderBy(*self.spec.columns))
+        return self._laid_out(rows, F.coalesce(violation, F.when(copy_no > 1, "repeated_key")))
 
     def _laid_out(self, rows: DataFrame, violation: Column) -> DataFrame:
         """The rows as they are written: declared columns, verdict, evidence and partition values."""
@@ -192,19 +268,21 @@ class Table:
         )
 
     @contextmanager
-    def _located(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[Row]]]:
+    def _located(self, rows: DataFrame, distinct_keys: bool = False) -> Iterator[tuple[DataFrame, list[Row]]]:
         """The checked rows, cached, and one summary for each partition that they fall in."""
         if not self.spec.key or len(self.spec.partitions) != 1 or self.spec.partitions[0].source not in self.spec.key:
             raise ValueError(f"Writing {self.spec.name} by key needs one partition level, derived from its key")
         self.create()
-        partition = self.spec.partitions[0].name
-        time = F.unix_micros(self._time_column) if self._time_column else F.lit(None).cast("long")
-        with cached(self._checked(rows)) as checked:
-            groups = checked.groupBy("status", F.col(partition).alias("value"))
-            yield checked, groups.agg(F.min(time).alias("first"), F.max(time).alias("last")).collect()
-
-    def _in_partitions(self, touched: list[Row]) -> Column:
-        column, values = F.col(self._partition_names[0]), {partition.value for partition in touched}
+        with cached(self._checked(rows, distinct_keys)) as checked:
+            groups = checked.groupBy("status", F.col(self._partition_names[0]).alias("value"))
+            yield checked, groups.agg(F.min(self._micros).alias("first"), F.max(self._micros).alias("last")).collect()
+
+    def _near(self, touched: list[Row]) -> DataFrame:
+        """The stored rows that could have the key of a located row."""
+        return self.read_partitions(part.value for part in touched).where(self._in_time_spans(touched))
+
+    def _in_partitions(self, values: Iterable) -> Column:
+        column, values = F.col(self._partition_names[0]), set(values)
         return column.isin(list(values - {None})) | (column.isNull() & F.lit(None in values))
 
     def _in_time_spans(self, touched: list[Row]) -> Column:
@@ -212,14 +290,14 @@ class Table:
         if len(touched) > _MAX_PUSHED_RANGES or any(partition.first is None for partition in touched):
             return F.lit(True)
         ends = [[F.timestamp_micros(F.lit(end)) for end in (partition.first, partition.last)] for partition in touched]
-        return reduce(operator.or_, (F.col(self._time_column).between(*span) for span in ends))
+        return reduce(operator.or_, (F.col(self._time_column).between(*span) for span in ends), F.lit(False))
 
     def _prefer_new(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        return self._without_keys_of(stored, new).unionByName(new)
+        return self._join_by_key(stored, new, "left_anti").unionByName(new)
 
-    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _join_by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in self.spec.key]
-        return rows.alias("own").join(others.alias("other"), same_key, "left_anti")
+        return rows.alias("own").join(others.alias("other"), same_key, how)
 
     def _write(self, checked: DataFrame, mode: str) -> None:
         self.create()
