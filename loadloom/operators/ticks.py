@@ -1,6 +1,6 @@
 """Ticks: the distinct times of a trace, in numeric order, wherever their rows stand in the files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.operators.ordering import with_position
@@ -31,12 +31,22 @@ def first_ticks(trace: DataFrame, count: int = TICK_LIMIT) -> DataFrame:
     return trace.where(F.col("trace_time") <= last_tick.scalar())
 
 
-def rebase_time(trace: DataFrame, base: int, step: int = 1) -> DataFrame:
+def ranked_ticks(trace: DataFrame, count: int | None = None) -> DataFrame:
+    """``(trace_time, tick_size, tick_rank)`` of all ticks or the first ``count``, ranked from 0, by one scan."""
+    sizes = _timed(trace).groupBy("trace_time").agg(F.count("*").alias("tick_size"))
+    if count is None:
+        return with_position(materialize(sizes), ["trace_time"], "tick_rank")
+    first = sizes.orderBy("trace_time").limit(count)
+    return first.withColumn("tick_rank", (F.row_number().over(Window.orderBy("trace_time")) - 1).cast("long"))
+
+
+def rebase_time(trace: DataFrame, base: int, step: int = 1, ticks: DataFrame | None = None) -> DataFrame:
     """Give the n-th tick, counted from 0, the ``event_time`` ``base + n * step`` in epoch seconds.
 
-    Gaps between ticks vanish, so days of five-minute readings play through the stream jobs in minutes.
+    Gaps between ticks vanish, so days of five-minute readings play through the stream jobs in minutes. ``ticks``
+    takes the result of :func:`ranked_ticks`, if that is at hand; rows of other ticks are left out.
     """
-    ranks = with_position(materialize(_ticks(trace)), ["trace_time"], "tick_rank")
+    ranks = (ranked_ticks(trace) if ticks is None else ticks).select("trace_time", "tick_rank")
     return (
         trace.join(lookup_side(ranks) or ranks, "trace_time")
         .withColumn("event_time", F.timestamp_seconds(base + F.col("tick_rank") * step))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.codec import clean_trace, encode_events
 from loadloom.operators.sampling import SAMPLE_SIZE, cohort_readings, sample_per_tick
-from loadloom.operators.ticks import TICK_LIMIT, first_ticks, rebase_time
-from loadloom.runtime import materialize
-from loadloom.schemas import TRACE_READING
+from loadloom.operators.ticks import TICK_LIMIT, ranked_ticks, rebase_time
+from loadloom.runtime import materialize, materialize_measuring
 from loadloom.sources.topics import Topic
 from loadloom.sources.trace_files import read_trace_lines
 
@@ -43,19 +42,24 @@ def publish_trace(
     consumers that start afterwards. For one that is already running, set ``ticks_per_send`` to at most its
     lateness: the ticks then go out in order, that many at a time, and none is late.
 
-    Returns the ``message_count`` of every tick, in time order.
+    Returns the ``message_count`` of every tick, in time order, from counts that are stored before anything is sent.
     """
-    if ticks is not None:
-        trace = first_ticks(trace, ticks)
-    if sample_size is not None:
-        draw = cohort_readings if stable_cohort else sample_per_tick
-        trace = materialize(draw(trace, sample_size, seed).select(*TRACE_READING))
-    readings = rebase_time(trace, base_time)
+    ranked, seen = materialize_measuring(ranked_ticks(trace, ticks), last=F.max("trace_time"))
+    trace = trace.where(F.col("trace_time") <= seen["last"])
+    report = ranked.withColumn("message_count", F.least("tick_size", F.lit(sample_size)))
+    if sample_size is not None and stable_cohort:
+        trace = materialize(cohort_readings(trace, sample_size, seed))
+        counts = trace.groupBy("trace_time").agg(F.count("*").alias("message_count"))
+        report = materialize(ranked.join(counts, "trace_time"))
+    elif sample_size is not None:
+        trace = sample_per_tick(trace, sample_size, seed)
+    events = encode_events(rebase_time(trace, base_time, ticks=ranked))
     if ticks_per_send is None:
-        topic.publish(encode_events(readings))
+        topic.publish(events)
     else:
-        _publish_in_order(encode_events(readings), topic, base_time, ticks_per_send)
-    return readings.groupBy("trace_time", "event_time").agg(F.count("*").alias("message_count")).orderBy("trace_time")
+        _publish_in_order(events, topic, base_time, ticks_per_send)
+    sent_as = F.timestamp_seconds(base_time + F.col("tick_rank")).alias("event_time")
+    return report.select("trace_time", sent_as, "message_count").orderBy("trace_time")
 
 
 def _publish_in_order(events: DataFrame, topic: Topic, first_second: int, seconds_per_send: int) -> None:
