@@ -112,7 +112,7 @@ def _add_stream_commands(add: AddCommand) -> None:
         "--jobs", nargs="+", choices=TOPIC_JOBS, default=DASHBOARD_JOBS, metavar="JOB", help="any of %(choices)s"
     )
     process.add_argument("--lateness", type=int, default=LATENESS, help="seconds to wait for readings (%(default)s)")
-    process.add_argument("--max-lead", type=int, help="ignore readings dated more seconds than this after arrival")
+    process.add_argument("--max-lead", type=int, help="quarantine readings dated more seconds than this ahead")
     process.add_argument(
         "--set",
         type=_job_setting,

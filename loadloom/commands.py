@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.functions.clock import MINUTE, TimeRange
 from loadloom.operators import audits
+from loadloom.operators.codec import decode_events
 from loadloom.plans import backfill, dashboard, end_to_end, ingest, publish
 from loadloom.queries.catalogue import QUERIES
-from loadloom.schemas import RESULT_TABLES
+from loadloom.schemas import RAW_READINGS, RESULT_TABLES
 from loadloom.sources.database import Database
 from loadloom.sources.topics import open_topic
 from loadloom.sources.trace_files import read_trace_lines, stream_trace_lines
 from loadloom.sources.warehouse import Warehouse
 from loadloom.streaming import landing, sinks
 from loadloom.streaming.catalogue import TOPIC_JOBS
+from loadloom.streaming.processor import READING_PAIRS
 from loadloom.streaming.runner import run_jobs
 
 
@@ -57,14 +59,18 @@ def rank_traces(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch_traces(spark: SparkSession, args: Namespace) -> None:
     """Keep per-tick totals current as trace files land in a folder."""
     table = Warehouse(spark, args.warehouse).table(landing.TICK_TOTALS)
-    job = landing.tick_totals_job(stream_trace_lines(spark, args.traces, args.header), table)
+    job = landing.tick_totals_job(stream_trace_lines(spark, args.traces), table, args.header)
     run_jobs([job], args.checkpoints, _pace(args), args.restarts)
 
 
 def process(spark: SparkSession, args: Namespace) -> None:
     """Run stream jobs on a topic: by default the three that feed the dashboard."""
-    messages = open_topic(args.topic).subscribe(spark)
+    messages = open_topic(args.topic).subscribe(spark, args.checkpoints)
     jobs = []
+    leads = {args.max_lead, *(value for _, setting, value in args.set if setting == "max_lead")} - {None}
+    if leads:
+        untimely = Warehouse(spark, args.warehouse).table(landing.UNTIMELY_READINGS)
+        jobs.append(landing.untimely_job(decode_events(messages), untimely, min(leads)))
     for name in dict.fromkeys(args.jobs):
         wanted = TOPIC_JOBS[name]
         store = _result_store(spark, args) if wanted.spec in RESULT_TABLES else Warehouse(spark, args.warehouse)
@@ -90,10 +96,11 @@ def repair_averages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def compact_dates(spark: SparkSession, args: Namespace) -> None:
-    """Copy finished dates of the three result tables to an archive, merging the small files of their batches."""
+    """Copy finished dates of the result, backup and reading-pair tables to an archive, as few large files."""
     warehouse, archive = Warehouse(spark, args.warehouse), Warehouse(spark, args.archive)
-    for spec in RESULT_TABLES:
-        warehouse.table(spec).compact_into(archive, TimeRange.of_dates(args.first, args.last))
+    optional = [spec for spec in (RAW_READINGS, READING_PAIRS) if not warehouse.table(spec).is_empty()]
+    for spec in (*RESULT_TABLES, *optional):
+        warehouse.table(spec).create().compact_into(archive, TimeRange.of_dates(args.first, args.last))
 
 
 def show_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,6 +1,6 @@
 """The filters that decide which readings an analysis can use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import add_seconds
@@ -22,12 +22,22 @@ def plausible(readings: DataFrame, time: str = "event_time") -> DataFrame:
     return identified(readings, time).where(is_percentage(F.col("avg_cpu")))
 
 
-def not_from_the_future(readings: DataFrame, max_lead: int) -> DataFrame:
-    """Readings dated at most ``max_lead`` seconds after their arrival.
+def untimeliness(max_lead: int | None) -> Column:
+    """Why a stream with a lateness limit cannot take a reading, or null if it can.
 
-    A watermark never moves back, so a single reading dated next year would make a stream drop all others until then.
+    A watermark starts in 1970, so any earlier reading is late from the outset. It never moves back either, so one
+    reading dated next year would make a stream drop all others until then. ``max_lead`` is the number of seconds by
+    which a reading may be dated after its arrival; None allows any.
     """
-    return readings.where(F.col("event_time") <= add_seconds("arrived_at", max_lead))
+    reason = F.when(F.unix_micros("event_time") < 0, "event_time_before_1970")
+    if max_lead is None:
+        return reason
+    return reason.when(F.col("event_time") > add_seconds("arrived_at", max_lead), "future_event_time")
+
+
+def timely(readings: DataFrame, max_lead: int | None) -> DataFrame:
+    """The readings for which :func:`untimeliness` gives no reason."""
+    return readings.where(untimeliness(max_lead).isNull())
 
 
 def plausible_trace(trace: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ MEMBER = ["vm_id", "cpu"]
 _GROUP = ["window_start", "prefix"]
 
 
-def member_columns(bucket: int, prefix_length: int) -> list[Column]:
+def _member_columns(bucket: int, prefix_length: int) -> list[Column]:
     """A reading's group, ``window_start`` and ``prefix``, and what it brings to a pair: ``vm_id`` and ``cpu``."""
     start, cpu = floor_time("event_time", bucket), F.coalesce("avg_cpu", F.lit(0.0))
     return [start.alias("window_start"), _prefix(prefix_length), F.col("vm_id"), cpu.alias("cpu")]
@@ -39,22 +39,30 @@ def pair_readings(
     prefix_length: int = 1,
     row_id: str = "reading_id",
     lane_rows: int = LANE_ROWS,
+    is_new: Column | None = None,
 ) -> DataFrame:
     """Every pair of readings of different machines in one bucket whose ids share a prefix, smaller id first.
 
-    A null CPU becomes 0. A ``prefix_length`` of 0 lets all machines meet.
+    A null CPU becomes 0. A ``prefix_length`` of 0 lets all machines meet. If ``is_new`` marks some readings, only
+    the pairs with at least one of them are made.
     """
-    members = identified(readings).select(*member_columns(bucket, prefix_length), F.col(row_id).alias("row_id"))
-    crowded = _oversized(members, _GROUP, F.count("*"), lane_rows, "lanes")
-    if crowded is None:
-        return _pair_up(members, members, MEMBER)
-    members = members.join(crowded, _GROUP, "left")
-    floods = _oversized(members.dropna(subset="lanes"), [*_GROUP, "vm_id"], F.count("*"), lane_rows, "slices")
-    if floods is None:
-        return _pair_up(members, members, MEMBER)
-    members = members.join(floods, [*_GROUP, "vm_id"], "left")
-    ordinary = members.where(F.col("slices").isNull())
-    return _pair_up(ordinary, ordinary, MEMBER).unionByName(_pair_floods(members, floods))
+    marks = F.col(row_id).alias("row_id"), (F.lit(True) if is_new is None else is_new).alias("is_new")
+    members, floods = identified(readings).select(*_member_columns(bucket, prefix_length), *marks), None
+    if crowded := _oversized(members, _GROUP, F.count("*"), lane_rows, "lanes"):
+        members = members.join(crowded, _GROUP, "left")
+        if floods := _oversized(members.dropna(subset="lanes"), [*_GROUP, "vm_id"], F.count("*"), lane_rows, "slices"):
+            members = members.join(floods, [*_GROUP, "vm_id"], "left")
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        if floods is None:
+            return _pair_up(left, right, MEMBER)
+        ordinary = (side.where(F.col("slices").isNull()) for side in (left, right))
+        return _pair_up(*ordinary, MEMBER).unionByName(_pair_floods(left, right, floods))
+
+    if is_new is None:
+        return meet(members, members)
+    new, old = members.where("is_new"), members.where("NOT is_new")
+    return meet(new, members).unionByName(meet(old, new))
 
 
 def pair_all_readings(readings: DataFrame, bucket: int = BUCKET, lane_rows: int = LANE_ROWS) -> DataFrame:
@@ -170,7 +178,7 @@ def _with_machine_lanes(members: DataFrame, counted: DataFrame, lane_rows: int)
 
 
 def _per_machine(readings: DataFrame, value: Column, bucket: int, prefix_length: int, lane_rows: int) -> DataFrame:
-    members = identified(readings).select(*member_columns(bucket, prefix_length))
+    members = identified(readings).select(*_member_columns(bucket, prefix_length))
     return _with_machine_lanes(members.groupBy(*_GROUP, "vm_id").agg(value), members, lane_rows)
 
 
@@ -185,11 +193,11 @@ def _pair_up(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataF
     return tiles.smaller_id_first(met.where(tiles.is_pair()), columns)
 
 
-def _pair_floods(members: DataFrame, floods: DataFrame) -> DataFrame:
-    """The pairs of readings in which at least one machine floods its bucket."""
+def _pair_floods(left: DataFrame, right: DataFrame, floods: DataFrame) -> DataFrame:
+    """Join the left readings of each flooding machine to the right ones of ordinary and of later flooding machines."""
     slice_key = [*_GROUP, "slice"]
-    flooding = members.dropna(subset="slices").withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
-    marked = members.withColumn("is_ordinary", F.col("slices").isNull())
+    flooding = left.dropna(subset="slices").withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
+    marked = right.withColumn("is_ordinary", F.col("slices").isNull())
     partners = (
         tiles.as_side(marked, [*_GROUP, "is_ordinary"], MEMBER, "b")
         .join(floods.withColumnRenamed("vm_id", "vm_id_a"), _GROUP)

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import instant
+from loadloom.functions.clock import HOUR, instant
 from loadloom.operators.audits import per_table, table_extent
 from loadloom.operators.codec import decode_events
 from loadloom.queries import sql_parts as sql
@@ -19,14 +19,18 @@ from loadloom.queries.defaults import new_warehouse
 from loadloom.queries.readings import FORWARD_FILL_SQL, MOVING_AVERAGE_SQL
 from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, RESULT_TABLES, SMALL_INTEGER, TableSpec
 from loadloom.sources.dataset import Dataset
+from loadloom.sources.topics import RecordedTopic
 from loadloom.sources.warehouse import Table, Warehouse
 from loadloom.streaming import landing, monitoring, processor
-from loadloom.streaming.replay import Deliveries, replay, replay_live
+from loadloom.streaming.replay import Deliveries, open_inbox, replay, replay_live
 from loadloom.streaming.runner import StreamJob
 
 # Where the resumed moving average is interrupted.
 RESTART_TIME = datetime(2025, 3, 9, 23, 50, tzinfo=UTC)
 
+# Where lateness takes effect, what is dropped depends on the batches. They are therefore fixed periods of arrival.
+ARRIVAL_PERIOD = 6 * HOUR
+
 Job = Callable[[DataFrame, Table], StreamJob]
 
 
@@ -42,8 +46,16 @@ def _from_messages(spark: SparkSession, data_dir: str, job: Job, spec: TableSpec
     return table.read().select(*spec.columns)
 
 
+def _guarded(deliveries: Deliveries, job: Job, spec: TableSpec, run: Callable = replay) -> DataFrame:
+    """Replay readings through a job with a watermark, beside the one that quarantines those dated before 1970."""
+    warehouse = new_warehouse(deliveries.rows.sparkSession)
+    table, untimely = warehouse.table(spec), warehouse.table(landing.UNTIMELY_READINGS)
+    run(deliveries, lambda readings: [job(readings, table), landing.untimely_job(readings, untimely)])
+    return table.read().select(*spec.columns)
+
+
 def _from_readings(spark: SparkSession, data_dir: str, job: Job, spec: TableSpec) -> DataFrame:
-    return _replayed(Deliveries.on_time(Dataset(spark, data_dir).readings), job, spec).read().select(*spec.columns)
+    return _guarded(Deliveries.on_time(Dataset(spark, data_dir).readings), job, spec)
 
 
 def _extents(warehouse: Warehouse) -> DataFrame:
@@ -118,14 +130,15 @@ STREAM_PROCESSOR_SQL = " UNION ALL ".join(
 
 
 def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rehearsal of live operation: the three jobs subscribe first and keep running while the messages come in.
+    """A rehearsal of live operation: the processor subscribes at the end of a topic and runs while messages come in.
 
-    Messages come as they did to the broker, with their lost offsets and latecomers. Returns the size and span of
-    the tables. ``processor.run_processor`` runs the same jobs against a real topic.
+    The topic is a folder. Messages reach it as they did the broker, with their lost offsets and latecomers, one
+    ``ARRIVAL_PERIOD`` at a time. Returns the size and span of the tables.
     """
     warehouse = new_warehouse(spark)
-    deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).messages)
-    replay_live(deliveries, lambda messages: processor.processor_jobs(messages, warehouse))
+    with open_inbox(Deliveries.every(Dataset(spark, data_dir).messages, "arrived_at", ARRIVAL_PERIOD)) as inbox:
+        topic = RecordedTopic(inbox.folder, from_latest=True)
+        processor.run_processor(topic, warehouse, inbox.checkpoints, every=0, until=inbox.deliver_all)
     return _extents(warehouse)
 
 
@@ -167,8 +180,8 @@ def stream_resume(spark: SparkSession, data_dir: str, restart_time: datetime = R
         return replace(job, rows=job.rows.withColumn("run_no", F.lit(next(run_numbers))))
 
     spec = AGGREGATES.unchecked().variant(adding={"run_no": SMALL_INTEGER})
-    deliveries = Deliveries.cut_at(Dataset(spark, data_dir).readings, "event_time", [instant(restart_time)])
-    return _replayed(replace(deliveries, count=3), numbered_run, spec).read().select(*spec.columns)
+    cuts = [instant(restart_time), instant(datetime.max)]
+    return _guarded(Deliveries(Dataset(spark, data_dir).readings, "event_time", cuts), numbered_run, spec)
 
 
 STREAM_RESUME_SQL = f"""
@@ -181,12 +194,12 @@ STREAM_RESUME_SQL = f"""
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving average on readings in their true arrival order, so that the lateness limit drops some.
 
-    Compared with ``moving_average``, it shows what the limit costs in the stored figures.
+    Compared with ``moving_average``, it shows what the limit costs in the stored figures when a batch is one
+    ``ARRIVAL_PERIOD``. The late-reading audit gives the most that shorter batches could cost.
     """
-    table = new_warehouse(spark).table(AGGREGATES.unchecked())
-    deliveries = Deliveries.as_arrived(Dataset(spark, data_dir).readings, 3)
-    replay_live(deliveries, lambda readings: [processor.moving_average_job(readings, table)])
-    return table.read().select("window_start", "window_end", "vm_id", "avg_cpu", "record_count")
+    deliveries = Deliveries.every(Dataset(spark, data_dir).readings, "arrived_at", ARRIVAL_PERIOD)
+    averages = _guarded(deliveries, processor.moving_average_job, AGGREGATES.unchecked(), replay_live)
+    return averages.drop("max_cpu", "min_cpu")
 
 
 def stream_moving_average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +211,7 @@ def stream_moving_average_updates(spark: SparkSession, data_dir: str) -> DataFra
     # A replayed delivery spans days where a live batch spans minutes.
     spec = processor.LIVE_AGGREGATES.variant(partitions=AGGREGATES.partitions)
     table = _replayed(deliveries, processor.live_average_job, spec)
-    return table.read().select(*AGGREGATES.columns)
+    return processor.live_averages(table).read().select(*AGGREGATES.columns)
 
 
 STREAM_MOVING_AVERAGE_UPDATES_SQL = MOVING_AVERAGE_SQL

@@ -1,17 +1,19 @@
 """Message topics: a Kafka topic, or a folder that stands in for one where there is no broker.
 
-Both deliver ``(partition_id, msg_offset, arrived_at, payload)`` and publish the ``payload`` column, unkeyed and
-compressed.
+All deliver ``(partition_id, msg_offset, arrived_at, payload)`` and publish the ``payload`` column, unkeyed and
+compressed. A subscription takes the folder of ``checkpoints`` in which its jobs save their progress.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loadloom.runtime import task_count
+from loadloom.schemas import MESSAGE, struct_of
 from loadloom.sources import files
 
 # Producer batching: compression, bytes per batch, and milliseconds to wait for a batch to fill.
@@ -29,7 +31,7 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, checkpoints: str | None = None) -> DataFrame:
         """A stream that starts at the latest offset, or at its saved progress, and goes on past lost offsets."""
         options = self._consumer_options(spark, startingOffsets="latest", failOnDataLoss="false")
         return self._as_messages(spark.readStream.format("kafka").options(**options).load())
@@ -65,23 +67,42 @@ class FolderTopic:
     """A folder of gzip files with one payload per line. It has no partitions or offsets, so those are null."""
 
     path: str
+    from_latest: bool = False
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """A stream that starts with the files already there, or at its saved progress."""
+    def subscribe(self, spark: SparkSession, checkpoints: str | None = None) -> DataFrame:
+        """A stream that starts with the files already there, or with ``from_latest`` behind them.
+
+        That starting point is kept in ``checkpoints``, so a restart misses nothing that came while it was stopped.
+        """
         files.make_folder(spark, self.path)
-        return self._as_messages(spark.readStream.text(self.path))
+        stored = self._open(spark.readStream)
+        if self.from_latest:
+            stored = stored.where(F.unix_millis("_metadata.file_modification_time") > self._start(spark, checkpoints))
+        return self._as_messages(stored)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages in the folder."""
-        return self._as_messages(spark.read.text(self.path))
+        return self._as_messages(self._open(spark.read))
 
     def publish(self, events: DataFrame) -> None:
         """Add the payloads as new files."""
         events.select("payload").write.mode("append").text(self.path, compression="gzip")
 
+    def _start(self, spark: SparkSession, checkpoints: str | None) -> int:
+        """When the newest file was written as of the first subscription, in epoch milliseconds."""
+        if checkpoints is None:
+            return files.newest_modification(spark, self.path)
+        marks = f"{checkpoints}/subscribed"
+        if not files.any_match(spark, f"{marks}/*"):
+            files.make_folder(spark, f"{marks}/{files.newest_modification(spark, self.path)}")
+        return min(map(int, files.names_in(spark, marks)))
+
+    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.text(self.path)
+
     @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.select(
+    def _as_messages(stored: DataFrame) -> DataFrame:
+        return stored.select(
             F.lit(None).cast("long").alias("partition_id"),
             F.lit(None).cast("long").alias("msg_offset"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
@@ -89,13 +110,34 @@ class FolderTopic:
         )
 
 
+class RecordedTopic(FolderTopic):
+    """A folder of Parquet files with whole messages as a broker held them: any bytes, offsets and arrival times."""
+
+    def publish(self, events: DataFrame) -> None:
+        """Add messages as new files. Without an arrival time they get the present, and other columns are null."""
+        missing = {name: F.current_timestamp() if name == "arrived_at" else F.lit(None) for name in MESSAGE}
+        values = missing | {name: F.col(name) for name in events.columns}
+        messages = events.select(*(values[name].cast(kind).alias(name) for name, kind in MESSAGE.items()))
+        messages.write.mode("append").parquet(self.path)
+
+    def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(struct_of(MESSAGE)).parquet(self.path, recursiveFileLookup=True)
+
+    @staticmethod
+    def _as_messages(stored: DataFrame) -> DataFrame:
+        return stored.select(*MESSAGE)
+
+
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...]/name[?option=value&...]``; any other address is a folder."""
+    """The topic at ``kafka://host:port[,host:port...]/name[?option=value&...]``.
+
+    Any other address is a folder, which is followed from its latest message on if ``?from=latest`` is added.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(address.removesuffix("?from=latest"), from_latest=address.endswith("?from=latest"))
     location, _, options = address.removeprefix("kafka://").partition("?")
     servers, _, name = location.partition("/")
     if not servers or not name:

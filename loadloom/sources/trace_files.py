@@ -1,20 +1,17 @@
 """Folders of gzip CSV trace files, read as numbered lines: ``(file_name, line_no, line)``."""
 
 import re
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import floor_div
-from loadloom.schemas import TRACE_LINE, struct_of
 from loadloom.sources import files
 
 TRACE_FILE_PATTERN = "vm_cpu_readings-file-*.csv.gz"
 
-_LINES_PER_RUN = 16_384
+# Spark numbers the rows of a task in the lowest 33 bits of an increasing id.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def is_trace_file(file_name: Column) -> Column:
@@ -27,33 +24,31 @@ def read_trace_lines(spark: SparkSession, folder: str, header: bool = True) -> D
     pattern = f"{folder}/{TRACE_FILE_PATTERN}"
     if not files.any_match(spark, pattern):
         raise FileNotFoundError(f"No file matches {pattern}")
-    return _numbered(spark.read.text(folder, lineSep="\n", pathGlobFilter=TRACE_FILE_PATTERN), header)
+    return numbered(_file_by_file(spark, lambda session: session.read, folder), header)
 
 
-def stream_trace_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
-    """:func:`read_trace_lines` as a stream that takes each file once, whole, when it lands in the folder."""
-    return _numbered(spark.readStream.text(folder, lineSep="\n", pathGlobFilter=TRACE_FILE_PATTERN), header)
+def stream_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, line)`` of each trace file, once and whole, when it lands. A batch can be :func:`numbered`."""
+    return _file_by_file(spark, lambda session: session.readStream, folder)
 
 
-def _numbered(text: DataFrame, header: bool) -> DataFrame:
-    """Number lines as they are read, which works because a gzip file is read by one task from start to end.
+def numbered(lines: DataFrame, header: bool) -> DataFrame:
+    """Number lines in the task that reads their file, and drop each file's first line if it is a ``header``.
 
-    The CSV reader's own header option is not enough: it skips the first line that is not blank. Afterwards the
-    lines are dealt out in runs, so that a large file is serial only while it is being decompressed.
+    The CSV reader's own header option is not enough: it skips the first line that is not blank.
     """
+    line_no = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + 1
+    return lines.select("file_name", line_no.alias("line_no"), "line").where(F.col("line_no") > int(header))
 
-    def number(batches):
-        current_file, lines_seen = None, 0
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_name"])
-            numbers = []
-            for name, length in zip(runs.values.to_pylist(), np.diff(runs.run_ends, prepend=0).tolist()):
-                if name != current_file:
-                    current_file, lines_seen = name, 0
-                numbers.append(np.arange(lines_seen + 1, lines_seen + length + 1, dtype=np.int64))
-                lines_seen += length
-            yield batch.add_column(1, "line_no", pa.array(np.concatenate(numbers)))
-
-    named = text.select("_metadata.file_name", F.col("value").alias("line"))
-    lines = named.mapInArrow(number, struct_of(TRACE_LINE)).where(F.col("line_no") > int(header))
-    return lines.repartition("file_name", floor_div(F.col("line_no"), _LINES_PER_RUN))
+
+def _file_by_file(spark: SparkSession, reader_of: Callable, folder: str) -> DataFrame:
+    """A scan with one task for each gzip file, which is read from start to end.
+
+    A scan packs files into tasks by the settings of the session that opened it, whenever it runs. So it is opened
+    in a copy of the session that packs none together.
+    """
+    unpacked = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    unpacked.conf.set("spark.sql.files.openCostInBytes", 1 << 36)
+    unpacked.conf.unset("spark.sql.files.maxPartitionNum")
+    text = reader_of(unpacked).text(folder, lineSep="\n", pathGlobFilter=TRACE_FILE_PATTERN)
+    return text.select("_metadata.file_name", F.col("value").alias("line"))

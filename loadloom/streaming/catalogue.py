@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loadloom.operators.cleaning import not_from_the_future
+from loadloom.operators.cleaning import timely
 from loadloom.operators.codec import decode_events
 from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, TableSpec
 from loadloom.streaming import landing, monitoring, processor
@@ -33,8 +33,7 @@ class TopicJob:
         rows = decode_events(messages) if self.takes_readings else messages
         if not self.takes_lateness:
             return self.builder(rows, table, **settings)
-        trusted = rows if max_lead is None else not_from_the_future(rows, max_lead)
-        return self.builder(trusted, table, lateness, **settings)
+        return self.builder(timely(rows, max_lead), table, lateness, **settings)
 
 
 TOPIC_JOBS = {

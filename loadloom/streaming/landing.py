@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.operators.cleaning import identified
+from loadloom.operators.cleaning import identified, untimeliness
 from loadloom.operators.codec import decode_events, parse_messages, parse_trace_lines
-from loadloom.schemas import BY_BATCH, BY_EVENT_DATE, BY_TRACE_DAY, INTEGER, READING, REAL, TEXT, TableSpec
+from loadloom.schemas import BY_BATCH, BY_EVENT_DATE, BY_TRACE_DAY, INTEGER, READING, REAL, TEXT, TIME, TableSpec
+from loadloom.sources.trace_files import numbered
 from loadloom.sources.warehouse import Table
-from loadloom.streaming.runner import StreamJob
-from loadloom.streaming.sinks import accumulate, log_batches, plus
+from loadloom.streaming.runner import Batch, StreamJob
+from loadloom.streaming.sinks import RunningTotals, log_batches
 
 READING_LOG = TableSpec("vm_reading_log", {"reading_id": INTEGER, **READING}, partitions=(BY_EVENT_DATE, BY_BATCH))
 
 DISTINCT_READINGS = TableSpec("vm_distinct_readings", READING, partitions=(BY_EVENT_DATE,), key=tuple(READING))
 
+UNTIMELY_READINGS = TableSpec("vm_untimely_readings", {**READING, "arrived_at": TIME}, partitions=(BY_BATCH,))
+
 TICK_TOTALS = TableSpec(
     "vm_tick_totals",
     {
@@ -23,10 +26,10 @@ TICK_TOTALS = TableSpec(
         "avg_cpu": REAL,
         "max_cpu": REAL,
         "cpu_sum": REAL,
-        "last_batch": TEXT,
+        "batch": TEXT,
     },
     partitions=(BY_TRACE_DAY,),
-    key=("trace_time",),
+    key=("trace_time", "batch"),
 )
 
 
@@ -40,6 +43,12 @@ def log_readings_job(readings: DataFrame, table: Table) -> StreamJob:
     return StreamJob("log_readings", identified(readings), log_batches(table))
 
 
+def untimely_job(readings: DataFrame, table: Table, max_lead: int | None = None) -> StreamJob:
+    """Quarantine, in a table like ``UNTIMELY_READINGS``, the readings that jobs with a lateness limit cannot take."""
+    rejected = identified(readings).withColumn("violation", untimeliness(max_lead)).dropna(subset="violation")
+    return StreamJob("untimely", rejected, log_batches(table))
+
+
 def drop_resent_job(messages: DataFrame, table: Table) -> StreamJob:
     """Append each distinct reading once to a table like ``DISTINCT_READINGS``, however much later it is resent.
 
@@ -48,13 +57,24 @@ def drop_resent_job(messages: DataFrame, table: Table) -> StreamJob:
     """
     table.create()
     readings = identified(decode_events(messages)).select(*READING)
-    return StreamJob("drop_resent", readings, lambda batch: table.insert_missing(batch.rows.distinct()))
+
+    def insert(batch: Batch) -> None:
+        table.insert_missing(batch.rows.distinct(), distinct_keys=True)
+
+    return StreamJob("drop_resent", readings, insert)
+
+
+def tick_totals(table: Table) -> RunningTotals:
+    """The totals in a table like ``TICK_TOTALS``, one row per tick when read."""
+    folds = {"reading_count": F.sum, "file_count": F.sum, "cpu_sum": F.sum, "max_cpu": F.max}
+    return RunningTotals(table, folds, derived={"avg_cpu": F.col("cpu_sum") / F.col("reading_count")})
 
 
-def tick_totals_job(lines: DataFrame, table: Table) -> StreamJob:
-    """Keep a table like ``TICK_TOTALS`` current from a stream of trace lines in which no file spans two batches."""
+def tick_totals_job(lines: DataFrame, table: Table, header: bool = True) -> StreamJob:
+    """Keep :func:`tick_totals` current from ``stream_trace_lines``, each file less its ``header``."""
 
-    def summarise(readings: DataFrame) -> DataFrame:
+    def summarise(batch: DataFrame) -> DataFrame:
+        readings = parse_trace_lines(numbered(batch, header)).where(F.col("verdict") == "good")
         return readings.groupBy("trace_time").agg(
             F.count("*").alias("reading_count"),
             F.count_distinct("file_name").alias("file_count"),
@@ -62,7 +82,4 @@ def tick_totals_job(lines: DataFrame, table: Table) -> StreamJob:
             F.max("max_cpu").alias("max_cpu"),
         )
 
-    folds = {"reading_count": plus, "file_count": plus, "cpu_sum": plus, "max_cpu": F.greatest}
-    sink = accumulate(table, summarise, folds, derived={"avg_cpu": F.col("cpu_sum") / F.col("reading_count")})
-    good = parse_trace_lines(lines).where(F.col("verdict") == "good")
-    return StreamJob("tick_totals", good.select("file_name", "trace_time", "max_cpu", "avg_cpu"), sink)
+    return StreamJob("tick_totals", lines, tick_totals(table).sink(summarise))

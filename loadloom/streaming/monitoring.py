@@ -112,6 +112,10 @@ def ranking_job(
     table.create()
 
     def refresh(batch: Batch) -> None:
+        with cached(batch.rows):
+            rank(batch)
+
+    def rank(batch: Batch) -> None:
         carry = Carry(batch, {"vm_id": TEXT, "newest": TIME, "cpu_sum": REAL, "readings": INTEGER})
         known = batch.rows.unionByName(carry.received())
         now = known.agg(F.max(F.unix_micros("newest"))).first()[0]

@@ -1,8 +1,7 @@
 """The jobs that turn a stream of readings into the result tables, and the processor that runs three of them.
 
 Windows close, and their state is released, when the newest reading is ``lateness`` seconds past their end. A
-reading that comes after that is missing from the closed moving averages and still counts in the open ones. The
-pair table and the hold take a reading for as long as its own ten seconds are open, the pair join while its minute is.
+reading that comes after that is missing from the closed windows and still counts in the open ones.
 """
 
 from dataclasses import replace
@@ -10,28 +9,44 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import HOUR
+from loadloom.functions.clock import HOUR, add_seconds, floor_time
+from loadloom.operators.cleaning import identified, timely
 from loadloom.operators.codec import decode_events
 from loadloom.operators.holds import HOLD_LIMIT, HOLD_STEP, sample_hold
-from loadloom.operators.pairs import BUCKET, bucket_means, pair_means
-from loadloom.operators.stream_pairs import STREAM_LANES, pair_stream
+from loadloom.operators.pairs import BUCKET, LANE_ROWS, bucket_means, pair_means, pair_readings
 from loadloom.operators.windows import LATENESS, WINDOW_SIZE, WINDOW_SLIDE, moving_average, with_lateness
 from loadloom.runtime import cached
-from loadloom.schemas import AGGREGATES, BY_BATCH, BY_WINDOW_DATE, HELD, INTEGER, PAIRS, REAL, TEXT, by_period
+from loadloom.schemas import (
+    AGGREGATES,
+    BY_BATCH,
+    BY_WINDOW_DATE,
+    FLAG,
+    HELD,
+    INTEGER,
+    PAIRS,
+    REAL,
+    TEXT,
+    TIME,
+    by_period,
+)
 from loadloom.sources.database import Database
 from loadloom.sources.topics import Topic
 from loadloom.sources.warehouse import Table, Warehouse
-from loadloom.streaming.runner import Batch, StreamJob, run_jobs
-from loadloom.streaming.sinks import KeyedTable, accumulate, append_once, log_batches, plus
+from loadloom.streaming.landing import UNTIMELY_READINGS, untimely_job
+from loadloom.streaming.runner import Batch, StreamJob, Wait, all_ended, run_jobs
+from loadloom.streaming.sinks import Carry, KeyedTable, RunningTotals, append_once, log_batches
 
 READING_PAIRS = PAIRS.unchecked().variant(name="vm_reading_pairs", partitions=(BY_WINDOW_DATE, BY_BATCH), key=())
 
 LIVE_AGGREGATES = AGGREGATES.unchecked().variant(
     name="vm_cpu_aggregates_live",
-    adding={"cpu_sum": REAL, "cpu_count": INTEGER, "last_batch": TEXT},
+    adding={"cpu_sum": REAL, "cpu_count": INTEGER, "batch": TEXT},
     partitions=(by_period("window_hour", "window_start", HOUR),),
+    key=(*AGGREGATES.key, "batch"),
 )
 
+_WAITING_READING = {"event_time": TIME, "vm_id": TEXT, "avg_cpu": REAL, "reading_id": INTEGER, "is_new": FLAG}
+
 
 def moving_average_job(
     readings: DataFrame, table: KeyedTable, lateness: int = LATENESS, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE
@@ -72,44 +87,82 @@ def pair_join_job(
     lateness: int = LATENESS,
     bucket: int = BUCKET,
     prefix_length: int = 1,
-    lanes: int = STREAM_LANES,
+    lane_rows: int = LANE_ROWS,
 ) -> StreamJob:
-    """Append every pair of readings to a table like ``READING_PAIRS`` as soon as the two have met."""
-    return StreamJob("pair_join", pair_stream(readings, lateness, bucket, prefix_length, lanes), log_batches(table))
+    """Append every pair of readings to a table like ``READING_PAIRS`` as soon as the two have met.
+
+    Each batch is joined with itself and with the readings of open buckets, which it hands on to the next. A
+    stream-to-stream join would have to fix its tiles when it first starts, and would compare every reading of a
+    flooding machine with all its others. Here each batch's tiles follow from the sizes of its groups.
+    """
+    log = log_batches(table)
+    closes_at = F.unix_micros(add_seconds(floor_time("event_time", bucket), bucket + lateness))
+
+    def match(batch: Batch) -> None:
+        carry = Carry(batch, _WAITING_READING)
+        waiting = carry.received().withColumn("is_new", F.lit(False))
+        newest = waiting.agg(F.max(F.unix_micros("event_time"))).first()[0]
+        arrived = batch.rows.withColumns({"reading_id": F.monotonically_increasing_id(), "is_new": F.lit(True)})
+        both = waiting.unionByName(arrived)
+        members = carry.hand_on(both if newest is None else both.where(closes_at > newest))
+        pairs = pair_readings(members, bucket, prefix_length, lane_rows=lane_rows, is_new=F.col("is_new"))
+        log(replace(batch, rows=pairs))
+
+    return StreamJob("pair_join", identified(readings).select("event_time", "vm_id", "avg_cpu"), match)
+
+
+def live_averages(table: Table) -> RunningTotals:
+    """The moving averages in a table like ``LIVE_AGGREGATES``, one row per window and machine when read."""
+    sums = dict.fromkeys(("cpu_sum", "cpu_count", "record_count"), F.sum)
+    folds = {**sums, "window_end": F.max, "max_cpu": F.max, "min_cpu": F.min}
+    return RunningTotals(table, folds, derived={"avg_cpu": F.try_divide("cpu_sum", "cpu_count")})
 
 
 def live_average_job(
     readings: DataFrame, table: Table, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE
 ) -> StreamJob:
-    """Upsert every window that a batch touches into a table like ``LIVE_AGGREGATES``, open or long past.
-
-    A batch rewrites the partitions that it touches, so they should be no longer than the time that a batch spans.
-    """
+    """Upsert every window that a batch touches, open or long past. Read the table through :func:`live_averages`."""
 
     def summarise(batch: DataFrame) -> DataFrame:
         return moving_average(batch, size, slide, cpu_sum=F.sum("avg_cpu"), cpu_count=F.count("avg_cpu"))
 
-    sums = dict.fromkeys(("cpu_sum", "cpu_count", "record_count"), plus)
-    folds = {**sums, "window_end": F.coalesce, "max_cpu": F.greatest, "min_cpu": F.least}
-    sink = accumulate(table, summarise, folds, derived={"avg_cpu": F.try_divide("cpu_sum", "cpu_count")})
-    return StreamJob("live_average", readings.select("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu"), sink)
+    measures = readings.select("event_time", "vm_id", "min_cpu", "max_cpu", "avg_cpu")
+    return StreamJob("live_average", measures, live_averages(table).sink(summarise))
 
 
-def processor_jobs(messages: DataFrame, store: Warehouse | Database, lateness: int = LATENESS) -> list[StreamJob]:
-    """The three jobs that feed the dashboard from one stream of messages, each with a table of its own."""
-    readings = decode_events(messages)
-    return [
+def processor_jobs(
+    messages: DataFrame, store: Warehouse | Database, lateness: int = LATENESS, max_lead: int | None = None
+) -> list[StreamJob]:
+    """The three jobs that feed the dashboard from one stream of messages, each with a table of its own.
+
+    With ``max_lead``, a reading dated more seconds than that after its arrival is kept from them, and a fourth job
+    quarantines it in ``UNTIMELY_READINGS``.
+    """
+    decoded = decode_events(messages)
+    readings = timely(decoded, max_lead)
+    jobs = [
         moving_average_job(readings, store.table(AGGREGATES), lateness),
         pair_table_job(readings, store.table(PAIRS), lateness),
         sample_hold_job(readings, store.table(HELD), lateness),
     ]
+    if max_lead is not None:
+        warehouse = store.quarantine if isinstance(store, Database) else store
+        jobs.append(untimely_job(decoded, warehouse.table(UNTIMELY_READINGS), max_lead))
+    return jobs
 
 
 def run_processor(
-    topic: Topic, store: Warehouse | Database, checkpoints: str, every: int | None = 10, lateness: int = LATENESS
+    topic: Topic,
+    store: Warehouse | Database,
+    checkpoints: str,
+    every: int | None = 10,
+    lateness: int = LATENESS,
+    max_lead: int | None = None,
+    until: Wait = all_ended,
 ) -> None:
-    """Subscribe to a topic and keep the three tables current until interrupted or until a job fails.
+    """Subscribe to a topic and keep the three tables current until interrupted, a job fails or ``until`` returns.
 
     With ``every`` set to None it stops when it has caught up, which suits a schedule.
     """
-    run_jobs(processor_jobs(topic.subscribe(store.spark), store, lateness), checkpoints, every)
+    messages = topic.subscribe(store.spark, checkpoints)
+    run_jobs(processor_jobs(messages, store, lateness, max_lead), checkpoints, every, until=until)

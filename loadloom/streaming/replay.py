@@ -3,15 +3,18 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from loadloom.functions.clock import period_number
 from loadloom.operators.codec import parse_messages
 from loadloom.operators.ordering import cut_points
 from loadloom.runtime import scratch_folder, task_count
 from loadloom.sources import files
-from loadloom.streaming.runner import StreamJob, run_jobs, running
+from loadloom.streaming.runner import StreamJob, run_jobs
 
 # A watermark moves only between batches, so all windows of a delivery are in the state store at once. A larger
 # table is cut into more deliveries, not into larger ones.
@@ -22,78 +25,113 @@ BuildJobs = Callable[[DataFrame], Sequence[StreamJob]]
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Rows with a ``delivery`` number from 0 to below ``count``. A delivery may be empty."""
+    """Rows cut into deliveries at rising instants of their ``time`` column. Rows without a time come first.
+
+    A delivery may be empty. It has the given ``columns``, by default all.
+    """
 
     rows: DataFrame
-    count: int
+    time: str
+    cuts: Sequence[Column]
+    columns: Sequence[str] = ("*",)
 
     @classmethod
-    def cut_at(cls, rows: DataFrame, time: str, cuts: Sequence[Column]) -> "Deliveries":
-        """A new delivery begins at each of the rising times ``cuts``. Rows without a time come first."""
-        passed = F.filter(F.array(*cuts), lambda cut: F.col(time) >= cut)
-        return cls(rows.withColumn("delivery", F.size(passed)), len(cuts) + 1)
+    def every(cls, rows: DataFrame, time: str, period: int) -> "Deliveries":
+        """One delivery for each epoch-aligned period that has rows. For jobs whose result depends on the cuts."""
+        periods = sorted(number for (number,) in rows.select(period_number(time, period)).dropna().distinct().collect())
+        return cls(rows, time, [F.timestamp_seconds(F.lit(number * period)) for number in periods[1:]])
 
     @classmethod
     def along(cls, rows: DataFrame, time: str, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
-        """Deliveries of similar size in the order of a timestamp column."""
-        return cls.cut_at(rows, time, _even_cuts(rows, time, at_least, rows_per_task))
+        """Deliveries of similar size, which follows the cluster's. For jobs whose result is the same for any cuts."""
+        times = rows.select(F.unix_micros(time).alias("micros")).dropna()
+        cuts = cut_points(times, rows_per_task * task_count(rows.sparkSession), at_least)
+        return cls(rows, time, [F.timestamp_micros(F.lit(cut.micros)) for cut in cuts])
 
     @classmethod
     def as_arrived(cls, rows: DataFrame, at_least: int = 2) -> "Deliveries":
-        """Readings or messages in the order of ``arrived_at``: what came late then comes late again."""
+        """Readings or messages :meth:`along` ``arrived_at``: what came late then comes late again."""
         return cls.along(rows, "arrived_at", at_least)
 
     @classmethod
     def on_time(cls, readings: DataFrame, at_least: int = 2) -> "Deliveries":
-        """Readings in the order of ``event_time``, so that none is late."""
+        """Readings :meth:`along` ``event_time``, so that none is late."""
         return cls.along(readings, "event_time", at_least)
 
     @classmethod
     def messages_on_time(cls, messages: DataFrame, at_least: int = 2) -> "Deliveries":
         """Messages, still encoded, in the order of the event times that they hold."""
         # Arrival times are close enough to event times to place the cuts, and need no decoding.
-        cuts = _even_cuts(messages, "arrived_at", at_least, ROWS_PER_TASK)
-        planned = cls.cut_at(parse_messages(messages), "event_time", cuts)
-        return cls(planned.rows.select(*messages.columns, "delivery"), planned.count)
+        return cls(parse_messages(messages), "event_time", cls.as_arrived(messages, at_least).cuts, messages.columns)
+
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
 
     def __iter__(self) -> Iterator[DataFrame]:
-        return (self.rows.where(F.col("delivery") == number).drop("delivery") for number in range(self.count))
+        """Each delivery as a range of time, which the scan can use to skip the rest of the table."""
+        time = F.col(self.time)
+        for start, end in pairwise([None, *self.cuts, None]):
+            ended = F.lit(False) if end is None else time >= end
+            wanted = time.isNull() | ~ended if start is None else (time >= start) & ~ended
+            yield self.rows.where(wanted).select(*self.columns)
 
 
-def _even_cuts(rows: DataFrame, time: str, at_least: int, rows_per_task: int) -> list[Column]:
-    times = rows.select(F.unix_micros(time).alias("micros")).dropna()
-    cuts = cut_points(times, rows_per_task * task_count(rows.sparkSession), at_least)
-    return [F.timestamp_micros(F.lit(cut.micros)) for cut in cuts]
+@dataclass(frozen=True)
+class Inbox:
+    """A ``folder`` of Parquet files, empty at first, in which stored deliveries arrive one by one."""
+
+    deliveries: Deliveries
+    root: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/inbox"
+
+    @property
+    def checkpoints(self) -> str:
+        return f"{self.root}/checkpoints"
+
+    def stream(self) -> DataFrame:
+        """The rows as they arrive."""
+        rows = self.deliveries.rows.select(*self.deliveries.columns)
+        return rows.sparkSession.readStream.schema(rows.schema).parquet(self.folder, recursiveFileLookup=True)
+
+    def arrivals(self) -> Iterator[int]:
+        """Drops in one delivery per step."""
+        spark = self.deliveries.rows.sparkSession
+        for number in range(len(self.deliveries)):
+            if files.exists(spark, waiting := f"{self.root}/waiting/delivery={number}"):
+                files.move(spark, waiting, f"{self.folder}/{number}")
+            yield number
+
+    def deliver_all(self, queries: Sequence[StreamingQuery]) -> None:
+        """Drop in each delivery while the queries run, and wait until they have caught up with it."""
+        for _ in self.arrivals():
+            for query in queries:
+                query.processAllAvailable()
+
+
+@contextmanager
+def open_inbox(deliveries: Deliveries) -> Iterator[Inbox]:
+    """Store all deliveries, in one pass over their rows, for the length of a ``with`` block."""
+    spark, time = deliveries.rows.sparkSession, F.col(deliveries.time)
+    number = F.size(F.filter(F.array(*deliveries.cuts), lambda cut: time >= cut)).alias("delivery")
+    with scratch_folder(spark, "replay") as root:
+        deliveries.rows.select(*deliveries.columns, number).write.partitionBy("delivery").parquet(f"{root}/waiting")
+        inbox = Inbox(deliveries, root)
+        files.make_folder(spark, inbox.folder)
+        yield inbox
 
 
 def replay(deliveries: Deliveries, build: BuildJobs, restarts: int = 0) -> None:
     """Run the jobs as a schedule would: after each delivery they resume from saved progress, catch up and stop."""
-    with _inbox(deliveries) as (stream, checkpoints, arrivals):
-        for _ in arrivals:
-            run_jobs(build(stream), checkpoints, restarts=restarts)
+    with open_inbox(deliveries) as inbox:
+        stream = inbox.stream()
+        for _ in inbox.arrivals():
+            run_jobs(build(stream), inbox.checkpoints, restarts=restarts)
 
 
 def replay_live(deliveries: Deliveries, build: BuildJobs) -> None:
     """Start the jobs on an empty source, deliver while they keep running, and stop them once they have caught up."""
-    with _inbox(deliveries) as (stream, checkpoints, arrivals), running(build(stream), checkpoints, every=0) as queries:
-        for _ in arrivals:
-            for query in queries:
-                query.processAllAvailable()
-
-
-@contextmanager
-def _inbox(deliveries: Deliveries) -> Iterator[tuple[DataFrame, str, Iterator[int]]]:
-    """A stream over an empty folder, a place for checkpoints, and an iterator that drops in one delivery per step."""
-    spark = deliveries.rows.sparkSession
-    with scratch_folder(spark, "replay") as folder:
-        deliveries.rows.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        files.make_folder(spark, f"{folder}/inbox")
-
-        def arrivals() -> Iterator[int]:
-            for number in range(deliveries.count):
-                if files.exists(spark, waiting := f"{folder}/waiting/delivery={number}"):
-                    files.move(spark, waiting, f"{folder}/inbox/{number}")
-                yield number
-
-        reader = spark.readStream.schema(deliveries.rows.drop("delivery").schema)
-        yield reader.parquet(f"{folder}/inbox", recursiveFileLookup=True), f"{folder}/checkpoints", arrivals()
+    with open_inbox(deliveries) as inbox:
+        run_jobs(build(inbox.stream()), inbox.checkpoints, every=0, until=inbox.deliver_all)

@@ -52,6 +52,7 @@ class Batch:
 
 
 Sink = Callable[[Batch], None]
+Wait = Callable[[Sequence[StreamingQuery]], None]
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ def _unset_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 
 
 @contextmanager
-def running(jobs: Sequence[StreamJob], checkpoints: str, every: int | None = None) -> Iterator[list[StreamingQuery]]:
+def _running(jobs: Sequence[StreamJob], checkpoints: str, every: int | None = None) -> Iterator[list[StreamingQuery]]:
     """Start jobs side by side and stop them all when the ``with`` block ends, however it ends."""
     with ExitStack() as started:
         queries = []
@@ -100,17 +101,24 @@ def running(jobs: Sequence[StreamJob], checkpoints: str, every: int | None = Non
         yield queries
 
 
-def run_jobs(jobs: Sequence[StreamJob], checkpoints: str, every: int | None = None, restarts: int = 0) -> None:
-    """Run jobs side by side until all have ended.
+def all_ended(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended, and raise as soon as one fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+def run_jobs(
+    jobs: Sequence[StreamJob], checkpoints: str, every: int | None = None, restarts: int = 0, until: Wait = all_ended
+) -> None:
+    """Run jobs side by side, and stop them when ``until`` returns: by default, when all have ended.
 
     The first to fail stops the others. All are then resumed from their saved progress, up to ``restarts`` times;
     after that the error is raised.
     """
     for restarts_left in range(restarts, -1, -1):
         try:
-            with running(jobs, checkpoints, every) as active:
-                while active:
-                    active = [query for query in active if not query.awaitTermination(1)]
+            with _running(jobs, checkpoints, every) as queries:
+                until(queries)
             return
         except StreamingQueryException:
             if not restarts_left:

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from loadloom.functions.clock import TimeRange
 from loadloom.runtime import cached
 from loadloom.schemas import INTEGER, Partition, TableSpec
 from loadloom.sources.database import DatabaseTable
@@ -19,14 +21,15 @@ _LOG = logging.getLogger(__name__)
 
 
 def append_once(table: KeyedTable) -> Sink:
-    """For a stream that emits each key once. Only a batch that may be a repeat is compared with what is stored."""
+    """For a stream that emits each key once. Neither a repeated batch nor a lost checkpoint stores a key twice."""
     table.create()
+    add = None
 
     def write(batch: Batch) -> None:
-        if batch.may_repeat:
-            table.insert_missing(batch.rows)
-        else:
-            table.append(batch.rows)
+        nonlocal add
+        if batch.may_repeat or add is None:
+            add = table.run_writer()
+        add(batch.rows)
 
     return write
 
@@ -37,40 +40,43 @@ def log_batches(table: Table) -> Sink:
     return lambda batch: table.replace(batch.rows.withColumn("batch", F.lit(batch.label)))
 
 
-def plus(left: Column, right: Column) -> Column:
-    """Add two partial sums, either of which may be missing."""
-    return F.coalesce(left + right, left, right)
+@dataclass(frozen=True)
+class RunningTotals:
+    """Totals by key in a table that is a job's only state, so that nothing is ever too late for it.
 
-
-def accumulate(
-    table: Table,
-    summarise: Callable[[DataFrame], DataFrame],
-    folds: Mapping[str, Callable[[Column, Column], Column]],
-    derived: Mapping[str, Column],
-) -> Sink:
-    """Keep running totals in a keyed table, which is then the only state: nothing is ever too late for it.
-
-    ``summarise`` reduces a batch to one row per key, ``folds`` combine its columns with the stored ones, and
-    ``derived`` columns are computed from the outcome. A row remembers in ``last_batch`` the last batch that went
-    into it, and does not take that batch twice.
+    An upsert is merged on read: a batch adds one row of changes per key, under its own ``batch`` label, and so
+    writes in proportion to its size. The table's key therefore ends in ``batch``. ``folds`` aggregate the rows of a
+    key, and ``derived`` columns are computed from the outcome. When a batch opens a new partition, the two before
+    it are rewritten with one row per key: the one that has closed, and the one that has had its latecomers since.
     """
-    table.create()
-    key = list(table.spec.key)
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        is_repeat = F.col("stored.last_batch") == F.col("new.last_batch")
-        totals = [
-            F.when(is_repeat, F.col(f"stored.{name}"))
-            .otherwise(fold(F.col(f"new.{name}"), F.col(f"stored.{name}")))
-            .alias(name)
-            for name, fold in {**folds, "last_batch": F.coalesce}.items()
-        ]
-        return stored.alias("stored").join(new.alias("new"), key, "full").select(*key, *totals).withColumns(derived)
 
-    def write(batch: Batch) -> None:
-        table.merge(summarise(batch.rows).withColumns({**derived, "last_batch": F.lit(batch.label)}), combine)
-
-    return write
+    table: Table
+    folds: Mapping[str, Callable[[str], Column]]
+    derived: Mapping[str, Column]
+
+    def sink(self, summarise: Callable[[DataFrame], DataFrame]) -> Sink:
+        """Take in batches, each of which ``summarise`` reduces to one row per key. A repeated one changes nothing."""
+        append = append_once(self.table)
+
+        def write(batch: Batch) -> None:
+            before = self.table.partition_values()
+            changes = summarise(batch.rows).withColumns({**self.derived, "batch": F.lit(batch.label)})
+            append(replace(batch, rows=changes))
+            if before and self.table.partition_values()[-1] != before[-1]:
+                # This batch may yet be repeated, so its own rows keep their label.
+                label = F.when(F.col("batch") == batch.label, batch.label).alias("batch")
+                folded = self._folded(self.table.read_partitions(before[-2:]), label)
+                self.table.replace(self.table.gathered(folded), distinct_keys=True)
+
+        return write
+
+    def read(self, span: TimeRange | None = None) -> DataFrame:
+        """One row per key, of all time or of a range."""
+        return self._folded(self.table.read() if span is None else self.table.read_range(span))
+
+    def _folded(self, rows: DataFrame, *apart: Column) -> DataFrame:
+        totals = (fold(name).alias(name) for name, fold in self.folds.items())
+        return rows.groupBy(*self.table.spec.key[:-1], *apart).agg(*totals).withColumns(dict(self.derived))
 
 
 def skipping_failures(sink: Sink) -> Sink:

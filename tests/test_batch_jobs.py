@@ -1,19 +1,20 @@
 import gzip
 import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from loadloom.functions.clock import DAY
-from loadloom.operators.codec import decode_events
+from loadloom.functions.clock import DAY, TimeRange
+from loadloom.operators.codec import clean_trace, decode_events
 from loadloom.plans import backfill, end_to_end, ingest, publish
 from loadloom.plans.latest_state import LatestState
-from loadloom.schemas import AGGREGATES, HELD, TRACE
+from loadloom.schemas import AGGREGATES, HELD, RECEIVED_READING, TRACE
 from loadloom.sources.topics import FolderTopic
 from loadloom.sources.trace_files import read_trace_lines
 from loadloom.sources.warehouse import Warehouse
-from tests.support import T0_SECONDS, at, frame, readings_of, trace_of, tuples, write_trace_file
+from tests.support import T0_SECONDS, at, frame, plan_of, readings_of, trace_of, tuples, write_trace_file
 
 
 @pytest.fixture
@@ -98,6 +99,37 @@ def test_a_second_backfill_adds_no_rows(spark, warehouse):
     assert tuples(rejected) == [("long_vm_id", 3), ("null_avg_cpu", 3)]
 
 
+@pytest.mark.parametrize("dates", [None, TimeRange.of_dates(at(0).date(), at(DAY).date())])
+def test_a_backfill_from_fewer_readings_leaves_no_stale_row(spark, warehouse, dates):
+    first = [(1000, "a1", 10.0), (1001, "a2", None), (DAY + 1000, "a1", 1.0)]
+    backfill.backfill(readings_of(spark, first), warehouse)
+    totals = tuples(backfill.backfill(readings_of(spark, first[:1]), warehouse, dates=dates).drop("window_date"))
+    next_day = [] if dates else [("vm_cpu_aggregates", 3, 3.0), ("vm_metrics_held", 30, 30.0)]
+    assert totals == sorted([("vm_cpu_aggregates", 3, 30.0), ("vm_metrics_held", 30, 300.0), *next_day])
+    assert warehouse.table(AGGREGATES).read_quarantine().isEmpty()
+
+
+def test_a_corrected_reading_has_one_verdict(spark, warehouse):
+    def check(*rows):
+        readings = [(number, at(second), "a", cpu, cpu, cpu, at(0)) for number, second, cpu in rows]
+        return tuples(ingest.check_readings(frame(spark, RECEIVED_READING, readings), warehouse))
+
+    check((1, 0, None), (2, None, 1.0), (3, None, 1.0), (4, DAY, 1.0))
+    verdicts = check((1, 0, 1.0), (2, 0, 1.0), (4, 0, 1.0))
+    assert verdicts == [(1, True, None), (2, True, None), (3, False, "null_event_time"), (4, True, None)]
+
+
+def test_ingesting_corrected_files_clears_the_quarantine(warehouse, tmp_path):
+    for lines in (["0,a,x,1,1", "y,a,1,1,1"], ["0,a,1,1,1", "300,a,1,1,1"]):
+        write_trace_file(tmp_path / "traces", "1", lines)
+        table = ingest.ingest_trace(str(tmp_path / "traces"), warehouse, header=False)
+    assert tuples(table.read_all(), "trace_time", "violation") == [(0, None), (300, None)]
+
+
+def test_trace_files_are_parsed_in_the_scan_without_python_or_a_shuffle(spark, traces):
+    assert not re.search("Exchange|Arrow|Python|Pandas", plan_of(clean_trace(read_trace_lines(spark, traces))))
+
+
 def test_a_second_upsert_changes_no_measure(spark, warehouse):
     stored = [(at(0), at(60), "a", 1.0, 1.0, 1.0, 9), (at(0), at(60), "b", 1.0, None, None, 9)]
     warehouse.table(AGGREGATES).append(frame(spark, AGGREGATES.columns, stored))

@@ -14,8 +14,9 @@ from loadloom.functions.wire import LAST_EPOCH_SECOND
 from loadloom.queries.catalogue import QUERIES
 from loadloom.schemas import AGGREGATES, HELD, RESULT_TABLES
 from loadloom.sources.topics import FolderTopic
+from loadloom.sources.warehouse import Warehouse
 from loadloom.streaming.catalogue import TOPIC_JOBS
-from loadloom.streaming.landing import TICK_TOTALS
+from loadloom.streaming.landing import TICK_TOTALS, UNTIMELY_READINGS
 from tests.support import T0_SECONDS, assert_same_rows, at, data_dir, frame, tuples, write_trace_file
 
 # Publishing from here on puts the 600 ticks of the trace on both sides of midnight.
@@ -63,13 +64,17 @@ def test_trace_commands(run, warehouse):
     assert warehouse.table(TICK_TOTALS).read().count() == 600
 
 
-def test_every_job_can_follow_a_topic_and_the_reports_read_their_tables(run, warehouse):
+def test_every_job_can_follow_a_topic_and_the_reports_read_their_tables(run, tmp_path, warehouse):
     assert run(f"publish @traces @topic --base-time {BASE_TIME} --sample-size all").count() == 600
     run(f"process @topic @warehouse @checkpoints --catch-up --jobs {' '.join(TOPIC_JOBS)}")
     assert [name for name, job in TOPIC_JOBS.items() if warehouse.table(job.spec).read().isEmpty()] == []
     status = tuples(run("status @warehouse"))
     run("compact @warehouse @archive 2025-03-09 2025-03-10")
     assert tuples(run("status @archive")) == status and run("holes @warehouse").isEmpty()
+    for spec in (TOPIC_JOBS["land_raw"].spec, TOPIC_JOBS["pair_join"].spec):
+        compacted = Warehouse(warehouse.spark, str(tmp_path / "archive")).table(spec).read()
+        assert_same_rows(compacted.drop("batch"), warehouse.table(spec).read().drop("batch"))
+        assert len(compacted.inputFiles()) == 2
     panels = run("dashboard @warehouse --end 2025-03-10T00:05 --minutes 5")
     assert panels.select("panel").distinct().count() == 6
     assert tuples(panels.where("panel = 'top'"), "metric", "value") == [("a-cool", 10.0), ("a-hot", 90.0)]
@@ -83,6 +88,7 @@ def test_a_job_takes_settings_and_can_ignore_a_reading_from_the_future(spark, ru
     run(f"publish @traces @topic --base-time {T0_SECONDS} --ticks 21")
     run(process)
     assert tuples(warehouse.table(AGGREGATES).read(), "window_start", "window_end") == [(0, 20)] * 3
+    assert tuples(warehouse.table(UNTIMELY_READINGS).read_quarantine(), "vm_id") == [("wrong clock",)]
 
 
 def test_results_can_go_to_a_database(run, tmp_path, warehouse, capsys):
@@ -114,9 +120,14 @@ def test_a_backfill_of_one_date_agrees_with_the_stream_and_spares_the_date_befor
 def test_the_check_counts_broken_rules_and_repeated_keys(spark, run, warehouse):
     for spec in RESULT_TABLES:
         warehouse.table(spec).create()
-    rows = [(at(0), at(300), vm_id, cpu, at(0)) for vm_id, cpu in [("a", 1.0), ("a", 2.0), ("a ", 1.0), ("b", None)]]
+    values = [("a", 1.0), ("a", 2.0), ("a ", 1.0), ("a ", None), ("b", None)]
+    rows = [(at(0), at(300), vm_id, cpu, at(0)) for vm_id, cpu in values]
     warehouse.table(HELD).append(frame(spark, HELD.columns, rows))
-    assert tuples(run("check @warehouse")) == [(HELD.name, None, 3, 1), (HELD.name, "null_cpu_held", 1, 0)]
+    assert tuples(run("check @warehouse")) == [
+        (HELD.name, None, 2, 0),
+        (HELD.name, "null_cpu_held", 2, 1),
+        (HELD.name, "repeated_key", 1, 1),
+    ]
 
 
 def test_a_repair_writes_whole_windows_of_its_range_only(run, warehouse):

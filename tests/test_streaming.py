@@ -1,20 +1,29 @@
 """Stream jobs fed one hand-made batch at a time, with a stop and restart after each."""
 
 import json
+import re
+from collections import Counter
 from dataclasses import replace
+from itertools import groupby
+from math import comb
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from loadloom.functions.clock import period_number
 from loadloom.operators import pairs
+from loadloom.operators.cleaning import identified
+from loadloom.operators.codec import decode_events
 from loadloom.queries import sql_parts as sql
 from loadloom.queries import streams
 from loadloom.queries.health import LATE_READING_AUDIT_SQL
-from loadloom.runtime import task_count
+from loadloom.runtime import overridden, task_count
 from loadloom.schemas import AGGREGATES, HELD, MESSAGE, PAIRS, RAW_READINGS, RECEIVED_READING, TEXT, struct_of
 from loadloom.sources.dataset import Dataset
-from loadloom.sources.topics import FolderTopic
+from loadloom.sources.topics import FolderTopic, RecordedTopic
 from loadloom.sources.trace_files import stream_trace_lines
 from loadloom.streaming import landing, monitoring, processor
 from loadloom.streaming.progress import ProgressLog
@@ -25,8 +34,10 @@ from tests.support import (
     T0,
     T0_SECONDS,
     assert_same_rows,
+    at,
     data_dir,
     frame,
+    plan_of,
     readings_of,
     run_sql,
     tuples,
@@ -108,15 +119,75 @@ def test_only_late_readings_go_missing_in_arrival_order(spark, dataset_dir):
     assert len(whole) < len(both) and whole.avg_cpu.to_numpy() == pytest.approx(whole.full_mean.to_numpy(), nan_ok=True)
 
 
-def test_a_live_run_loses_at_most_the_late_rows(spark):
+def test_the_readings_lost_to_lateness_do_not_depend_on_the_cluster_or_the_files(spark, tmp_path):
     folder = data_dir("sf0.01")
-    on_time = run_sql(streams.STREAM_PROCESSOR_SQL, folder).to_pylist()
-    complete = {row["table_name"]: row["row_count"] for row in on_time}
-    live = dict(tuples(streams.live_run(spark, folder), "table_name", "row_count"))
-    assert all(0.9 * rows <= live[name] <= rows for name, rows in complete.items())
+    Dataset(spark, folder).readings.repartition(7).write.parquet(f"{tmp_path}/vm_readings.parquet")
+    results = []
+    for partitions, place in (("2", folder), ("16", str(tmp_path))):
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(streams.stream_late_readings(spark, place))
+    assert_same_rows(*results)
+
+
+def test_a_live_run_loses_exactly_the_windows_that_had_closed_when_a_reading_arrived(spark):
+    folder, newest, accepted = data_dir("sf0.01"), 0, []
+    period = period_number("arrived_at", streams.ARRIVAL_PERIOD)
+    readings = identified(decode_events(Dataset(spark, folder).messages))
+    rows = tuples(readings.select(period, F.unix_seconds("event_time"), "vm_id", F.isnull("avg_cpu")))
+    for _, batch in groupby(rows, itemgetter(0)):
+        accepted += [(*reading, newest - 30) for _, *reading in batch]
+        newest = max(accepted)[0]
+
+    def stored(size, slide, needs_cpu=False):
+        return {
+            (end, vm_id)
+            for second, vm_id, lacks_cpu, closed_until in accepted
+            for end in range(second - second % slide + size, max(second, closed_until), -slide)
+            if end <= newest - 30 and len(vm_id) <= 255 and not (needs_cpu and lacks_cpu)
+        }
+
+    groups = Counter((end, vm_id[:1]) for end, vm_id in stored(10, 10))
+    assert dict(tuples(streams.live_run(spark, folder), "table_name", "row_count")) == {
+        AGGREGATES.name: len(stored(60, 20, needs_cpu=True)),
+        PAIRS.name: sum(comb(machines, 2) for machines in groups.values()),
+        HELD.name: len(stored(300, 10)),
+    }
     assert not spark.streams.active
 
 
+def test_a_late_reading_is_held_and_filled_wherever_its_windows_are_open(feed, warehouse):
+    held, filled = warehouse.table(HELD), warehouse.table(monitoring.FILLED_SERIES)
+    jobs = [processor.sample_hold_job(feed.stream, held), monitoring.forward_fill_job(feed.stream, filled)]
+    for batch in ([(45, "z", 0.0)], [(5, "a", 1.0), (1000, "z", 0.0)]):
+        feed.add(batch)
+        run_jobs(jobs, feed.checkpoints)
+    open_ends = [(end,) for end in range(20, 301, 10)]
+    assert tuples(held.read().where("vm_id = 'a'"), "window_end") == open_ends and len(open_ends) == 29
+    assert tuples(filled.read().where("vm_id = 'a'"), "grid_time") == open_ends
+
+
+def test_a_lost_checkpoint_doubles_no_key(spark, warehouse):
+    table = warehouse.table(AGGREGATES)
+    readings = readings_of(spark, [(second, "a", 1.0) for second in (0, 100, 200, 300, 400)])
+    for last in (200, 400):
+        deliveries = Deliveries.every(readings.where(F.col("event_time") <= at(last)), "event_time", 200)
+        replay_live(deliveries, lambda stream: [processor.moving_average_job(stream, table, size=20)])
+    assert tuples(table.read_all(), "window_start", "violation") == [(start, None) for start in (0, 100, 200, 300)]
+
+
+def test_a_reading_from_before_1970_is_quarantined(feed, warehouse):
+    table = warehouse.table(landing.UNTIMELY_READINGS)
+    feed.run(landing.untimely_job(feed.stream, table), [(-T0_SECONDS - 1, "a", 1.0), (-T0_SECONDS, "b", 1.0)])
+    assert tuples(table.read_all(), "vm_id", "violation") == [("a", "event_time_before_1970")]
+
+
+def test_each_delivery_is_a_range_that_reaches_the_scan(spark):
+    readings = Dataset(spark, data_dir("sf0.001")).readings
+    deliveries = list(Deliveries.on_time(readings, 3))
+    assert all(re.search(r"PushedFilters: .*(LessThan|GreaterThanOrEqual)\(event_time", plan_of(d)) for d in deliveries)
+    assert sum(delivery.count() for delivery in deliveries) == readings.count()
+
+
 def test_the_hold_follows_event_time_across_batches(feed, warehouse):
     table = warehouse.table(HELD)
     job = processor.sample_hold_job(feed.stream, table, size=30, slide=30)
@@ -124,39 +195,40 @@ def test_the_hold_follows_event_time_across_batches(feed, warehouse):
     assert tuples(table.read(), "window_start", "cpu_held", "last_event_time") == [(0, 2.0, 25)]
 
 
-def test_readings_pair_across_batches_and_old_state_is_released(feed, warehouse):
+def test_a_reading_pairs_thirty_seconds_late_but_not_forty_five_and_old_state_is_released(feed, warehouse):
     table = warehouse.table(processor.READING_PAIRS)
-    job = processor.pair_join_job(feed.stream, table)
-    feed.run(job, [(1, "a1", 10.0), (2, "a1", 20.0)], [(9, "a2", None), (10, "a3", 4.0), (100, "z", 0.0)])
-    feed.run(job, [(3, "a4", 1.0)])
+    job = failing_once(processor.pair_join_job(feed.stream, table))
+    feed.run(job, [(-5, "a1", 5.0), (1, "a1", 10.0), (2, "a1", 20.0), (39, "z", 0.0)], restarts=1)
+    feed.run(job, [(9, "a2", None), (10, "a3", 4.0), (-6, "a2", 1.0), (100, "z", 0.0)], restarts=1)
+    feed.run(job, [(3, "a4", 1.0)], [(101, "z", 0.0)], restarts=1)
     assert tuples(table.read(), *PAIRS.columns) == [(0, "a1", "a2", 10.0, 0.0), (0, "a1", "a2", 20.0, 0.0)]
-    waiting = feed.state(job, joinSide="left").selectExpr("explode(value.pack_a.vm_id)")
-    assert set(tuples(waiting)) == {("z",)}
+    assert set(tuples(feed.spark.read.parquet(f"{feed.checkpoints}/{job.name}/carry"), "event_time")) == {(100,), (101,)}
 
 
-def test_a_crowded_bucket_and_a_flood_take_few_rows_of_join_state(spark, feed, warehouse):
+def test_a_crowded_bucket_with_floods_is_paired_in_more_than_six_tasks(spark, feed, warehouse):
     table = warehouse.table(processor.READING_PAIRS)
-    job = processor.pair_join_job(feed.stream, table)
-    crowd = [(number % 10, f"a{number}", float(number)) for number in range(200)] + [(5, "am", 1.0)] * 500
-    feed.run(job, crowd[::2], crowd[1::2])
+    job = processor.pair_join_job(feed.stream, table, lane_rows=50)
+    crowd = [(number % 10, f"a{number}", float(number)) for number in range(200)]
+    crowd += [(5, "am", 1.0)] * 500 + [(6, "af", float(number)) for number in range(80)]
+    with overridden(spark, {"spark.sql.shuffle.partitions": "12"}):
+        feed.run(job, crowd[::2], crowd[1::2])
     assert_same_rows(table.read().select(*PAIRS.columns), pairs.pair_readings(readings_of(spark, crowd)))
-    assert feed.state(job, joinSide="left").count() < 30
+    assert all(len(list(batch.glob("*.parquet"))) >= 12 for batch in Path(table.path).glob("*/*/batch=*"))
 
 
-def test_a_stream_can_pair_all_machines_from_both_sides(spark, feed, warehouse):
+def test_a_stream_can_pair_all_machines(spark, feed, warehouse):
     table = warehouse.table(processor.READING_PAIRS)
-    job = processor.pair_join_job(feed.stream, table, prefix_length=0)
     batches = [(1, "a", 10.0), (2, "", None)], [(3, "b", 30.0), (10, "c", 1.0)]
-    feed.run(replace(job, rows=pairs.with_mirrors(job.rows)), *batches)
+    feed.run(processor.pair_join_job(feed.stream, table, prefix_length=0), *batches)
     expected = pairs.pair_all_readings(readings_of(spark, [*batches[0], *batches[1]]))
-    assert_same_rows(table.read().select(*PAIRS.columns), expected)
+    assert_same_rows(pairs.with_mirrors(table.read()), expected)
 
 
 def test_a_larger_table_is_replayed_in_more_deliveries_with_the_same_result(spark, warehouse):
     folder, table = data_dir("sf0.001"), warehouse.table(AGGREGATES.unchecked())
     readings = Dataset(spark, folder).readings
     deliveries = Deliveries.along(readings, "event_time", rows_per_task=readings.count() // (4 * task_count(spark)))
-    assert deliveries.count >= 4 and max(delivery.count() for delivery in deliveries) < readings.count() / 3
+    assert len(deliveries) >= 4 and max(delivery.count() for delivery in deliveries) < readings.count() / 3
     replay_live(deliveries, lambda stream: [processor.moving_average_job(stream, table)])
     expected = run_sql(f"FROM {sql.window_statistics(sql.closed(sql.READINGS, 60, 20))}", folder)
     assert_same_rows(table.read().select(*AGGREGATES.columns), expected)
@@ -227,10 +299,17 @@ def test_one_failing_job_stops_the_others(spark, feed, warehouse):
 def test_open_windows_are_upserted_and_a_repeated_batch_changes_nothing(feed, warehouse):
     table = warehouse.table(processor.LIVE_AGGREGATES)
     job = failing_once(processor.live_average_job(feed.stream, table, size=20, slide=20))
-    feed.run(job, [(0, "a", None), (9000, "a", 10.0)], restarts=1)
-    assert tuples(table.read(), "window_start", "avg_cpu", "record_count") == [(0, None, 1), (9000, 10.0, 1)]
-    feed.run(job, [(1, "a", 4.0), (9001, "a", 20.0)], restarts=1)
-    assert tuples(table.read(), "window_start", "avg_cpu", "record_count") == [(0, 4.0, 2), (9000, 15.0, 2)]
+
+    def after(batch):
+        feed.run(job, batch, restarts=1)
+        return tuples(processor.live_averages(table).read(), "window_start", "avg_cpu", "record_count")
+
+    assert after([(0, "a", None), (9000, "a", 10.0)]) == [(0, None, 1), (9000, 10.0, 1)]
+    first_files = set(Path(table.path).rglob("*.parquet"))
+    assert after([(1, "a", 4.0), (9001, "a", 20.0)]) == [(0, 4.0, 2), (9000, 15.0, 2)]
+    assert first_files < set(Path(table.path).rglob("*.parquet"))
+    assert after([(9002, "a", 60.0), (20_000, "a", 1.0)]) == [(0, 4.0, 2), (9000, 30.0, 3), (20_000, 1.0, 1)]
+    assert tuples(table.read(), "window_start", "record_count") == [(0, 2), (9000, 1), (9000, 2), (20_000, 1)]
 
 
 def test_a_silent_machine_is_filled_until_its_hold_expires(feed, warehouse):
@@ -240,7 +319,7 @@ def test_a_silent_machine_is_filled_until_its_hold_expires(feed, warehouse):
     assert tuples(table.read(), "grid_time", "vm_id") == [(10, "a")]
     feed.run(job, [(79, "z", 0.0)])
     assert tuples(table.read(), "grid_time", "vm_id") == [(10, "a"), (20, "a"), (30, "a")]
-    assert all(feed.state(job, operatorId=number).where("key.vm_id = 'a'").isEmpty() for number in (0, 1))
+    assert feed.state(job).where("key.vm_id = 'a'").isEmpty()
 
 
 def test_sessions_continue_across_batches_up_to_the_longest_gap(feed, warehouse):
@@ -298,14 +377,17 @@ def test_tick_totals_span_files_and_take_each_file_once(spark, tmp_path, warehou
     for name, lines in (("2", ["0,a,0,50,10", "0,b,0,60,20", "300,a,0,1,1"]), ("10", ["0,c,0,40,60", "0,bad,x,1,1"])):
         write_trace_file(folder, name, ["header", *lines])
         run_jobs([job], str(tmp_path / "checkpoints"), restarts=1)
-    totals = tuples(table.read(), "trace_time", "reading_count", "file_count", "avg_cpu", "max_cpu")
-    assert totals == [(0, 3, 2, 30.0, 60.0), (300, 1, 1, 1.0, 1.0)]
+    columns = ("trace_time", "reading_count", "file_count", "avg_cpu", "max_cpu")
+    assert tuples(landing.tick_totals(table).read(), *columns) == [(0, 3, 2, 30.0, 60.0), (300, 1, 1, 1.0, 1.0)]
 
 
-def test_the_processor_follows_a_topic(spark, tmp_path, warehouse):
-    topic = FolderTopic(str(tmp_path / "topic"))
-    reports = [(0, "a1"), (1, "a2"), (330, "z")]
-    events = [{"event_time": T0_SECONDS + second, "vm_id": vm_id, "avg_cpu": 1} for second, vm_id in reports]
-    topic.publish(frame(spark, {"payload": TEXT}, [(json.dumps(event),) for event in events]))
-    processor.run_processor(topic, warehouse, str(tmp_path / "checkpoints"), every=None)
+@pytest.mark.parametrize("kind", [FolderTopic, RecordedTopic])
+def test_the_processor_starts_at_the_latest_message_and_outlives_one_from_the_future(spark, tmp_path, warehouse, kind):
+    topic = kind(str(tmp_path / "topic"), from_latest=True)
+    for reports in ([(0, "a0")], [(10**10, "wrong clock")], [(0, "a1"), (1, "a2"), (330, "z")]):
+        events = [{"event_time": T0_SECONDS + second, "vm_id": vm_id, "avg_cpu": 1} for second, vm_id in reports]
+        topic.publish(frame(spark, {"payload": TEXT}, [(json.dumps(event),) for event in events]))
+        processor.run_processor(topic, warehouse, str(tmp_path / "checkpoints"), every=None, max_lead=60)
     assert [warehouse.table(spec).read().count() for spec in (AGGREGATES, PAIRS, HELD)] == [6, 1, 60]
+    rejected = warehouse.table(landing.UNTIMELY_READINGS).read_quarantine()
+    assert tuples(rejected, "vm_id", "violation") == [("wrong clock", "future_event_time")]

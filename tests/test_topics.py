@@ -13,6 +13,7 @@ def test_addresses():
     assert open_topic("kafka://one:9092,two:9092/cpu") == KafkaTopic("one:9092,two:9092", "cpu")
     assert open_topic("kafka://one/cpu?startingOffsets=earliest").options == {"startingOffsets": "earliest"}
     assert open_topic("hdfs:///topics/cpu") == FolderTopic("hdfs:///topics/cpu")
+    assert open_topic("topic?from=latest") == FolderTopic("topic", from_latest=True)
     with pytest.raises(ValueError):
         open_topic("kafka://one:9092")
 
@@ -32,3 +33,19 @@ def test_a_subscription_starts_at_the_latest_offset_and_tolerates_lost_ones(spar
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "5",
     }
+
+
+def test_publishing_sends_unkeyed_compressed_values(spark):
+    events = MagicMock()
+    KafkaTopic("broker:9092", "cpu", {"kafka.linger.ms": "50"}).publish(events)
+    assert [str(column) for column in events.select.call_args.args] == ["Column<'payload AS value'>"]
+    writer = events.select.return_value.write.format
+    writer.assert_called_once_with("kafka")
+    assert writer.return_value.options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "cpu",
+        "kafka.compression.type": "gzip",
+        "kafka.batch.size": "16384",
+        "kafka.linger.ms": "50",
+    }
+    writer.return_value.options.return_value.mode("append").save.assert_called_once_with()
