@@ -2,20 +2,27 @@
 
 The pages of a host share templates. Each page scores its containers and votes for the generalised tag-class path
 of the best; Spark counts the votes per host; then every page is extracted again at its host's winning path. That
-corrects the pages on which a long side column or notice outweighs a short article.
+corrects the pages on which a long side column or notice outweighs a short article. The same count exposes the
+boxes inside articles that say the same on page after page, whatever they are named.
 """
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from loadloom.llm.html_page import Page
 from loadloom.llm.tasks import vectorised, whole_text
 from loadloom.operators.skew import lookup_side, top_per_group
 from loadloom.runtime import materialize
 
-_BALLOT = pa.struct({"path": pa.int64(), "readable_path": pa.string(), "content": pa.int64()})
+# One entry for each path at which a page has text. ``vote`` hashes the text of the page's best container, at that
+# path only. At the named blocks inside it, ``insert`` hashes their own text and ``article`` the container's.
+_BALLOT = pa.list_(
+    pa.struct({"readable_path": pa.string()} | dict.fromkeys(("path", "vote", "insert", "article"), pa.int64()))
+)
+_ARTICLES_PER_STANDING_TEXT = 3
 
 
 def host_of(url: Column | str) -> Column:
@@ -24,26 +31,34 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def vote_on_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1, max_paths: int = 8) -> DataFrame:
-    """``(host, paths, readable_paths, votes)``: the winning paths of each host in ``pages(url, html)``, best first.
+def vote_on_paths(pages: DataFrame, min_votes: int = 2, max_paths: int = 16) -> DataFrame:
+    """``(host, paths, readable_paths, votes, standing_paths)`` for the hosts of ``pages(url, html)``.
 
     A path gets one vote per distinct text found at it, so neither copies of a page nor a notice that outweighs
-    many articles can win by repetition. It wins with ``min_votes`` and ``min_share`` of the leader's votes, up to
-    ``max_paths`` per host; ties go to the smaller hash. Pages without a host or any text do not vote. Only hashes
-    are shuffled, and they are combined in each task first.
+    many articles can win by repetition. ``paths`` have ``min_votes`` or more and are ranked by votes per page that
+    has the path, which lets each template of a host have its own winner; ties go to more votes, then the smaller
+    hash. ``standing_paths`` lie inside articles and hold each of their texts in three articles or more on average.
+    A host keeps the first ``max_paths`` of both. Pages without a host or any text do not vote. Only hashes are
+    shuffled, and they are combined in each task first.
     """
-    cast_vote = vectorised(pages.sparkSession, _ballots, "path long, readable_path string, content long")
+    fill_in = vectorised(pages.sparkSession, _ballots, from_arrow_type(_BALLOT).simpleString())
     voters = pages.select(host_of("url").alias("host"), "html").where(F.col("host").isNotNull())
-    ballots = voters.select("host", cast_vote(whole_text("html")).alias("ballot")).select("host", "ballot.*")
-    tally = ballots.groupBy("host", "path", "readable_path").agg(F.count_distinct("content").alias("votes"))
-    order = [F.desc("votes"), "path"]
-    leading = top_per_group(tally.where(F.col("votes") >= max(min_votes, 1)), ["host"], order, max_paths, "rank")
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "path", "readable_path", "votes")))
-    by_host = leading.groupBy("host").agg(ranked.alias("ranked"), F.max("votes").alias("most"))
-    won = F.filter("ranked", lambda entry: entry["votes"] >= min_share * F.col("most"))
-    return by_host.select(
-        "host", won["path"].alias("paths"), won["readable_path"].alias("readable_paths"), won["votes"].alias("votes")
+    entries = voters.select("host", F.inline_outer(fill_in(whole_text("html"))))
+    tally = entries.groupBy("host", "path").agg(
+        F.count("*").alias("pages"),
+        F.max("readable_path").alias("readable_path"),
+        *(F.count_distinct(name).alias(f"{name}s") for name in ("vote", "insert", "article")),
     )
+    wins = F.col("votes") >= max(min_votes, 1)
+    stands = F.col("articles") >= _ARTICLES_PER_STANDING_TEXT * F.greatest("inserts", F.lit(1))
+    order = [F.desc(F.col("votes") / F.col("pages")), F.desc("votes"), F.desc("articles"), "path"]
+    leading = top_per_group(tally.where(wins | stands).withColumn("wins", wins), ["host", "wins"], order, max_paths, "rank")
+    by_host = leading.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path", "readable_path", "votes")))).alias("won"),
+        F.sort_array(F.collect_list(F.when(~wins, F.col("path")))).alias("standing_paths"),
+    )
+    won = by_host.select("host", "won.path", "won.readable_path", "won.votes", "standing_paths")
+    return won.withColumnsRenamed({"path": "paths", "readable_path": "readable_paths"})
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -57,30 +72,37 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     While the winners are few they are broadcast and no page is shuffled; beyond that a crowded host is split.
     """
     winners = vote_on_paths(pages) if winners is None else winners
-    lookup = lookup_side(materialize(winners.select(F.xxhash64("host").alias("host_key"), "paths")))
+    verdict = F.struct("paths", "standing_paths").alias("verdict")
+    stored = materialize(winners.select(F.xxhash64("host").alias("host_key"), verdict))
     rows = pages.drop("text").select(F.xxhash64(host_of("url")).alias("host_key"), F.struct("*").alias("row"))
-    if lookup is None:
-        rows = rows.withColumn("paths", F.lit(None).cast("array<long>"))
-    else:
-        rows = rows.join(lookup, "host_key", "left")
-    return rows.select("row.*", F.arrow_udf(_extract, "string")(whole_text("row.html"), "paths").alias("text"))
+    guided = rows.join(lookup_side(stored) or stored.limit(0), "host_key", "left")
+    return guided.select("row.*", F.arrow_udf(_extract, "string")(whole_text("row.html"), "verdict").alias("text"))
 
 
 def _ballots(sources: pa.Array) -> pa.Array:
-    ballots = []
-    for source in sources:
-        page = Page(source.as_py())
-        best = page.best_container()
-        text = page.text_at(best.path)
-        ballots.append((best.path, best.readable_path(), xxhash.xxh3_64_intdigest(text) >> 1 if text else None))
-    return pa.array(ballots, _BALLOT)
+    return pa.array([_ballot(Page(source.as_py())) for source in sources], _BALLOT)
+
+
+def _ballot(page: Page) -> list[dict]:
+    best = page.best_container()
+    if not (text := page.text_at(best.path)):
+        return []
+    article = _hash(text)
+    entries = {container.path: {} for container in page.containers if container.score}
+    entries |= {path: {"insert": _hash(own), "article": article} for path, own in page.inserts(best.path).items()}
+    entries[best.path] = {"vote": article, "readable_path": best.readable_path()}
+    return [{"path": path, **entry} for path, entry in entries.items()]
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
 
 
-def _extract(sources: pa.Array, winning_paths: pa.Array) -> pa.Array:
+def _extract(sources: pa.Array, verdicts: pa.Array) -> pa.Array:
     texts = []
-    for source, winners in zip(sources, winning_paths.to_pylist(), strict=True):
+    for source, winners, standing in zip(sources, *(field.to_pylist() for field in verdicts.flatten()), strict=True):
         page = Page(source.as_py())
         present = {container.path for container in page.containers}
         paths = [path for path in winners or () if path in present] or [page.best_container().path]
-        texts.append(next(filter(None, map(page.text_at, paths)), ""))
+        texts.append(next(filter(None, (page.text_at(path, standing or ()) for path in paths)), ""))
     return pa.array(texts, pa.string())

@@ -5,7 +5,9 @@ The reader is forgiving and linear: end tags may be missing or stray, and a page
 
 import re
 from collections import defaultdict
+from collections.abc import Collection, Iterable
 from html import unescape
+from operator import attrgetter
 
 import xxhash
 
@@ -22,6 +24,7 @@ _BLOCKS = _CONTAINERS | _HEADINGS | _names(
 )
 _VOID = _names("area base br col embed head hr img input link meta param source track wbr")
 _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
+_CONTEXTS = _HEADINGS | _names("a article header main")
 # Start tags that end an open element of these kinds.
 _ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
@@ -30,20 +33,23 @@ _ENDS_OPEN |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS, _HEADINGS)
 _FURNITURE_TAGS = _names(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video"
 )
-_FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search")
+_FURNITURE_ROLES = _names("alert banner complementary contentinfo dialog form menu menubar navigation search")
 _FURNITURE_WORDS = _names(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget header"
+    "consent cookie cookies copyright disclaimer footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget"
 )
 # A class with one of these words tells what an element has or is about, not what it is.
 _DESCRIBING_WORDS = _names("category has no tag with without")
 
 # The share of an element's score that counts for the generic container around it.
 _WRAPPER_SHARE = 0.7
+# How much more text a container may take in to include the title that stands beside it.
+_TITLE_ALLOWANCE = 1.1
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 _STEPS_SHOWN = 12
+_END_OF_BLOCK = (None, None)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
@@ -52,7 +58,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -63,11 +69,12 @@ class Element:
         self.tag, self.step, self.parent, self.is_furniture = tag, step, parent, is_furniture
         self.path = xxhash.xxh3_64_intdigest(step, parent.path) >> 1 if parent else 0
         self.first_piece = self.end_piece = first_piece
-        self.in_link = tag == "a" or bool(parent and parent.in_link)
-        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.within = parent.within if parent else frozenset()
+        if tag in _CONTEXTS:
+            self.within |= {tag}
         self.has_title = tag in ("h1", "main")
         self.links = int(tag == "a")
-        self.plain_chars = self.link_chars = 0
+        self.plain_chars = self.link_chars = self.body_chars = 0
         self.score = 0.0
 
     def readable_path(self) -> str:
@@ -85,31 +92,62 @@ class Page:
     def __init__(self, html: str):
         reader = _Reader()
         reader.read(html)
-        self._pieces = reader.pieces
-        _settle(reader.elements)
-        self.containers = [each for each in reader.elements if each.tag in _CONTAINERS and not each.is_furniture]
+        self._pieces, self._elements = reader.pieces, reader.elements
+        _settle(self._elements)
+        self.containers = [each for each in self._elements if each.tag in _CONTAINERS and not each.is_furniture]
 
     def best_container(self) -> Element:
-        """The container with the highest score; of equals an article, then the innermost or last."""
-        return max(reversed(self.containers), key=lambda each: (each.score * (1 + each.in_article), each.tag == "article"))
-
-    def text_at(self, path: int) -> str:
-        """The blocks within all containers of a path, without furniture: one line each, white space collapsed."""
-        blocks = []
-        for container in self.containers:
-            if container.path == path:
-                parts = []
-                for text, owner in (*self._pieces[container.first_piece : container.end_piece], (None, None)):
-                    if text is None and parts:
-                        blocks.append(" ".join("".join(parts).split()))
-                        parts = []
-                    elif text and not owner.is_furniture:
-                        parts.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+        """The container with the highest score, widened to its title if that adds little else.
+
+        The score counts double within an article or main element. Of equals an article wins, then the innermost.
+        """
+
+        def merit(container: Element) -> tuple[float, bool]:
+            return container.score * (2 if container.within & {"article", "main"} else 1), container.tag == "article"
+
+        best = around = max(reversed(self.containers), key=merit)
+        while around.parent and around.body_chars <= _TITLE_ALLOWANCE * best.body_chars:
+            if around.has_title and around.tag in _CONTAINERS:
+                return around
+            around = around.parent
+        return best
+
+    def text_at(self, path: int, omitted: Collection[int] = ()) -> str:
+        """The blocks in the containers of a path, one line each, without furniture and the ``omitted`` paths within.
+
+        Containers without a class or id have nothing in common but their place, so only the best of them counts.
+        """
+        matches = [container for container in self.containers if container.path == path]
+        if matches and matches[0].step == matches[0].tag:
+            matches = [max(matches, key=attrgetter("score"))]
+        skipped = set()
+        for element in self._elements if omitted else ():
+            if element.path != path and (element.path in omitted or element.parent in skipped):
+                skipped.add(element)
+        return self._text_of(matches, skipped)
+
+    def inserts(self, path: int) -> dict[int, str]:
+        """The texts, by path, of the named blocks that lie directly in the containers of a path."""
+        by_path = defaultdict(list)
+        for element in self._elements[1:]:
+            if element.parent.path == path and element.step != element.tag and element.tag in _BLOCKS - _HEADINGS:
+                by_path[element.path].append(element)
+        return {inner: text for inner, elements in by_path.items() if (text := self._text_of(elements))}
+
+    def _text_of(self, elements: Iterable[Element], skipped: Collection[Element] = ()) -> str:
+        blocks, parts = [], []
+        for element in elements:
+            for text, owner in (*self._pieces[element.first_piece : element.end_piece], _END_OF_BLOCK):
+                if text is None and parts:
+                    blocks.append(" ".join("".join(parts).split()))
+                    parts = []
+                elif text and not owner.is_furniture and owner not in skipped:
+                    parts.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         return "\n".join(filter(None, blocks))
 
 
 class _Reader:
-    """Collects elements in page order, and pieces ``(text, owner)`` in which a text of None ends a block."""
+    """Collects elements in page order, and the pieces ``(text, owner)`` of its blocks."""
 
     def __init__(self) -> None:
         self.elements = [Element("html", "", None, False, 0)]
@@ -139,24 +177,28 @@ class _Reader:
 
     def _text(self, text: str) -> None:
         owner = self._open[-1]
+        in_heading, length = not owner.within.isdisjoint(_HEADINGS), len(text.strip())
+        if "header" in owner.within and not in_heading:
+            return
         self.pieces.append((text, owner))
-        if owner.in_link:
-            owner.link_chars += len(text.strip())
+        if "a" in owner.within:
+            owner.link_chars += length
         else:
-            owner.score = owner.plain_chars = owner.plain_chars + len(text.strip())
+            owner.score = owner.plain_chars = owner.plain_chars + length
+            owner.body_chars += 0 if in_heading else length
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             ended = _ENDS_OPEN.get(tag, ())
             while (inner := self._open[self._block_depths[-1]].tag) == "p" or inner in ended:
                 self._close_from(self._block_depths[-1])
-            self.pieces.append((None, None))
+            self.pieces.append(_END_OF_BLOCK)
         elif tag == "a":
             self._end(tag)
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
         parent = self._open[-1]
-        step, is_furniture = _describe(tag, attributes, parent.in_article)
+        step, is_furniture = _describe(tag, attributes, parent.within)
         element = Element(tag, step, parent, is_furniture, len(self.pieces))
         self._depths[tag].append(len(self._open))
         if tag in _BLOCKS:
@@ -167,10 +209,11 @@ class _Reader:
     def _end(self, tag: str) -> None:
         if depths := self._depths[tag]:
             # The end of mere formatting does not end the blocks that were opened within it.
-            if tag in _BLOCKS or tag == "a" or depths[-1] > self._block_depths[-1] or self._open[depths[-1]].is_furniture:
+            is_formatting = tag not in _BLOCKS and tag != "a" and not self._open[depths[-1]].is_furniture
+            if not is_formatting or depths[-1] > self._block_depths[-1]:
                 self._close_from(depths[-1])
         elif tag in ("p", "br"):
-            self.pieces.append((None, None))
+            self.pieces.append(_END_OF_BLOCK)
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -180,19 +223,19 @@ class _Reader:
                 self._depths[element.tag].pop()
                 if element.tag in _BLOCKS:
                     self._block_depths.pop()
-                    self.pieces.append((None, None))
+                    self.pieces.append(_END_OF_BLOCK)
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, its classes sorted and their numbers masked, and whether it looks like furniture.
+def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, bool]:
+    """An element's step in a path, with classes sorted and serial numbers masked, and whether it is furniture.
 
-    An article's own header holds its title, so it is not furniture.
+    An article within an article is a comment. An article's own header is no furniture, for the sake of its headings.
     """
-    step, signs = tag, _FURNITURE_TAGS & {tag}
+    step, signs = tag, {tag} if tag in _FURNITURE_TAGS or (tag == "article" and tag in within) else set()
     if attributes:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         classes, identifiers = values.get("class", "").split(), values.get("id", "").split()
-        step = ".".join([tag, *sorted({_DIGITS.sub("*", name) for name in classes or identifiers})])
+        step = ".".join([tag, *sorted({_SERIAL_NUMBER.sub("*", name) for name in classes or identifiers})])
         for name in classes + identifiers:
             words = {word.lower() for word in _WORD.findall(name)}
             if not words & _DESCRIBING_WORDS:
@@ -201,7 +244,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
         if hidden or values.get("role") in _FURNITURE_ROLES:
             return step, True
-    return step, bool(signs - {"header"} if in_article else signs)
+    return step, bool(signs - {"header"} if within & {"article", "main"} else signs)
 
 
 def _settle(elements: list[Element]) -> None:
@@ -221,6 +264,7 @@ def _settle(elements: list[Element]) -> None:
         parent.plain_chars += element.plain_chars
         if not element.is_furniture:
             parent.link_chars += element.link_chars
+            parent.body_chars += element.body_chars
             parent.links += element.links
             parent.has_title |= element.has_title
             is_part = element.tag not in _CONTAINERS or element.tag == "section" or parent.tag == "article"

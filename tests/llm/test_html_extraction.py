@@ -27,7 +27,8 @@ def line(seed: int, n_words: int) -> str:
 
 
 def unlabelled_page(number: int, article: str, side: str) -> str:
-    return f'<div class="a"><div class="b item-{number}"><p>{article}</p></div><div class="c"><p>{side}</p></div></div>'
+    columns = f'<div class="col-8 item-{1000 + number}"><p>{article}</p></div><div class="col-4"><p>{side}</p></div>'
+    return f'<div class="a">{columns}</div>'
 
 
 @pytest.mark.parametrize(
@@ -44,6 +45,8 @@ def unlabelled_page(number: int, article: str, side: str) -> str:
         ("<table><tr><td><a>a</a><a>b</a><a>c</a><td><p>story</p></table>", "story"),
         ('<form id="all"><h1>T</h1><p>wrapped story</p></form>', "T\nwrapped story"),
         ('<div class="has-sidebar"><p>story</p><div class="leftSidebar">a longer side note</div></div>', "story"),
+        ("<div><h1>T</h1><div><p>the story itself</p></div></div><div>other</div>", "T\nthe story itself"),
+        ("<article><header><h1>T</h1>by me</header><p>a</p><article>a long comment</article></article>", "T\na"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("</div></p><p>cut off<a href='", "cut off"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
@@ -93,12 +96,23 @@ def test_the_hosts_vote_corrects_short_articles_and_copies_do_not_outvote_it(spa
     pages = table_of(spark, rows, PAGES)
 
     winners = vote_on_paths(pages)
-    assert by_id(winners, "readable_paths", "host") == [["div.a>div.b.item-*"], ["div.a>div.c"]]
+    assert by_id(winners, "readable_paths", "host") == [["div.a>div.col-8.item-*"], ["div.a>div.col-4"]]
     extracted = extract_main_text(pages, winners)
     assert by_id(extracted, "text", "page_id") == [*articles, line(0, 90), line(1, 90), "another template"]
     assert "Exchange hashpartitioning" not in plan_of(extracted)
 
 
+def test_each_template_of_a_host_has_its_winner_and_standing_boxes_go(spark):
+    articles = [[line(number, 50), line(number + 50, 50)] for number in range(12)]
+    bare = [f"<p>{first}</p><p>{second}</p>" for first, second in articles[:8]]
+    boxed = [
+        f'<div class="k">Top</div><div class="m"><p>{first}</p><p class="q">Buy it now</p><p class="r">{second}</p></div>'
+        for first, second in articles[8:]
+    ]
+    pages = table_of(spark, [(number, "http://h/", source) for number, source in enumerate(bare + boxed)], PAGES)
+    assert by_id(extract_main_text(pages), "text", "page_id") == list(map("\n".join, articles))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = line(1, 200_000)
     rows = [(0, None, "<p>a</p>"), (1, "http://h/", None), (2, "", ""), (3, "http://h/", f"<p>{long}")]
