@@ -124,7 +124,8 @@ def _compare_in_leaves(sites: DataFrame, count: int, leaf_sites: int, kept: int,
             comparisons.add(len(leaf) ** 2)
             wanted = min(kept, len(leaf) - 1)
             a, b = leaf.repeat(wanted), leaf[squared_distances(points[leaf]).argpartition(wanted)[:, :wanted]].ravel()
-            links.append(pa.table({"a": ids[a], "b": ids[b], "distance": np.linalg.norm(points[a] - points[b], axis=1)}))
+            distance = np.linalg.norm(points[a] - points[b], axis=1)
+            links.append(pa.table({"a": ids[a], "b": ids[b], "distance": distance}))
         return pa.concat_tables(links)
 
     located = sites.select("site", "profile", F.posexplode_outer(cells("profile")).alias("tree", "cell"))

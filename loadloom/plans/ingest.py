@@ -40,8 +40,8 @@ def check_readings(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     rows, left_dates = readings.select(*CHECKED_READINGS.columns), []
     if not table.is_empty():
         stored, ids = table.read_all(), readings.select("reading_id")
-        left = stored.join(ids, "reading_id", "left_semi").select("event_date").subtract(rows.select(BY_EVENT_DATE.value))
-        left_dates = [day for (day,) in left.collect()]
+        earlier_dates = stored.join(ids, "reading_id", "left_semi").select("event_date")
+        left_dates = [day for (day,) in earlier_dates.subtract(rows.select(BY_EVENT_DATE.value)).collect()]
         others = table.read_partitions(left_dates).join(ids, "reading_id", "left_anti")
         rows = rows.union(others.select(*CHECKED_READINGS.columns))
     table.replace(rows, covering=left_dates)

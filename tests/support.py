@@ -39,6 +39,9 @@ def _database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)
+    for other in Path(folder).glob("*.parquet"):
+        if other.stem not in TABLES:
+            connection.read_parquet(str(other)).create_view(other.stem)
     return connection
 
 

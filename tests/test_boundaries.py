@@ -27,8 +27,8 @@ def run(spark, tmp_path):
 
 def readings(*rows):
     """From ``(second, vm_id, cpu)`` and optionally the second of arrival. Ids count from 0."""
-    padded = ((*row, 0)[:4] for row in rows)
-    return {"vm_readings": [(n, at(t), vm, cpu, cpu, cpu, at(arrived)) for n, (t, vm, cpu, arrived) in enumerate(padded)]}
+    padded = enumerate((*row, 0)[:4] for row in rows)
+    return {"vm_readings": [(n, at(t), vm, cpu, cpu, cpu, at(arrived)) for n, (t, vm, cpu, arrived) in padded]}
 
 
 def trace(*rows):

@@ -202,7 +202,8 @@ def test_a_reading_pairs_thirty_seconds_late_but_not_forty_five_and_old_state_is
     feed.run(job, [(9, "a2", None), (10, "a3", 4.0), (-6, "a2", 1.0), (100, "z", 0.0)], restarts=1)
     feed.run(job, [(3, "a4", 1.0)], [(101, "z", 0.0)], restarts=1)
     assert tuples(table.read(), *PAIRS.columns) == [(0, "a1", "a2", 10.0, 0.0), (0, "a1", "a2", 20.0, 0.0)]
-    assert set(tuples(feed.spark.read.parquet(f"{feed.checkpoints}/{job.name}/carry"), "event_time")) == {(100,), (101,)}
+    state = feed.spark.read.parquet(f"{feed.checkpoints}/{job.name}/carry")
+    assert set(tuples(state, "event_time")) == {(100,), (101,)}
 
 
 def test_a_crowded_bucket_with_floods_is_paired_in_more_than_six_tasks(spark, feed, warehouse):
