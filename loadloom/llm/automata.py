@@ -33,7 +33,7 @@ class Automaton:
         Where that guess was wrong, the lane's beginning is then redone until it falls in with the guessed run.
         """
         lanes = -(-len(content) // _LANE_BYTES)
-        # A second half of the table, for bytes plus 256, leads from any state where the start state would.
+        # A state is held as the start of its row of 512. Bytes plus 256 lead from any state where they would from 0.
         table = np.hstack((self.transitions, np.broadcast_to(self.transitions[0], self.transitions.shape))).ravel() << 9
         symbols = np.zeros(lanes * _LANE_BYTES, np.uint16)
         symbols[: len(content)] = content
@@ -46,9 +46,9 @@ class Automaton:
 
         starts = np.arange(_LANE_BYTES, len(content), _LANE_BYTES)
         wrong = starts[table[states[starts - 1] + symbols[starts]] != states[starts]]
-        table_at, symbol_at, state_at = table.data, symbols.data, states.data
+        move, symbol_at, state_at = table.data, symbols.data, states.data
         for place in wrong.tolist():
-            while place < len(content) and (state := table_at[state_at[place - 1] + symbol_at[place]]) != state_at[place]:
+            while place < len(content) and (state := move[state_at[place - 1] + symbol_at[place]]) != state_at[place]:
                 state_at[place] = state
                 place += 1
         return states[: len(content)] >> 9

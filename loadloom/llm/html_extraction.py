@@ -52,8 +52,8 @@ def vote_on_paths(pages: DataFrame, min_votes: int = 2, max_paths: int = 16) ->
     wins = F.col("votes") >= max(min_votes, 1)
     stands = F.col("articles") >= _ARTICLES_PER_STANDING_TEXT * F.greatest("inserts", F.lit(1))
     order = [F.desc(F.col("votes") / F.col("pages")), F.desc("votes"), F.desc("articles"), "path"]
-    leading = top_per_group(tally.where(wins | stands).withColumn("wins", wins), ["host", "wins"], order, max_paths, "rank")
-    by_host = leading.groupBy("host").agg(
+    elected = tally.where(wins | stands).withColumn("wins", wins)
+    by_host = top_per_group(elected, ["host", "wins"], order, max_paths, "rank").groupBy("host").agg(
         F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path", "readable_path", "votes")))).alias("won"),
         F.sort_array(F.collect_list(F.when(~wins, F.col("path")))).alias("standing_paths"),
     )

@@ -4,7 +4,7 @@ A single backward pass over the bytes marks every position at which any rule's m
 positions, which are rare, is a match followed forwards to its end.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from loadloom.llm.automata import Matcher, compile_patterns
 from loadloom.llm.tasks import records, unpack, vectorised, whole_text
 
+_SPANS = "array<struct<kind: string, start: long, end: long>>"
+
 
 class Rule(NamedTuple):
     """A kind of secret: the leftmost, longest, non-overlapping matches of ``pattern``.
@@ -94,7 +96,7 @@ class SecretScanner:
             results[text] = placeholder.encode().join([*clean, content[position : offsets[text + 1]]])
         return pa.array(results, pa.string())
 
-    def _find(self, content: np.ndarray, offsets: np.ndarray) -> Iterator[_Span]:
+    def _find(self, content: np.ndarray, offsets: np.ndarray) -> list[_Span]:
         """The secrets of a run of texts, by start and then by rule."""
         states = self.automaton.states_along(content[::-1], len(content) - offsets[offsets > 0])
         places = np.flatnonzero((self.automaton.accepts != 0).take(states))[::-1]
@@ -109,7 +111,7 @@ class SecretScanner:
                 position = matcher.longest(until_text_end, start)
                 if not confirmation or confirmation.longest(until_text_end[:position], start) == position:
                     spans.append(_Span(text, start, rule, position))
-        return iter(sorted(spans))
+        return sorted(spans)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -118,7 +120,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Positions count code points and ends are exclusive. Secrets of different kinds may overlap. A null or empty
     text has an empty list. There is no shuffle. Other columns pass through; one named ``secrets`` is replaced.
     """
-    spans = vectorised(docs.sparkSession, SecretScanner(rules).spans, "array<struct<kind: string, start: long, end: long>>")
+    spans = vectorised(docs.sparkSession, SecretScanner(rules).spans, _SPANS)
     return docs.withColumn("secrets", spans(whole_text("text")))
 
 

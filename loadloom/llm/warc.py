@@ -79,7 +79,7 @@ class Archive:
         return self._fetch(selection.select(*_PLACE), carried=())
 
     def read_pages(self, selection: DataFrame) -> DataFrame:
-        """``(page_id, url, html)`` for each row of a selection from the index, revisits taking their response's html."""
+        """``(page_id, url, html)`` for each row of a selection from the index; revisits get their html too."""
         responses = self.index().where(F.col("record_type") == "response")
         holders = responses.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("holder"))
         is_revisit = F.col("record_type") == "revisit"

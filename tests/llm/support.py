@@ -3,8 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,14 +52,6 @@ def given_rows(name: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{data_dir(scale)}/{name}.parquet").to_pylist()
 
 
-def run_sql(statement: str, scale: str = "sf0.01") -> pa.Table:
-    """Run DuckDB SQL over the corpus tables of a dataset."""
-    connection = duckdb.connect()
-    for name in ("documents", "pages", "embeddings"):
-        connection.read_parquet(f"{data_dir(scale)}/{name}.parquet").create_view(name)
-    return connection.sql(statement).to_arrow_table()
-
-
 def spoiled(seed: int, n_words: int) -> str:
     """Prose deliberately corrupted for the tests: shouted, littered with symbols, or stuttered."""
     words = prose(seed, n_words).split()

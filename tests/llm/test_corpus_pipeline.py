@@ -49,7 +49,7 @@ def test_the_whole_pipeline_keeps_the_clean_documents(spark, labelled):
     texts = [row["text"] for row in given_rows("documents") if row["doc_id"] in packed]
     assert len(set(texts)) == len(texts)
 
-    def share_kept(quality, toxic):
-        return np.mean([row["doc_id"] in packed for row in labelled if (row["quality"], row["toxic"]) == (quality, toxic)])
+    def share_kept(*labels):
+        return np.mean([row["doc_id"] in packed for row in labelled if (row["quality"], row["toxic"]) == labels])
 
     assert share_kept(1, 0) > 0.8 and share_kept(1, 1) < 0.15 and share_kept(0, 0) < 0.05

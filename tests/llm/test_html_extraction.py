@@ -15,6 +15,7 @@ from tests.llm.support import by_id, given_rows, prose, table_of
 from tests.support import data_dir, plan_of
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <b> </b> <h1> <br/> </html> x <".split()
 
 
 def alone(source: str) -> str:
@@ -73,7 +74,7 @@ def test_pathological_nesting_takes_linear_time(opening):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <b> </b> <h1> <br/> </html> x <".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_lines(tags):
     text = alone("".join(tags))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))
@@ -106,7 +107,7 @@ def test_each_template_of_a_host_has_its_winner_and_standing_boxes_go(spark):
     articles = [[line(number, 50), line(number + 50, 50)] for number in range(12)]
     bare = [f"<p>{first}</p><p>{second}</p>" for first, second in articles[:8]]
     boxed = [
-        f'<div class="k">Top</div><div class="m"><p>{first}</p><p class="q">Buy it now</p><p class="r">{second}</p></div>'
+        f'<div class="k">Top</div><div class="m"><p>{first}</p><p class="q">Buy now</p><p class="r">{second}</p></div>'
         for first, second in articles[8:]
     ]
     pages = table_of(spark, [(number, "http://h/", source) for number, source in enumerate(bare + boxed)], PAGES)

@@ -8,8 +8,8 @@ import pytest
 from loadloom.llm import queries
 from loadloom.llm.bit_slices import select_top, slice_attributes, slices_for, to_bitmaps, weighted_sums
 from loadloom.llm.top_k import build_index, search
-from tests.llm.support import run_sql, table_of
-from tests.support import assert_same_rows, data_dir, plan_of, tuples
+from tests.llm.support import table_of
+from tests.support import assert_same_rows, data_dir, plan_of, run_sql, tuples
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -62,4 +62,4 @@ def test_nothing_to_search_or_to_ask(spark):
 
 def test_the_given_embeddings(spark):
     found = queries.nearest_embeddings(spark, data_dir("sf0.1"))
-    assert_same_rows(found, run_sql(queries.NEAREST_EMBEDDINGS_SQL, "sf0.1"))
+    assert_same_rows(found, run_sql(queries.NEAREST_EMBEDDINGS_SQL, data_dir("sf0.1")))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from loadloom.llm import queries
 from loadloom.llm.warc import Archive, coalesce_ranges
 from loadloom.llm.warc_records import compress_record, parse_record
-from tests.llm.support import prose, run_sql, table_of
-from tests.support import assert_same_rows, data_dir, tuples
+from tests.llm.support import prose, table_of
+from tests.support import assert_same_rows, data_dir, run_sql, tuples
 
 PAGES = "page_id long, url string, html string"
 HUNDRED_BYTES = "é" * 50
@@ -57,7 +57,8 @@ def test_pages_round_trip_also_when_only_revisits_are_selected(archive):
 def test_files_are_plain_warc_and_the_index_points_at_whole_records(archive):
     folder, headers = Path(archive.folder, "records"), {}
     assert len(list(folder.iterdir())) > 2
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for file in folder.iterdir())
+    for file in folder.iterdir():
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
     for page_id, name, offset, length in tuples(archive.index(), "page_id", "file", "offset", "length"):
         headers[page_id] = parse_record((folder / name).read_bytes()[offset : offset + length]).headers
     assert headers[7]["WARC-Refers-To"] == headers[4]["WARC-Record-ID"]
@@ -92,4 +93,5 @@ def test_an_empty_table_and_a_file_left_by_a_lost_task(spark, tmp_path):
 
 
 def test_the_given_pages(spark):
-    assert_same_rows(queries.warc_round_trip(spark, data_dir("sf0.01")), run_sql(queries.WARC_ROUND_TRIP_SQL))
+    folder = data_dir("sf0.01")
+    assert_same_rows(queries.warc_round_trip(spark, folder), run_sql(queries.WARC_ROUND_TRIP_SQL, folder))
