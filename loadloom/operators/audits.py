@@ -169,11 +169,12 @@ def rule_report(table: DataFrame, spec: TableSpec) -> DataFrame:
     """A keyed table's rows by the first rule that they break, null if none, and how many of them repeat a key.
 
     Of the rows with one key, all but one are repeats, whatever rules they break; a valid one is taken as the first.
+    A row that comes with a ``violation`` is counted under that.
     """
-    copies = F.col("copies")
+    copies, stored = F.col("copies"), F.col("violation") if "violation" in table.columns else F.lit(None)
     has_first = F.row_number().over(Window.partitionBy(*spec.key).orderBy("violation")) == 1
     return (
-        table.groupBy(spec.violation.alias("violation"), *spec.key)
+        table.groupBy(F.coalesce(stored, spec.violation).alias("violation"), *spec.key)
         .agg(F.count("*").alias("copies"))
         .withColumn("repeats", copies - has_first.cast("long"))
         .groupBy("violation")
