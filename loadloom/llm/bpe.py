@@ -17,11 +17,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.tasks import pack, unpack, vectorised, whole_text
+from loadloom.llm.tasks import pack, records, unpack, vectorised, whole_text
 from loadloom.llm.token_ids import SPLIT_PATTERN, TOKEN_ID, TOKENIZER_RUN_BYTES, ChunkMemo
 
 _NEVER = float("inf")
-_MAX_MEMOISED_PAIRS = 1 << 19
+_MAX_MEMOISED_PAIRS = 1 << 18
 
 
 def read_ranks(path: str | PathLike) -> dict[bytes, int]:
@@ -122,3 +122,15 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``: the bytes that ``ids`` stand for, none for null. A column of that name is replaced."""
     decode = vectorised(encoded.sparkSession, Decoder(ranks), "binary")
     return encoded.withColumn("decoded", decode(F.coalesce("ids", F.lit(b""))))
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """:func:`encode_texts` followed by :func:`decode_ids`, with one Python worker per task instead of two."""
+    encode, decode = ChunkMemo(BacktrackingEncoder(ranks).encode_all), Decoder(ranks)
+
+    def both(texts: pa.Array) -> pa.Array:
+        return records(ids=(ids := encode(texts)), decoded=decode(ids))
+
+    convert = vectorised(docs.sparkSession, both, "ids binary, decoded binary", TOKENIZER_RUN_BYTES)
+    converted = docs.withColumn("ids", convert(whole_text("text")))
+    return converted.withColumns({name: F.col("ids")[name] for name in ("ids", "decoded")})

@@ -74,7 +74,7 @@ def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(vocabulary_file(MULTILINGUAL_RANKS))
-    return bpe.decode_ids(bpe.encode_texts(_texts(spark, folder), ranks), ranks).select(
+    return bpe.round_trip(_texts(spark, folder), ranks).select(
         "doc_id",
         F.expr(f"length(ids) div {TOKEN_ID.itemsize}").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -42,8 +42,8 @@ def vectorised(
     shared = share(spark, function)
 
     @F.arrow_udf(returns)
-    def in_runs(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(values[run]) for run in runs(values, run_bytes)])
+    def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (shared.value(values[run]) for values in batches for run in runs(values, run_bytes))
 
     return in_runs
 

@@ -14,7 +14,7 @@ from loadloom.llm.tasks import offsets_of, pack, unpack
 
 # A text's ids are stored as one binary value of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
-TOKENIZER_RUN_BYTES = 8 << 20
+TOKENIZER_RUN_BYTES = 4 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SPACE, _LINE_BREAK, _MAYBE_WHITE, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(6)
@@ -42,7 +42,7 @@ class ChunkMemo:
     its chunks in a row. When the memo exceeds ``max_bytes`` it keeps its older half, where the frequent words are.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = 64 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_bytes: int = 32 << 20):
         self._encode = encode
         self._max_bytes = max_bytes
         self._chunks = pa.array([], pa.binary())

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadloom.llm import queries
-from loadloom.llm.bpe import BacktrackingEncoder, Decoder, decode_ids, encode_texts, read_ranks
+from loadloom.llm.bpe import BacktrackingEncoder, Decoder, decode_ids, encode_texts, read_ranks, round_trip
 from loadloom.llm.token_ids import SPLIT_PATTERN, ChunkMemo, vocabulary_file
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, given_rows, prose
 from tests.support import data_dir
@@ -72,13 +72,18 @@ def test_unfit_vocabularies_and_ids_are_errors():
         Decoder(BYTES)(pa.array([np.array([256], "<u4").tobytes()]))
 
 
-def test_odd_rows_round_trip(spark):
+def in_two_steps(docs, vocabulary):
+    return decode_ids(encode_texts(docs, vocabulary), vocabulary)
+
+
+@pytest.mark.parametrize("convert", [round_trip, in_two_steps])
+def test_odd_rows_round_trip(spark, convert):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 100_000)]
     docs = docs_of(spark, texts).withColumns({"ids": F.lit(1), "decoded": F.lit(2)})
-    table = decode_ids(encode_texts(docs, ranks()), ranks()).toArrow().sort_by("doc_id")
+    table = convert(docs, ranks()).toArrow().sort_by("doc_id")
     assert table["ids"].to_pylist() == list(map(expected_ids, texts))
     assert table["decoded"].to_pylist() == [(text or "").encode() for text in texts]
-    assert decode_ids(encode_texts(docs_of(spark, []), ranks()), ranks()).isEmpty()
+    assert convert(docs_of(spark, []), ranks()).collect() == []
 
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
