@@ -19,7 +19,7 @@ def _names(text: str) -> frozenset[str]:
 _CONTAINERS = _names("article body center div form html main section td")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCKS = _CONTAINERS | _HEADINGS | _names(
-    "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr "
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr "
     "legend li menu nav ol p pre summary table tbody tfoot th thead tr ul"
 )
 _VOID = _names("area base br col embed head hr img input link meta param source track wbr")
@@ -47,6 +47,7 @@ _DESCRIBING_WORDS = _names("category has no tag with without")
 _WRAPPER_SHARE = 0.7
 # How much more text a container may take in to include the title that stands beside it.
 _TITLE_ALLOWANCE = 1.1
+_MENU_TAGS = _names("div ol p section td ul")
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 _STEPS_SHOWN = 12
 _END_OF_BLOCK = (None, None)
@@ -188,7 +189,9 @@ class _Reader:
             owner.body_chars += 0 if in_heading else length
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS:
+        if tag == "br":
+            self.pieces.append(_END_OF_BLOCK)
+        elif tag in _BLOCKS:
             ended = _ENDS_OPEN.get(tag, ())
             while (inner := self._open[self._block_depths[-1]].tag) == "p" or inner in ended:
                 self._close_from(self._block_depths[-1])
@@ -258,7 +261,7 @@ def _settle(elements: list[Element]) -> None:
         if element.is_furniture:
             is_wrapper = element.has_title and 2 * element.plain_chars > page_chars and element.tag != "header"
             element.is_furniture = not is_wrapper
-        elif element.links >= _MENU_LINKS and element.tag in ("div", "ol", "td", "ul") and not element.has_title:
+        elif element.links >= _MENU_LINKS and element.tag in _MENU_TAGS and not element.has_title:
             element.is_furniture = element.link_chars > _MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
         parent = element.parent
         parent.plain_chars += element.plain_chars

@@ -147,11 +147,11 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WARC_ROUND_TRIP_SQL = """
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
-    FROM (SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL)
-                    AS refers_to
-          FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
-                FROM pages))"""
+    WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+    SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+           if(payload_bytes >= 100 AND page_id > original, 'revisit', 'response') AS record_type,
+           if(record_type = 'revisit', original, NULL) AS refers_to
+    FROM (SELECT *, min(page_id) OVER (PARTITION BY payload) AS original FROM payloads)"""
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

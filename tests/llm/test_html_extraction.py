@@ -48,6 +48,7 @@ def unlabelled_page(number: int, article: str, side: str) -> str:
         ('<div class="has-sidebar"><p>story</p><div class="leftSidebar">a longer side note</div></div>', "story"),
         ("<div><h1>T</h1><div><p>the story itself</p></div></div><div>other</div>", "T\nthe story itself"),
         ("<article><header><h1>T</h1>by me</header><p>a</p><article>a long comment</article></article>", "T\na"),
+        ('<p>one<br>two</p><p class="ad">buy<br>now</p>', "one\ntwo"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("</div></p><p>cut off<a href='", "cut off"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
