@@ -36,8 +36,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return texts.groupBy("turn", "label").agg(F.min(whole_text("text")).alias("text"))
 
 
-def collect_examples(sample: DataFrame, max_bytes: int) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The binary ``features`` and the labels of a sample, turn by turn, passing over those that exceed the budget."""
+def collect_examples(sample: DataFrame, dtype: np.dtype, max_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The unpacked ``features`` and the labels of a sample, turn by turn, passing over any that exceed the budget."""
     with cached(sample.select("turn", "label", "features")) as examples:
         taken = []
         for turn, size in sorted(examples.select("turn", F.length("features")).collect()):
@@ -45,8 +45,10 @@ def collect_examples(sample: DataFrame, max_bytes: int) -> tuple[pa.ChunkedArray
                 taken.append(turn)
                 max_bytes -= size
         turns = sample.sparkSession.createDataFrame(pa.table({"turn": pa.array(taken, pa.int64())}))
-        table = examples.join(F.broadcast(turns), "turn").toArrow().sort_by("turn")
-    return table["features"], table["label"].to_numpy()
+        table = examples.join(F.broadcast(turns), "turn").toArrow()
+    order = np.argsort(table["turn"].to_numpy())
+    features = [np.frombuffer(packed.as_buffer(), dtype) for packed in table["features"]]
+    return [features[place] for place in order], table["label"].to_numpy()[order]
 
 
 def visiting_order(n_examples: int, steps: int, seed: int) -> list[int]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loadloom.llm.examples import collect_examples, labelled_sample, visiting_order
-from loadloom.llm.tasks import offsets_of, ranges, unpack, vectorised, whole_text
+from loadloom.llm.tasks import offsets_of, ranges, vectorised, whole_text
 from loadloom.llm.words import Words, bucket_of, grams, split_words
 
 _END_OF_TEXT, _DOUBLED_WORD, _RESERVED_ROWS = 0, 1, 2
@@ -132,12 +132,12 @@ def train_quality_classifier(
     """
     features = vectorised(docs.sparkSession, hasher.features, "binary")
     sample = labelled_sample(docs, labels, max_examples).withColumn("features", features("text"))
-    return descend(hasher, *collect_examples(sample, max_bytes), **descent)
+    return descend(hasher, *collect_examples(sample, _WEIGHTED_ROW, max_bytes), **descent)
 
 
 def descend(
     hasher: SubwordHasher,
-    features: pa.Array | pa.ChunkedArray,
+    examples: list[np.ndarray],
     labels: np.ndarray,
     dimensions: int = 8,
     steps: int = 12_000,
@@ -149,12 +149,11 @@ def descend(
 
     An embedding gets only its small share of a document's gradient, hence its much higher rate.
     """
-    weighted, offsets = unpack(features, _WEIGHTED_ROW)
     embeddings = np.zeros((hasher.buckets, dimensions), np.float32)
     output = np.random.default_rng(seed).normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
     for step, example in enumerate(visiting_order(len(labels), steps, seed)):
-        own = weighted[offsets[example] : offsets[example + 1]]
+        own = examples[example]
         rows, weights = own["row"].astype(np.intp), np.ascontiguousarray(own["weight"])
         vectors = embeddings.take(rows, axis=0)
         hidden = weights @ vectors

@@ -7,7 +7,6 @@ rate, and L1 regularisation leaves most weights at exactly zero: only the others
 
 import string
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loadloom.llm.examples import collect_examples, labelled_sample, sigmoid, visiting_order
-from loadloom.llm.tasks import pack, unpack, vectorised, whole_text
+from loadloom.llm.tasks import pack, vectorised, whole_text
 from loadloom.llm.words import bucket_of, grams, split_words
 
+_PRIOR_COUNT = 10
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 
 
@@ -119,26 +119,30 @@ def train_toxicity_model(
     """
     features = vectorised(docs.sparkSession, hasher.features, "binary")
     sample = labelled_sample(docs, labels, max_examples).withColumn("features", features("text"))
-    packed, classes = collect_examples(sample, max_bytes)
-    coordinates, offsets = unpack(packed, np.uint32)
-    values = _evidence(coordinates, np.repeat(classes == 1, np.diff(offsets)), 1 << hasher.bits)
-    used = np.flatnonzero(values).astype(np.uint32)
-    listed = (coordinates[start:end] for start, end in pairwise(offsets))
-    examples = [np.searchsorted(used, own[values[own] > 0]) for own in listed]
-    weights, intercept = optimiser.fit(examples, classes, values[used])
-    weights *= values[used]
+    listed, classes = collect_examples(sample, np.uint32, max_bytes)
+    used, values = _evidence(listed, classes, 1 << hasher.bits)
+    is_used = np.zeros(1 << hasher.bits, bool)
+    is_used[used] = True
+    examples = [np.searchsorted(used, own[is_used[own]]) for own in listed]
+    weights, intercept = optimiser.fit(examples, classes, values)
+    weights *= values
     return ToxicityModel(hasher, used[weights != 0], weights[weights != 0], intercept)
 
 
-def _evidence(coordinates: np.ndarray, toxic: np.ndarray, size: int, prior_count: float = 10) -> np.ndarray:
-    """The value of each feature: its log-count ratio (Wang and Manning, 2012), less that of a twofold ratio.
+def _evidence(examples: list[np.ndarray], labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates that are over twice as frequent in toxic examples, and the value that each has as a feature.
 
-    It is never negative, because no amount of harmless text makes up for an insult.
+    That is its smoothed log-count ratio (Wang and Manning, 2012) beyond twofold. Other grams have no value, because
+    no amount of harmless text makes up for an insult.
     """
-    share = (toxic.sum() + 1) / (len(toxic) + 2)
-    in_toxic = np.bincount(coordinates[toxic], minlength=size) / share + prior_count
-    in_clean = np.bincount(coordinates[~toxic], minlength=size) / (1 - share) + prior_count
-    return np.log(np.maximum(in_toxic / (2 * in_clean), 1))
+    counts = np.zeros((2, size), np.float32)
+    for own, label in zip(examples, labels, strict=True):
+        counts[label, own] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    counts *= totals.sum() / totals
+    ratios = (counts[1] + _PRIOR_COUNT) / (counts[0] + _PRIOR_COUNT) / 2
+    used = np.flatnonzero(ratios > 1).astype(np.uint32)
+    return used, np.log(ratios[used], dtype=np.float64)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

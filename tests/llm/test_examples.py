@@ -15,7 +15,8 @@ def test_a_rare_class_is_kept_and_the_split_does_not_matter(spark):
 
 
 def test_odd_labels_are_ignored_and_repeats_count_once(spark):
-    docs = table_of(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")], "doc_id long, text string")
+    rows = [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (None, "f")]
+    docs = table_of(spark, rows, "doc_id long, text string")
     labels = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 2), (6, 1), (None, 1)]
     sample = labelled_sample(docs, table_of(spark, labels, "doc_id long, label int"), 10)
     assert tuples(sample, "label", "text") == [(0, ""), (1, "a")]
@@ -23,5 +24,5 @@ def test_odd_labels_are_ignored_and_repeats_count_once(spark):
 
 def test_an_example_beyond_the_budget_is_passed_over_whole(spark):
     sample = labelled_sample(docs_of(spark, ["aa", "b" * 100, "cc"]), labels_of(spark, [0, 1, 1]), 10)
-    features, labels = collect_examples(sample.withColumn("features", F.col("text").cast("binary")), 50)
-    assert (features.to_pylist(), labels.tolist()) == ([b"aa", b"cc"], [0, 1])
+    features, labels = collect_examples(sample.withColumn("features", F.col("text").cast("binary")), "u1", 50)
+    assert (list(map(bytes, features)), labels.tolist()) == ([b"aa", b"cc"], [0, 1])
