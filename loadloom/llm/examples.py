@@ -25,11 +25,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .join(docs.select("doc_id").distinct(), "doc_id")
         .select("doc_id", "label")
     )
+    lot, classes = F.xxhash64("doc_id") / 2.0**64 + 0.5, []
     with cached(agreed):
-        classes = [
-            agreed.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
-            for label in (0, 1)
-        ]
+        sizes = dict(agreed.groupBy("label").count().collect())
+        for label in (0, 1):
+            # Thinned out first, since every task would otherwise send its own ``max_examples`` first ids.
+            likely = agreed.where((F.col("label") == label) & (lot * sizes.get(label, 0) <= 2 * max_examples + 100))
+            classes.append(likely.orderBy(lot, "doc_id").limit(max_examples).toArrow())
     turns = [ids.append_column("turn", pa.array(2 * np.arange(len(ids)) + label)) for label, ids in enumerate(classes)]
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(turns).sort_by("turn")[:max_examples])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
