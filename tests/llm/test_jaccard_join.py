@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from loadloom.llm import queries
 from loadloom.llm.jaccard_join import JaccardJoin
 from loadloom.llm.overlap import least_difference, overlap_if_similar
+from loadloom.llm.shingles import rare_first_sets
 from tests.llm.support import ODD_TEXTS, docs_of, given_rows, prose, table_of
-from tests.support import data_dir, tuples
+from tests.support import data_dir, plan_of, tuples
 
 SETS = st.sets(st.integers(0, 25), min_size=1)
 
@@ -97,6 +98,13 @@ def test_a_large_group_of_near_copies_costs_few_verifications_and_none_twice(spa
     assert len(set(verified)) == len(verified) < 15 * len(texts)
 
 
+def test_ordering_shuffles_the_texts_once_and_only_packed_counts_besides(spark):
+    sets = rare_first_sets(docs_of(spark, drifting_copies(0)), 3, Fraction(9, 10), chunks=5)
+    assert len(sets.collect()) == len(set(drifting_copies(0)))
+    final_plan = plan_of(sets).split("== Initial Plan ==")[0]
+    assert re.findall(r"\b(?:Reused)?Exchange", final_plan).count("Exchange") == 3 and "Generate" not in final_plan
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b"), (7, "A b"), (7, "A b"), (9, "a  b"), (3, None), (3, None), (4, ""), (None, "c"), (9, "d")]
     docs = table_of(spark, rows, "doc_id long, text string")
