@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators.cleaning import plausible
 from loadloom.operators.skew import lookup_side
-from loadloom.runtime import materialize, materialize_measuring
+from loadloom.runtime import Passes, materialize
 
 # About 24 MB of values and counts. Percentages with four decimals, as on the wire, never reach it.
 MAX_VALUES_IN_TASK = 1_500_000
@@ -78,7 +78,8 @@ def _clip_across_tasks(tallies: DataFrame, deviations: float) -> DataFrame:
     offset = cpu - F.col("baseline_cpu")
     shift = F.sum(weight * offset) / F.sum(weight)
     spread = F.sqrt(F.greatest(F.sum(weight * offset**2) / F.sum(weight) - shift**2, F.lit(0.0)))
-    state = materialize(
+    passes = Passes()
+    state, _ = passes.store(
         tallies.groupBy("vm_id").agg(
             F.sum(weight).alias("total"),
             (F.sum(weight * cpu) / F.sum(weight)).alias("baseline_cpu"),
@@ -101,7 +102,7 @@ def _clip_across_tasks(tallies: DataFrame, deviations: float) -> DataFrame:
                 F.max(cpu).alias("high_cpu"),
             )
         )
-        state, seen = materialize_measuring(narrowed, unsettled=F.count_if(farthest > F.col("limit")))
+        state, seen = passes.store(narrowed, unsettled=F.count_if(farthest > F.col("limit")))
         if not seen["unsettled"]:
             removed = (F.col("total") - F.col("kept_count")).alias("removed_count")
             return state.select("vm_id", "kept_count", removed, "baseline_cpu", "low_cpu", "high_cpu")

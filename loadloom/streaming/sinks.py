@@ -62,10 +62,11 @@ class RunningTotals:
             before = self.table.partition_values()
             changes = summarise(batch.rows).withColumns({**self.derived, "batch": F.lit(batch.label)})
             append(replace(batch, rows=changes))
-            if before and self.table.partition_values()[-1] != before[-1]:
+            opened = set(self.table.partition_values()) - set(before)
+            if closed := [value for value in before if opened and value < max(opened)][-2:]:
                 # This batch may yet be repeated, so its own rows keep their label.
                 label = F.when(F.col("batch") == batch.label, batch.label).alias("batch")
-                folded = self._folded(self.table.read_partitions(before[-2:]), label)
+                folded = self._folded(self.table.read_partitions(closed), label)
                 self.table.replace(self.table.gathered(folded), distinct_keys=True)
 
         return write
