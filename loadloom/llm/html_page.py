@@ -42,6 +42,7 @@ _FURNITURE_WORDS = _names(
 )
 # A class with one of these words tells what an element has or is about, not what it is.
 _DESCRIBING_WORDS = _names("category has no tag with without")
+_ARTICLE_WORDS = _names("article content entry post story")
 
 # The share of an element's score that counts for the generic container around it.
 _WRAPPER_SHARE = 0.7
@@ -242,7 +243,8 @@ def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, b
         for name in classes + identifiers:
             words = {word.lower() for word in _WORD.findall(name)}
             if not words & _DESCRIBING_WORDS:
-                signs |= words & _FURNITURE_WORDS
+                is_title = tag in _HEADINGS or bool(words & _ARTICLE_WORDS)
+                signs |= (words - {"header"} if is_title else words) & _FURNITURE_WORDS
         style = values.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
         if hidden or values.get("role") in _FURNITURE_ROLES:
@@ -253,14 +255,14 @@ def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, b
 def _settle(elements: list[Element]) -> None:
     """Total and score subtrees from the leaves up, decide what is furniture, and pass that verdict down.
 
-    Whatever holds the title and most of the page's text is a wrapper however it is named, and a list or box made
-    almost wholly of links is a menu however it is named.
+    Names can mislead. What holds the title and is an article, or has most of the page's text, is no furniture, and a
+    list or box made almost wholly of links is a menu.
     """
     page_chars = sum(element.plain_chars for element in elements)
     for element in reversed(elements[1:]):
         if element.is_furniture:
-            is_wrapper = element.has_title and 2 * element.plain_chars > page_chars and element.tag != "header"
-            element.is_furniture = not is_wrapper
+            is_central = element.tag in ("article", "main") or 2 * element.plain_chars > page_chars
+            element.is_furniture = not (element.has_title and is_central and element.body_chars)
         elif element.links >= _MENU_LINKS and element.tag in _MENU_TAGS and not element.has_title:
             element.is_furniture = element.link_chars > _MENU_LINK_SHARE * (element.link_chars + element.plain_chars)
         parent = element.parent

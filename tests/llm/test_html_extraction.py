@@ -49,6 +49,8 @@ def unlabelled_page(number: int, article: str, side: str) -> str:
         ("<div><h1>T</h1><div><p>the story itself</p></div></div><div>other</div>", "T\nthe story itself"),
         ("<article><header><h1>T</h1>by me</header><p>a</p><article>a long comment</article></article>", "T\na"),
         ('<p>one<br>two</p><p class="ad">buy<br>now</p>', "one\ntwo"),
+        ('<article class="comments-open"><h1>T</h1><p>a</p></article><footer>more than that</footer>', "T\na"),
+        ('<div><div class="post-header"><h1>T</h1></div><p>story</p></div><div class="header">x</div>', "T\nstory"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
         ("</div></p><p>cut off<a href='", "cut off"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
