@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadloom.llm.tasks import offsets_of, pack, ranges, runs, unpack, whole_text
@@ -29,8 +29,8 @@ _CLASSES_PER_DOUBLING = 6
 _CLASS_SHIFT = np.uint64(56)
 _MAX_DIGESTS_REMEMBERED = 1 << 18
 
-_QUESTIONS = "asker long, bucket long, keys binary, counts binary"
-_ANSWERS = "asker long, bucket long, classes binary"
+_QUESTIONS = "asker int, bucket int, keys binary, counts binary"
+_ANSWERS = "asker int, bucket int, classes binary"
 _SETS = "digest binary, size long, n_unique long, prefix array<long>, parity array<long>, tokens binary"
 
 
@@ -68,10 +68,15 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction, chunks: in
     steps = _Steps(width, threshold, chunks)
     texts = docs.select(text_digest("text").alias("digest"), whole_text("text").alias("text"))
     thinned = texts.mapInArrow(_drop_repeats_in_task, "digest binary, text string")
-    by_chunk = thinned.withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(chunks)))
-    questions = by_chunk.groupBy("chunk").applyInArrow(lambda chunk: steps.ask(chunk), _QUESTIONS)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
-    answered = by_chunk.groupBy("chunk").cogroup(answers.groupBy("asker"))
+
+    def one_task_each(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(chunks, number).groupBy(number)
+
+    numbered = thinned.withColumn("chunk", F.pmod(F.hash("digest"), F.lit(chunks)))
+    by_chunk = one_task_each(numbered, "chunk")
+    questions = by_chunk.applyInArrow(lambda chunk: steps.ask(chunk), _QUESTIONS)
+    answers = one_task_each(questions, "bucket").applyInArrow(_answer, _ANSWERS)
+    answered = by_chunk.cogroup(one_task_each(answers, "asker"))
     return answered.applyInArrow(lambda chunk, answers: steps.order(chunk, answers), _SETS)
 
 
@@ -109,7 +114,7 @@ class _Steps:
         return pa.table(
             {
                 "asker": pa.repeat(chunk["chunk"][0], len(buckets)),
-                "bucket": buckets,
+                "bucket": buckets.astype(np.int32),
                 "keys": pack(keys.astype(np.uint32), offsets_of(sizes)),
                 "counts": pack(counts.astype(np.uint32), offsets_of(sizes)),
             }
