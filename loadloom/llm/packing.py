@@ -6,7 +6,7 @@ their unfilled sequences, which are dealt anew and packed again, until no gap is
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from os import PathLike
 
 import numpy as np
@@ -32,19 +32,19 @@ class Packing:
     certificates: DataFrame
 
 
+def _encode(tokenizer: Tokenizer, chunks: list[str]) -> list[list[int]]:
+    # This setting does not survive pickling.
+    tokenizer.encode_special_tokens = True
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+
 class _Cutter:
     def __init__(self, tokenizer: Tokenizer, capacity: int, end_id: int):
         split = tokenizer.pre_tokenizer
         by_pattern = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
         if not by_pattern or tokenizer.normalizer is not None:
             raise ValueError("Packing needs a byte-level tokenizer that neither normalises nor prefixes texts")
-        self._tokenizer, self._capacity, self._end_id = tokenizer, capacity, end_id
-        self._memo = ChunkMemo(self._encode)
-
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
-        # This setting does not survive pickling.
-        self._tokenizer.encode_special_tokens = True
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        self._memo, self._capacity, self._end_id = ChunkMemo(partial(_encode, tokenizer)), capacity, end_id
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         ids, offsets = unpack(self._memo(texts), TOKEN_ID)

@@ -43,7 +43,10 @@ def vectorised(
 
     @F.arrow_udf(returns)
     def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (shared.value(values[run]) for values in batches for run in runs(values, run_bytes))
+        for values in batches:
+            yield from (shared.value(values[run]) for run in runs(values, run_bytes))
+            # Workers are reused, and Arrow would keep its largest footprint while numpy allocates beside it.
+            pa.default_memory_pool().release_unused()
 
     return in_runs
 
