@@ -12,58 +12,54 @@ SAMPLE_SIZE = 50
 
 _SLOTS = 4096
 # A few numbers each: enough for a month of five-minute ticks in about 20 MB.
-_BROADCAST_SLOTS = 500_000
+_BROADCAST_DRAWS = 500_000
 
 
 def sample_per_tick(trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each tick, or all if it has fewer, uniformly and without replacement.
 
     The result adds ``draw_no``, from 1 in each tick, and the ``tick_size`` before sampling. A tick's sample depends
-    on its own rows only. Rows are dealt into slots, the slots that the sample comes from are drawn by their counts
-    alone, and only the rows of those slots are shuffled to be drawn from.
+    on its own rows only. They are lined up by hash slot and then by value, and positions in that line are drawn.
+    The slots' counts alone tell which slot holds each position, so only the rows of those slots are shuffled.
     """
-    slot_key = ["trace_time", "slot"]
-    slot = F.pmod(F.hash(F.lit(seed), *trace.columns), F.lit(_SLOTS))
+    slot_key, values = ["trace_time", "slot"], trace.drop("trace_time").columns
+    slot = F.pmod(F.hash(*trace.columns), F.lit(_SLOTS))
     slotted = trace.where(F.col("trace_time").isNotNull()).withColumn("slot", slot)
-    tick_size = F.sum("copies").over(Window.partitionBy("trace_time"))
-    slots = (
-        _draw(_counted(slotted.select(*slot_key)).withColumn("tick_size", tick_size), ["trace_time"], size, seed)
-        .groupBy(*slot_key, "tick_size")
-        .agg(F.sort_array(F.collect_list("draw_no")).alias("draws"))
+    start, end, position = F.col("start"), F.col("end"), F.col("position")
+    own_draws = F.filter("draws", lambda draw: (draw["position"] >= start) & (draw["position"] < end))
+    draws = (
+        _lined_up(slotted, ["trace_time"], ["slot"])
+        .groupBy("trace_time")
+        .agg(F.max(end).alias("tick_size"), F.collect_list(F.struct("slot", start, end)).alias("slots"))
+        .withColumn("draws", _distinct_positions(size, seed))
+        .select("trace_time", "tick_size", "draws", F.inline("slots"))
+        .select(*slot_key, "tick_size", start, F.inline(own_draws))
+        .select(*slot_key, "tick_size", "draw_no", (position - start).alias("position"))
     )
-    drawn = _draw(_counted(slotted.join(lookup_side(slots, _BROADCAST_SLOTS) or slots, slot_key)), slot_key, size, seed)
-    numbered = drawn.withColumn("draw_no", F.try_element_at("draws", "draw_no")).dropna(subset="draw_no")
-    return numbered.select("trace_time", "draw_no", "tick_size", *trace.drop("trace_time").columns)
+    draws = lookup_side(draws, _BROADCAST_DRAWS) or draws
+    rows = _lined_up(slotted.join(draws, slot_key, "left_semi"), slot_key, values)
+    drawn = rows.join(draws, slot_key).where((position >= start) & (position < end))
+    return drawn.select("trace_time", "draw_no", "tick_size", *values)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _lined_up(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each distinct value of ``order``, with the positions from ``start`` to below ``end`` that it has in its group."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.groupBy(*group, *order).count().withColumn("end", F.sum("count").over(so_far))
+    return counted.withColumn("start", F.col("end") - F.col("count"))
 
 
-def _draw(counted: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Every row gets an exponential waiting time from a hash of its content, and the shortest waits of a group win.
+def _distinct_positions(size: int, seed: int) -> Column:
+    """Up to ``size`` numbered, distinct, uniformly drawn positions below ``tick_size``, by Floyd's algorithm."""
+    tick_size = F.col("tick_size")
 
-    Equal rows must be drawn independently but have equal hashes. The j-th shortest of c exponential waits follows
-    the one before it by another such wait divided by ``c - j + 1`` (Renyi, 1953). So each distinct row first competes
-    with its shortest wait alone, and only the winners bring in further copies.
-    """
+    def draw_another(drawn: Column, last: Column) -> Column:
+        position = F.pmod(F.xxhash64(F.lit(seed), "trace_time", last), last + 1)
+        return F.concat(drawn, F.array(F.when(F.array_contains(drawn, position), last).otherwise(position)))
 
-    def extra_wait(copy_no: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("content", copy_no), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (F.col("copies") - copy_no + 1)
-
-    columns = counted.drop("copies").columns
-    # The hash skips nulls, so rows that differ only in which measure is null need the flags to tell them apart.
-    content = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
-    distinct = counted.withColumn("content", content).withColumn("wait", extra_wait(F.lit(1)))
-    could_win = F.least("copies", size + 1 - F.col("place")).cast("int")
-    earlier_copies = Window.partitionBy(*group, "place").orderBy("copy_no")
-    contenders = (
-        top_per_group(distinct, group, ["wait", "content"], size, "place")
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), could_win)))
-        .withColumn("wait", F.sum(extra_wait(F.col("copy_no"))).over(earlier_copies))
-    )
-    return top_per_group(contenders, group, ["wait", "place"], size, "draw_no").select(*columns, "draw_no")
+    lasts = F.sequence(F.greatest(tick_size - size, F.lit(0)), tick_size - 1)
+    positions = F.aggregate(lasts, F.array().cast("array<long>"), draw_another)
+    return F.transform(positions, lambda own, index: F.struct(own.alias("position"), (index + 1).alias("draw_no")))
 
 
 def sample_stable_cohort(trace: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:

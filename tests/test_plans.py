@@ -50,6 +50,11 @@ def test_the_overlap_of_held_windows_is_made_after_the_last_shuffle(spark, awkwa
     assert count_of("Expand", plan) == 0 and plan.index("Generate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["top_vms_per_window", "sample_per_tick", "sample_stable_cohort"])
+@pytest.mark.parametrize("name", ["top_vms_per_window", "sample_stable_cohort"])
 def test_a_limit_per_group_applies_before_the_shuffle_too(spark, awkward_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+def test_a_sample_shuffles_only_the_rows_of_the_drawn_slots(spark, awkward_dir):
+    plan = plan_of(traces.sample_per_tick(spark, awkward_dir)).split("\n\n")[0]
+    assert plan.rindex("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
