@@ -34,7 +34,7 @@ def lower_bound(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:
     """The fewest bins that ``counts`` items of the distinct ``lengths`` could fit in, by dual feasible functions.
 
     Such a function rescales lengths so that whatever fitted in a bin still does. The rescaled total therefore
-    bounds the bins, as the plain total does. Three families are tried (Clautiaux et al., 2010, survey them all).
+    bounds the bins, as the plain total does. Three families are tried (see Clautiaux et al., 2010).
     """
     sizes = np.append(lengths, capacity).astype(np.int64)
     rest = capacity - sizes
