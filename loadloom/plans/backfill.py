@@ -1,6 +1,8 @@
 """Rebuilding and repairing the result tables from kept readings."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -12,11 +14,14 @@ from loadloom.operators.holds import HOLD_LIMIT, sample_hold
 from loadloom.operators.pairs import pair_machines
 from loadloom.operators.windows import moving_average
 from loadloom.runtime import overridden
-from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, READING, RESULT_TABLES, TEXT
+from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, READING, RESULT_TABLES, TEXT, TableSpec
 from loadloom.sources.warehouse import WRITE_SETTINGS, Warehouse
 
 TRACKED_AGGREGATES = AGGREGATES.variant(adding={"outcome": TEXT})
 
+# The values by which the rows of each result table are compared.
+CPU_COLUMNS = {AGGREGATES.name: ("avg_cpu",), HELD.name: ("cpu_held",), PAIRS.name: ("cpu_a", "cpu_b")}
+
 
 def kept_readings(warehouse: Warehouse, span: TimeRange) -> DataFrame:
     """The backed-up readings that bear on the windows which start in a time range.
@@ -26,6 +31,27 @@ def kept_readings(warehouse: Warehouse, span: TimeRange) -> DataFrame:
     return warehouse.table(RAW_READINGS).read_all(span.extended(HOLD_LIMIT)).select(*READING)
 
 
+def recomputed(spec: TableSpec, readings: DataFrame, tiebreak: str, span: TimeRange | None = None) -> DataFrame:
+    """The rows that readings give for a result table, before its rules: all, or the windows that start in a span."""
+    builders = {
+        AGGREGATES.name: moving_average,
+        HELD.name: partial(sample_hold, tiebreak=tiebreak),
+        PAIRS.name: pair_machines,
+    }
+    return _starting_in(builders[spec.name](readings), span)
+
+
+def backfill_dates(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """:func:`backfill` the UTC dates from ``first`` to ``last``, both included, from the warehouse's backup table.
+
+    Only those dates of the backup are read, and the next, into which their last windows reach.
+    """
+    if last < first:
+        raise ValueError(f"The last date, {last}, is before the first, {first}")
+    dates = TimeRange.of_dates(first, last)
+    return backfill(kept_readings(warehouse, dates), warehouse, tiebreak="avg_cpu", dates=dates)
+
+
 def backfill(
     readings: DataFrame, warehouse: Warehouse, tiebreak: str = "reading_id", dates: TimeRange | None = None
 ) -> DataFrame:
@@ -41,19 +67,14 @@ def backfill(
         covered = []
     else:
         covered = [day for (day,) in readings.select(utc_date("event_time")).distinct().dropna().collect()]
-    builders = [
-        (AGGREGATES, lambda: moving_average(readings)),
-        (HELD, lambda: sample_hold(readings, tiebreak=tiebreak)),
-        (PAIRS, lambda: pair_machines(readings)),
-    ]
 
-    def write(spec, build):
+    def write(spec: TableSpec) -> None:
         table = warehouse.table(spec)
-        table.replace(table.gathered(_starting_in(build(), dates)), covered, distinct_keys=True)
+        table.replace(table.gathered(recomputed(spec, readings, tiebreak, dates)), covered, distinct_keys=True)
 
     spark = readings.sparkSession
-    with overridden(spark, WRITE_SETTINGS), ThreadPoolExecutor(len(builders)) as pool:
-        for written in [pool.submit(inheritable_thread_target(spark)(write), *builder) for builder in builders]:
+    with overridden(spark, WRITE_SETTINGS), ThreadPoolExecutor(len(RESULT_TABLES)) as pool:
+        for written in [pool.submit(inheritable_thread_target(spark)(write), spec) for spec in RESULT_TABLES]:
             written.result()
     return daily_totals(warehouse)
 
@@ -64,15 +85,13 @@ def _starting_in(windows: DataFrame, span: TimeRange | None) -> DataFrame:
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Rows and summed CPU per result table and date, NaN adding nothing: a fingerprint to compare two runs by."""
-    return per_table(
-        {
-            spec.name: warehouse.table(spec)
-            .read()
-            .groupBy("window_date")
-            .agg(F.count("*").alias("row_count"), F.sum(F.nanvl(cpu, F.lit(0.0))).alias("cpu_sum"))
-            for spec, cpu in ((AGGREGATES, "avg_cpu"), (HELD, "cpu_held"), (PAIRS, "cpu_a"))
-        }
-    )
+
+    def totals(spec: TableSpec) -> DataFrame:
+        cpu = F.nanvl(CPU_COLUMNS[spec.name][0], F.lit(0.0))
+        days = warehouse.table(spec).read().groupBy("window_date")
+        return days.agg(F.count("*").alias("row_count"), F.sum(cpu).alias("cpu_sum"))
+
+    return per_table({spec.name: totals(spec) for spec in RESULT_TABLES})
 
 
 def upsert_aggregates(readings: DataFrame, warehouse: Warehouse, span: TimeRange | None = None) -> DataFrame:

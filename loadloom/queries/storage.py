@@ -1,18 +1,28 @@
 """Batch jobs that write tables, each run into a new warehouse and read back from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.functions.clock import TimeRange
+from loadloom.operators.audits import per_table
 from loadloom.plans import backfill, ingest
 from loadloom.plans.latest_state import LatestState
+from loadloom.plans.reconcile import reconcile
 from loadloom.queries import sql_parts as sql
 from loadloom.queries.defaults import SHOWN_RANGE, new_warehouse
 from loadloom.queries.pairs import PAIR_TABLE_SQL
 from loadloom.queries.readings import MOVING_AVERAGE_SQL, SAMPLE_HOLD_SQL
-from loadloom.schemas import AGGREGATES, HELD
-from loadloom.sources.dataset import Dataset
+from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, REAL
+from loadloom.sources.compaction import compact
+from loadloom.sources.dataset import PAST_RESULTS, Dataset
 from loadloom.streaming.replay import Deliveries
 
+# The date that is rebuilt, and the one that the stream jobs are still writing.
+REBUILT_DATE = date(2025, 3, 9)
+FIRST_UNFINISHED_DATE = date(2025, 3, 10)
+
 _STORABLE_AVERAGES = f"({MOVING_AVERAGE_SQL} WHERE avg_cpu IS NOT NULL AND length(vm_id) <= 255)"
 
 
@@ -53,6 +63,96 @@ BACKFILL_RESULT_TABLES_SQL = f"""
     GROUP BY ALL"""
 
 
+def _backed_up(data: Dataset) -> DataFrame:
+    return data.readings.where(RAW_READINGS.violation.isNull())
+
+
+def backfill_date_range(
+    spark: SparkSession, data_dir: str, first: date = REBUILT_DATE, last: date = REBUILT_DATE
+) -> DataFrame:
+    """Copies of the three stored tables, with some dates rebuilt from the backup table: the key and CPU of every row.
+
+    A bad day is mended at the cost of that day. The other dates are neither read nor rewritten.
+    """
+    data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
+    warehouse.table(RAW_READINGS).replace(_backed_up(data).withColumn("batch", F.lit("loaded")))
+    for name, spec in PAST_RESULTS.items():
+        warehouse.table(spec.unchecked()).replace(data.table(name), distinct_keys=True)
+    backfill.backfill_dates(warehouse, first, last)
+    no_peer, no_cpu = F.lit(""), F.lit(None).cast(REAL)
+    views = [
+        (AGGREGATES, "vm_id", no_peer, "avg_cpu", no_cpu),
+        (HELD, "vm_id", no_peer, "cpu_held", no_cpu),
+        (PAIRS, "vm_id_a", "vm_id_b", "cpu_a", "cpu_b"),
+    ]
+    names = "window_start", "vm_id", "peer_id", "cpu", "peer_cpu"
+    return per_table(
+        {spec.name: warehouse.table(spec).read().select("window_start", *view).toDF(*names) for spec, *view in views}
+    )
+
+
+def _stacked(aggregates: str, held: str, pairs: str) -> str:
+    """SQL for the keys and CPU values of three result tables, under the name of each and of its stored ``source``."""
+    return f"""(
+        SELECT '{AGGREGATES.name}' AS table_name, 'past_aggregates' AS source, window_start, vm_id, '' AS peer_id,
+               avg_cpu AS cpu, NULL::DOUBLE AS peer_cpu
+        FROM {aggregates}
+        UNION ALL SELECT '{HELD.name}', 'past_held', window_start, vm_id, '', cpu_held, NULL FROM {held}
+        UNION ALL SELECT '{PAIRS.name}', 'past_pairs', window_start, vm_id_a, vm_id_b, cpu_a, cpu_b FROM {pairs})"""
+
+
+_BACKUP = f"(FROM {sql.MEASURED} WHERE length(vm_id) <= 255)"
+_STORED_ROWS = _stacked(sql.STORED_AGGREGATES, sql.STORED_HELD, sql.STORED_PAIRS)
+_RECOMPUTED_ROWS = _stacked(
+    sql.window_statistics(sql.windowed(_BACKUP, 60, 20)),
+    sql.window_holds(sql.windowed(_BACKUP, 300, 10), "avg_cpu"),
+    sql.paired_machines(sql.windowed(_BACKUP, 10, 10)),
+)
+
+BACKFILL_DATE_RANGE_SQL = f"""
+    SELECT * EXCLUDE (source)
+    FROM (FROM {_STORED_ROWS} WHERE window_start::DATE <> DATE '2025-03-09'
+          UNION ALL FROM {_RECOMPUTED_ROWS} WHERE window_start::DATE = DATE '2025-03-09')"""
+
+
+def reconcile_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables checked against the backed-up readings: missing, extra, equal and differing rows per date.
+
+    It finds the dates that skipped writes or late readings have left wrong, which are those to rebuild.
+    """
+    data = Dataset(spark, data_dir)
+    return per_table({name: reconcile(data.table(name), _backed_up(data), spec) for name, spec in PAST_RESULTS.items()})
+
+
+RECONCILE_RESULT_TABLES_SQL = f"""
+    SELECT source AS table_name, window_start::DATE AS window_date,
+           count(*) FILTER (outcome = 'missing') AS missing_rows, count(*) FILTER (outcome = 'extra') AS extra_rows,
+           count(*) FILTER (outcome = 'equal') AS equal_rows, count(*) FILTER (outcome = 'differing') AS differing_rows
+    FROM (SELECT source, window_start,
+                 CASE WHEN s.table_name IS NULL THEN 'missing' WHEN r.table_name IS NULL THEN 'extra'
+                      WHEN (s.cpu = r.cpu OR abs(s.cpu - r.cpu) <= 1e-6)
+                       AND (source <> 'past_pairs' OR s.peer_cpu = r.peer_cpu OR abs(s.peer_cpu - r.peer_cpu) <= 1e-6)
+                      THEN 'equal' ELSE 'differing' END AS outcome
+          FROM {_STORED_ROWS} s FULL JOIN {_RECOMPUTED_ROWS} r USING (source, window_start, vm_id, peer_id))
+    GROUP BY ALL"""
+
+
+def compact_result_table(
+    spark: SparkSession, data_dir: str, first_unfinished: date = FIRST_UNFINISHED_DATE, appends: int = 4
+) -> DataFrame:
+    """Held values stored in several appends and compacted: every row, with its date's files before and after.
+
+    Each micro-batch adds files, and a read pays for every one that it opens.
+    """
+    held, table = Dataset(spark, data_dir).held, new_warehouse(spark).table(HELD.unchecked())
+    append = table.run_writer()
+    for number in range(appends):
+        append(held.where(F.pmod(F.xxhash64(*HELD.key), F.lit(appends)) == number))
+    # The report has one row per date.
+    report = compact(table, first_unfinished).select("window_date", "finished", "files_before", "files_after")
+    return table.read().join(F.broadcast(report), "window_date").select(*HELD.columns, *report.columns)
+
+
 def upsert_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputed moving averages merged by key into a copy of the stored ones.
 

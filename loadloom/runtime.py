@@ -78,6 +78,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         _remove_own_folder(spark, folder)
 
 
+@contextmanager
+def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``. That folder goes if the block succeeds, and stays if not."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    files.make_folder(spark, folder)
+    yield folder
+    _remove_own_folder(spark, folder)
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Keep what a ``with`` block stores in the shared folder in one scratch folder, which goes when the block ends.

@@ -23,7 +23,7 @@ from loadloom.functions.clock import DAY, floor_div, period_number, utc_date
 
 MAX_ID_LENGTH = 255
 
-TIME, TEXT, REAL = TimestampType(), StringType(), DoubleType()
+TIME, DATE, TEXT, REAL = TimestampType(), DateType(), StringType(), DoubleType()
 INTEGER, SMALL_INTEGER, FLAG = LongType(), IntegerType(), BooleanType()
 
 
@@ -57,7 +57,7 @@ class Partition:
 
 def by_date(name: str, source: str) -> Partition:
     """One folder per UTC date."""
-    return Partition(name, DateType(), source, utc_date)
+    return Partition(name, DATE, source, utc_date)
 
 
 def by_period(name: str, source: str, seconds: int) -> Partition:

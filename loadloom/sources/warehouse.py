@@ -41,15 +41,21 @@ _WRITERS_PER_PARTITION = 4
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def status_of(violation: Column | str) -> Column:
+    """The status under which a row with this violation is stored."""
+    return F.when(F.isnull(violation), ACCEPTED).otherwise(QUARANTINED)
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables."""
+    """A folder of tables. For ``strict_keys``, see :meth:`Table.run_writer`."""
 
     spark: SparkSession
     root: str
+    strict_keys: bool = False
 
     def table(self, spec: TableSpec) -> "Table":
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, self.strict_keys)
 
 
 @dataclass(frozen=True)
@@ -59,6 +65,7 @@ class Table:
     spark: SparkSession
     path: str
     spec: TableSpec
+    strict_keys: bool = False
 
     def create(self) -> "Table":
         """Create the table, empty, if it is missing."""
@@ -97,6 +104,24 @@ class Table:
         """Accepted and quarantined rows of the partitions of the first level that have these values."""
         return self._scan_both(self._in_partitions(values))
 
+    def census(self, values: Iterable | None = None) -> DataFrame:
+        """What each ``status`` holds in each partition of the first level, or in those that have these values.
+
+        That is its ``file_count``, its ``row_count``, and ``written_at``, the epoch millisecond of its newest file.
+        """
+        wanted = None if values is None else self._in_partitions(values)
+        accepted, quarantined = (
+            self._open(status, wanted)
+            .groupBy(F.lit(status).alias("status"), self._partition_names[0])
+            .agg(
+                F.count_distinct("_metadata.file_path").alias("file_count"),
+                F.count_if(~F.col("violation").eqNullSafe(_PLACEHOLDER)).alias("row_count"),
+                F.max(F.unix_millis("_metadata.file_modification_time")).alias("written_at"),
+            )
+            for status in (ACCEPTED, QUARANTINED)
+        )
+        return accepted.union(quarantined)
+
     def gathered(self, rows: DataFrame, writers: int = _WRITERS_PER_PARTITION) -> DataFrame:
         """Shuffle rows so that they make few, large files.
 
@@ -112,6 +137,8 @@ class Table:
             self._write(self._checked(rows), "append")
             return
         with self._located(rows) as (checked, touched):
+            if not touched:
+                return
             taken = self._near(touched).where(F.isnull("violation"))
             repeats = self._join_by_key(checked, taken, "left_semi")
             repeats = self._laid_out(repeats, F.coalesce("violation", F.lit("repeated_key")))
@@ -132,6 +159,10 @@ class Table:
         covered = {*covering, *(value for _, value in written)}
         self._vacate({(status, value) for status in (ACCEPTED, QUARANTINED) for value in covered} - written)
 
+    def rewrite(self, stored: DataFrame) -> None:
+        """Overwrite just the folders that rows read from a table fall in. They keep their status, unchecked."""
+        self._write(self._laid_out(stored, F.col("violation")), "overwrite")
+
     def insert_missing(self, rows: DataFrame, distinct_keys: bool = False, stored_until: int | None = None) -> None:
         """Add the rows whose key is not stored yet. Null equals null in a key.
 
@@ -148,7 +179,12 @@ class Table:
                 self._write(checked, "append")
 
     def run_writer(self) -> Callable[[DataFrame], None]:
-        """Adds rows for one run of a job that emits each key once, leaving out the keys that earlier runs stored."""
+        """Adds rows for one run of a job that emits each key once, leaving out the keys that earlier runs stored.
+
+        With ``strict_keys`` the job is not trusted: every batch is checked, and what is refused is quarantined.
+        """
+        if self.strict_keys:
+            return self.append
         if self.is_empty():
             return lambda rows: self._write(self._checked(rows, distinct_keys=True), "append")
         newest = self.read_partitions(self.partition_values()[-1:]).agg(F.max(self._micros)).first()[0]
@@ -198,16 +234,18 @@ class Table:
 
     def _scan(self, status: str, wanted: Column | None = None) -> DataFrame:
         """The stored rows, or those of the partitions that are ``wanted``, a condition on the first level."""
+        return self._open(status, wanted).where(~F.col("violation").eqNullSafe(_PLACEHOLDER))
+
+    def _open(self, status: str, wanted: Column | None) -> DataFrame:
+        """Like :meth:`_scan`, placeholders included."""
         partitions = {partition.name: partition.kind for partition in self.spec.partitions}
         schema = struct_of({**self.spec.columns, "violation": TEXT, **self.spec.evidence, **partitions})
         reader, root = self.spark.read.schema(schema), self._folder(status)
         if wanted is None:
-            rows = reader.parquet(root)
-        else:
-            # Pruned by folder name. Given the root, Spark would first list every file of the table's whole history.
-            folders = [f"{root}/{row.folder}" for row in self._first_level(status).where(wanted).collect()]
-            rows = reader.option("basePath", root).parquet(*folders).where(wanted)
-        return rows.where(~F.col("violation").eqNullSafe(_PLACEHOLDER))
+            return reader.parquet(root)
+        # Pruned by folder name. Given the root, Spark would first list every file of the table's whole history.
+        folders = [f"{root}/{row.folder}" for row in self._first_level(status).where(wanted).collect()]
+        return reader.option("basePath", root).parquet(*folders).where(wanted)
 
     def _scan_both(self, wanted: Column | None = None) -> DataFrame:
         return self._scan(ACCEPTED, wanted).union(self._scan(QUARANTINED, wanted))
@@ -263,7 +301,7 @@ class Table:
             *(F.col(name).cast(kind) for name, kind in self.spec.columns.items()),
             "violation",
             *evidence,
-            F.when(rejected, QUARANTINED).otherwise(ACCEPTED).alias("status"),
+            status_of("violation").alias("status"),
             *(partition.value.alias(partition.name) for partition in self.spec.partitions),
         )
 
