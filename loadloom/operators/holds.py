@@ -40,6 +40,25 @@ def sample_hold(
     )
 
 
+def counted_hold(
+    readings: DataFrame, size: int = HOLD_LIMIT, slide: int = HOLD_STEP, tiebreak: str = "reading_id", fill: float = 0.0
+) -> DataFrame:
+    """:func:`sample_hold` of a stream with a watermark, with the ``reading_count`` that each window has taken."""
+    return (
+        identified(readings)
+        .groupBy("vm_id", F.window("event_time", interval(size), interval(slide)))
+        .agg(*_newest(tiebreak), F.count("*").alias("reading_count"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "vm_id",
+            F.coalesce("latest.cpu", F.lit(fill)).alias("cpu_held"),
+            "last_event_time",
+            "reading_count",
+        )
+    )
+
+
 def forward_fill(
     readings: DataFrame, step: int = HOLD_STEP, max_age: int = HOLD_LIMIT, tiebreak: str = "reading_id"
 ) -> DataFrame:
@@ -98,11 +117,15 @@ def _latest_per_window(readings: DataFrame, size: int, slide: int, tiebreak: str
     """``(window_start, vm_id, cpu_held, last_event_time)``, with a null ``cpu_held`` where nothing was measured."""
     if size % slide:
         raise ValueError("The length of a hold must be a multiple of its step")
+    slide_over = _slide_over_stream if readings.isStreaming else _slide_over_table
+    return slide_over(readings, _newest(tiebreak), size, slide, shift_micros)
+
+
+def _newest(tiebreak: str) -> list[Column]:
+    """The aggregates ``latest``, the time and CPU of the last reading that has one, and ``last_event_time``."""
     cpu = F.col("avg_cpu")
     candidate = F.struct(F.col("event_time").alias("time"), F.col(tiebreak).alias("tiebreak"), cpu.alias("cpu"))
-    newest = [F.max(F.when(cpu.isNotNull(), candidate)).alias("latest"), F.max("event_time").alias("last_event_time")]
-    slide_over = _slide_over_stream if readings.isStreaming else _slide_over_table
-    return slide_over(readings, newest, size, slide, shift_micros)
+    return [F.max(F.when(cpu.isNotNull(), candidate)).alias("latest"), F.max("event_time").alias("last_event_time")]
 
 
 def _slide_over_table(readings: DataFrame, newest: list[Column], size: int, slide: int, shift: int) -> DataFrame:

@@ -4,33 +4,51 @@ The input comes in two or more deliveries, and the job stops and resumes from it
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.functions.clock import HOUR, instant
+from loadloom.functions.clock import HOUR, MICROS, MINUTE, instant
 from loadloom.operators.audits import per_table, table_extent
 from loadloom.operators.codec import decode_events
 from loadloom.queries import sql_parts as sql
 from loadloom.queries.defaults import new_warehouse
 from loadloom.queries.readings import FORWARD_FILL_SQL, MOVING_AVERAGE_SQL
-from loadloom.schemas import AGGREGATES, HELD, PAIRS, RAW_READINGS, RESULT_TABLES, SMALL_INTEGER, TableSpec
+from loadloom.runtime import materialize
+from loadloom.schemas import (
+    AGGREGATES,
+    HELD,
+    MAX_ID_LENGTH,
+    PAIRS,
+    RAW_READINGS,
+    RESULT_TABLES,
+    SMALL_INTEGER,
+    TableSpec,
+)
 from loadloom.sources.dataset import Dataset
 from loadloom.sources.topics import RecordedTopic
 from loadloom.sources.warehouse import Table, Warehouse
 from loadloom.streaming import landing, monitoring, processor
 from loadloom.streaming.replay import Deliveries, open_inbox, replay, replay_live
-from loadloom.streaming.runner import StreamJob
+from loadloom.streaming.runner import StreamJob, all_caught_up
 
-# Where the resumed moving average is interrupted.
+# Where the jobs that resume, or lose their progress, are interrupted.
 RESTART_TIME = datetime(2025, 3, 9, 23, 50, tzinfo=UTC)
 
 # Where lateness takes effect, what is dropped depends on the batches. They are therefore fixed periods of arrival.
 ARRIVAL_PERIOD = 6 * HOUR
 
+# Ten minutes that the late hold replays at close to a live pace, so that latecomers meet half-closed holds.
+MINUTE_BY_MINUTE = [RESTART_TIME + timedelta(minutes=minutes) for minutes in range(-5, 6)]
+
+# For how many seconds the topic has been in use when the processor is attached to it.
+BACKLOG = 10 * MINUTE
+
 Job = Callable[[DataFrame, Table], StreamJob]
 
 
@@ -142,6 +160,96 @@ def live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _extents(warehouse)
 
 
+def _closed_keys(readings: str) -> str:
+    """SQL for the keys that a run over the readings gives each result table, with their ``record_count``."""
+    return f"""(
+        FROM (SELECT '{AGGREGATES.name}' AS table_name, window_start, vm_id, '' AS peer_id, record_count
+              FROM {sql.window_statistics(sql.closed(readings, 60, 20))} WHERE avg_cpu IS NOT NULL
+              UNION ALL
+              SELECT DISTINCT '{HELD.name}', make_timestamp(w), vm_id, '', NULL FROM {sql.closed(readings, 300, 10)}
+              UNION ALL
+              SELECT '{PAIRS.name}', window_start, vm_id_a, vm_id_b, NULL
+              FROM {sql.paired_machines(sql.closed(readings, 10, 10))})
+        WHERE length(vm_id) <= 255 AND length(peer_id) <= 255)"""
+
+
+def stream_from_latest(spark: SparkSession, data_dir: str, backlog: int = BACKLOG) -> DataFrame:
+    """The processor attached to a topic already in use: the rows that it stores, counted per table and window.
+
+    The messages of the first ``backlog`` seconds are there before it subscribes, and are skipped. All others count:
+    the first delivery comes while it runs, and each later one while it is stopped.
+    """
+    messages, warehouse = Dataset(spark, data_dir).messages, new_warehouse(spark)
+    arrival = F.unix_micros("arrived_at")
+    is_backlog = arrival - F.lit(messages.agg(F.min(arrival)).first()[0]) < backlog * MICROS
+    with open_inbox(Deliveries.messages_on_time(messages.where(~is_backlog))) as inbox:
+        topic, arrivals = RecordedTopic(inbox.folder, from_latest=True), inbox.arrivals()
+
+        def first_delivery_done(queries: Sequence[StreamingQuery]) -> None:
+            next(arrivals)
+            all_caught_up(queries)
+
+        topic.publish(messages.where(is_backlog))
+        processor.run_processor(topic, warehouse, inbox.checkpoints, every=0, until=first_delivery_done)
+        for _ in arrivals:
+            processor.run_processor(topic, warehouse, inbox.checkpoints, every=None)
+    windows = per_table({spec.name: warehouse.table(spec).read().select("window_start") for spec in RESULT_TABLES})
+    return windows.groupBy("table_name", "window_start").agg(F.count("*").alias("row_count"))
+
+
+STREAM_FROM_LATEST_SQL = f"""
+    WITH counted AS MATERIALIZED (
+        FROM {sql.EVENTS}
+        WHERE epoch_us(arrived_at) >= (SELECT min(epoch_us(arrived_at)) FROM topic_messages) + 600000000)
+    SELECT table_name, window_start, count(*) AS row_count FROM {_closed_keys("counted")} GROUP BY ALL"""
+
+
+def stream_lost_checkpoint(spark: SparkSession, data_dir: str, lost_at: datetime = RESTART_TIME) -> DataFrame:
+    """The three jobs lose their saved progress and start again from the first reading, on the tables they had filled.
+
+    Stored rows stay as they are, and those that come again are quarantined. One row per table and run gives the
+    ``refused_rows`` of that run, and the table's ``row_count`` and summed ``record_count`` after it.
+    """
+    readings = Dataset(spark, data_dir).readings.where(F.length("vm_id") <= MAX_ID_LENGTH)
+    warehouse = replace(new_warehouse(spark), strict_keys=True)
+    runs = Deliveries.on_time(readings.where(F.col("arrived_at") < instant(lost_at)), 1), Deliveries.on_time(readings)
+    reports = []
+    for run_no, deliveries in enumerate(runs, start=1):
+        # Every replay has a source and checkpoints of its own.
+        replay_live(deliveries, lambda stream: processor.result_jobs(stream, warehouse))
+        totals = per_table({spec.name: _key_totals(warehouse.table(spec)) for spec in RESULT_TABLES})
+        reports.append(materialize(totals.withColumn("run_no", F.lit(run_no))))
+    earlier = F.lag("refused_so_far", default=0).over(Window.partitionBy("table_name").orderBy("run_no"))
+    refused = (F.col("refused_so_far") - earlier).alias("refused_rows")
+    return reduce(DataFrame.union, reports).select("table_name", "run_no", refused, "row_count", "record_total")
+
+
+def _key_totals(table: Table) -> DataFrame:
+    is_stored, records = F.isnull("violation"), F.lit(None).cast("long")
+    if "record_count" in table.spec.columns:
+        records = F.coalesce(F.sum(F.when(is_stored, F.col("record_count"))), F.lit(0))
+    return table.read_all().agg(
+        F.count_if(F.col("violation") == "repeated_key").alias("refused_so_far"),
+        F.count_if(is_stored).alias("row_count"),
+        records.alias("record_total"),
+    )
+
+
+STREAM_LOST_CHECKPOINT_SQL = f"""
+    WITH streamed AS (FROM {sql.READINGS} WHERE length(vm_id) <= 255),
+    early AS (FROM streamed WHERE epoch_us(arrived_at) < epoch_us(TIMESTAMP '2025-03-09 23:50:00')),
+    offers AS (
+        SELECT *, row_number() OVER (PARTITION BY table_name, window_start, vm_id, peer_id ORDER BY run) = 1 AS stored
+        FROM (SELECT *, 1 AS run FROM {_closed_keys("early")} UNION ALL SELECT *, 2 FROM {_closed_keys("streamed")}))
+    SELECT table_name, run_no, count(*) FILTER (run = run_no AND NOT stored) AS refused_rows,
+           count(*) FILTER (run <= run_no AND stored) AS row_count,
+           CASE WHEN table_name = '{AGGREGATES.name}'
+                THEN coalesce(sum(record_count) FILTER (run <= run_no AND stored), 0)::BIGINT END AS record_total
+    FROM (SELECT table_name, unnest([1, 2]) AS run_no
+          FROM unnest({[spec.name for spec in RESULT_TABLES]}) tables(table_name))
+    LEFT JOIN offers USING (table_name) GROUP BY table_name, run_no"""
+
+
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages kept in the date-partitioned backup table.
 
@@ -202,6 +310,15 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.drop("max_cpu", "min_cpu")
 
 
+def stream_late_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known CPU values from readings in their true arrival order, with how many each window took.
+
+    Lateness is judged per window: a reading that comes minutes late still counts in those of its thirty that are open.
+    """
+    deliveries = Deliveries.every(Dataset(spark, data_dir).readings, "arrived_at", ARRIVAL_PERIOD, MINUTE_BY_MINUTE)
+    return _guarded(deliveries, processor.counted_hold_job, processor.COUNTED_HOLDS, replay_live)
+
+
 def stream_moving_average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving-average table kept fresh by upserts, with readings in their true arrival order.
 

@@ -36,13 +36,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
-def newest_modification(spark: SparkSession, folder: str) -> int:
-    """When anything visible directly in a folder was last modified, in epoch milliseconds; 0 if there is nothing."""
-    system, path = locate(spark, folder)
-    visible = (status for status in system.listStatus(path) if status.getPath().getName()[0] not in "._")
-    return max((status.getModificationTime() for status in visible), default=0)
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, if missing."""
     system, path = locate(spark, location)

@@ -4,6 +4,7 @@ All deliver ``(partition_id, msg_offset, arrived_at, payload)`` and publish the
 compressed. A subscription takes the folder of ``checkpoints`` in which its jobs save their progress.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl
@@ -19,6 +20,9 @@ from loadloom.sources import files
 # Producer batching: compression, bytes per batch, and milliseconds to wait for a batch to fill.
 _PRODUCER_OPTIONS = {"kafka.compression.type": "gzip", "kafka.batch.size": "16384", "kafka.linger.ms": "5"}
 
+# Identifies a file by its path, without the scheme, which batch and stream readers spell differently.
+_FILE_ID = "xxhash64(trim(LEADING '/' FROM substring_index(_metadata.file_path, ':', -1)))"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -72,12 +76,14 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, checkpoints: str | None = None) -> DataFrame:
         """A stream that starts with the files already there, or with ``from_latest`` behind them.
 
-        That starting point is kept in ``checkpoints``, so a restart misses nothing that came while it was stopped.
+        That position is the set of files present, whatever their times. It is kept in ``checkpoints``, so a restart
+        misses nothing that came while it was stopped.
         """
         files.make_folder(spark, self.path)
         stored = self._open(spark.readStream)
-        if self.from_latest:
-            stored = stored.where(F.unix_millis("_metadata.file_modification_time") > self._start(spark, checkpoints))
+        if self.from_latest and (backlog := self._backlog(spark, checkpoints)):
+            # A condition on metadata alone is applied to the list of files, so the backlog is never opened.
+            stored = stored.where(f"{_FILE_ID} NOT IN ({', '.join(map(str, backlog))})")
         return self._as_messages(stored)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -88,14 +94,15 @@ class FolderTopic:
         """Add the payloads as new files."""
         events.select("payload").write.mode("append").text(self.path, compression="gzip")
 
-    def _start(self, spark: SparkSession, checkpoints: str | None) -> int:
-        """When the newest file was written as of the first subscription, in epoch milliseconds."""
-        if checkpoints is None:
-            return files.newest_modification(spark, self.path)
-        marks = f"{checkpoints}/subscribed"
-        if not files.any_match(spark, f"{marks}/*"):
-            files.make_folder(spark, f"{marks}/{files.newest_modification(spark, self.path)}")
-        return min(map(int, files.names_in(spark, marks)))
+    def _backlog(self, spark: SparkSession, checkpoints: str | None) -> list[int]:
+        """The ids of the files that were there at the first subscription."""
+        present = spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).selectExpr(f"{_FILE_ID} AS id")
+        if checkpoints is not None:
+            if not files.exists(spark, saved := f"{checkpoints}/backlog"):
+                present.write.parquet(draft := f"{saved}-{uuid.uuid4().hex}")
+                files.move(spark, draft, saved)
+            present = spark.read.schema(present.schema).parquet(saved)
+        return [row.id for row in present.collect()]
 
     def _open(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.path)

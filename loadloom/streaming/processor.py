@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.clock import HOUR, add_seconds, floor_time
 from loadloom.operators.cleaning import identified, timely
 from loadloom.operators.codec import decode_events
-from loadloom.operators.holds import HOLD_LIMIT, HOLD_STEP, sample_hold
+from loadloom.operators.holds import HOLD_LIMIT, HOLD_STEP, counted_hold, sample_hold
 from loadloom.operators.pairs import BUCKET, LANE_ROWS, bucket_means, pair_means, pair_readings
 from loadloom.operators.windows import LATENESS, WINDOW_SIZE, WINDOW_SLIDE, moving_average, with_lateness
 from loadloom.runtime import cached
@@ -45,6 +45,8 @@ LIVE_AGGREGATES = AGGREGATES.unchecked().variant(
     key=(*AGGREGATES.key, "batch"),
 )
 
+COUNTED_HOLDS = HELD.unchecked().variant(name="vm_metrics_held_counted", adding={"reading_count": INTEGER})
+
 _WAITING_READING = {"event_time": TIME, "vm_id": TEXT, "avg_cpu": REAL, "reading_id": INTEGER, "is_new": FLAG}
 
 
@@ -64,6 +66,11 @@ def sample_hold_job(
     return StreamJob("sample_hold", held, append_once(table))
 
 
+def counted_hold_job(readings: DataFrame, table: KeyedTable, lateness: int = LATENESS) -> StreamJob:
+    """Append held values to a table like ``COUNTED_HOLDS``, whose counts show how many readings each window took."""
+    return StreamJob("counted_hold", counted_hold(with_lateness(readings, lateness)), append_once(table))
+
+
 def pair_table_job(
     readings: DataFrame, table: KeyedTable, lateness: int = LATENESS, bucket: int = BUCKET, prefix_length: int = 1
 ) -> StreamJob:
@@ -130,6 +137,15 @@ def live_average_job(
     return StreamJob("live_average", measures, live_averages(table).sink(summarise))
 
 
+def result_jobs(readings: DataFrame, store: Warehouse | Database, lateness: int = LATENESS) -> list[StreamJob]:
+    """The jobs that fill the three result tables from a stream of readings."""
+    return [
+        moving_average_job(readings, store.table(AGGREGATES), lateness),
+        pair_table_job(readings, store.table(PAIRS), lateness),
+        sample_hold_job(readings, store.table(HELD), lateness),
+    ]
+
+
 def processor_jobs(
     messages: DataFrame, store: Warehouse | Database, lateness: int = LATENESS, max_lead: int | None = None
 ) -> list[StreamJob]:
@@ -139,12 +155,7 @@ def processor_jobs(
     quarantines it in ``UNTIMELY_READINGS``.
     """
     decoded = decode_events(messages)
-    readings = timely(decoded, max_lead)
-    jobs = [
-        moving_average_job(readings, store.table(AGGREGATES), lateness),
-        pair_table_job(readings, store.table(PAIRS), lateness),
-        sample_hold_job(readings, store.table(HELD), lateness),
-    ]
+    jobs = result_jobs(timely(decoded, max_lead), store, lateness)
     if max_lead is not None:
         warehouse = store.quarantine if isinstance(store, Database) else store
         jobs.append(untimely_job(decoded, warehouse.table(UNTIMELY_READINGS), max_lead))

@@ -1,20 +1,21 @@
 """Feeding stored rows to stream jobs in several deliveries, to reprocess history or to rehearse a change."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.functions.clock import period_number
+from loadloom.functions.clock import MICROS, epoch_micros, period_number
 from loadloom.operators.codec import parse_messages
 from loadloom.operators.ordering import cut_points
 from loadloom.runtime import scratch_folder, task_count
 from loadloom.sources import files
-from loadloom.streaming.runner import StreamJob, run_jobs
+from loadloom.streaming.runner import StreamJob, all_caught_up, run_jobs
 
 # A watermark moves only between batches, so all windows of a delivery are in the state store at once. A larger
 # table is cut into more deliveries, not into larger ones.
@@ -36,10 +37,14 @@ class Deliveries:
     columns: Sequence[str] = ("*",)
 
     @classmethod
-    def every(cls, rows: DataFrame, time: str, period: int) -> "Deliveries":
-        """One delivery for each epoch-aligned period that has rows. For jobs whose result depends on the cuts."""
+    def every(cls, rows: DataFrame, time: str, period: int, also_at: Iterable[datetime] = ()) -> "Deliveries":
+        """One delivery for each epoch-aligned period that has rows, cut ``also_at`` further instants.
+
+        For jobs whose result depends on the cuts.
+        """
         periods = sorted(number for (number,) in rows.select(period_number(time, period)).dropna().distinct().collect())
-        return cls(rows, time, [F.timestamp_seconds(F.lit(number * period)) for number in periods[1:]])
+        cuts = {number * period * MICROS for number in periods[1:]} | set(map(epoch_micros, also_at))
+        return cls(rows, time, [F.timestamp_micros(F.lit(cut)) for cut in sorted(cuts)])
 
     @classmethod
     def along(cls, rows: DataFrame, time: str, at_least: int = 2, rows_per_task: int = ROWS_PER_TASK) -> "Deliveries":
@@ -107,8 +112,7 @@ class Inbox:
     def deliver_all(self, queries: Sequence[StreamingQuery]) -> None:
         """Drop in each delivery while the queries run, and wait until they have caught up with it."""
         for _ in self.arrivals():
-            for query in queries:
-                query.processAllAvailable()
+            all_caught_up(queries)
 
 
 @contextmanager

@@ -107,6 +107,12 @@ def all_ended(queries: Sequence[StreamingQuery]) -> None:
         queries = [query for query in queries if not query.awaitTermination(1)]
 
 
+def all_caught_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have processed the input that has come so far."""
+    for query in queries:
+        query.processAllAvailable()
+
+
 def run_jobs(
     jobs: Sequence[StreamJob], checkpoints: str, every: int | None = None, restarts: int = 0, until: Wait = all_ended
 ) -> None:

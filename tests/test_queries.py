@@ -22,4 +22,6 @@ def test_matches_its_sql(spark, dataset_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_runs_on_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()
-    assert all(row.row_count == 0 and row.first_window is None for row in rows)
+    for row in rows:
+        figures = [value for column, value in row.asDict().items() if column not in ("table_name", "run_no")]
+        assert row.row_count == 0 and set(figures) <= {0, None}

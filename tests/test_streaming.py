@@ -1,6 +1,7 @@
 """Stream jobs fed one hand-made batch at a time, with a stop and restart after each."""
 
 import json
+import os
 import re
 from collections import Counter
 from dataclasses import replace
@@ -28,7 +29,7 @@ from loadloom.sources.trace_files import stream_trace_lines
 from loadloom.streaming import landing, monitoring, processor
 from loadloom.streaming.progress import ProgressLog
 from loadloom.streaming.replay import Deliveries, replay_live
-from loadloom.streaming.runner import run_jobs
+from loadloom.streaming.runner import StreamJob, run_jobs
 from loadloom.streaming.sinks import skipping_failures
 from tests.support import (
     T0,
@@ -175,6 +176,34 @@ def test_a_lost_checkpoint_doubles_no_key(spark, warehouse):
     assert tuples(table.read_all(), "window_start", "violation") == [(start, None) for start in (0, 100, 200, 300)]
 
 
+def test_strict_keys_refuse_stored_windows_and_keep_the_new_ones_of_the_batch(spark, warehouse):
+    table = replace(warehouse, strict_keys=True).table(AGGREGATES)
+    for cpus in ({"a": 1.0, "b": None}, {"a": 2.0, "b": 2.0, "c": 2.0}):
+        readings = readings_of(spark, [*((0, *report) for report in cpus.items()), (50, "z", 0.0)])
+        replay_live(Deliveries(readings, "event_time", []), lambda rows: [processor.moving_average_job(rows, table)])
+    assert tuples(table.read(), "vm_id", "avg_cpu") == [("a", 1.0), ("b", 2.0), ("c", 2.0)]
+    assert tuples(table.read_quarantine(), "vm_id", "violation") == [("a", "repeated_key"), ("b", "null_avg_cpu")]
+
+
+def test_a_hold_takes_exactly_the_readings_whose_batch_found_it_open(spark, dataset_dir):
+    minutes = [int(cut.timestamp()) for cut in streams.MINUTE_BY_MINUTE]
+    expected = f"""
+        WITH batched AS (
+            SELECT *, epoch_us(arrived_at) // 1000000 AS second,
+                   second // {streams.ARRIVAL_PERIOD} + len([cut FOR cut IN {minutes} IF cut <= second]) AS batch
+            FROM {sql.READINGS}),
+        watermarks AS (
+            SELECT batch, max(max(t)) OVER (ORDER BY batch ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS newest
+            FROM batched GROUP BY batch),
+        taken AS (
+            FROM {sql.closed("batched", 300, 10)} JOIN watermarks USING (batch)
+            WHERE newest IS NULL OR e + 30000000 > newest)
+        FROM {sql.window_holds("taken", "reading_id")}
+        JOIN (SELECT make_timestamp(w) AS window_start, vm_id, count(*) AS reading_count FROM taken GROUP BY ALL)
+        USING (window_start, vm_id)"""
+    assert_same_rows(streams.stream_late_hold(spark, dataset_dir), run_sql(expected, dataset_dir))
+
+
 def test_a_reading_from_before_1970_is_quarantined(feed, warehouse):
     table = warehouse.table(landing.UNTIMELY_READINGS)
     feed.run(landing.untimely_job(feed.stream, table), [(-T0_SECONDS - 1, "a", 1.0), (-T0_SECONDS, "b", 1.0)])
@@ -392,3 +421,18 @@ def test_the_processor_starts_at_the_latest_message_and_outlives_one_from_the_fu
     assert [warehouse.table(spec).read().count() for spec in (AGGREGATES, PAIRS, HELD)] == [6, 1, 60]
     rejected = warehouse.table(landing.UNTIMELY_READINGS).read_quarantine()
     assert tuples(rejected, "vm_id", "violation") == [("wrong clock", "future_event_time")]
+
+
+def test_the_backlog_is_skipped_unread_by_position_whatever_the_times_of_the_files(spark, tmp_path):
+    folder, checkpoints, seen = tmp_path / "a topic", str(tmp_path / "checkpoints"), []
+    folder.mkdir()
+    topic = FolderTopic(str(folder), from_latest=True)
+    # Corrupt on purpose, made up for the test: opening this file would fail the job.
+    (folder / "backlog.gz").write_text("not gzip")
+    topic.subscribe(spark, checkpoints)
+    (folder / "copied-in").write_text("new")
+    earlier = (folder / "backlog.gz").stat().st_mtime - 3600
+    os.utime(folder / "copied-in", (earlier, earlier))
+    job = StreamJob("log", topic.subscribe(spark, checkpoints), lambda batch: seen.extend(batch.rows.collect()))
+    run_jobs([job], checkpoints)
+    assert [message.payload for message in seen] == [b"new"]
