@@ -19,6 +19,7 @@ from loadloom.operators.ticks import TICK_LIMIT
 from loadloom.operators.windows import LATENESS
 from loadloom.queries.catalogue import QUERIES
 from loadloom.runtime import build_session, discarding_intermediates
+from loadloom.sources.compaction import ROWS_PER_FILE
 from loadloom.streaming.catalogue import DASHBOARD_JOBS, TOPIC_JOBS
 from loadloom.streaming.progress import ProgressLog
 
@@ -121,6 +122,7 @@ def _add_stream_commands(add: AddCommand) -> None:
         metavar="JOB.NAME=N",
         help="a whole-number argument of one job, such as moving_average.size=300 or pair_table.prefix_length=2",
     )
+    process.add_argument("--strict-keys", action="store_true", help="check every batch's keys and quarantine repeats")
     process.add_argument("--preview", action="store_true", help="print five rows of every batch")
     process.add_argument("--skip-failed-writes", action="store_true", help="log a failed write and lose its batch")
     _add_database_option(process)
@@ -138,10 +140,15 @@ def _add_stream_commands(add: AddCommand) -> None:
 def _add_upkeep_commands(add: AddCommand) -> None:
     backfill = add("backfill", commands.backfill_dates, "warehouse")
     compact = add("compact", commands.compact_dates, "warehouse", "archive")
-    for command in (backfill, compact):
+    reconcile = add("reconcile", commands.reconcile_dates, "warehouse")
+    for command in (backfill, compact, reconcile):
         for end in ("first", "last"):
             command.add_argument(end, type=date.fromisoformat, help=f"the {end} UTC date, as YYYY-MM-DD")
 
+    merge = add("merge-files", commands.merge_files, "warehouse")
+    merge.add_argument("before", type=date.fromisoformat, help="the first UTC date that is not finished, as YYYY-MM-DD")
+    merge.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="to aim for (%(default)s)")
+
     repair = add("repair", commands.repair_averages, "warehouse")
     for end in ("start", "end"):
         repair.add_argument(end, type=datetime.fromisoformat, help="an ISO time, included; UTC unless it has a zone")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.functions.clock import MINUTE, TimeRange
 from loadloom.operators import audits
 from loadloom.operators.codec import decode_events
-from loadloom.plans import backfill, dashboard, end_to_end, ingest, publish
+from loadloom.plans import backfill, dashboard, end_to_end, ingest, publish, reconcile
 from loadloom.queries.catalogue import QUERIES
 from loadloom.schemas import RAW_READINGS, RESULT_TABLES
+from loadloom.sources.compaction import compact
 from loadloom.sources.database import Database
 from loadloom.sources.topics import open_topic
 from loadloom.sources.trace_files import read_trace_lines, stream_trace_lines
@@ -71,9 +72,10 @@ def process(spark: SparkSession, args: Namespace) -> None:
     if leads:
         untimely = Warehouse(spark, args.warehouse).table(landing.UNTIMELY_READINGS)
         jobs.append(landing.untimely_job(decode_events(messages), untimely, min(leads)))
+    results = _result_store(spark, args, args.strict_keys)
     for name in dict.fromkeys(args.jobs):
         wanted = TOPIC_JOBS[name]
-        store = _result_store(spark, args) if wanted.spec in RESULT_TABLES else Warehouse(spark, args.warehouse)
+        store = results if wanted.spec in RESULT_TABLES else Warehouse(spark, args.warehouse)
         own_settings = {setting: value for job_name, setting, value in args.set if job_name == name}
         settings = {"lateness": args.lateness, "max_lead": args.max_lead, **own_settings}
         job = wanted.build(messages, store.table(wanted.spec), **settings)
@@ -84,8 +86,15 @@ def process(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_dates(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild whole dates of the three result tables from the backed-up readings."""
+    return backfill.backfill_dates(Warehouse(spark, args.warehouse), args.first, args.last)
+
+
+def reconcile_dates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows of the three result tables that are missing, extra or wrong by the backed-up readings."""
     warehouse, dates = Warehouse(spark, args.warehouse), TimeRange.of_dates(args.first, args.last)
-    return backfill.backfill(backfill.kept_readings(warehouse, dates), warehouse, tiebreak="avg_cpu", dates=dates)
+    readings = backfill.kept_readings(warehouse, dates)
+    stored = [(spec, warehouse.table(spec).read_range(dates)) for spec in RESULT_TABLES]
+    return audits.per_table({spec.name: reconcile.reconcile(rows, readings, spec, dates) for spec, rows in stored})
 
 
 def repair_averages(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,6 +112,12 @@ def compact_dates(spark: SparkSession, args: Namespace) -> None:
         warehouse.table(spec).create().compact_into(archive, TimeRange.of_dates(args.first, args.last))
 
 
+def merge_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of the three result tables' finished dates in place, and count files before and after."""
+    tables = [Warehouse(spark, args.warehouse).table(spec) for spec in RESULT_TABLES]
+    return audits.per_table({table.spec.name: compact(table, args.before, args.rows_per_file) for table in tables})
+
+
 def show_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the six dashboard panels for a time range."""
     return dashboard.refresh_from(_result_store(spark, args), args.end or datetime.now(UTC), args.minutes * MINUTE)
@@ -132,8 +147,8 @@ def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.dataset)
 
 
-def _result_store(spark: SparkSession, args: Namespace) -> Warehouse | Database:
-    warehouse = Warehouse(spark, args.warehouse)
+def _result_store(spark: SparkSession, args: Namespace, strict_keys: bool = False) -> Warehouse | Database:
+    warehouse = Warehouse(spark, args.warehouse, strict_keys)
     if args.database is None:
         return warehouse
     options = {name: str(value) for name, value in tomllib.loads(args.database.read_text()).items()}

@@ -103,7 +103,12 @@ def test_results_can_go_to_a_database(run, tmp_path, warehouse, capsys):
 def test_a_backfill_of_one_date_agrees_with_the_stream_and_spares_the_date_before(spark, run, tmp_path, warehouse):
     run(f"publish @traces @topic --base-time {BASE_TIME}")
     send(spark, tmp_path, {"event_time": T0_SECONDS + 5, "vm_id": "a-hot"})
-    run("process @topic @warehouse @checkpoints --catch-up --jobs moving_average pair_table sample_hold land_raw")
+    jobs = "moving_average pair_table sample_hold land_raw"
+    run(f"process @topic @warehouse @checkpoints --catch-up --strict-keys --jobs {jobs}")
+    wrong_rows = "missing_rows", "extra_rows", "differing_rows"
+    # The last reading is at second 499, so the windows that end after second 469 are still open.
+    open_windows = [(4, 0, 0), (2 * 4, 0, 0), (2 * 33, 0, 0)]
+    assert tuples(run("reconcile @warehouse 2025-03-10 2025-03-10"), *wrong_rows) == open_windows
 
     def settled_rows():
         settled = F.col("window_start") < at(100)
@@ -114,6 +119,8 @@ def test_a_backfill_of_one_date_agrees_with_the_stream_and_spares_the_date_befor
         run(f"backfill @warehouse {day} {day}")
         for rebuilt, before in zip(settled_rows(), streamed):
             assert_same_rows(rebuilt, before)
+    assert set(tuples(run("merge-files @warehouse 2025-03-11"), "finished", "files_after")) == {(True, 1)}
+    assert set(tuples(run("reconcile @warehouse 2025-03-09 2025-03-10"), *wrong_rows)) == {(0, 0, 0)}
     assert tuples(run("status @warehouse"), "last_window") == [(480,), (490,), (490,)]
 
 
