@@ -7,21 +7,26 @@ ones. A position from which no token works is never tried again, which bounds th
 """
 
 import base64
+import re
+import sys
 from collections.abc import Mapping
+from functools import cache
 from os import PathLike
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from loadloom.llm.tasks import pack, records, unpack, vectorised, whole_text
 from loadloom.llm.token_ids import SPLIT_PATTERN, TOKEN_ID, TOKENIZER_RUN_BYTES, ChunkMemo
 
 _NEVER = float("inf")
 _MAX_MEMOISED_PAIRS = 1 << 18
+_SURROGATES = range(0xD800, 0xE000)
 
 
 def read_ranks(path: str | PathLike) -> dict[bytes, int]:
@@ -30,6 +35,29 @@ def read_ranks(path: str | PathLike) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+def _with_listed_classes(pattern: str) -> str:
+    """A split pattern with its Unicode classes written out, as the tokenizer libraries understand them.
+
+    Python's regex engines follow other versions of Unicode, and would split differently next to recent letters.
+    """
+
+    def listed(found: re.Match) -> str:
+        return f"[^{_members(found['negated'])}]" if found["negated"] else f"[{_members(found[0])}]"
+
+    return re.sub(r"\[\^(?P<negated>.+?)]|\\p\{\w+}|\\s", listed, pattern.replace(r"\S", r"[^\s]"))
+
+
+@cache
+def _members(classes: str) -> str:
+    """The characters in any of some classes, as ranges."""
+    keep, step = normalizers.Replace(Regex(f"[^{classes}]+"), "").normalize_str, len(_SURROGATES)
+    blocks = np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, step)
+    kept = "".join(keep(block.tobytes().decode("utf-32-le")) for block in blocks if block[0] != _SURROGATES.start)
+    points = np.frombuffer(kept.encode("utf-32-le"), "<u4")
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+
 class BacktrackingEncoder:
     """Encodes by ``ranks``, which must hold all 256 single bytes. Bytes are handled as Latin-1 characters."""
 
@@ -41,7 +69,7 @@ class BacktrackingEncoder:
         for token in self._ranks:
             self._trie.add_word(token)
         self._longest = max(map(len, self._ranks))
-        self._pieces = regex.compile(SPLIT_PATTERN)
+        self._pieces = re.compile(_with_listed_classes(SPLIT_PATTERN))
         self._compatible: dict[tuple[str, str], bool] = {}
 
     def encode_all(self, texts: list[str]) -> list[list[int]]:

@@ -19,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, by_id, docs_of, given_rows, prose
 from tests.support import data_dir
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = st.text(" \n\t\r\x0b  　\x1c'stdlm1.,!-éß漢🙂€") | st.text(st.characters(max_codepoint=0x52F))
+TRICKY = st.text(" \n\t\r\x0b  　\x1c'stdlm1.,!-éß漢🙂€") | st.text()
 
 
 @cache
@@ -47,6 +47,17 @@ def test_any_texts_encode_as_the_library_does(texts):
     assert forgetful_memo()(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_split_off_as_the_library_does():
+    # These tokens show whether a character is in one piece with a letter, digit or punctuation mark before it.
+    joints = [mark + bytes([byte]) for mark in (b"a", b"1", b"!") for byte in range(256)]
+    own = BYTES | {token: 256 + rank for rank, token in enumerate(joints)}
+    other = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=own, special_tokens={})
+    assigned_planes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
+    text = "".join(f"a{character}1{character}!{character}" for character in map(chr, assigned_planes))
+    (ids,) = BacktrackingEncoder(own).encode_all([text])
+    np.testing.assert_array_equal(ids, other.encode_ordinary(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_arbitrary_ranks_with_unreachable_tokens(seed):
     rng = random.Random(seed)
