@@ -2,7 +2,8 @@
 
 Spark replaces a folder by deleting it and renaming another, and a crash between the two would lose its rows. So the
 folders to be merged are first copied to a safety copy inside the table, which goes when the merge has succeeded. A
-run that finds the copy of an interrupted one restores what is missing from it before it starts.
+run that finds the copy of an interrupted one restores what is missing from it before it starts. This takes a file
+system that renames a folder in one step, such as HDFS.
 """
 
 from collections.abc import Mapping
