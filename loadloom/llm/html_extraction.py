@@ -14,14 +14,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loadloom.llm.html_page import Page
 from loadloom.llm.tasks import vectorised, whole_text
-from loadloom.operators.skew import lookup_side, top_per_group
+from loadloom.operators.skew import lookup_side
 from loadloom.runtime import materialize
 
-# One entry for each path at which a page has text. ``vote`` hashes the text of the page's best container, at that
+# One entry for each path of a page's containers. ``vote`` hashes the text of the page's best container, at that
 # path only. At the named blocks inside it, ``insert`` hashes their own text and ``article`` the container's.
-_BALLOT = pa.list_(
-    pa.struct({"readable_path": pa.string()} | dict.fromkeys(("path", "vote", "insert", "article"), pa.int64()))
-)
+_HASHES = dict.fromkeys(("path", "vote", "insert", "article"), pa.int64())
+_BALLOT = pa.list_(pa.struct({"readable_path": pa.string(), "has_text": pa.bool_()} | _HASHES))
+_MIN_VOTES = 2
 _ARTICLES_PER_STANDING_TEXT = 3
 
 
@@ -31,66 +31,94 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def vote_on_paths(pages: DataFrame, min_votes: int = 2, max_paths: int = 16) -> DataFrame:
-    """``(host, paths, readable_paths, votes, standing_paths)`` for the hosts of ``pages(url, html)``.
+def vote_on_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    """``(host, path, readable_path, pages, votes, wins)`` for every path that a host of ``pages(url, html)`` elects.
 
     A path gets one vote per distinct text found at it, so neither copies of a page nor a notice that outweighs
-    many articles can win by repetition. ``paths`` have ``min_votes`` or more and are ranked by votes per page that
-    has the path, which lets each template of a host have its own winner; ties go to more votes, then the smaller
-    hash. ``standing_paths`` lie inside articles and hold each of their texts in three articles or more on average.
-    A host keeps the first ``max_paths`` of both. Pages without a host or any text do not vote. Only hashes are
-    shuffled, and they are combined in each task first.
+    many articles can win by repetition. It ``wins`` with ``min_votes`` or more. The other paths lie inside articles
+    and hold each of their texts in three articles or more on average. Pages without a host or any text do not vote.
+    No text is shuffled, and the hashes are combined in each task first.
     """
-    fill_in = vectorised(pages.sparkSession, _ballots, from_arrow_type(_BALLOT).simpleString())
-    voters = pages.select(host_of("url").alias("host"), "html").where(F.col("host").isNotNull())
-    entries = voters.select("host", F.inline_outer(fill_in(whole_text("html"))))
-    tally = entries.groupBy("host", "path").agg(
-        F.count("*").alias("pages"),
-        F.max("readable_path").alias("readable_path"),
-        *(F.count_distinct(name).alias(f"{name}s") for name in ("vote", "insert", "article")),
-    )
-    wins = F.col("votes") >= max(min_votes, 1)
-    stands = F.col("articles") >= _ARTICLES_PER_STANDING_TEXT * F.greatest("inserts", F.lit(1))
-    order = [F.desc(F.col("votes") / F.col("pages")), F.desc("votes"), F.desc("articles"), "path"]
-    elected = tally.where(wins | stands).withColumn("wins", wins)
-    by_host = top_per_group(elected, ["host", "wins"], order, max_paths, "rank").groupBy("host").agg(
-        F.sort_array(F.collect_list(F.when(wins, F.struct("rank", "path", "readable_path", "votes")))).alias("won"),
-        F.sort_array(F.collect_list(F.when(~wins, F.col("path")))).alias("standing_paths"),
-    )
-    won = by_host.select("host", "won.path", "won.readable_path", "won.votes", "standing_paths")
-    return won.withColumnsRenamed({"path": "paths", "readable_path": "readable_paths"})
+    return _elect(_entries(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Add ``text``: the article in each page's whole ``html``, as one line per block with white space collapsed.
 
-    ``winners`` is a result of :func:`vote_on_paths`, by default for these pages. A page takes the first winning
-    path of its host at which it has text. If it has such paths but they are empty, so is its text. A page with
-    none of them, or without a host, takes its own best container. Null or empty html gives an empty text, and
-    broken html what can be read of it. Other columns pass through; one named ``text`` is replaced.
+    ``winners`` is a result of :func:`vote_on_paths`, by default for these pages. A page takes the best winning
+    path of its host at which it has text. Paths are ranked by votes per page that has the path, which lets each
+    template of a host have its own winner; ties go to more votes, then the smaller hash. If a page has such paths
+    but they are empty, so is its text. A page with none of them, or without a host, takes its own best container.
+    Null or empty html gives an empty text, and broken html what can be read of it. Other columns pass through; one
+    named ``text`` is replaced.
 
-    While the winners are few they are broadcast and no page is shuffled; beyond that a crowded host is split.
+    Each page looks up its own paths, so a host may have any number of winners. While the vote corrects few pages,
+    the corrections are broadcast and no page is shuffled; beyond that pages are dealt by their content.
     """
-    winners = vote_on_paths(pages) if winners is None else winners
-    verdict = F.struct("paths", "standing_paths").alias("verdict")
-    stored = materialize(winners.select(F.xxhash64("host").alias("host_key"), verdict))
-    rows = pages.drop("text").select(F.xxhash64(host_of("url")).alias("host_key"), F.struct("*").alias("row"))
-    guided = rows.join(lookup_side(stored) or stored.limit(0), "host_key", "left")
+    entries = _entries(pages)
+    if winners is None:
+        entries = materialize(entries)
+        winners = _elect(entries)
+    rows = pages.drop("text").select(*_page_key(), F.struct("*").alias("row"))
+    guided = rows.join(_lookup(_corrections(entries, winners)), ["host", "page"], "left")
     return guided.select("row.*", F.arrow_udf(_extract, "string")(whole_text("row.html"), "verdict").alias("text"))
 
 
+def _page_key() -> tuple[Column, Column]:
+    """Pages need no id: those of a host with the same html get the same verdict."""
+    return host_of("url").alias("host"), F.xxhash64("html").alias("page")
+
+
+def _lookup(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    return lookup_side(stored) or stored.limit(0)
+
+
+def _entries(pages: DataFrame) -> DataFrame:
+    fill_in = vectorised(pages.sparkSession, _ballots, from_arrow_type(_BALLOT).simpleString())
+    voters = pages.select(*_page_key(), "html").where(F.col("host").isNotNull())
+    return voters.select("host", "page", F.inline_outer(fill_in(whole_text("html"))))
+
+
+def _elect(entries: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    tally = entries.where("has_text").groupBy("host", "path").agg(
+        F.max("readable_path").alias("readable_path"),
+        F.count("*").alias("pages"),
+        *(F.count_distinct(name).alias(f"{name}s") for name in ("vote", "insert", "article")),
+    )
+    wins = F.col("votes") >= max(min_votes, 1)
+    stands = F.col("articles") >= _ARTICLES_PER_STANDING_TEXT * F.greatest("inserts", F.lit(1))
+    return tally.where(wins | stands).withColumn("wins", wins).drop("inserts", "articles")
+
+
+def _corrections(entries: DataFrame, winners: DataFrame) -> DataFrame:
+    """``(host, page, verdict)`` for the pages that have standing boxes or did not vote for their best winner."""
+    own = entries.select("host", "page", "path", F.col("vote").isNull().alias("overrules"))
+    matches = own.join(_lookup(winners.drop("readable_path")), ["host", "path"])
+    wins, votes = F.col("wins"), F.col("votes")
+    rank = F.struct((-votes / F.col("pages")).alias("share"), (-votes).alias("votes"), "path", "overrules")
+    by_page = matches.groupBy("host", "page").agg(
+        F.sort_array(F.collect_set(F.when(wins, rank))).alias("won"),
+        F.collect_set(F.when(~wins, F.col("path"))).alias("standing"),
+    )
+    corrected = by_page.where(F.get("won", 0)["overrules"] | (F.size("standing") > 0))
+    return corrected.select("host", "page", F.struct(F.col("won.path").alias("paths"), "standing").alias("verdict"))
+
+
 def _ballots(sources: pa.Array) -> pa.Array:
     return pa.array([_ballot(Page(source.as_py())) for source in sources], _BALLOT)
 
 
 def _ballot(page: Page) -> list[dict]:
     best = page.best_container()
-    if not (text := page.text_at(best.path)):
-        return []
-    article = _hash(text)
-    entries = {container.path: {} for container in page.containers if container.score}
-    entries |= {path: {"insert": _hash(own), "article": article} for path, own in page.inserts(best.path).items()}
-    entries[best.path] = {"vote": article, "readable_path": best.readable_path()}
+    entries = {container.path: {"has_text": False} for container in page.containers}
+    entries |= {path: {"has_text": False} for path in page.named_paths()}
+    if text := page.text_at(best.path):
+        article = _hash(text)
+        entries |= {container.path: {"has_text": True} for container in page.containers if container.score}
+        for path, own in page.inserts(best.path).items():
+            entries[path] = {"has_text": True, "insert": _hash(own), "article": article}
+        entries[best.path] = {"has_text": True, "vote": article, "readable_path": best.readable_path()}
     return [{"path": path, **entry} for path, entry in entries.items()]
 
 

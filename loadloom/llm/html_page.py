@@ -128,6 +128,10 @@ class Page:
                 skipped.add(element)
         return self._text_of(matches, skipped)
 
+    def named_paths(self) -> set[int]:
+        """The paths of the blocks that have a class or id."""
+        return {each.path for each in self._elements[1:] if each.step != each.tag and each.tag in _BLOCKS}
+
     def inserts(self, path: int) -> dict[int, str]:
         """The texts, by path, of the named blocks that lie directly in the containers of a path."""
         by_path = defaultdict(list)

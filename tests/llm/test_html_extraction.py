@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadloom.llm import queries
 from loadloom.llm.html_extraction import extract_main_text, host_of, vote_on_paths
 from loadloom.llm.html_page import Page
+from loadloom.operators.skew import lookup_side
 from tests.llm.support import by_id, given_rows, prose, table_of
 from tests.support import data_dir, plan_of
 
@@ -32,6 +33,12 @@ def unlabelled_page(number: int, article: str, side: str) -> str:
     return f'<div class="a">{columns}</div>'
 
 
+def count_wrong_texts(spark, sources: list[str], expected: list[str]) -> int:
+    pages = table_of(spark, [(number, "http://h/", source) for number, source in enumerate(sources)], PAGES)
+    found = by_id(extract_main_text(pages), "text", "page_id")
+    return sum(text != article for text, article in zip(found, expected, strict=True))
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
@@ -100,7 +107,7 @@ def test_the_hosts_vote_corrects_short_articles_and_copies_do_not_outvote_it(spa
     pages = table_of(spark, rows, PAGES)
 
     winners = vote_on_paths(pages)
-    assert by_id(winners, "readable_paths", "host") == [["div.a>div.col-8.item-*"], ["div.a>div.col-4"]]
+    assert by_id(winners, "readable_path", "host") == ["div.a>div.col-8.item-*", "div.a>div.col-4"]
     extracted = extract_main_text(pages, winners)
     assert by_id(extracted, "text", "page_id") == [*articles, line(0, 90), line(1, 90), "another template"]
     assert "Exchange hashpartitioning" not in plan_of(extracted)
@@ -117,6 +124,17 @@ def test_each_template_of_a_host_has_its_winner_and_standing_boxes_go(spark):
     assert by_id(extract_main_text(pages), "text", "page_id") == list(map("\n".join, articles))
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000, 1])
+def test_a_host_keeps_the_winners_of_all_its_templates(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("loadloom.llm.html_extraction.lookup_side", lambda rows: lookup_side(rows, broadcast_rows))
+    articles = [text for n in range(40) for text in (line(2 * n, 400), line(2 * n + 1, 400), f"brief {n}")]
+    sources = [
+        f'<div class="category-{number // 3}">{unlabelled_page(number, article, line(99, 80))}</div>'
+        for number, article in enumerate(articles)
+    ]
+    assert count_wrong_texts(spark, sources, articles) == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = line(1, 200_000)
     rows = [(0, None, "<p>a</p>"), (1, "http://h/", None), (2, "", ""), (3, "http://h/", f"<p>{long}")]
