@@ -3,7 +3,7 @@
 The pages of a host share templates. Each page scores its containers and votes for the generalised tag-class path
 of the best; Spark counts the votes per host; then every page is extracted again at its host's winning path. That
 corrects the pages on which a long side column or notice outweighs a short article. The same count exposes the
-boxes inside articles that say the same on page after page, whatever they are named.
+small boxes inside articles that say the same on page after page, whatever they are named.
 """
 
 import pyarrow as pa
@@ -17,10 +17,11 @@ from loadloom.llm.tasks import vectorised, whole_text
 from loadloom.operators.skew import lookup_side
 from loadloom.runtime import materialize
 
-# One entry for each path of a page's containers. ``vote`` hashes the text of the page's best container, at that
-# path only. At the named blocks inside it, ``insert`` hashes their own text and ``article`` the container's.
-_HASHES = dict.fromkeys(("path", "vote", "insert", "article"), pa.int64())
+# One entry for each path of a page's containers, and one for each of their boxes, whose own text ``box`` hashes.
+# ``vote`` tells articles apart. It is set for the page's best container and the boxes in it only.
+_HASHES = dict.fromkeys(("path", "box", "vote"), pa.int64())
 _BALLOT = pa.list_(pa.struct({"readable_path": pa.string(), "has_text": pa.bool_()} | _HASHES))
+_NO_BOX = -1
 _MIN_VOTES = 2
 _ARTICLES_PER_STANDING_TEXT = 3
 
@@ -32,12 +33,13 @@ def host_of(url: Column | str) -> Column:
 
 
 def vote_on_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
-    """``(host, path, readable_path, pages, votes, wins)`` for every path that a host of ``pages(url, html)`` elects.
+    """``(host, path, box, readable_path, pages, votes, wins)`` for all that the hosts of ``pages(url, html)`` elect.
 
     A path gets one vote per distinct text found at it, so neither copies of a page nor a notice that outweighs
-    many articles can win by repetition. It ``wins`` with ``min_votes`` or more. The other paths lie inside articles
-    and hold each of their texts in three articles or more on average. Pages without a host or any text do not vote.
-    No text is shuffled, and the hashes are combined in each task first.
+    many articles can win by repetition. It ``wins`` with ``min_votes`` or more. The other rows are standing boxes:
+    one text, hashed in ``box``, that is a small part of three articles or more at one path. Articles with the same
+    longest line count as one there, so republishing under new titles makes nothing stand. Pages without a host or
+    any text do not vote. No text is shuffled, and the hashes are combined in each task first.
     """
     return _elect(_entries(pages), min_votes)
 
@@ -49,8 +51,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     path of its host at which it has text. Paths are ranked by votes per page that has the path, which lets each
     template of a host have its own winner; ties go to more votes, then the smaller hash. If a page has such paths
     but they are empty, so is its text. A page with none of them, or without a host, takes its own best container.
-    Null or empty html gives an empty text, and broken html what can be read of it. Other columns pass through; one
-    named ``text`` is replaced.
+    Standing boxes are left out as long as they are a small part of the article together. Null or empty html gives
+    an empty text, and broken html what can be read of it. Other columns pass through; one named ``text`` is replaced.
 
     Each page looks up its own paths, so a host may have any number of winners. While the vote corrects few pages,
     the corrections are broadcast and no page is shuffled; beyond that pages are dealt by their content.
@@ -81,20 +83,20 @@ def _entries(pages: DataFrame) -> DataFrame:
 
 
 def _elect(entries: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
-    tally = entries.where("has_text").groupBy("host", "path").agg(
+    tally = entries.where("has_text").groupBy("host", "path", "box").agg(
         F.max("readable_path").alias("readable_path"),
         F.count("*").alias("pages"),
-        *(F.count_distinct(name).alias(f"{name}s") for name in ("vote", "insert", "article")),
+        F.count_distinct("vote").alias("votes"),
     )
-    wins = F.col("votes") >= max(min_votes, 1)
-    stands = F.col("articles") >= _ARTICLES_PER_STANDING_TEXT * F.greatest("inserts", F.lit(1))
-    return tally.where(wins | stands).withColumn("wins", wins).drop("inserts", "articles")
+    is_container = F.col("box") == _NO_BOX
+    needed = F.when(is_container, max(min_votes, 1)).otherwise(_ARTICLES_PER_STANDING_TEXT)
+    return tally.where(F.col("votes") >= needed).withColumn("wins", is_container)
 
 
 def _corrections(entries: DataFrame, winners: DataFrame) -> DataFrame:
     """``(host, page, verdict)`` for the pages that have standing boxes or did not vote for their best winner."""
-    own = entries.select("host", "page", "path", F.col("vote").isNull().alias("overrules"))
-    matches = own.join(_lookup(winners.drop("readable_path")), ["host", "path"])
+    own = entries.select("host", "page", "path", "box", F.col("vote").isNull().alias("overrules"))
+    matches = own.join(_lookup(winners.drop("readable_path")), ["host", "path", "box"])
     wins, votes = F.col("wins"), F.col("votes")
     rank = F.struct((-votes / F.col("pages")).alias("share"), (-votes).alias("votes"), "path", "overrules")
     by_page = matches.groupBy("host", "page").agg(
@@ -111,15 +113,15 @@ def _ballots(sources: pa.Array) -> pa.Array:
 
 def _ballot(page: Page) -> list[dict]:
     best = page.best_container()
-    entries = {container.path: {"has_text": False} for container in page.containers}
-    entries |= {path: {"has_text": False} for path in page.named_paths()}
-    if text := page.text_at(best.path):
-        article = _hash(text)
-        entries |= {container.path: {"has_text": True} for container in page.containers if container.score}
-        for path, own in page.inserts(best.path).items():
-            entries[path] = {"has_text": True, "insert": _hash(own), "article": article}
-        entries[best.path] = {"has_text": True, "vote": article, "readable_path": best.readable_path()}
-    return [{"path": path, **entry} for path, entry in entries.items()]
+    text = page.text_at(best.path)
+    entries = {(container.path, _NO_BOX): {"has_text": False} for container in page.containers}
+    if text:
+        entries |= {(container.path, _NO_BOX): {"has_text": True} for container in page.containers if container.score}
+        entries[best.path, _NO_BOX] = {"has_text": True, "vote": _hash(text), "readable_path": best.readable_path()}
+    article = _hash(max(text.split("\n"), key=len))
+    for around, path, own in page.boxes():
+        entries[path, _hash(own)] = {"has_text": True, "vote": article if around == best.path else None}
+    return [{"path": path, "box": box, **entry} for (path, box), entry in entries.items()]
 
 
 def _hash(text: str) -> int:
@@ -130,7 +132,6 @@ def _extract(sources: pa.Array, verdicts: pa.Array) -> pa.Array:
     texts = []
     for source, winners, standing in zip(sources, *(field.to_pylist() for field in verdicts.flatten()), strict=True):
         page = Page(source.as_py())
-        present = {container.path for container in page.containers}
-        paths = [path for path in winners or () if path in present] or [page.best_container().path]
-        texts.append(next(filter(None, (page.text_at(path, standing or ()) for path in paths)), ""))
+        paths, omitted = winners or [page.best_container().path], set(standing or ())
+        texts.append(next(filter(None, (page.text_at(path, omitted) for path in paths)), ""))
     return pa.array(texts, pa.string())

@@ -5,7 +5,7 @@ The reader is forgiving and linear: end tags may be missing or stray, and a page
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from html import unescape
 from operator import attrgetter
 
@@ -48,6 +48,8 @@ _ARTICLE_WORDS = _names("article content entry post story")
 _WRAPPER_SHARE = 0.7
 # How much more text a container may take in to include the title that stands beside it.
 _TITLE_ALLOWANCE = 1.1
+# The largest share of a container's text that can be boxes rather than the article itself.
+_BOX_SHARE = 0.25
 _MENU_TAGS = _names("div ol p section td ul")
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 _STEPS_SHOWN = 12
@@ -97,6 +99,12 @@ class Page:
         self._pieces, self._elements = reader.pieces, reader.elements
         _settle(self._elements)
         self.containers = [each for each in self._elements if each.tag in _CONTAINERS and not each.is_furniture]
+        self._holders: dict[int, list[Element]] = defaultdict(list)
+        for container in self.containers:
+            holders = self._holders[container.path]
+            holders.append(container)
+            if container.step == container.tag:
+                holders[:] = [max(holders, key=attrgetter("score"))]
 
     def best_container(self) -> Element:
         """The container with the highest score, widened to its title if that adds little else.
@@ -115,30 +123,37 @@ class Page:
         return best
 
     def text_at(self, path: int, omitted: Collection[int] = ()) -> str:
-        """The blocks in the containers of a path, one line each, without furniture and the ``omitted`` paths within.
+        """The blocks in the containers of a path, one line each, without furniture and their ``omitted`` boxes.
 
         Containers without a class or id have nothing in common but their place, so only the best of them counts.
+        Nothing is omitted if more than a small part of the text would go.
         """
-        matches = [container for container in self.containers if container.path == path]
-        if matches and matches[0].step == matches[0].tag:
-            matches = [max(matches, key=attrgetter("score"))]
-        skipped = set()
-        for element in self._elements if omitted else ():
-            if element.path != path and (element.path in omitted or element.parent in skipped):
+        holders = self._holders.get(path, ())
+        whole = self._text_of(holders)
+        if not (whole and omitted):
+            return whole
+        parents, skipped = set(holders), set()
+        for element in self._elements:
+            if element.parent in skipped or (element.parent in parents and element.path in omitted):
                 skipped.add(element)
-        return self._text_of(matches, skipped)
+        rest = self._text_of(holders, skipped)
+        return rest if len(rest) >= (1 - _BOX_SHARE) * len(whole) else whole
 
-    def named_paths(self) -> set[int]:
-        """The paths of the blocks that have a class or id."""
-        return {each.path for each in self._elements[1:] if each.step != each.tag and each.tag in _BLOCKS}
+    def boxes(self) -> Iterator[tuple[int, int, str]]:
+        """``(container's path, own path, text)`` of the named blocks that are a small, direct part of a container.
 
-    def inserts(self, path: int) -> dict[int, str]:
-        """The texts, by path, of the named blocks that lie directly in the containers of a path."""
+        The blocks of one path are one box, so the like paragraphs of an article are not small one by one.
+        """
+        holders = {holder for each in self._holders.values() for holder in each}
         by_path = defaultdict(list)
         for element in self._elements[1:]:
-            if element.parent.path == path and element.step != element.tag and element.tag in _BLOCKS - _HEADINGS:
-                by_path[element.path].append(element)
-        return {inner: text for inner, elements in by_path.items() if (text := self._text_of(elements))}
+            is_named_block = element.step != element.tag and element.tag in _BLOCKS and element.tag not in _HEADINGS
+            if is_named_block and not element.is_furniture and element.parent in holders:
+                by_path[element.parent.path, element.path].append(element)
+        sizes = {path: _size(each) for path, each in self._holders.items()}
+        for (around, path), elements in by_path.items():
+            if 0 < _size(elements) <= _BOX_SHARE * sizes[around] and (text := self._text_of(elements)):
+                yield around, path, text
 
     def _text_of(self, elements: Iterable[Element], skipped: Collection[Element] = ()) -> str:
         blocks, parts = [], []
@@ -234,6 +249,10 @@ class _Reader:
                     self.pieces.append(_END_OF_BLOCK)
 
 
+def _size(elements: Iterable[Element]) -> int:
+    return sum(element.body_chars + element.link_chars for element in elements)
+
+
 def _describe(tag: str, attributes: str, within: frozenset[str]) -> tuple[str, bool]:
     """An element's step in a path, with classes sorted and serial numbers masked, and whether it is furniture.
 

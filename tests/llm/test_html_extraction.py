@@ -135,6 +135,41 @@ def test_a_host_keeps_the_winners_of_all_its_templates(spark, monkeypatch, broad
     assert count_wrong_texts(spark, sources, articles) == 0
 
 
+def test_a_body_republished_under_many_titles_costs_no_page_its_text(spark):
+    bodies = [line(number, 60) for number in range(100)] + [line(100, 60)] * 300
+    sources = [f'<article><h1>T{n}</h1><div class="body">{body}</div></article>' for n, body in enumerate(bodies)]
+    assert count_wrong_texts(spark, sources, [f"T{n}\n{body}" for n, body in enumerate(bodies)]) == 0
+
+
+def test_a_box_goes_only_where_its_own_text_repeats(spark):
+    bodies = [line(number, 400) for number in range(12)] + [line(12, 20), line(13, 20)]
+    notes = ["Own note"] + ["Buy now"] * 12 + ["Other note"]
+    sources = [
+        unlabelled_page(number, f'{body}<p class="q">{note}', line(99, 80))
+        for number, (body, note) in enumerate(zip(bodies, notes))
+    ]
+    expected = [body if note == "Buy now" else f"{body}\n{note}" for body, note in zip(bodies, notes)]
+    assert count_wrong_texts(spark, sources, expected) == 0
+
+
+def test_a_box_does_not_take_its_namesake_in_another_container_along():
+    first = f'<div><p>{line(0, 200)}</p><p class="q">Buy now</p></div>'
+    second = f'<div><p>{line(1, 150)}</p><p class="q">Own note</p></div>'
+    page = Page(f'<div class="m">{first}{second}</div>')
+    standing = {path for _, path, text in page.boxes() if text == "Buy now"}
+    assert standing and "Own note" in page.text_at(page.best_container().path, standing)
+
+
+def test_near_copies_keep_the_small_blocks_that_they_share(spark):
+    retitled = [[f"T{n}", line(0, 10), line(1, 200)] for n in range(8)]
+    edited = [["T", *(line(10 + part, 20) for part in range(8)), line(20 + n, 60)] for n in range(8)]
+    sources = [
+        f"<article><h1>{title}</h1>" + "".join(f'<p class="part-{n}">{part}</p>' for n, part in enumerate(parts))
+        for title, *parts in retitled + edited
+    ]
+    assert count_wrong_texts(spark, sources, list(map("\n".join, retitled + edited))) == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = line(1, 200_000)
     rows = [(0, None, "<p>a</p>"), (1, "http://h/", None), (2, "", ""), (3, "http://h/", f"<p>{long}")]
