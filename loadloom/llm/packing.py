@@ -7,6 +7,7 @@ their unfilled sequences, which are dealt anew and packed again, until no gap is
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 from os import PathLike
 
 import numpy as np
@@ -70,13 +71,17 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str | PathLike, capacity: i
     return docs.select("doc_id", F.inline_outer(cut(whole_text("text"))))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, partition_size: int = 32_768, max_exchanges: int = 4) -> Packing:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, partition_size: int = 32_768, max_exchanges: int | None = None
+) -> Packing:
     """Place every row of ``pieces``, by its ``length``, in as few sequences of ``capacity`` as the method finds.
 
     Adds ``sequence_id`` and ``offset``, gapless from 0, replacing columns of those names; all others pass through,
     so drop wide ones that are not needed. Every row is placed, repeated or not. One whose length is null or not
     from 1 to ``capacity`` fits nowhere and gets nulls. Rows are dealt by their position in the stored input, so no
     id or source can crowd a partition, and which pieces share a sequence depends on how the input is split.
+
+    Exchanges go on until no gap is left or one saves no sequence, unless the caller sets ``max_exchanges``.
     """
     carried = pieces.drop("sequence_id", "offset")
     length = F.col("length")
@@ -108,7 +113,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _exchange_until_certified(
-    loose: DataFrame, n_loose: int, capacity: int, partition_size: int, max_exchanges: int
+    loose: DataFrame, n_loose: int, capacity: int, partition_size: int, max_exchanges: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The final ``(key, sequence_id, offset)`` of pieces that start in a sequence each, and all certificates."""
 
@@ -117,7 +122,7 @@ def _exchange_until_certified(
 
     opens, is_loose = F.col("offset") == 0, F.col("loose")
     exchanges, sequences_before = [], n_loose
-    for exchange in range(max_exchanges + 1):
+    for exchange in count():
         # Whole sequences are dealt, so that a partition can keep its old packing if the new one is worse.
         dealt = loose.withColumn("partition", _partition_of("sequence_id", exchange, -(-n_loose // partition_size)))
         places, seen = materialize_measuring(
@@ -127,7 +132,7 @@ def _exchange_until_certified(
             loose_sequences=F.count_if(is_loose & opens),
         )
         exchanges.append(places.withColumn("exchange", F.lit(exchange)))
-        if not seen["loose"] or seen["sequences"] == sequences_before:
+        if not seen["loose"] or seen["sequences"] == sequences_before or exchange == max_exchanges:
             break
         loose = places.where(is_loose).select("key", "length", "sequence_id")
         n_loose, sequences_before = seen["loose"], seen["loose_sequences"]

@@ -84,6 +84,15 @@ def test_exchanges_save_sequences_and_certified_partitions_stay_out(spark):
     assert all(step == 0 and used == bound for step, _, used, bound in tuples(thirds.certificates))
 
 
+def test_exchanges_go_on_for_as_long_as_they_save_sequences(spark):
+    rng = random.Random(1)
+    pieces = table_of(spark, [(rng.randint(15, 60),) for _ in range(30_000)], "length long")
+    stopped = pack_pieces(pieces, 100, partition_size=60, max_exchanges=4)
+    finished = pack_pieces(pieces, 100, partition_size=60)
+    assert count_valid_sequences(finished.pieces, 100) < count_valid_sequences(stopped.pieces, 100)
+    assert tuples(finished.pieces, "length") == tuples(pieces)
+
+
 def test_odd_texts_are_cut_packed_and_assembled(spark):
     texts = [*ODD_TEXTS, *(" the" * n for n in (14, 15, 16, 31, 32)), prose(0, 3_000)]
     docs = docs_of(spark, texts).withColumns({"length": F.lit(-1), "ids": F.lit("own")})
