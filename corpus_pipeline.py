@@ -37,8 +37,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and pack the documents into sequences of 1024 tokens, one row per piece."""
-    return queries.packing_plan(queries.spread(docs))
+    """Cut and pack the documents into sequences of 1024 tokens, one row per piece with its token ``ids``."""
+    return queries.packed_tokens(queries.spread(docs))
 
 
 STAGES = [

@@ -59,10 +59,19 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return train_toxicity_model(*_examples(spark, folder, "toxic", _TOXICITY_HELD_OUT))
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    pieces = packing.cut_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in sequences of 1024 tokens, with a checksum of its ids."""
-    pieces = packing.cut_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+    return packing.pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS).pieces
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Like :func:`packing_plan`, with each piece's ``ids`` too, so that the sequences can be read without the texts."""
+    return packing.pack_pieces(_pieces(docs), SEQUENCE_TOKENS).pieces
 
 
 def html_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """The pipeline's stages, each on planted cases, and all together."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from loadloom.llm import queries
+from loadloom.llm.packing import assemble_sequences
 from loadloom.runtime import materialize
 from tests.llm.support import given_rows, table_of
+from tests.llm.test_packing import tokenizer
 from tests.support import data_dir, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,3 +58,18 @@ def test_the_whole_pipeline_keeps_the_clean_documents(spark, labelled):
         return np.mean([row["doc_id"] in packed for row in labelled if (row["quality"], row["toxic"]) == labels])
 
     assert share_kept(1, 0) > 0.8 and share_kept(1, 1) < 0.15 and share_kept(0, 0) < 0.05
+
+
+def test_the_pipelines_result_holds_the_tokens_of_its_sequences(spark):
+    placed = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    sequences = dict(tuples(assemble_sequences(placed), "sequence_id", "ids"))
+    found = defaultdict(list)
+    places = tuples(placed, "doc_id", "piece", "sequence_id", "offset", "length")
+    for doc_id, _, sequence, offset, length in places:
+        found[doc_id] += np.frombuffer(sequences[sequence], "<u4")[offset : offset + length].tolist()
+
+    docs = queries.read_table(spark, data_dir("sf0.001"), "documents")
+    texts = dict(tuples(corpus_pipeline.remove_secrets(spark, docs, data_dir("sf0.001")), "doc_id", "text"))
+    assert any("[REDACTED]" in texts[doc_id] for doc_id in found)
+    for doc_id, ids in found.items():
+        assert ids == [*tokenizer().encode(texts[doc_id], add_special_tokens=False).ids, queries.END_OF_DOCUMENT_ID]
