@@ -5,7 +5,7 @@ any machine, however chatty, sends through the shuffle. Each pane then emits exa
 so the thirtyfold overlap of the default windows is never shuffled or aggregated.
 
 A stream is aggregated by window instead, partly before the shuffle, so that a late reading still counts in those
-of its windows that are open.
+of its windows that are open. A reading enters only the windows in which it may be the last; see ``contenders``.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.clock import HOUR, MICROS, add_seconds, floor_div, interval
 from loadloom.functions.cpu import HIGH_CPU
 from loadloom.operators.cleaning import identified, measured, plausible
+from loadloom.operators.contenders import window_contenders
 from loadloom.operators.skew import with_chunks
 
 HOLD_LIMIT = 300
@@ -118,7 +119,7 @@ def _latest_per_window(readings: DataFrame, size: int, slide: int, tiebreak: str
     if size % slide:
         raise ValueError("The length of a hold must be a multiple of its step")
     slide_over = _slide_over_stream if readings.isStreaming else _slide_over_table
-    return slide_over(readings, _newest(tiebreak), size, slide, shift_micros)
+    return slide_over(readings, tiebreak, size, slide, shift_micros)
 
 
 def _newest(tiebreak: str) -> list[Column]:
@@ -128,9 +129,9 @@ def _newest(tiebreak: str) -> list[Column]:
     return [F.max(F.when(cpu.isNotNull(), candidate)).alias("latest"), F.max("event_time").alias("last_event_time")]
 
 
-def _slide_over_table(readings: DataFrame, newest: list[Column], size: int, slide: int, shift: int) -> DataFrame:
+def _slide_over_table(readings: DataFrame, tiebreak: str, size: int, slide: int, shift: int) -> DataFrame:
     pane = floor_div(F.unix_micros("event_time") - shift, slide * MICROS)
-    panes = readings.groupBy(pane.alias("pane"), "vm_id").agg(*newest)
+    panes = readings.groupBy(pane.alias("pane"), "vm_id").agg(*_newest(tiebreak))
     reach = size // slide
     if reach == 1:
         windows = panes.withColumnRenamed("pane", "last_pane")
@@ -146,10 +147,10 @@ def _slide_over_table(readings: DataFrame, newest: list[Column], size: int, slid
     )
 
 
-def _slide_over_stream(readings: DataFrame, newest: list[Column], size: int, slide: int, shift: int) -> DataFrame:
-    window = F.window("event_time", interval(size), interval(slide), f"{shift} microseconds")
+def _slide_over_stream(readings: DataFrame, tiebreak: str, size: int, slide: int, shift: int) -> DataFrame:
+    windows = window_contenders(readings, size, slide, tiebreak, shift).groupBy("vm_id", "window")
     start, cpu = F.col("window.start").alias("window_start"), F.col("latest.cpu").alias("cpu_held")
-    return readings.groupBy("vm_id", window).agg(*newest).select(start, "vm_id", cpu, "last_event_time")
+    return windows.agg(*_newest(tiebreak)).select(start, "vm_id", cpu, "last_event_time")
 
 
 def _held_spans(panes: DataFrame, reach: int, chunk_width: int, carried: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,8 @@
 import gzip
 import itertools
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -112,3 +113,23 @@ def write_trace_file(folder: Path, number: str, lines: Iterable[str]) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as ``explain("formatted")`` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def stages_of(spark: SparkSession, group: str) -> list:
+    """The metrics of every stage that a group of jobs has run."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to shuffles."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, group))
