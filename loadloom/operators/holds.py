@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import HOUR, MICROS, add_seconds, floor_div, interval
+from loadloom.functions.clock import HOUR, MICROS, add_seconds, floor_div
 from loadloom.functions.cpu import HIGH_CPU
 from loadloom.operators.cleaning import identified, measured, plausible
 from loadloom.operators.contenders import window_contenders
@@ -46,9 +46,9 @@ def counted_hold(
 ) -> DataFrame:
     """:func:`sample_hold` of a stream with a watermark, with the ``reading_count`` that each window has taken."""
     return (
-        identified(readings)
-        .groupBy("vm_id", F.window("event_time", interval(size), interval(slide)))
-        .agg(*_newest(tiebreak), F.count("*").alias("reading_count"))
+        window_contenders(identified(readings), size, slide, tiebreak)
+        .groupBy("vm_id", "window")
+        .agg(*_newest(tiebreak), F.sum("weight").alias("reading_count"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
