@@ -92,12 +92,12 @@ def pack_pieces(
     loose = stored.where(is_short).select("key", length.cast("long"), F.col("key").alias("sequence_id"))
     places, certificates = _exchange_until_certified(loose, seen["short"], capacity, partition_size, max_exchanges)
     is_full = length == capacity
-    placed = stored.join(places, "key", "left").select(
-        "row.*",
-        F.when(is_full, F.col("key")).otherwise(F.col("sequence_id")).alias("sequence_id"),
-        F.when(is_full, 0).otherwise(F.col("offset")).alias("offset"),
+    packed = stored.where(is_short).join(places, "key", "left").select("row.*", "sequence_id", "offset")
+    # A full piece is a sequence by itself, so its tokens need not travel to meet a place.
+    alone = stored.where(length.isNull() | ~is_short).select(
+        "row.*", F.when(is_full, F.col("key")).alias("sequence_id"), F.when(is_full, 0).alias("offset")
     )
-    return Packing(placed, certificates)
+    return Packing(packed.union(alone), certificates)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from loadloom.llm import queries
 from loadloom.llm.bin_packing import best_fit_decreasing, lower_bound
 from loadloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from loadloom.llm.token_ids import vocabulary_file
+from loadloom.runtime import overridden
 from tests.llm.support import ODD_TEXTS, docs_of, given_rows, prose, table_of
-from tests.support import data_dir, tuples
+from tests.support import data_dir, rows_shuffled_by, tuples
 
 ITEMS = st.integers(1, 40).flatmap(lambda room: st.tuples(st.lists(st.integers(1, room), max_size=8), st.just(room)))
 
@@ -113,6 +114,13 @@ def test_repeated_rows_null_ids_unfit_lengths_and_empty_tables(spark):
     assert queries.packing_plan(docs_of(spark, [])).isEmpty()
 
 
+def test_full_pieces_are_placed_without_a_shuffle(spark):
+    placed = pack_pieces(table_of(spark, [(10,)] * 500 + [(5,)] * 20, "length long"), 10).pieces
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled_by(spark, placed.collect) == 2 * 20
+    assert count_valid_sequences(placed, 10) == 510
+
+
 def test_a_tokenizer_that_cannot_be_memoised_by_word_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         cut_into_pieces(docs_of(spark, []), vocabulary_file("word_bpe_49k.json"), 16, 2)
