@@ -8,6 +8,7 @@ proportion to the result and is spread evenly:
 - A crowded group is joined tile by tile, with as many lanes as its size calls for; see ``tiles``.
 - A machine that floods a bucket is never compared with itself. Its readings are cut into slices, and each
   slice meets the other machines only.
+- The other readings of a table are paired in runs that compress well, by more tasks the more pairs they give.
 """
 
 from collections.abc import Sequence
@@ -40,11 +41,12 @@ def pair_readings(
     row_id: str = "reading_id",
     lane_rows: int = LANE_ROWS,
     is_new: Column | None = None,
+    mirrored: bool = False,
 ) -> DataFrame:
     """Every pair of readings of different machines in one bucket whose ids share a prefix, smaller id first.
 
     A null CPU becomes 0. A ``prefix_length`` of 0 lets all machines meet. If ``is_new`` marks some readings, only
-    the pairs with at least one of them are made.
+    the pairs with at least one of them are made. With ``mirrored``, each pair also comes with its larger id first.
     """
     marks = F.col(row_id).alias("row_id"), (F.lit(True) if is_new is None else is_new).alias("is_new")
     members, floods = identified(readings).select(*_member_columns(bucket, prefix_length), *marks), None
@@ -60,14 +62,15 @@ def pair_readings(
         return _pair_up(*ordinary, MEMBER).unionByName(_pair_floods(left, right, floods))
 
     if is_new is None:
-        return meet(members, members)
+        return _pair_among(members, floods, mirrored)
     new, old = members.where("is_new"), members.where("NOT is_new")
-    return meet(new, members).unionByName(meet(old, new))
+    met = meet(new, members).unionByName(meet(old, new))
+    return with_mirrors(met) if mirrored else met
 
 
 def pair_all_readings(readings: DataFrame, bucket: int = BUCKET, lane_rows: int = LANE_ROWS) -> DataFrame:
     """Every reading with every other machine's readings in its bucket: each pair from both sides, no prefix rule."""
-    return with_mirrors(pair_readings(readings, bucket, prefix_length=0, lane_rows=lane_rows))
+    return pair_readings(readings, bucket, prefix_length=0, lane_rows=lane_rows, mirrored=True)
 
 
 def with_mirrors(pairs: DataFrame) -> DataFrame:
@@ -182,6 +185,18 @@ def _per_machine(readings: DataFrame, value: Column, bucket: int, prefix_length:
     return _with_machine_lanes(members.groupBy(*_GROUP, "vm_id").agg(value), members, lane_rows)
 
 
+def _pair_among(members: DataFrame, floods: DataFrame | None, mirrored: bool) -> DataFrame:
+    """Pair all readings of each group. A mirror is made in a run of its own: beside its pair it would break the run."""
+    ordinary = members if floods is None else members.where(F.col("slices").isNull())
+    lanes = F.coalesce("lanes", F.lit(1)) if "lanes" in members.columns else F.lit(1)
+    a, b = F.col("vm_id_a"), F.col("vm_id_b")
+    met = tiles.meet_in_runs(ordinary, _GROUP, MEMBER, lanes).where(a != b if mirrored else a < b).drop("prefix")
+    if floods is None:
+        return met
+    flooded = _pair_floods(members, members, floods)
+    return met.unionByName(with_mirrors(flooded) if mirrored else flooded)
+
+
 def _pair_up(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Join each left member to the right members that follow it in its group, by lane and then by id."""
     if "lanes" not in left.columns:

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from loadloom.runtime import task_count
 
+RUN_ROWS = 64
+TASK_MEMBERS = 8192
+TASK_PAIRS = 2**20
+MAX_TASKS = 2**16
+
 
 def lane_among(lanes: Column) -> Column:
     """The ``lane`` of a member's machine."""
@@ -44,6 +49,35 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
+def meet_in_runs(members: DataFrame, group: Sequence[str], columns: Sequence[str], lanes: Column) -> DataFrame:
+    """Every ordered pair of the members of a group, each with itself too, in an order that is cheap to store.
+
+    Each lane of a tile is cut into *cycles* of ``RUN_ROWS`` members, and one cycle at a time meets the whole lane
+    opposite. Side ``a`` thus comes in runs and side ``b`` repeats, both of which a columnar file holds in few bits.
+    """
+    keys = [*group, "lane_a", "lane_b"]
+    dealt = (
+        members.select(*group, *columns, lane_among(lanes), F.explode(F.sequence(F.lit(0), lanes - 1)).alias("other"))
+        .withColumns({"lane_a": F.least("lane", "other"), "lane_b": F.greatest("lane", "other")})
+        .select(*keys, "lane", *columns)
+    )
+    gathered = (
+        dealt.repartition(_tasks_for(dealt, keys), *keys)
+        .groupBy(*keys, "lane")
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("members"))
+    )
+    starts = gathered.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("members"), F.lit(RUN_ROWS))))
+    cycles = starts.select(*keys, F.col("lane").alias("other"), F.slice("members", "start", RUN_ROWS).alias("cycle"))
+    # Spark holds all that it makes of one input row in memory. The join makes that row a cycle, not a whole tile.
+    return (
+        cycles.join(gathered.hint("merge"), keys)
+        .where((F.col("lane_a") == F.col("lane_b")) | (F.col("lane") != F.col("other")))
+        .select(*group, "cycle", F.explode("members").alias("a"))
+        .select(*group, "a", F.explode("cycle").alias("b"))
+        .select(*group, *(F.col(side)[name].alias(f"{name}_{side}") for name in columns for side in "ab"))
+    )
+
+
 def swap_sides(pairs: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
     """The ``window_start`` and both sides of each pair, swapped where the condition holds."""
     sides = [
@@ -57,3 +91,11 @@ def swap_sides(pairs: DataFrame, condition: Column, columns: Sequence[str]) -> D
 def smaller_id_first(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`swap_sides` so that ``vm_id_a`` is below ``vm_id_b``."""
     return swap_sides(pairs, F.col("vm_id_a") > F.col("vm_id_b"), columns)
+
+
+def _tasks_for(dealt: DataFrame, keys: Sequence[str]) -> int:
+    """Enough tasks for the ids of each to fit a Parquet dictionary, unless that would leave them only a few pairs."""
+    size = F.col("count").cast("double")
+    wanted = F.least(F.sum(size) / TASK_MEMBERS, F.sum(size * size) / TASK_PAIRS)
+    tasks = dealt.groupBy(*keys).count().agg(F.ceil(wanted)).first()[0] or 0
+    return max(task_count(dealt.sparkSession), min(tasks, MAX_TASKS))

@@ -12,6 +12,16 @@ from tests.support import assert_same_rows, readings_of, run_sql, tuples
 SMALL_CASE = [(1, "a1", 10.0), (2, "a1", 20.0), (9, "a2", None), (10, "a3", 40.0), (5, "b1", 50.0)]
 
 
+def fleet_of(spark, buckets, machines):
+    """So many buckets, each with one reading from so many machines of its own."""
+    return spark.range(buckets * machines).select(
+        F.col("id").alias("reading_id"),
+        F.timestamp_seconds(F.col("id") % buckets * 10).alias("event_time"),
+        F.sha2(F.col("id").cast("string"), 256).alias("vm_id"),
+        (F.pmod(F.xxhash64("id"), 1_000_000) / 10_000).alias("avg_cpu"),
+    )
+
+
 def test_pairs_need_the_same_bucket_and_prefix(spark):
     readings = readings_of(spark, SMALL_CASE)
     assert tuples(pairs.pair_readings(readings)) == [(0, "a1", "a2", 10.0, 0.0), (0, "a1", "a2", 20.0, 0.0)]
@@ -54,6 +64,37 @@ def test_a_crowded_bucket_is_shared_by_all_tasks(spark):
     assert max(per_task) < 0.45 * len(expected)
 
 
+def test_all_pairs_are_stored_in_less_than_a_byte_each(spark, tmp_path):
+    folder = tmp_path / "pairs"
+    pairs.pair_all_readings(fleet_of(spark, buckets=2, machines=600)).write.parquet(str(folder))
+    rows = spark.read.parquet(str(folder)).count()
+    assert rows == 2 * 600 * 599
+    assert sum(file.stat().st_size for file in folder.glob("*.parquet")) < rows
+
+
+@pytest.mark.parametrize("operator", [pairs.pair_readings, pairs.pair_all_readings], ids=["readings", "all"])
+def test_more_pairs_get_more_tasks(spark, operator):
+    def tasks(buckets):
+        one_prefix = fleet_of(spark, buckets, machines=256).withColumn("vm_id", F.concat(F.lit("a"), "vm_id"))
+        return operator(one_prefix).rdd.getNumPartitions()
+
+    assert tasks(256) == 2 * tasks(128)
+
+
+@pytest.mark.parametrize("count", [64, 65, 260])
+@pytest.mark.parametrize("lane_rows", [pairs.LANE_ROWS, 100, 20])
+def test_all_pairs_keep_repeated_readings_across_runs_lanes_and_floods(spark, count, lane_rows):
+    rows = [(n % 10, "flood" if n % 4 == 0 else f"m{n % 50}", float(n % 3)) for n in range(count)]
+    expected = [(0, a[1], b[1], a[2], b[2]) for a, b in itertools.permutations(rows, 2) if a[1] != b[1]]
+    assert tuples(pairs.pair_all_readings(readings_of(spark, rows), lane_rows=lane_rows)) == sorted(expected)
+
+
+def test_the_pairs_of_new_readings_can_be_mirrored(spark):
+    readings = readings_of(spark, [(0, "a1", 1.0), (1, "a2", 2.0), (2, "a3", 3.0)])
+    paired = pairs.pair_readings(readings, is_new=F.col("vm_id") == "a2", mirrored=True)
+    assert tuples(paired, "vm_id_a", "vm_id_b") == [("a1", "a2"), ("a2", "a1"), ("a2", "a3"), ("a3", "a2")]
+
+
 def test_a_flooding_machine_is_not_compared_with_itself(spark):
     # Comparing these readings with each other would take 10^11 steps.
     readings = spark.range(300_002).select(
